@@ -70,7 +70,7 @@ def predict_categories(records: DataFrame, allowed_labels: DataFrame, cutoff: da
     before `cutoff`. Without any, the prediction is null and the confidence 0.
     """
     category = F.col("development_category")
-    documented = allowed_values(allowed_labels, "category").withColumn("documented", F.lit(True))
+    documented = allowed_values(allowed_labels, "category").distinct().withColumn("documented", F.lit(True))
     traits = trait_list({**work_traits(), "cost": size_class(F.col("development_cost"), 0.5)})
     described = spread(records).join(broadcast_if_small(documented), "development_category", "left")
     described = described.withColumn("traits", traits)

@@ -150,7 +150,7 @@ def extract_checklist(raw: DataFrame, allowed_labels: DataFrame) -> DataFrame:
         before_mandate=F.count_if(lodged < MANDATE_DAY),
     )
 
-    documented = allowed_labels.select("field_name", F.col("label").alias("raw_value"), "label")
+    documented = allowed_labels.select("field_name", F.col("label").alias("raw_value"), "label").distinct()
     used = label_counts(records, ["council", "category", "application_type", "status"])
     used = used.join(broadcast_if_small(documented), ["field_name", "raw_value"], "left").dropna(subset="raw_value")
 

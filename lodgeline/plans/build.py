@@ -13,6 +13,7 @@ from lodgeline.errors import DataTestError
 from lodgeline.functions.rows import names_that_hold
 from lodgeline.operators import checks, marts, staging
 from lodgeline.operators.joins import broadcast_if_small
+from lodgeline.operators.runs import LoadedRun
 from lodgeline.session import run_together
 from lodgeline.sources.tables import small_table
 from lodgeline.storage.scratch import materialize
@@ -20,6 +21,7 @@ from lodgeline.storage.warehouse import Update, Warehouse
 
 BUILD_REPORT = "build_report"
 QUARANTINED_RECORDS = "quarantined_records"
+SNAPSHOT_SUMMARY = "snapshot_summary"
 
 
 class CheckResult(NamedTuple):
@@ -76,11 +78,12 @@ def _build_mart(update: Update, rows: DataFrame, tests: checks.ModelTests, input
     return run_tests(update.replace(tests.model, rows), tests)
 
 
-def build_models(update: Update, raw: DataFrame) -> BuildReport:
+def build_models(update: Update, raw: DataFrame, run: LoadedRun | None = None) -> BuildReport:
     """Publish and test both staging views, then rebuild and test each mart whose inputs passed.
 
     A mart that is skipped keeps its previous table. As a mart is only built from unique keys, the category
-    mart needs no join here.
+    mart needs no join here. The snapshot's summary is rebuilt along with the council mart, and records the
+    settings of the `run` that `raw` came from.
     """
     applications = publish_view(staging.stage_applications(raw), staging.APPLICATIONS_VIEW)
     categories = publish_view(staging.stage_categories(raw), staging.CATEGORIES_VIEW)
@@ -93,24 +96,26 @@ def build_models(update: Update, raw: DataFrame) -> BuildReport:
 
     council_rows = marts.council_activity(applications)
     category_rows = marts.category_activity_of_unique(staging.stage_with_types(raw))
-    of_council_mart, of_category_mart = run_together(
+    summary = marts.snapshot_summary(applications, run and run.record_limit, run and run.date_filter)
+    of_council_mart, of_category_mart, _ = run_together(
         update.spark,
         lambda: _build_mart(update, council_rows, checks.COUNCIL_MART_TESTS, of_applications),
         lambda: _build_mart(update, category_rows, checks.CATEGORY_MART_TESTS, of_staging),
+        lambda: update.replace(SNAPSHOT_SUMMARY, summary) if of_applications.passed else None,
     )
     return of_staging + of_council_mart + of_category_mart
 
 
-def build(warehouse: Warehouse, raw: DataFrame) -> BuildReport:
+def build(warehouse: Warehouse, raw: DataFrame, run: LoadedRun | None = None) -> BuildReport:
     """Run `build_models` and commit whatever could be built, together with the report as a table."""
     with warehouse.update() as update:
-        report = build_models(update, raw)
+        report = build_models(update, raw, run)
         schema = "model string, check_name string, status string, n bigint"
         update.replace(BUILD_REPORT, small_table(warehouse.spark, report.results, schema))
     return report
 
 
-def build_from_accepted(warehouse: Warehouse, raw: DataFrame) -> BuildReport:
+def build_from_accepted(warehouse: Warehouse, raw: DataFrame, run: LoadedRun | None = None) -> BuildReport:
     """Quarantine the records that break staging tests, whole and with `reasons`, and build from the rest.
 
     All copies of a repeated number are quarantined. Nothing is published unless all tests then pass.
@@ -130,7 +135,7 @@ def build_from_accepted(warehouse: Warehouse, raw: DataFrame) -> BuildReport:
         _, report = run_together(
             warehouse.spark,
             lambda: update.replace(QUARANTINED_RECORDS, quarantined),
-            lambda: build_models(update, materialize(accepted, "accepted-records")),
+            lambda: build_models(update, materialize(accepted, "accepted-records"), run),
         )
         report.raise_on_failure()
     return report

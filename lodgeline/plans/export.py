@@ -14,6 +14,7 @@ from lodgeline.operators import marts
 from lodgeline.operators.dashboard import all_charts, status_choices
 from lodgeline.operators.joins import union_all
 from lodgeline.operators.ordered import numbered
+from lodgeline.plans.build import SNAPSHOT_SUMMARY
 from lodgeline.storage.warehouse import Tables, Update
 
 COUNCIL_FILE = "council_activity"
@@ -51,6 +52,12 @@ def export_snapshot(
     return row_counts
 
 
+def export_built(site: Update, built: Tables) -> dict[str, int]:
+    """Export the marts and the summary that the last build left in a warehouse."""
+    sources = (marts.COUNCIL_MART, marts.CATEGORY_MART, SNAPSHOT_SUMMARY)
+    return export_snapshot(site, *[built.read(name) for name in sources])
+
+
 def exported_row_counts(site: Tables) -> DataFrame:
     """Three rows: each `file_name` and the `row_count` read back from it."""
     files = (COUNCIL_FILE, CATEGORY_FILE, METADATA_FILE)

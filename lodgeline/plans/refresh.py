@@ -3,21 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lodgeline.operators import marts
 from lodgeline.operators.checks import ungated_models
 from lodgeline.operators.runs import LoadedRun, newest_loaded_runs
-from lodgeline.operators.staging import stage_applications
-from lodgeline.plans.build import build_models
-from lodgeline.plans.export import METADATA_FILE, export_snapshot
+from lodgeline.plans.build import SNAPSHOT_SUMMARY, build_models
+from lodgeline.plans.export import METADATA_FILE, export_built
 from lodgeline.plans.ingest import load_raw_table, note_run_behind, run_behind
 from lodgeline.schemas import RAW_RECORD
-from lodgeline.session import run_together
 from lodgeline.sources.tables import small_table
 from lodgeline.storage.warehouse import Tables, Update, Warehouse
 
-SNAPSHOT_SUMMARY = "snapshot_summary"
-
 
 def published_run(tables: Tables) -> LoadedRun | None:
     """The run that the marts were last refreshed from, if any."""
@@ -42,17 +38,9 @@ def refresh_marts(update: Update, runs: DataFrame, pages: DataFrame) -> None:
     """
     current = published_run(update)
     candidates = runs.where(current.precedes_run()) if current else runs
-    found = newest_loaded_runs(candidates, pages, tested=True)
-    if not found:
-        return
-    (run,) = found
-    raw = load_raw_table(update, run, pages)
-    summary = marts.snapshot_summary(stage_applications(raw), run.record_limit, run.date_filter)
-    report, _ = run_together(
-        update.spark, lambda: build_models(update, raw), lambda: update.replace(SNAPSHOT_SUMMARY, summary)
-    )
-    report.raise_on_failure()
-    note_run_behind(update, SNAPSHOT_SUMMARY, run)
+    for run in newest_loaded_runs(candidates, pages, tested=True):
+        build_models(update, load_raw_table(update, run, pages), run).raise_on_failure()
+        note_run_behind(update, SNAPSHOT_SUMMARY, run)
 
 
 def refresh(warehouse: Warehouse, site: Warehouse, runs: DataFrame, pages: DataFrame) -> LoadedRun | None:
@@ -67,7 +55,6 @@ def refresh(warehouse: Warehouse, site: Warehouse, runs: DataFrame, pages: DataF
     run = published_run(tables)
     if run and run != run_behind(site.tables(), METADATA_FILE):
         with site.update() as files:
-            sources = (marts.COUNCIL_MART, marts.CATEGORY_MART, SNAPSHOT_SUMMARY)
-            export_snapshot(files, *[tables.read(name) for name in sources])
+            export_built(files, tables)
             note_run_behind(files, METADATA_FILE, run)
     return run

@@ -15,7 +15,7 @@ from lodgeline.queries.inputs import LAST_DAY, read_records
 from lodgeline.sources.tables import read_table
 from lodgeline.storage.warehouse import Warehouse
 
-_COUNCILS = "councils AS (SELECT label AS council_name FROM allowed_labels WHERE field_name = 'council')"
+_COUNCILS = "councils AS (SELECT DISTINCT label AS council_name FROM allowed_labels WHERE field_name = 'council')"
 
 
 def _months_since(first: str) -> str:

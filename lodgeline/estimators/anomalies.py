@@ -7,14 +7,10 @@ more common the usual value is there. A wholly typical record scores 0, and each
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeline.estimators.features import size_class
-from lodgeline.functions.rows import stacked
 from lodgeline.functions.text import label_key
 from lodgeline.operators.joins import broadcast_if_small
 from lodgeline.operators.staging import main_development_type
@@ -39,27 +35,27 @@ def _aspects() -> dict[str, tuple[Column, list[Column]]]:
 def score_records(records: DataFrame) -> DataFrame:
     """Add `anomaly_score`, the sum of a record's surprises, and `oddest_aspect`. A missing value isn't odd."""
     described = records.withColumn("kind_of_work", label_key(main_development_type()))
-    contexts = {name: F.xxhash64(F.lit(name), *context) for name, (_, context) in _aspects().items()}
+    aspects = _aspects()
+    contexts = {f"{name}_context": F.xxhash64(F.lit(name), *context) for name, (_, context) in aspects.items()}
+    values = {f"{name}_value": value for name, (value, _) in aspects.items()}
     cells = {
-        name: F.when(value.isNotNull(), F.xxhash64(contexts[name], value)) for name, (value, _) in _aspects().items()
+        f"{name}_cell": F.when(F.col(f"{name}_value").isNotNull(), F.xxhash64(f"{name}_context", f"{name}_value"))
+        for name in aspects
     }
-    observed = {name: F.struct(contexts[name].alias("context"), cell.alias("cell")) for name, cell in cells.items()}
-    counts = (
-        described.select(stacked(observed, "aspect", "observed"))
-        .groupBy("observed.context", "observed.cell")
-        .count()
-        .dropna(subset="cell")
-    )
+    scored = described.withColumns({**contexts, **values}).withColumns(cells)
+
+    pairs = [column for pair in zip(contexts, cells) for column in pair]
+    counts = scored.select(F.stack(F.lit(len(aspects)), *pairs).alias("context", "cell")).dropna()
+    counts = counts.groupBy("context", "cell").count()
     surprise = F.log(F.max("count").over(Window.partitionBy("context")) / F.col("count"))
     surprises = broadcast_if_small(materialize(counts.select("cell", surprise.alias("surprise")), "surprises"))
 
-    scored = described.withColumns({f"{name}_cell": cell for name, cell in cells.items()})
-    for name in cells:
+    for name in aspects:
         scored = scored.join(surprises.toDF(f"{name}_cell", f"{name}_surprise"), f"{name}_cell", "left")
-    parts = {name: F.coalesce(f"{name}_surprise", F.lit(0.0)) for name in cells}
-    oddest = F.greatest(*[F.struct(part.alias("surprise"), F.lit(name).alias("name")) for name, part in parts.items()])
-    return scored.select(
+    parts = F.array(*[F.coalesce(f"{name}_surprise", F.lit(0.0)) for name in aspects])
+    largest_at = F.array_position("surprises", F.array_max("surprises")).cast("int")
+    return scored.withColumn("surprises", parts).select(
         *records.columns,
-        reduce(operator.add, parts.values()).alias("anomaly_score"),
-        F.when(oddest["surprise"] > 0, oddest["name"]).alias("oddest_aspect"),
+        F.aggregate("surprises", F.lit(0.0), lambda total, part: total + part).alias("anomaly_score"),
+        F.when(F.array_max("surprises") > 0, F.element_at(F.lit(list(aspects)), largest_at)).alias("oddest_aspect"),
     )

@@ -1,12 +1,12 @@
-"""Describing a record as a set of traits, such as 'main=pool' or 'storeys=2', that models can learn from.
+"""Describing a record as a set of traits, such as 'main_type=pool' or 'storeys=2', that models can learn from.
 
-Records with the same traits are merged into one weighted example before training, so the work of fitting
-follows the variety of the records and not their number.
+Records with the same descriptors are merged into one weighted example before their traits are spelt out, so
+the work of fitting follows the variety of the records and not their number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lodgeline.functions.numbers import is_finite
 from lodgeline.functions.text import label_key
 from lodgeline.operators.staging import distinct_development_types, main_development_type
+from lodgeline.storage.scratch import materialize
 
 # Models use this many of the commonest traits. Rarer ones, mostly typing errors, count as unseen.
 VOCABULARY_SIZE = 512
@@ -26,12 +27,12 @@ def size_class(amount: Column, steps_per_doubling: float = 2) -> Column:
     return F.when(is_finite(amount), steps).cast("int")
 
 
-def work_traits() -> dict[str, Column]:
-    """The traits that describe the kind and size of the work in a flat record, and where it is."""
+def work_descriptors() -> dict[str, Column]:
+    """What describes the kind and size of the work in a flat record, and where it is."""
     return {
-        "council": label_key(F.col("council_name")),
-        "type": label_key(F.col("application_type")),
-        "main": label_key(main_development_type()),
+        "council": F.col("council_name"),
+        "type": F.col("application_type"),
+        "main_type": main_development_type(),
         "dwellings": size_class(F.col("number_of_new_dwellings")),
         "storeys": size_class(F.col("number_of_storeys")),
         "subdivision": F.col("subdivision_flag"),
@@ -39,11 +40,21 @@ def work_traits() -> dict[str, Column]:
     }
 
 
-def trait_list(traits: Mapping[str, Column]) -> Column:
-    """An array of 'name=value' texts for the traits and for every listed development type. Null is a value."""
-    named = F.array(*[F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()])
-    listed = F.transform(F.sort_array(distinct_development_types()), lambda label: F.concat(F.lit("lists="), label))
-    return F.concat(named, listed)
+def with_traits(described: DataFrame, descriptors: Iterable[str]) -> DataFrame:
+    """Add `traits`: 'name=value' for each descriptor column, null being a value, and the listed development types."""
+    types = dict(described.dtypes)
+    values = {name: label_key(F.col(name)) if types[name] == "string" else F.col(name) for name in descriptors}
+    named = F.array(*[F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()])
+    return described.withColumn("traits", F.concat(named, distinct_development_types()))
+
+
+def weighted_examples(
+    records: DataFrame, descriptors: Mapping[str, Column], *aggregates: Column, also_by: Iterable[str] = ()
+) -> DataFrame:
+    """A stored row per combination of descriptors, with its `traits` and its number of records as `weight`."""
+    combinations = records.withColumns(descriptors).groupBy(*descriptors, "development_types", *also_by)
+    examples = with_traits(combinations.agg(F.count("*").alias("weight"), *aggregates), descriptors)
+    return materialize(examples.drop(*descriptors, "development_types"), "examples")
 
 
 def trait_encoder(examples: DataFrame) -> CountVectorizerModel | None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
@@ -10,27 +11,25 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeline.estimators.features import size_class, trait_encoder, trait_list, work_traits
+from lodgeline.estimators.features import size_class, trait_encoder, weighted_examples, with_traits, work_descriptors
 from lodgeline.functions.numbers import is_positive_finite
-from lodgeline.functions.text import label_key
 from lodgeline.operators.joins import broadcast_if_small
 from lodgeline.operators.labels import allowed_values
-from lodgeline.operators.skew import spread
 from lodgeline.operators.timelines import with_timeline
-from lodgeline.storage.scratch import materialize
 
 # The ridge penalty, in records: a trait seen on this many gets about half of its apparent effect.
 _SHRINKAGE_RECORDS = 2.0
 
 
-def _regress(records: DataFrame, to_estimate: DataFrame, traits: Column, target: Column) -> DataFrame:
+def _regress(
+    records: DataFrame, to_estimate: DataFrame, descriptors: Mapping[str, Column], target: Column
+) -> DataFrame:
     """Add to `to_estimate` a `prediction` of `target`, by ridge regression on the traits of `records`.
 
     The normal equations need one pass over the examples. Predictions stay within the targets' range, and
     are 0 if there is nothing to learn from.
     """
-    examples = records.groupBy(traits.alias("traits")).agg(F.count("*").alias("weight"), F.avg(target).alias("label"))
-    examples = materialize(examples, "examples")
+    examples = weighted_examples(records, descriptors, F.avg(target).alias("label"))
     record_count, lowest, highest = examples.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         return to_estimate.withColumn("prediction", F.lit(lowest or 0.0))
@@ -40,7 +39,7 @@ def _regress(records: DataFrame, to_estimate: DataFrame, traits: Column, target:
         weightCol="weight", solver="normal", regParam=_SHRINKAGE_RECORDS / record_count, standardization=False
     )
     model = ridge.fit(encoder.transform(examples))
-    predicted = model.transform(encoder.transform(to_estimate.withColumn("traits", traits)))
+    predicted = model.transform(encoder.transform(with_traits(to_estimate.withColumns(descriptors), descriptors)))
     return predicted.withColumn("prediction", F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
 
 
@@ -48,8 +47,8 @@ def estimate_costs(records: DataFrame, cutoff: date) -> DataFrame:
     """Add `estimated_cost` to every record except those trained on: the priced ones lodged before `cutoff`."""
     cost = F.col("development_cost")
     trains = F.coalesce(is_positive_finite(cost) & (F.col("lodgement_date") < cutoff), F.lit(False))
-    traits = trait_list({**work_traits(), "category": label_key(F.col("development_category"))})
-    estimated = _regress(spread(records.where(trains)), spread(records.where(~trains)), traits, F.log(cost))
+    descriptors = {**work_descriptors(), "category": F.col("development_category")}
+    estimated = _regress(records.where(trains), records.where(~trains), descriptors, F.log(cost))
     return estimated.select(*records.columns, F.exp("prediction").alias("estimated_cost"))
 
 
@@ -57,9 +56,9 @@ def estimate_timelines(records: DataFrame, cutoff: date) -> DataFrame:
     """Add the timeline and `estimated_days` to the records lodged since `cutoff`, from what is known at lodgement."""
     timed = with_timeline(records)
     days, lodged = F.col("decision_timeline_days"), F.col("lodgement_date")
-    known = {"category": label_key(F.col("development_category")), "cost": size_class(F.col("development_cost"), 1)}
+    known = {"category": F.col("development_category"), "cost": size_class(F.col("development_cost"), 1)}
     earlier, recent = timed.where((lodged < cutoff) & days.isNotNull()), timed.where(lodged >= cutoff)
-    estimated = _regress(spread(earlier), spread(recent), trait_list({**work_traits(), **known}), F.log1p(days))
+    estimated = _regress(earlier, recent, {**work_descriptors(), **known}, F.log1p(days))
     return estimated.select(*timed.columns, F.expm1("prediction").alias("estimated_days"))
 
 
@@ -71,23 +70,22 @@ def predict_categories(records: DataFrame, allowed_labels: DataFrame, cutoff: da
     """
     category = F.col("development_category")
     documented = allowed_values(allowed_labels, "category").distinct().withColumn("documented", F.lit(True))
-    traits = trait_list({**work_traits(), "cost": size_class(F.col("development_cost"), 0.5)})
-    described = spread(records).join(broadcast_if_small(documented), "development_category", "left")
-    described = described.withColumn("traits", traits)
+    descriptors = {**work_descriptors(), "cost": size_class(F.col("development_cost"), 0.5)}
+    described = records.join(broadcast_if_small(documented), "development_category", "left")
     trains = F.coalesce(F.col("documented") & (F.col("lodgement_date") < cutoff), F.lit(False))
 
-    examples = described.where(trains).groupBy("traits", category).agg(F.count("*").alias("weight"))
-    examples = materialize(examples, "examples")
+    others = with_traits(described.where(~trains).withColumns(descriptors), descriptors)
+    examples = weighted_examples(described.where(trains), descriptors, also_by=["development_category"])
     encoder = trait_encoder(examples)
     if encoder is None:
         nothing = (F.lit(None).cast("string").alias("predicted_category"), F.lit(0.0).alias("confidence"))
-        return described.where(~trains).select(*records.columns, *nothing)
+        return others.select(*records.columns, *nothing)
 
     # There are no more classes than documented categories.
     classes = F.lit(examples.agg(F.sort_array(F.collect_set(category))).first()[0])
     labelled = examples.withColumn("label", F.array_position(classes, category) - 1)
     model = NaiveBayes(weightCol="weight").fit(encoder.transform(labelled))
-    return model.transform(encoder.transform(described.where(~trains))).select(
+    return model.transform(encoder.transform(others)).select(
         *records.columns,
         F.get(classes, F.col("prediction").cast("int")).alias("predicted_category"),
         F.array_max(vector_to_array("probability")).alias("confidence"),

@@ -28,7 +28,8 @@ def council_mixes(records: DataFrame, allowed_labels: DataFrame) -> DataFrame:
         F.sum("count").alias("element_count"),
         F.map_from_entries(F.collect_list(F.struct("development_type", "count"))).alias("counts"),
     )
-    mix = F.transform("types", lambda name: F.coalesce(F.try_element_at("counts", name), F.lit(0)) / F.col("element_count"))
+    total = F.col("element_count")
+    mix = F.transform("types", lambda name: F.coalesce(F.try_element_at("counts", name), F.lit(0)) / total)
     councils = councils.withColumn("types", types.agg(F.sort_array(F.collect_set("label"))).scalar())
     return councils.select("council_name", "element_count", mix.alias("mix"))
 

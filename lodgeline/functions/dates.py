@@ -1,7 +1,7 @@
 """Strict parsing of the feed's dates and times, and arithmetic that ignores the session's time zone.
 
-Spark's casts accept padding, partial dates and zone offsets, so the whole text is matched against the
-format first and the cast only decides whether the day exists.
+Spark's casts accept padding, partial dates and zone offsets, so the text's layout is checked first and the
+cast only decides whether the day and time exist.
 """
 
 from __future__ import annotations
@@ -11,37 +11,40 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR = "((?!0000)[0-9]{4})"
-_MONTH = "(0[1-9]|1[0-2])"
-_DAY = "([0-3][0-9])"
-_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
+_ISO_TIMESTAMP = r"\A\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 
-_ISO_DATE = rf"\A{_YEAR}-{_MONTH}-{_DAY}\z"
-_ISO_TIMESTAMP = rf"\A{_YEAR}-{_MONTH}-{_DAY}T{_TIME}\z"
-_DAY_FIRST_DATE = rf"\A{_DAY}/{_MONTH}/{_YEAR}\z"
-_COMPACT_DATE = rf"\A{_YEAR}{_MONTH}{_DAY}\z"
+# Text that sorts below this begins with a sign, with padding or with the year 0.
+_FIRST_YEAR = "0001"
 
 
 def parse_date(text: Column) -> Column:
-    """The day that `yyyy-MM-dd` text names; null for any other text."""
-    return F.when(text.rlike(_ISO_DATE), text).try_cast("date")
+    """The day that `yyyy-MM-dd` text names; null for any other text.
+
+    Once the separators and both ends are in place, the cast accepts only digits between them. Checking
+    just those characters is several times faster than a regular expression.
+    """
+    separated = (text.substr(5, 1) == "-") & (text.substr(8, 1) == "-")
+    ends_are_digits = (text >= _FIRST_YEAR) & text.substr(10, 1).between("0", "9")
+    return F.when((F.octet_length(text) == 10) & separated & ends_are_digits, text).try_cast("date")
 
 
 def parse_timestamp(text: Column) -> Column:
     """The zone-less time that `yyyy-MM-ddTHH:mm:ss[.ffffff]` text names; null for any other text."""
-    return F.when(text.rlike(_ISO_TIMESTAMP), text).try_cast("timestamp_ntz")
+    return F.when((text >= _FIRST_YEAR) & text.rlike(_ISO_TIMESTAMP), text).try_cast("timestamp_ntz")
+
+
+def _parse_rearranged(text: Column, layout: str, as_iso: str) -> Column:
+    return F.when(text.rlike(layout), parse_date(F.regexp_replace(text, layout, as_iso)))
 
 
 def parse_day_first_date(text: Column) -> Column:
     """The day that `dd/MM/yyyy` text names; null for any other text."""
-    reordered = F.regexp_replace(text, _DAY_FIRST_DATE, "$3-$2-$1")
-    return F.when(text.rlike(_DAY_FIRST_DATE), reordered).try_cast("date")
+    return _parse_rearranged(text, r"\A(\d\d)/(\d\d)/(\d{4})\z", "$3-$2-$1")
 
 
 def parse_compact_date(text: Column) -> Column:
     """The day that `yyyyMMdd` text names; null for any other text."""
-    separated = F.regexp_replace(text, _COMPACT_DATE, "$1-$2-$3")
-    return F.when(text.rlike(_COMPACT_DATE), separated).try_cast("date")
+    return _parse_rearranged(text, r"\A(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3")
 
 
 def wall_clock(moment: datetime) -> Column:

@@ -34,5 +34,8 @@ def label_key(label: Column) -> Column:
 
 def parse_flag(flag: Column) -> Column:
     """True for Y and false for N, in either case and with any padding; null for anything else."""
-    letter = stripped(flag)
-    return F.when(letter.isin("Y", "y"), True).when(letter.isin("N", "n"), False)
+    return (
+        F.when(flag.isin("Y", "N"), flag == "Y")
+        .when(flag.rlike(rf"\A{_SPACE}*[Yy]{_SPACE}*\z"), True)
+        .when(flag.rlike(rf"\A{_SPACE}*[Nn]{_SPACE}*\z"), False)
+    )

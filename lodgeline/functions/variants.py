@@ -1,31 +1,26 @@
 """Typed access to JSON held as `variant`, in which a value of the wrong JSON type is null.
 
-Spark's own conversions coerce: they read "12" as a number and an object as text. Here one odd field
-becomes null and leaves the rest of its record alone.
+Spark's own conversions coerce: they read "12" as a number and an object as text. So text is taken out as
+`binary`, to which only a JSON string converts, and other scalars stay variants until their type is checked.
+One odd field then becomes null and leaves the rest of its record alone.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
-
-_PLAIN_KEY = re.compile(r"[A-Za-z0-9_]+")
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
-# What `schema_of_variant` calls the JSON values that a column type accepts.
-_VARIANT_TYPES = {"string": "STRING", "boolean": "BOOLEAN", "bigint": "BIGINT"}
+from lodgeline.schemas import with_column_names
 
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'object' or 'array'; null for a JSON null."""
     scalar_type = F.schema_of_variant(value)
     return (
-        F.when(is_object(value), "object")
+        F.when(F.try_variant_get(value, "$", "binary").isNotNull(), "string")
+        .when(is_object(value), "object")
         .when(array_length(value).isNotNull(), "array")
-        .when(scalar_type == "STRING", "string")
         .when(scalar_type == "BOOLEAN", "boolean")
         .when(scalar_type != "VOID", "number")
     )
@@ -41,35 +36,47 @@ def array_length(value: Column, path: str = "$") -> Column:
     return F.array_size(F.try_variant_get(value, path, "array<boolean>"))
 
 
-def typed_value(value: Column, data_type: DataType, path: str = "$") -> Column:
-    """The JSON value at the path as `data_type`, null wherever the JSON has another type."""
+def _unchecked_type(data_type: DataType, text_as: str) -> str:
     if isinstance(data_type, StructType):
-        return F.when(is_object(value, path), F.struct(*typed_fields(value, data_type, path)))
+        quoted = {field.name.replace("`", "``"): field.dataType for field in data_type}
+        fields = [f"`{name}`:{_unchecked_type(member, text_as)}" for name, member in quoted.items()]
+        return f"struct<{','.join(fields)}>"
     if isinstance(data_type, ArrayType):
-        elements = F.try_variant_get(value, path, "array<variant>")
-        return F.transform(elements, lambda element: typed_value(element, data_type.elementType))
-
-    wanted = data_type.simpleString()
-    found = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
-    accepted = ~found.isin("STRING", "BOOLEAN") if wanted == "double" else found == _VARIANT_TYPES[wanted]
-    return F.when(accepted, F.try_variant_get(value, path, wanted))
+        return f"array<{_unchecked_type(data_type.elementType, text_as)}>"
+    return text_as if isinstance(data_type, StringType) else "variant"
 
 
-def typed_fields(value: Column, schema: StructType, path: str = "$", taken: Iterable[str] = ()) -> list[Column]:
-    """One column per field of `schema`, whose names are case-sensitive keys of the object at the path.
+def unchecked_value(value: Column, path: str, data_type: DataType) -> Column:
+    """The JSON at the path in the shape of `data_type`, in one traversal, to be finished by `checked`.
 
-    Columns get the keys in lower case, with trailing underscores where that name is `taken` or would repeat.
+    The type's field names are case-sensitive JSON keys. In the result they are lower-case column names.
     """
-    names, columns = set(taken), []
-    for field in schema:
-        if _PLAIN_KEY.fullmatch(field.name):
-            column = typed_value(value, field.dataType, f"{path}.{field.name}")
-        else:
-            members = F.try_variant_get(value, path, "map<string,variant>")
-            column = typed_value(F.try_element_at(members, F.lit(field.name)), field.dataType)
-        name = re.sub(r"\W", "_", field.name.lower()) or "_"
-        while name in names:
-            name += "_"
-        names.add(name)
-        columns.append(column.alias(name))
-    return columns
+    extracted = F.try_variant_get(value, path, _unchecked_type(data_type, "binary"))
+    return extracted.cast(_unchecked_type(with_column_names(data_type), "string"))
+
+
+def checked(value: Column, data_type: DataType) -> Column:
+    """An `unchecked_value`, or a part of one, with its remaining variants converted or made null."""
+    if _is_all_text(data_type):
+        return value
+    if isinstance(data_type, StructType):
+        members = with_column_names(data_type)
+        fields = [checked(value[field.name], field.dataType).alias(field.name) for field in members]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(data_type, ArrayType):
+        return F.transform(value, lambda element: checked(element, data_type.elementType))
+    found = F.schema_of_variant(value)
+    accepted = {
+        DoubleType(): ~found.isin("STRING", "BOOLEAN"),
+        LongType(): found == "BIGINT",
+        BooleanType(): found == "BOOLEAN",
+    }
+    return F.when(accepted[data_type], value.try_cast(data_type))
+
+
+def _is_all_text(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_is_all_text(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return _is_all_text(data_type.elementType)
+    return isinstance(data_type, StringType)

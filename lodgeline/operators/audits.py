@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 
 from lodgeline.functions.dates import parse_compact_date, parse_date, parse_day_first_date, parse_timestamp
 from lodgeline.functions.rows import stacked
@@ -15,6 +16,7 @@ from lodgeline.functions.text import has_text, is_blank
 from lodgeline.operators.coverage import MANDATE_DAY
 from lodgeline.operators.joins import broadcast_if_small, union_all
 from lodgeline.operators.labels import label_counts
+from lodgeline.operators.repeats import possibly_repeated
 from lodgeline.operators.staging import flatten_records, stage_applications
 from lodgeline.schemas import RAW_RECORD
 
@@ -29,11 +31,27 @@ ESSENTIAL_FIELDS = {
 DATE_FIELDS = ("submissiondate", "lodgementdate", "determinationdate", "datelastupdated")
 
 
+def _record_digest() -> Column:
+    """SHA-256 of a whole raw record, so that 32 bytes are shuffled and not the record with all its locations."""
+
+    def without_negative_zero(value: Column, data_type: DataType) -> Column:
+        if isinstance(data_type, ArrayType):
+            return F.transform(value, lambda element: without_negative_zero(element, data_type.elementType))
+        if isinstance(data_type, StructType):
+            fields = [without_negative_zero(value[field.name], field.dataType) for field in data_type]
+            return F.when(value.isNotNull(), F.struct(*[field.alias(str(at)) for at, field in enumerate(fields)]))
+        return value + 0.0 if isinstance(data_type, DoubleType) else value
+
+    whole = without_negative_zero(F.struct(*RAW_RECORD.names), RAW_RECORD)
+    return F.unhex(F.sha2(F.to_json(whole), 256))
+
+
 def _variants_per_number(raw: DataFrame) -> DataFrame:
-    """Per number and council, the `records` and how many different whole records (`variants`) they are."""
-    distinct = raw.groupBy(*RAW_RECORD.names).count()
+    """Per shared number and council, the `records` and how many different whole records (`variants`) they are."""
     return (
-        stage_applications(distinct, "count")
+        possibly_repeated(stage_applications(raw, *RAW_RECORD.names))
+        .groupBy("application_number", "council_name", _record_digest())
+        .count()
         .groupBy("application_number", "council_name")
         .agg(F.sum("count").alias("records"), F.count("*").alias("variants"))
     )
@@ -44,15 +62,20 @@ def duplicates_by_council(raw: DataFrame) -> DataFrame:
     numbered = F.col("application_number").isNotNull()
     # After the aggregation a number has one row per council, however many records it has.
     everywhere = Window.partitionBy("application_number")
+    shared_numbers = _variants_per_number(raw).select(
+        "council_name",
+        (F.col("records") - F.col("variants")).alias("copies"),
+        (numbered & (F.sum("records").over(everywhere) > 1)).alias("repeated"),
+        (numbered & (F.sum("variants").over(everywhere) > 1)).alias("conflicting"),
+    )
+    records = stage_applications(raw).select("council_name", (~numbered).alias("unnumbered"))
     return (
-        _variants_per_number(raw)
-        .withColumn("repeated", numbered & (F.sum("records").over(everywhere) > 1))
-        .withColumn("conflicting", numbered & (F.sum("variants").over(everywhere) > 1))
+        union_all([records, shared_numbers])
         .groupBy("council_name")
         .agg(
-            F.sum("records").alias("record_count"),
-            F.sum(F.col("records") - F.col("variants")).alias("duplicate_rows"),
-            F.sum(F.when(numbered, 0).otherwise(F.col("records"))).alias("null_numbers"),
+            F.count("unnumbered").alias("record_count"),
+            F.coalesce(F.sum("copies"), F.lit(0)).alias("duplicate_rows"),
+            F.count_if("unnumbered").alias("null_numbers"),
             F.count_if("repeated").alias("repeated_numbers"),
             F.count_if("conflicting").alias("conflicting_numbers"),
         )

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from lodgeline.functions.dates import hours_between, wall_clock
 from lodgeline.functions.rows import names_that_hold, stacked
 from lodgeline.operators import marts
-from lodgeline.operators.joins import union_all
-from lodgeline.operators.staging import stage_applications, stage_categories
+from lodgeline.operators.joins import prefilter, union_all
+from lodgeline.operators.staging import stage_applications, stage_categories, stage_with_types
+from lodgeline.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def ungated_models(raw: DataFrame) -> dict[ModelTests, DataFrame]:
         APPLICATION_TESTS: applications,
         CATEGORY_TESTS: categories,
         COUNCIL_MART_TESTS: marts.council_activity(applications),
-        CATEGORY_MART_TESTS: marts.category_activity(applications, categories),
+        CATEGORY_MART_TESTS: marts.category_activity(stage_with_types(raw)),
     }
 
 
@@ -184,18 +185,25 @@ def freshness(applications: DataFrame, as_of: datetime, warn_hours: float, error
     )
 
 
+def _unpaired_counts(records: DataFrame) -> DataFrame:
+    """Counts, with their council, of records whose number is null or has no development type on any record."""
+    number = "application_number"
+    pairs_with_itself = F.coalesce(F.col(number).isNotNull() & (F.size("development_types") > 0), F.lit(False))
+    doubtful = records.where(~pairs_with_itself).groupBy(number, "council_name").count()
+    doubtful = materialize(doubtful, "unlisted-records")
+    listed = prefilter(records.where(pairs_with_itself), doubtful, number).select(number).distinct()
+    return doubtful.join(listed, number, "left_anti").select("council_name", "count")
+
+
 def reconcile_layers(raw: DataFrame) -> DataFrame:
     """Per council, the row count as each layer reports it, and the records that the category mart misses."""
     models = ungated_models(raw)
-    applications = models[APPLICATION_TESTS]
-    categorised = models[CATEGORY_TESTS].select("application_number").distinct()
-    per_number = applications.groupBy("application_number", "council_name").count()
     layers = {
         "raw_rows": raw.select("council.councilname", F.lit(1)),
-        "staged_rows": applications.select("council_name", F.lit(1)),
+        "staged_rows": models[APPLICATION_TESTS].select("council_name", F.lit(1)),
         "council_mart_count": models[COUNCIL_MART_TESTS].select("council_name", "application_count"),
         "category_mart_count": models[CATEGORY_MART_TESTS].select("council_name", "application_count"),
-        "unpaired_rows": per_number.join(categorised, "application_number", "left_anti").drop("application_number"),
+        "unpaired_rows": _unpaired_counts(stage_with_types(raw)),
     }
     counts = union_all(rows.toDF("council_name", name) for name, rows in layers.items())
     preserved = (F.col("raw_rows") == F.col("staged_rows")) & (F.col("staged_rows") == F.col("council_mart_count"))

@@ -99,13 +99,13 @@ def judge_enumeration(records: DataFrame, allowed_labels: DataFrame, synonyms: D
 def canonical_council_activity(applications: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The council mart with every label replaced by the documented one it stands for, or else by its key."""
     totals = marts.group_totals(applications, marts.COUNCIL_KEYS)
-    lookup = broadcast_if_small(dictionary.select(F.struct("field_name", "label_key").alias("entry"), "canonical_label"))
+    lookup = dictionary.select(F.struct("field_name", "label_key").alias("entry"), "canonical_label")
     for field in ("council", "status", "application_type"):
         column = LABEL_COLUMNS[field]
         entry = F.struct(F.lit(field).alias("field_name"), label_key(F.col(column)).alias("label_key"))
         totals = (
             totals.withColumn("entry", entry)
-            .join(lookup, "entry", "left")
+            .join(broadcast_if_small(lookup), "entry", "left")
             .withColumn(column, F.coalesce("canonical_label", "entry.label_key"))
             .drop("entry", "canonical_label")
         )

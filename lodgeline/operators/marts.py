@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from lodgeline.functions.numbers import is_positive, is_positive_finite
 from lodgeline.functions.rows import level_name
+from lodgeline.operators.joins import is_small, union_all
 from lodgeline.operators.ordered import first_rows
+from lodgeline.operators.repeats import with_repeat_mark
 from lodgeline.operators.staging import distinct_development_types
+from lodgeline.storage.scratch import materialize
 
 COUNCIL_MART = "council_mart"
 CATEGORY_MART = "category_mart"
@@ -29,23 +32,31 @@ MEASURES = (
 )
 
 
-def group_totals(applications: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The measures per group in a form that can be merged: with a count of costs in place of their mean."""
-    return applications.groupBy(*keys).agg(
-        F.count("*").alias("application_count"),
-        F.count("development_cost").alias("costed_count"),
-        F.sum("development_cost").alias("total_development_cost"),
-        F.max("date_last_updated").alias("latest_source_updated_at"),
+def record_totals(applications: DataFrame) -> DataFrame:
+    """Add each record's own measures in a form that can be merged: with a count of costs in place of a mean."""
+    cost = F.col("development_cost")
+    return applications.withColumns(
+        {
+            "application_count": F.lit(1),
+            "costed_count": cost.isNotNull().cast("int"),
+            "total_development_cost": cost,
+            "latest_source_updated_at": F.col("date_last_updated"),
+        }
     )
 
 
 def merged_totals() -> list[Column]:
-    """Aggregates that merge rows of `group_totals` into coarser groups."""
+    """Aggregates that merge totals, of records or of groups, into coarser groups."""
     added = ("application_count", "costed_count", "total_development_cost")
     latest = F.max("latest_source_updated_at").alias("latest_source_updated_at")
     return [*[F.sum(name).alias(name) for name in added], latest]
 
 
+def group_totals(applications: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The records' totals per group."""
+    return record_totals(applications).groupBy(*keys).agg(*merged_totals())
+
+
 def as_mart(totals: DataFrame, leading: Sequence[str]) -> DataFrame:
     """The `leading` columns and the four measures. Records without a cost don't dilute the mean."""
     mean = F.try_divide("total_development_cost", "costed_count")
@@ -57,40 +68,62 @@ def council_activity(applications: DataFrame) -> DataFrame:
     return as_mart(group_totals(applications, COUNCIL_KEYS), COUNCIL_KEYS)
 
 
-def category_pairs(applications: DataFrame, categories: DataFrame) -> DataFrame:
-    """The join of categories to applications by number, summed per number and category-mart group.
+def per_development_type(records: DataFrame) -> DataFrame:
+    """Each record once under each different development type that it lists, null being one."""
+    return records.withColumn("development_type", F.explode(F.array_distinct("development_types")))
 
-    A number on n records joins to n squared rows per development type. Those are never produced: both
-    sides are aggregated first, and the totals are multiplied by how often the development type is listed.
-    `pair_count` is the number of joined rows that a result row stands for.
-    """
-    numbered = F.col("application_number").isNotNull()
-    totals = group_totals(applications.where(numbered), ["application_number", "council_name", "application_status"])
-    listings = categories.where(numbered).groupBy("application_number", "development_type").count()
-    times_listed = F.col("count")
-    return totals.join(listings, "application_number").select(
+
+def _costs_repeated(totals: DataFrame, times: Column) -> DataFrame:
+    return totals.withColumns({name: F.col(name) * times for name in ("costed_count", "total_development_cost")})
+
+
+def _paired(totals: DataFrame) -> DataFrame:
+    numbered = totals.where(F.col("application_number").isNotNull())
+    applications = numbered.groupBy("application_number", "council_name", "application_status").agg(*merged_totals())
+    categories = (
+        numbered.withColumn("development_type", F.explode("development_types"))
+        .groupBy("application_number", "development_type")
+        .agg(F.sum("application_count").alias("times_listed"))
+    )
+    times_listed = F.col("times_listed")
+    return _costs_repeated(applications.join(categories, "application_number"), times_listed).select(
         "application_number",
         *CATEGORY_KEYS,
         (F.col("application_count") * times_listed).alias("pair_count"),
-        (F.col("costed_count") * times_listed).alias("costed_count"),
-        (F.col("total_development_cost") * times_listed).alias("total_development_cost"),
+        "costed_count",
+        "total_development_cost",
         "latest_source_updated_at",
     )
 
 
-def category_activity(applications: DataFrame, categories: DataFrame) -> DataFrame:
-    """Distinct applications per council, development type and status, with cost over the joined rows.
+def category_pairs(records: DataFrame) -> DataFrame:
+    """The join of listed development types to all records of the same number, summed per number and mart group.
 
-    Repeats are not removed: a record that comes twice counts once but adds its cost four times. The
-    uniqueness tests exist to catch that.
+    A number on n records joins to n squared rows per development type. Those are never produced: both
+    sides are aggregated first, and the totals are multiplied by how often the development type is listed.
+    `pair_count` is the number of joined rows that a result row stands for.
     """
-    pairs = category_pairs(applications, categories).withColumn("application_count", F.lit(1))
-    return as_mart(pairs.groupBy(*CATEGORY_KEYS).agg(*merged_totals()), CATEGORY_KEYS)
+    return _paired(record_totals(records))
 
 
-def per_development_type(records: DataFrame) -> DataFrame:
-    """Each record once under each different development type that it lists, null being one."""
-    return records.withColumn("development_type", F.explode(F.array_distinct("development_types")))
+def category_activity(records: DataFrame) -> DataFrame:
+    """Distinct applications per council, development type and status, with cost over `category_pairs`.
+
+    Repeats are not removed: a record that comes twice counts once but adds its cost four times. The
+    uniqueness tests exist to catch that. A record whose number doesn't repeat pairs only with itself, so
+    in a large table those are pooled without their numbers, and only the few others are joined.
+    """
+    number, listed = F.col("application_number"), F.col("development_types")
+    totals = record_totals(records.where(number.isNotNull()))
+    contributions = []
+    if not is_small(records):
+        pools = with_repeat_mark(totals).withColumn("application_number", F.when(F.col("maybe_repeated"), number))
+        pools = pools.groupBy(number, "council_name", "application_status", listed).agg(*merged_totals())
+        totals = materialize(pools, "pooled-records")
+        times_listed = F.size(F.filter(listed, lambda label: label.eqNullSafe(F.col("development_type"))))
+        contributions.append(_costs_repeated(per_development_type(totals.where(number.isNull())), times_listed))
+    contributions.append(_paired(totals).withColumn("application_count", F.lit(1)))
+    return as_mart(union_all(contributions).groupBy(*CATEGORY_KEYS).agg(*merged_totals()), CATEGORY_KEYS)
 
 
 def category_activity_of_unique(records: DataFrame) -> DataFrame:

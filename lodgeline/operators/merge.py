@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgeline.operators import marts
 from lodgeline.operators.joins import broadcast_if_small, join_null_safe, overlay, prefilter, union_all
 from lodgeline.operators.staging import HEADLINE_COLUMNS
 from lodgeline.storage.scratch import materialize
@@ -119,8 +120,23 @@ def mart_differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Dat
     )
 
 
-def recounted(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The old mart's groups with their `previous_count`, and their `application_count` in the new one or 0."""
-    previous = old.select(*keys, F.col("application_count").alias("previous_count"))
-    counts = join_null_safe(previous, new.select(*keys, "application_count"), keys, "left")
-    return counts.fillna(0, ["application_count"])
+def recounted_categories(snapshot: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The snapshot's category-mart groups, with their `previous_count` and their `application_count` after merging.
+
+    Counts add up over numbers, so the mart isn't built twice. What the replaced numbers contributed is taken
+    away and what their deliveries contribute is added.
+    """
+    added = materialize(winning_deliveries(as_snapshot(snapshot), deliveries), "winning-deliveries")
+    replaced = snapshot.join(broadcast_if_small(added.select(NUMBER)), NUMBER, "left_semi")
+    count = F.col("application_count")
+    changes = [
+        marts.category_activity(snapshot).select(*marts.CATEGORY_KEYS, count.alias("previous_count"), count),
+        marts.category_pairs(replaced).select(*marts.CATEGORY_KEYS, F.lit(-1).alias("application_count")),
+        marts.per_development_type(added).select(*marts.CATEGORY_KEYS, F.lit(1).alias("application_count")),
+    ]
+    return (
+        union_all(changes)
+        .groupBy(*marts.CATEGORY_KEYS)
+        .agg(F.sum("previous_count").alias("previous_count"), F.sum(count).alias("application_count"))
+        .where(F.col("previous_count").isNotNull())
+    )

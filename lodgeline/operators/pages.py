@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeline.functions.dates import parse_date
+from lodgeline.functions.dates import parse_date, parse_timestamp
 from lodgeline.operators.joins import broadcast_if_small
 from lodgeline.operators.merge import newest_per_number
 from lodgeline.operators.runs import LoadedRun, is_sample, run_settings
-from lodgeline.operators.staging import HEADLINE_COLUMNS, stage_applications
-from lodgeline.sources.envelopes import is_good, judge_pages, raw_records, unwrap_records, with_raw_fields
+from lodgeline.operators.skew import spread_selection
+from lodgeline.operators.staging import HEADLINE_COLUMNS, STAGED_FIELDS, stage_applications
+from lodgeline.sources.envelopes import is_good, raw_records
 
 # The names under which responses are archived.
 SAMPLE_LABEL = "da_sample_%s_raw.json"
@@ -35,8 +36,8 @@ def with_archive_labels(pages: DataFrame, runs: DataFrame) -> DataFrame:
 def page_completeness(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Per run: bad and missing pages, repeated numbers, drift in the total, and records older than its filter."""
     filters = run_settings(runs).select("run_id", parse_date(F.col("date_filter")).alias("filter_day"))
-    rows = with_raw_fields(unwrap_records(judge_pages(pages), keep_empty_pages=True))
-    rows = stage_applications(rows, "run_id", "page_number", "position", "verdict", "total_count")
+    number, updated = "planningportalapplicationnumber", "datelastupdated"
+    rows = raw_records(pages, [number, updated], keep_empty_pages=True).withColumnRenamed(number, "application_number")
 
     opens_page = F.coalesce(F.col("position") == 1, F.lit(True))
     counters = {
@@ -44,7 +45,7 @@ def page_completeness(runs: DataFrame, pages: DataFrame) -> DataFrame:
         "bad_pages": F.count_if(~is_good()),
         "numbered_pages": F.count_if(opens_page & (F.col("page_number") >= 1)),
         "record_count": F.count("position"),
-        "before_filter": F.count_if(F.col("date_last_updated").cast("date") < F.col("filter_day")),
+        "before_filter": F.count_if(parse_timestamp(F.col(updated)).cast("date") < F.col("filter_day")),
     }
     per_number = (
         rows.join(broadcast_if_small(filters), "run_id")
@@ -83,7 +84,7 @@ def page_completeness(runs: DataFrame, pages: DataFrame) -> DataFrame:
 def newest_sightings(pages: DataFrame) -> DataFrame:
     """Each application's newest version on any good page, with how often and when it was seen."""
     provenance = ("fetched_at", "run_id", "page_number", "position")
-    sightings = stage_applications(raw_records(pages), *provenance)
+    sightings = stage_applications(raw_records(pages, STAGED_FIELDS), *provenance)
     return newest_per_number(
         sightings.select(*HEADLINE_COLUMNS, "date_last_updated", *provenance),
         ["date_last_updated", *provenance],
@@ -96,7 +97,7 @@ def newest_sightings(pages: DataFrame) -> DataFrame:
 def run_differences(pages: DataFrame, new: LoadedRun | None = None, old: LoadedRun | None = None) -> DataFrame:
     """The applications that differ between two runs. Within a run, a number stands for its last record."""
     in_new, in_old = (run.read_page() if run else F.lit(False) for run in (new, old))
-    raw = raw_records(pages.where(in_new | in_old))
+    raw = raw_records(spread_selection(pages.where(in_new | in_old)), STAGED_FIELDS)
     records = stage_applications(raw, "datelastupdated", "run_id", "page_number", "position")
     content = F.struct(*HEADLINE_COLUMNS[1:], "datelastupdated")
     reading_order = F.struct("page_number", "position")

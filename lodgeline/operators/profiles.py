@@ -31,8 +31,10 @@ def column_profile(table: DataFrame, expected_fields: DataFrame, common_count: i
     no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
     cells = []
     for path, data_type in fields.items():
-        is_text = isinstance(data_type, StringType)
-        cells += [F.lit(path.lower()), *((F.col(path), no_number) if is_text else (no_text, F.col(path).cast("double")))]
+        if isinstance(data_type, StringType):
+            cells += [F.lit(path.lower()), F.col(path), no_number]
+        else:
+            cells += [F.lit(path.lower()), no_text, F.col(path).cast("double")]
     values = table.select(F.stack(F.lit(len(fields)), *cells).alias("column_name", "text", "number"))
     counts = values.groupBy(*values.columns).count()
 

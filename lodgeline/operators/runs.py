@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from lodgeline.functions.text import stripped
 from lodgeline.operators.checks import any_of, category_faults, field_faults
 from lodgeline.operators.joins import broadcast_if_small, prefilter
 from lodgeline.operators.ordered import greatest_before, in_order
-from lodgeline.operators.staging import flatten_records
+from lodgeline.operators.skew import spread_selection
+from lodgeline.operators.staging import STAGED_FIELDS, stage_with_types
 from lodgeline.sources.envelopes import is_good, judge_pages, raw_records
 from lodgeline.storage.scratch import materialize
 
@@ -30,8 +32,8 @@ MAX_SAMPLE_SIZE = 100
 # Pages are followed in blocks, and then the blocks, so a whole-feed run never sits in one window.
 PAGES_PER_BLOCK = 4096
 
-# How many of the newest runs are examined before the whole history is.
-RECENT_RUNS = 8
+# A search for the newest good run looks this many runs back, then further, and at last through all.
+SEARCH_DEPTHS = (8, 128)
 
 
 @dataclass(frozen=True, order=True)
@@ -158,7 +160,7 @@ def pages_read_by(outcomes: DataFrame, pages: DataFrame) -> DataFrame:
 def passing_runs(loaded: DataFrame, pages: DataFrame) -> DataFrame:
     """The loaded runs whose records pass all staging tests, found in one pass over all of them."""
     loaded = materialize(loaded, "loaded-runs")
-    records = flatten_records(raw_records(pages_read_by(loaded, pages)), "run_id")
+    records = stage_with_types(raw_records(pages_read_by(loaded, pages), STAGED_FIELDS), "run_id")
     breaks_a_test = (F.count("*") > 1) | F.bool_or(any_of({**field_faults(), **category_faults()}))
     numbers = records.groupBy("run_id", "application_number").agg(breaks_a_test.alias("faulty"))
     return loaded.join(numbers.where("faulty").select("run_id").distinct(), "run_id", "left_anti")
@@ -182,11 +184,17 @@ def newest_loaded_runs(runs: DataFrame, pages: DataFrame, count: int = 1, *, tes
     aren't is the whole history parsed.
     """
 
-    def search(candidate: Column) -> list[LoadedRun]:
-        their_pages = pages.where(candidate)
-        loaded = run_outcomes(runs.where(candidate), their_pages).where(is_loaded())
-        return newest_of(passing_runs(loaded, their_pages) if tested else loaded, count)
-
-    recent = [row.run_id for row in _newest(runs, RECENT_RUNS).select("run_id").collect()]
-    found = search(F.col("run_id").isin(recent)) if recent else []
-    return found if len(found) == count or len(recent) < RECENT_RUNS else search(F.lit(True))
+    def search(candidates: DataFrame, their_pages: DataFrame) -> list[LoadedRun]:
+        loaded = run_outcomes(candidates, their_pages).where(is_loaded())
+        return newest_of(passing_runs(loaded, their_pages) if tested else loaded, count - len(found))
+
+    found: list[LoadedRun] = []
+    recent = [row.run_id for row in _newest(runs, SEARCH_DEPTHS[-1]).select("run_id").collect()]
+    for start, end in pairwise((0, *SEARCH_DEPTHS)):
+        if len(found) < count and recent[start:end]:
+            in_reach = F.col("run_id").isin(recent[start:end])
+            found += search(runs.where(in_reach), spread_selection(pages.where(in_reach)))
+    if len(found) < count and len(recent) == SEARCH_DEPTHS[-1]:
+        older = ~F.col("run_id").isin(recent)
+        found += search(runs.where(older), pages.where(older))
+    return found

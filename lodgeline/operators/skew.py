@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 MIN_HOT_ROWS_SETTING = "spark.lodgeline.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 10_000
 
-# Spark doesn't cut a file scan into splits below this size.
+# The sizes between which Spark, by default, cuts a file scan into tasks.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_LARGEST_SPLIT_BYTES = 128 << 20
+
 _BUCKETS_PER_TASK = 16
 
 
@@ -34,6 +36,15 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores)
 
 
+def spread_selection(selection: DataFrame) -> DataFrame:
+    """Deal out rows that lie close together in their table, as one run's pages do, before costly per-row work.
+
+    Unless the table has several splits per core, such rows would keep only a few of the cores busy.
+    """
+    cores = selection.sparkSession.sparkContext.defaultParallelism
+    return selection.repartition(cores) if estimated_bytes(selection) < cores * _LARGEST_SPLIT_BYTES else selection
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of every key too common for one task; None if there is no such key.
 

@@ -8,16 +8,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeline.functions.variants import typed_fields
 from lodgeline.operators.joins import broadcast_if_small
 from lodgeline.operators.json_fields import field_census, majority_schema
 from lodgeline.operators.pages import with_archive_labels
 from lodgeline.operators.runs import LoadedRun, is_loaded, newest_of, pages_read_by, run_outcomes
-from lodgeline.operators.skew import spread
+from lodgeline.operators.skew import spread, spread_selection
 from lodgeline.plans.fetch import fetch_runs
 from lodgeline.schemas import INPUT_TABLES
 from lodgeline.session import run_together
-from lodgeline.sources.envelopes import is_answered, json_records, raw_records
+from lodgeline.sources.envelopes import is_answered, json_records, raw_records, typed_records
 from lodgeline.sources.feed import PAGE_KEY, Feed
 from lodgeline.sources.tables import small_table
 from lodgeline.storage.scratch import materialize
@@ -29,8 +28,6 @@ LOADED_RECORDS = "loaded_records"
 RAW_TABLE = "raw_applications"
 INFERRED_RAW_TABLE = "raw_applications_inferred"
 
-_RECORD_KEY = [*PAGE_KEY, "position"]
-
 
 def run_behind(tables: Tables, name: str) -> LoadedRun | None:
     """The run that a table was last made from, if any."""
@@ -61,7 +58,7 @@ def archive_pages(warehouse: Warehouse, runs: DataFrame, pages: DataFrame) -> Da
 
 def load_raw_table(update: Update, run: LoadedRun, pages: DataFrame) -> DataFrame:
     """Replace the raw table with a run's records and return them. A newer run's table is left in place."""
-    records = raw_records(pages.where(run.read_page())).drop("fetched_at")
+    records = raw_records(spread_selection(pages.where(run.read_page()))).drop("fetched_at")
     held = run_behind(update, RAW_TABLE)
     if held == run:
         return update.read(RAW_TABLE)
@@ -79,14 +76,14 @@ def ingest_runs(warehouse: Warehouse, runs: DataFrame, pages: DataFrame) -> Data
     """
     archive = archive_pages(warehouse, runs, pages)
     with warehouse.update() as update:
-        logged_before = update.read(INGEST_LOG) if update.has(INGEST_LOG) else None
+        saved = update.read(INGEST_LOG).where(is_loaded()) if update.has(INGEST_LOG) else None
         outcomes = update.upsert(INGEST_LOG, run_outcomes(runs, archive), ["run_id"])
         loaded = outcomes.where(is_loaded())
 
         def save_records() -> None:
-            unsaved = loaded if logged_before is None else loaded.join(logged_before.where(is_loaded()), "run_id", "anti")
+            unsaved = loaded if saved is None else loaded.join(saved, "run_id", "left_anti")
             records = json_records(pages_read_by(unsaved, archive))
-            update.append(LOADED_RECORDS, records.select(*_RECORD_KEY, "record"), "json")
+            update.append(LOADED_RECORDS, records.drop("fetched_at"), "json")
 
         def load_newest() -> None:
             for run in newest_of(loaded):
@@ -96,7 +93,9 @@ def ingest_runs(warehouse: Warehouse, runs: DataFrame, pages: DataFrame) -> Data
     return outcomes
 
 
-def new_run(spark: SparkSession, page_count: int | None, sample_size: int | None, updated_from: str | None) -> DataFrame:
+def new_run(
+    spark: SparkSession, page_count: int | None, sample_size: int | None, updated_from: str | None
+) -> DataFrame:
     """A table of one run that starts now. Its id is the time in microseconds, so runs don't share one."""
     now = datetime.now(timezone.utc)
     run = (round(now.timestamp() * 1_000_000), now.replace(tzinfo=None), page_count, sample_size, updated_from)
@@ -121,7 +120,5 @@ def ingest(
 
 def load_with_inferred_schema(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """Rebuild a table of all good pages' records with whatever fields they carry, nested as they come."""
-    records = json_records(pages)
-    schema = majority_schema(field_census(records))
-    fields = typed_fields(F.col("record"), schema, taken=_RECORD_KEY)
-    return warehouse.replace(INFERRED_RAW_TABLE, records.select(*_RECORD_KEY, *fields))
+    schema = majority_schema(field_census(json_records(pages)))
+    return warehouse.replace(INFERRED_RAW_TABLE, typed_records(pages, schema))

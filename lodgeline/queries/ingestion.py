@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodgeline.operators import json_fields
 from lodgeline.operators.pages import newest_sightings, page_completeness, run_differences
 from lodgeline.operators.runs import is_sample, newest_loaded_runs, run_settings, with_current_run
-from lodgeline.operators.staging import HEADLINE_COLUMNS, stage_with_types
+from lodgeline.operators.staging import HEADLINE_COLUMNS, STAGED_FIELDS, stage_with_types
 from lodgeline.plans import ingest
 from lodgeline.plans.fetch import fetch_runs
 from lodgeline.queries import sql_parts as sql
@@ -136,7 +136,7 @@ WITH {sql.PAGES} SELECT run_id, page_number, verdict, record_count, total_pages,
 
 def envelope_unwrap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the records of all good pages, without their envelopes, as JSON Lines, and read them back."""
-    raw = raw_records(read_table(spark, data_dir, "feed_pages"))
+    raw = raw_records(read_table(spark, data_dir, "feed_pages"), STAGED_FIELDS)
     sizes = ("number_of_new_dwellings", "number_of_storeys")
     records = _as_received(raw, *HEADLINE_COLUMNS, *sizes, "date_last_updated", "development_types")
     return Warehouse(spark, output_dir).replace("unwrapped_records", records, "json")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgeline.operators import checks, labels, marts, sketches
 from lodgeline.operators.joins import union_all
-from lodgeline.operators.staging import stage_applications, stage_categories
+from lodgeline.operators.staging import stage_applications, stage_with_types
 from lodgeline.plans import build
 from lodgeline.queries import sql_parts as sql
 from lodgeline.queries.inputs import read_applications, read_raw, read_records
@@ -30,8 +30,7 @@ MART_COUNCIL_ACTIVITY_SQL = f"WITH {sql.MODELS} SELECT * FROM council_mart"
 
 def mart_category_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the table of distinct applications and their costs by council, development type and status."""
-    raw = read_raw(spark, data_dir)
-    mart = marts.category_activity(stage_applications(raw), stage_categories(raw))
+    mart = marts.category_activity(stage_with_types(read_raw(spark, data_dir)))
     return Warehouse(spark, output_dir).replace(marts.CATEGORY_MART, mart)
 
 
@@ -40,8 +39,7 @@ MART_CATEGORY_ACTIVITY_SQL = f"WITH {sql.MODELS} SELECT * FROM category_mart"
 
 def join_categories_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each application adds to each category-mart row, to trace a figure back to its sources."""
-    raw = read_raw(spark, data_dir)
-    return marts.category_pairs(stage_applications(raw), stage_categories(raw))
+    return marts.category_pairs(stage_with_types(read_raw(spark, data_dir)))
 
 
 JOIN_CATEGORIES_APPLICATIONS_SQL = f"""
@@ -200,7 +198,8 @@ def top_categories_per_council(spark: SparkSession, data_dir: str, count: int =
 
 TOP_CATEGORIES_PER_COUNCIL_SQL = f"""
 WITH {sql.RECORDS},
-triples AS (SELECT DISTINCT application_number, council_name, unnest(development_types) AS development_type FROM records),
+triples AS (
+    SELECT DISTINCT application_number, council_name, unnest(development_types) AS development_type FROM records),
 counts AS (SELECT council_name, development_type, count(*) AS n FROM triples WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL)
 SELECT council_name, (row_number() OVER (there ORDER BY n DESC, development_type))::INT AS position, development_type,
     n AS application_count, n / sum(n) OVER there AS share,

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodgeline.operators import dashboard, marts
-from lodgeline.operators.staging import stage_applications, stage_categories
+from lodgeline.operators.staging import stage_with_types
 from lodgeline.plans import export, refresh
 from lodgeline.queries import sql_parts as sql
 from lodgeline.queries.inputs import read_applications, read_raw, read_runs_and_pages
@@ -22,8 +21,7 @@ def _council_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _category_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_raw(spark, data_dir)
-    return marts.category_activity(stage_applications(raw), stage_categories(raw))
+    return marts.category_activity(stage_with_types(read_raw(spark, data_dir)))
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lodgeline.operators import checks, marts, merge
 from lodgeline.operators.joins import union_all
 from lodgeline.operators.labels import allowed_values
-from lodgeline.operators.staging import STAGED_FIELDS, stage_applications, stage_categories
+from lodgeline.operators.staging import STAGED_FIELDS, stage_applications, stage_categories, stage_with_types
 from lodgeline.queries import sql_parts as sql
 from lodgeline.queries.inputs import SNAPSHOT_DAY, read_applications, read_deliveries, read_raw, read_records
 from lodgeline.sources.envelopes import raw_records
@@ -63,15 +63,8 @@ FROM records GROUP BY application_number HAVING count(application_number) > 1
 
 def dq_positive_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the category-mart rows that the daily updates empty, and that must no longer be published."""
-
-    def category_mart(records: DataFrame) -> DataFrame:
-        listed = records.select("application_number", F.explode("development_types").alias("development_type"))
-        return marts.category_activity(records, listed)
-
-    used = ("council_name", "application_status", "development_cost", "date_last_updated", "development_types")
-    before = read_records(spark, data_dir).select("application_number", *used)
-    after = merge.merge_deliveries(before, read_deliveries(spark, data_dir))
-    return checks.non_positive_counts(merge.recounted(category_mart(before), category_mart(after), marts.CATEGORY_KEYS))
+    snapshot = stage_with_types(read_raw(spark, data_dir))
+    return checks.non_positive_counts(merge.recounted_categories(snapshot, read_deliveries(spark, data_dir)))
 
 
 DQ_POSITIVE_COUNT_SQL = f"""
@@ -85,18 +78,20 @@ ON [o.council_name, o.development_type, o.application_status]
 
 def dq_suite_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the staging tests on each archived run, to follow quality over time and see which marts it could feed."""
-    raw = raw_records(read_table(spark, data_dir, "feed_pages")).select("run_id", *STAGED_FIELDS)
+    raw = raw_records(read_table(spark, data_dir, "feed_pages"), STAGED_FIELDS).select("run_id", *STAGED_FIELDS)
     return checks.staging_results(materialize(raw, "parsed-records"), "run_id")
 
 
 DQ_SUITE_BY_RUN_SQL = f"""
 WITH {sql.PAGES},
 pairs AS (SELECT run_id, application_number, unnest(development_types) AS label FROM page_records),
-numbers_twice AS (SELECT run_id, application_number FROM page_records GROUP BY ALL HAVING count(application_number) > 1),
+numbers_twice AS (
+    SELECT run_id, application_number FROM page_records GROUP BY ALL HAVING count(application_number) > 1),
 pairs_twice AS (SELECT * FROM pairs GROUP BY ALL HAVING count(*) > 1),
 counts AS (
     SELECT run_id, count(*) AS record_count,
-        sum(5 - list_count([application_number, {sql.COUNCIL_KEYS}, date_last_updated::VARCHAR]))::BIGINT AS null_fields,
+        sum(5 - list_count([application_number, {sql.COUNCIL_KEYS}, date_last_updated::VARCHAR]))::BIGINT
+            AS null_fields,
         (SELECT count(*) FROM numbers_twice WHERE run_id = r.run_id) AS repeated_numbers,
         (SELECT 2 * count(*) - count(application_number) - count(label) FROM pairs WHERE run_id = r.run_id)
             AS null_pair_fields,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Container
+
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -25,12 +28,21 @@ def _struct(**fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
-def _lower_case(data_type: DataType) -> DataType:
-    if isinstance(data_type, StructType):
-        return _struct(**{field.name.lower(): _lower_case(field.dataType) for field in data_type})
+def free_name(name: str, taken: Container[str]) -> str:
+    """The name, with as many trailing underscores as it needs to differ from those taken."""
+    return free_name(f"{name}_", taken) if name in taken else name
+
+
+def with_column_names(data_type: DataType) -> DataType:
+    """A type whose JSON keys, at any depth, are turned into plain and distinct lower-case column names."""
     if isinstance(data_type, ArrayType):
-        return ArrayType(_lower_case(data_type.elementType))
-    return data_type
+        return ArrayType(with_column_names(data_type.elementType))
+    if not isinstance(data_type, StructType):
+        return data_type
+    fields: dict[str, DataType] = {}
+    for field in data_type:
+        fields[free_name(re.sub(r"\W", "_", field.name.lower()) or "_", fields)] = with_column_names(field.dataType)
+    return _struct(**fields)
 
 
 # A record under the case-sensitive JSON keys that the feed uses.
@@ -54,7 +66,7 @@ FEED_RECORD = _struct(
 )
 
 # A record as tables hold it: the same fields under lower-case names.
-RAW_RECORD = _lower_case(FEED_RECORD)
+RAW_RECORD = with_column_names(FEED_RECORD)
 
 INPUT_TABLES = {
     "raw_applications": RAW_RECORD,

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
-from lodgeline.functions.variants import array_length, is_object, typed_fields, typed_value
+from lodgeline.functions.variants import array_length, checked, is_object, unchecked_value
 from lodgeline.operators.skew import spread
-from lodgeline.schemas import FEED_RECORD
+from lodgeline.schemas import FEED_RECORD, RAW_RECORD, free_name, with_column_names
 
 # Spark's JSON parser stops after the first value and ignores whatever follows. So a body is parsed as
 # the array `[<body>, "<end mark>"]`: the mark is the second element only if the body is exactly one value.
@@ -28,7 +30,7 @@ def is_good() -> Column:
 
 
 def judge_pages(pages: DataFrame) -> DataFrame:
-    """Add each page's `verdict`, and for good pages `record_count`, `total_pages`, `total_count` and `records`.
+    """Add each page's `verdict` and `parsed` body, and if it is good `record_count`, `total_pages` and `total_count`.
 
     The verdict is the first that applies of 'no_answer', 'http_error', 'not_json', 'not_object' and
     'no_list', or else 'ok'. An empty list is fine, and the list's elements aren't judged.
@@ -52,42 +54,46 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     )
     contents = {
         "record_count": array_length(parsed, _RECORDS).cast("bigint"),
-        "total_pages": typed_value(parsed, LongType(), f"{_ENVELOPE}.TotalPages"),
-        "total_count": typed_value(parsed, LongType(), f"{_ENVELOPE}.TotalCount"),
-        "records": F.try_variant_get(parsed, _RECORDS, "array<variant>"),
+        "total_pages": checked(unchecked_value(parsed, f"{_ENVELOPE}.TotalPages", LongType()), LongType()),
+        "total_count": checked(unchecked_value(parsed, f"{_ENVELOPE}.TotalCount", LongType()), LongType()),
     }
     return (
         spread(pages)
         .withColumn("parsed", parse_once)
         .withColumn("verdict", verdict)
         .withColumns({name: F.when(is_good(), value) for name, value in contents.items()})
-        .drop("parsed")
-    )
-
-
-def unwrap_records(judged_pages: DataFrame, *, keep_empty_pages: bool = False) -> DataFrame:
-    """One row per record of the good pages: the page's columns, `position` from 1 and the JSON `record`.
-
-    With `keep_empty_pages`, a bad or empty page gives one row with a null position.
-    """
-    rows = (
-        judged_pages.select("*", F.posexplode_outer("records").alias("index", "record"))
-        .withColumn("position", F.col("index").cast("bigint") + 1)
-        .drop("body", "records", "index")
     )
-    return rows if keep_empty_pages else rows.where(F.col("position").isNotNull())
 
 
-def with_raw_fields(json_records: DataFrame) -> DataFrame:
-    """Replace the JSON `record` by the raw table's columns. Absent and wrongly typed fields are null."""
-    return json_records.select("*", *typed_fields(F.col("record"), FEED_RECORD)).drop("record")
+def _unwrap(pages: DataFrame, records: Column, keep_empty_pages: bool) -> DataFrame:
+    each = F.posexplode_outer if keep_empty_pages else F.posexplode
+    judged = judge_pages(pages)
+    carried = ["run_id", "page_number", "fetched_at", *(["verdict", "total_count"] if keep_empty_pages else [])]
+    rows = judged.select(*carried, each(F.when(is_good(), records)).alias("position", "record"))
+    return rows.withColumn("position", F.col("position").cast("bigint") + 1)
 
 
 def json_records(pages: DataFrame) -> DataFrame:
-    """The JSON records of all good pages, each with its run, page, fetch time and position."""
-    return unwrap_records(judge_pages(pages)).select("run_id", "page_number", "fetched_at", "position", "record")
+    """One row per record of the good pages: its run, page, fetch time, `position` from 1 and JSON `record`."""
+    return _unwrap(pages, F.try_variant_get("parsed", _RECORDS, "array<variant>"), keep_empty_pages=False)
 
 
-def raw_records(pages: DataFrame) -> DataFrame:
-    """The records of all good pages in the raw table's shape, with run, page, fetch time and position."""
-    return with_raw_fields(json_records(pages))
+def typed_records(pages: DataFrame, schema: StructType, *, keep_empty_pages: bool = False) -> DataFrame:
+    """Like `json_records`, with a lower-case column per field of `schema`; null if absent or wrongly typed.
+
+    With `keep_empty_pages`, rows also have their page's `verdict` and `total_count`, and a bad or empty
+    page gives one row with a null position.
+    """
+    rows = _unwrap(pages, unchecked_value(F.col("parsed"), _RECORDS, ArrayType(schema)), keep_empty_pages)
+    columns = {name: F.col(name) for name in rows.columns if name != "record"}
+    for field in with_column_names(schema):
+        columns[free_name(field.name, columns)] = checked(F.col("record")[field.name], field.dataType)
+    return rows.select(*[column.alias(name) for name, column in columns.items()])
+
+
+def raw_records(
+    pages: DataFrame, fields: Collection[str] = tuple(RAW_RECORD.names), *, keep_empty_pages: bool = False
+) -> DataFrame:
+    """`typed_records` with the raw table's columns. Spark can't prune inside JSON, so name the `fields` needed."""
+    wanted = StructType([field for field in FEED_RECORD if field.name.lower() in fields])
+    return typed_records(pages, wanted, keep_empty_pages=keep_empty_pages)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,7 +87,7 @@ def latest_state(deliveries: DataFrame) -> StreamJob:
 def live_category_mart(deliveries: DataFrame) -> StreamJob:
     """Keep the category mart of each number's newest delivery, withdrawing what its previous one contributed."""
     staged = stage_with_types(deliveries, "delivery_id", "received_at")
-    return StreamJob("live_category_mart", staged, lambda update, batch: merge_batch(update, batch, [LIVE_CATEGORY_MART]))
+    return StreamJob("live_category_mart", staged, partial(merge_batch, live_marts=[LIVE_CATEGORY_MART]))
 
 
 def daily_activity(deliveries: DataFrame, late_after_hours: float = 72) -> StreamJob:

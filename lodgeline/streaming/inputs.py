@@ -6,11 +6,15 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgeline.operators.skew import estimated_bytes
 from lodgeline.schemas import INPUT_TABLES
 from lodgeline.session import session_settings
 from lodgeline.sources.tables import read_table, table_path
 from lodgeline.storage.warehouse import Warehouse
 
+# A micro-batch gets a further file, and so a further task, for this much of the table.
+_BYTES_PER_TASK = 2 << 20
+
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """A stream of the Parquet files that appear in a folder, read with an input table's declared schema."""
@@ -28,7 +32,9 @@ def replay_table(warehouse: Warehouse, data_dir: str, table: str, batches: int =
     inbox = f"inbox_{table}"
     tables = warehouse.tables()
     if not tables.has(inbox) and len(rows.inputFiles()) < batches:
-        with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(math.ceil(rows.count() / batches))}):
+        files_per_batch = min(math.ceil(estimated_bytes(rows) / _BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+        rows_per_file = math.ceil(rows.count() / (batches * max(files_per_batch, 1)))
+        with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
             warehouse.replace(inbox, rows)
         tables = warehouse.tables()
     if tables.has(inbox):

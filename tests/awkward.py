@@ -30,7 +30,7 @@ SYNONYMS = [
 ]
 MISSPELT = {
     "council": ["alder\n", "Aldr", "old  cedar", "ÉBREL-ON-VÂNE", "Ebrel-on-Vane", "Ａ Shire", "a\\b\r\nc", "#1"],
-    "status": ["DETERMINED", "Decided", "Under Assessment ", "Withdrawn ", "Dtermned", "Migrated"],
+    "status": ["DETERMINED", "Decided", "Under\u00a0Assessment\u2003", "Withdrawn ", "Dtermned", "Migrated"],
     "application_type": ["development application", "DA"],
     "category": ["residential", "rural\t", "Farm"],
     "development_type": ["POOL", "Outbuilding", "Shd", "Sin", "Cafe", "xyzDwelling", "welling!"],
@@ -74,7 +74,7 @@ WRONGLY_TYPED = [
 
 class _Drawing(random.Random):
     def label(self, field: str) -> str | None:
-        odd = [*MISSPELT[field], None, None, "", "  "]
+        odd = [*MISSPELT[field], None, None, "", "\u00a0 "]
         usual = [label for label in ALLOWED[field] if label not in ("Never Seen", "Deferred")]
         return self.choice(odd if self.random() < 0.25 else [*usual, usual[0], usual[0]])
 
@@ -110,7 +110,7 @@ class _Drawing(random.Random):
             SubmissionDate=self.day(around, 100),
             LodgementDate=self.day(around, 10),
             DeterminationDate=self.day(around, 90),
-            SubdivisionFlag=self.choice(["Y", "N", "n", " y ", "Yes", "", None]),
+            SubdivisionFlag=self.choice(["Y", "N", "n", "\u00a0y ", "Yes", "", None]),
             VariationFlag=self.choice(["Y", "N", "?", None]),
         )
         if self.random() < 0.1:
@@ -187,7 +187,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             "started_at": datetime(2025, 10, 5, 2, 30, 0, 250) - timedelta(days=draw.randint(0, 25) * 9),
             "page_count": draw.choice([None, -1, 0, 1, 2, 3, 5, 80]),
             "sample_size": draw.choice([None, -5, 20, 500]),
-            "updated_from": draw.choice([None, "", " ", "2025-12-31", " 2026-01-15\n", "last week"]),
+            "updated_from": draw.choice([None, "", "\u00a0", "2025-12-31", " 2026-01-15\n", "last week"]),
         }
         for run_id in draw.sample(range(1000), 60)
     ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -47,8 +49,16 @@ def sql_result(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result must have the columns and rows that the SQL gives."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """The result must have the columns and rows that the SQL gives. Returns how many rows that is."""
     columns, rows = sql_result(sql, data_dir)
     assert result.columns == columns
     assert_same_rows(result, rows)
+    return len(rows)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The text of a frame's formatted plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()

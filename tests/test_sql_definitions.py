@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
 from lodgeline.queries.catalog import all_queries
 from tests.building import write_tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
 
 QUERIES = all_queries()
 DEFINITIONS = {
-    name: sql for name, query in QUERIES.items() if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
 
@@ -23,7 +26,9 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), DEFINITIONS[name], data_dir)
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert assert_matches_sql(result, DEFINITIONS[name], data_dir) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -40,7 +40,7 @@ def _assign_clusters(mixes: DataFrame, clusters: int) -> DataFrame:
         return mixes.withColumn("centre", F.col("mix"))
     points = mixes.withColumn("features", array_to_vector("mix"))
     for seed in _SEEDS:
-        model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS).fit(points)
+        model = KMeans(k=clusters, seed=seed, tol=1e-12, maxIter=_MAX_ITERATIONS).fit(points)
         # Now and then k-means leaves a cluster empty; another start then does better.
         if all(model.summary.clusterSizes):
             centres = F.array(*[F.lit(centre) for centre in model.clusterCenters()])

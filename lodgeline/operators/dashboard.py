@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgeline.operators.joins import union_all
 from lodgeline.operators.marts import MEASURES
-from lodgeline.operators.ordered import first_rows, numbered
+from lodgeline.operators.ordered import first_rows, in_order
 from lodgeline.storage.scratch import materialize
 
 TOP_BARS = 20
@@ -42,36 +42,38 @@ def totals_by(mart: DataFrame, label: str, top: int | None = None) -> DataFrame:
     return ranked if top is None else ranked.limit(top)
 
 
-def _bars(*charts: tuple[str, DataFrame, str], per_status: bool) -> DataFrame:
-    unfiltered = F.array(F.lit(None).cast("string"))
-    also_filtered = F.when(_is_named("application_status"), F.array_append(unfiltered, F.col("application_status")))
-    filters = F.coalesce(also_filtered, unfiltered) if per_status else unfiltered
-    rows = union_all(
-        mart.where(_is_named(label)).select(
-            F.lit(chart).alias("chart"),
-            F.explode(filters).alias("status_filter"),
-            F.col(label).alias("label"),
-            "application_count",
-        )
-        for chart, mart, label in charts
+def _bars(chart: str, mart: DataFrame, label: str, status_filter: Column) -> DataFrame:
+    return mart.where(_is_named(label)).select(
+        F.lit(chart).alias("chart"),
+        status_filter.alias("status_filter"),
+        F.col(label).alias("label"),
+        "application_count",
     )
-    return rows.groupBy("chart", "status_filter", "label").agg(F.sum("application_count").alias("application_count"))
 
 
-def all_charts(council_mart: DataFrame, category_mart: DataFrame) -> DataFrame:
-    """Every bar of every chart for every status choice, without a job per choice. A null filter means all."""
-    totals = _bars(
-        ("status", council_mart, "application_status"), ("type", council_mart, "application_type"), per_status=False
-    )
-    rankings = _bars(
-        ("council", council_mart, "council_name"),
-        ("development_type", category_mart, "development_type"),
-        per_status=True,
-    )
+def _summed(bars: list[DataFrame]) -> DataFrame:
+    grouped = union_all(bars).groupBy("chart", "status_filter", "label")
+    return grouped.agg(F.sum("application_count").alias("application_count"))
+
+
+def all_charts(council_mart: DataFrame, category_mart: DataFrame, choices: DataFrame) -> DataFrame:
+    """Every bar of every chart, unfiltered (null) and for each of the `status_choices`, without a job per choice."""
+    unfiltered = F.lit(None).cast("string")
+    totals = [
+        _bars("status", council_mart, "application_status", unfiltered),
+        _bars("type", council_mart, "application_type", unfiltered),
+    ]
+    rankings = []
+    for name, mart, chart, label in (
+        ("council", council_mart, "council", "council_name"),
+        ("category", category_mart, "development_type", "development_type"),
+    ):
+        chosen = mart.join(choices.where(F.col("mart") == name), "application_status", "left_semi")
+        rankings += [_bars(chart, mart, label, unfiltered), _bars(chart, chosen, label, F.col("application_status"))]
+
     order = _tallest_first("label")
-    bars = numbered(totals, ["chart"], order, "position").unionByName(
-        first_rows(rankings, ["chart", "status_filter"], order, TOP_BARS)
-    )
+    whole_charts = in_order(_summed(totals), ["chart"], order).numbered("position")
+    bars = whole_charts.unionByName(first_rows(_summed(rankings), ["chart", "status_filter"], order, TOP_BARS))
     return bars.select("chart", "status_filter", F.col("position").cast("int"), "label", "application_count")
 
 
@@ -84,5 +86,5 @@ def detail_tables(council_mart: DataFrame, category_mart: DataFrame, status: str
     )
     labels = ("council_name", "label", "application_status")
     order = [F.desc("application_count"), *[F.asc_nulls_last(label) for label in labels]]
-    ranked = numbered(materialize(rows, "detail-rows"), ["mart"], order, "position")
+    ranked = in_order(materialize(rows, "detail-rows"), ["mart"], order).numbered("position")
     return ranked.select("mart", "position", *labels, *MEASURES)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -37,10 +36,22 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which a null key matches a null key, as it does in a grouping."""
+    """An inner or left join in which a null key matches a null key, and whose left side may have hot keys.
+
+    Spark only splits a skewed join that has shuffles of its own, which it lacks when an aggregation or
+    another kind of join on the same keys lies next to it. Joining on a hash that is particular to the kind
+    of join ensures them. The keys themselves are compared as well, so collisions do no harm.
+    """
     renamed = {key: f"right_{key}" for key in keys}
-    same_keys = reduce(operator.and_, [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()])
-    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+    conditions = [F.xxhash64(F.lit(how), *renamed) == F.xxhash64(F.lit(how), *renamed.values())]
+    for key, other in renamed.items():
+        conditions.append(F.coalesce(F.col(key) == F.col(other), F.col(key).isNull() & F.col(other).isNull()))
+    return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+
+
+def with_keys_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in `wanted`. Either side may have hot keys."""
+    return join_null_safe(rows, broadcast_if_small(wanted.select(*keys).distinct()), keys, "left_semi")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -48,13 +59,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
-def overlay(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """For each key, the rows of the last layer that has it. The first layer may be much the largest."""
+def overlay(
+    layers: Sequence[DataFrame], keys: Sequence[str], select: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """For each key, the rows of the last layer that has it. The first layer may be much the largest.
+
+    `select` is a filter on the result. It is applied before the joins, which then see only what it keeps.
+    """
     base, *later = layers
     if not later:
-        return base
+        return select(base)
     changes = union_all(layer.withColumn("layer", F.lit(index)) for index, layer in enumerate(later))
-    last_layers = broadcast_if_small(changes.groupBy(*keys).agg(F.max("layer").alias("layer")))
-    if len(later) > 1:
-        changes = join_null_safe(changes, last_layers, [*keys, "layer"], "left_semi")
-    return join_null_safe(base, last_layers, keys, "left_anti").unionByName(changes.drop("layer"))
+    last_layers = broadcast_if_small(changes.groupBy(*keys).agg(F.max("layer").alias("last_layer")))
+    rows = join_null_safe(select(union_all([base, changes])), last_layers, keys, "left")
+    return rows.where(F.col("layer").eqNullSafe(F.col("last_layer"))).drop("layer", "last_layer")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeline.operators import marts
-from lodgeline.operators.joins import broadcast_if_small, join_null_safe, overlay, prefilter, union_all
+from lodgeline.operators.joins import broadcast_if_small, join_null_safe, overlay, prefilter, union_all, with_keys_in
 from lodgeline.operators.staging import HEADLINE_COLUMNS
 from lodgeline.storage.scratch import materialize
 
@@ -60,15 +60,18 @@ def _outranking(candidates: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def winning_deliveries(current: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The deliveries that change the table `current`, at most one per number, in the table's columns."""
-    newest = newest_per_number(deliveries.select(*current.columns), DELIVERY_RANK)
-    return _outranking(newest, prefilter(current, deliveries, NUMBER))
+    """The deliveries that would change a table, at most one per number. `current` needs only their numbers' rows."""
+    return _outranking(newest_per_number(deliveries, DELIVERY_RANK), current)
+
+
+def _winners_over(snapshot: DataFrame, deliveries: DataFrame) -> DataFrame:
+    current = prefilter(as_snapshot(snapshot), deliveries, NUMBER)
+    return materialize(winning_deliveries(current, deliveries.select(*current.columns)), "winning-deliveries")
 
 
 def merge_deliveries(snapshot: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The snapshot's columns and `delivery_id` after merging. Untouched records stay as they are, repeats too."""
-    current = as_snapshot(snapshot)
-    return overlay([current, materialize(winning_deliveries(current, deliveries), "winning-deliveries")], [NUMBER])
+    return overlay([as_snapshot(snapshot), _winners_over(snapshot, deliveries)], [NUMBER])
 
 
 def status_totals_on(snapshot: DataFrame, deliveries: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -126,8 +129,8 @@ def recounted_categories(snapshot: DataFrame, deliveries: DataFrame) -> DataFram
     Counts add up over numbers, so the mart isn't built twice. What the replaced numbers contributed is taken
     away and what their deliveries contribute is added.
     """
-    added = materialize(winning_deliveries(as_snapshot(snapshot), deliveries), "winning-deliveries")
-    replaced = snapshot.join(broadcast_if_small(added.select(NUMBER)), NUMBER, "left_semi")
+    added = _winners_over(snapshot, deliveries)
+    replaced = with_keys_in(snapshot, added, [NUMBER])
     count = F.col("application_count")
     changes = [
         marts.category_activity(snapshot).select(*marts.CATEGORY_KEYS, count.alias("previous_count"), count),

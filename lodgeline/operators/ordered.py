@@ -96,6 +96,10 @@ class OrderedGroups:
         """All rows, with the columns that the scans added."""
         return self.ordinary if self.sliced is None else self.ordinary.unionByName(self.sliced.drop(_SLICE))
 
+    def numbered(self, name: str) -> DataFrame:
+        """All rows, with a `bigint` column that counts each group's rows from 1."""
+        return self.scan(**{name: sum_before(F.lit(1))}).rows().withColumn(name, F.col(name) + 1)
+
     def _scan_slices(self, scans: dict[str, Scan]) -> DataFrame:
         slice_keys = [*self.keys, _SLICE]
         group = Window.partitionBy(*self.keys)
@@ -140,10 +144,9 @@ def in_order(
     return OrderedGroups(keys, order, ordinary, sliced)
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add a `bigint` column that counts each group's rows from 1 in the given order."""
-    counted = in_order(rows, keys, order).scan(**{name: sum_before(F.lit(1))}).rows()
-    return counted.withColumn(name, F.col(name) + 1)
+def in_given_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], by: str) -> OrderedGroups:
+    """Prepare rows that are cut up already, as a sorted table is by its files. `by` rises from slice to slice."""
+    return OrderedGroups(keys, order, rows.where(F.lit(False)), rows.withColumn(_SLICE, F.col(by)))
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

@@ -8,7 +8,7 @@ pages beyond the point where it ends don't matter.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,9 +42,9 @@ class LoadedRun:
 
     started_at: str
     run_id: int
-    pages_read: int
-    record_limit: int | None
-    date_filter: str | None
+    pages_read: int = field(compare=False)
+    record_limit: int | None = field(compare=False)
+    date_filter: str | None = field(compare=False)
 
     def read_page(self) -> Column:
         """Whether a page is one of those that this run read."""

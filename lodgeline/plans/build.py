@@ -14,6 +14,7 @@ from lodgeline.functions.rows import names_that_hold
 from lodgeline.operators import checks, marts, staging
 from lodgeline.operators.joins import broadcast_if_small
 from lodgeline.operators.runs import LoadedRun
+from lodgeline.plans.ingest import note_run_behind
 from lodgeline.session import run_together
 from lodgeline.sources.tables import small_table
 from lodgeline.storage.scratch import materialize
@@ -103,7 +104,10 @@ def build_models(update: Update, raw: DataFrame, run: LoadedRun | None = None) -
         lambda: _build_mart(update, category_rows, checks.CATEGORY_MART_TESTS, of_staging),
         lambda: update.replace(SNAPSHOT_SUMMARY, summary) if of_applications.passed else None,
     )
-    return of_staging + of_council_mart + of_category_mart
+    report = of_staging + of_council_mart + of_category_mart
+    if of_applications.passed:
+        note_run_behind(update, SNAPSHOT_SUMMARY, run if report.passed else None)
+    return report
 
 
 def build(warehouse: Warehouse, raw: DataFrame, run: LoadedRun | None = None) -> BuildReport:

@@ -13,7 +13,7 @@ from lodgeline.functions.rows import stacked
 from lodgeline.operators import marts
 from lodgeline.operators.dashboard import all_charts, status_choices
 from lodgeline.operators.joins import union_all
-from lodgeline.operators.ordered import numbered
+from lodgeline.operators.ordered import in_given_slices
 from lodgeline.plans.build import SNAPSHOT_SUMMARY
 from lodgeline.storage.warehouse import Tables, Update
 
@@ -77,7 +77,7 @@ def exported_lines(site: Tables) -> DataFrame:
         )
         for name in (COUNCIL_FILE, CATEGORY_FILE)
     )
-    in_sequence = numbered(lines, ["file_name"], ["part_file", "reading_order"], "line_number")
+    in_sequence = in_given_slices(lines, ["file_name"], ["reading_order"], by="part_file").numbered("line_number")
     return in_sequence.select("file_name", "line_number", *marts.COUNCIL_KEYS, "development_type", *marts.MEASURES)
 
 
@@ -98,4 +98,5 @@ class Dashboard:
 def open_dashboard(site: Tables) -> Dashboard:
     """Compute the dashboard from the published files, without touching the warehouse behind them."""
     both_marts = site.read(COUNCIL_FILE), site.read(CATEGORY_FILE)
-    return Dashboard(exported_summary(site).first(), status_choices(*both_marts), all_charts(*both_marts))
+    choices = status_choices(*both_marts)
+    return Dashboard(exported_summary(site).first(), choices, all_charts(*both_marts, choices))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodgeline.operators.joins import union_all
 from lodgeline.operators.runs import run_settings
 from lodgeline.sources.envelopes import is_good, judge_pages
-from lodgeline.sources.feed import Feed, request_headers
+from lodgeline.sources.feed import PAGE_KEY, Feed, request_headers
 from lodgeline.storage.scratch import materialize
 
 # Each wave is stored before the next starts, so this bounds what a lost executor has to fetch again.
@@ -19,7 +19,7 @@ def page_requests(page_ranges: DataFrame) -> DataFrame:
     """One request, with its headers, per page from `first_page` to `last_page` of each row of run settings."""
     headers = request_headers(F.col("page_size"), F.col("page_number"), F.col("date_filter"))
     pages = page_ranges.withColumn("page_number", F.explode(F.sequence("first_page", "last_page")))
-    return pages.select("run_id", "page_number", headers.alias("headers"))
+    return pages.select(*PAGE_KEY, headers.alias("headers"), F.col("page_limit").isNull().alias("whole_feed"))
 
 
 def _next_ranges(page_ranges: DataFrame, pages: DataFrame) -> DataFrame:
@@ -35,8 +35,8 @@ def _next_ranges(page_ranges: DataFrame, pages: DataFrame) -> DataFrame:
         )
     )
     done, limit = F.col("last_page"), F.col("page_limit")
-    # A whole-feed run that is told no total doubles its reach until a wave ends on an empty page.
-    end = F.coalesce(F.least(limit, "total_pages"), F.when(F.col("final_records") > 0, done * 2))
+    # A whole-feed run that is told no total goes on until it meets an empty page.
+    end = F.coalesce(F.least(limit, "total_pages"), F.when(F.col("final_records") > 0, done + MAX_PAGES_PER_WAVE))
     return (
         page_ranges.join(progress, "run_id")
         .where((F.col("pages_passed") == done - F.col("first_page") + 1) & (end > done))

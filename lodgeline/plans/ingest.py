@@ -16,7 +16,7 @@ from lodgeline.operators.skew import spread, spread_selection
 from lodgeline.plans.fetch import fetch_runs
 from lodgeline.schemas import INPUT_TABLES
 from lodgeline.session import run_together
-from lodgeline.sources.envelopes import is_answered, json_records, raw_records, typed_records
+from lodgeline.sources.envelopes import is_answered, json_records, raw_records, record_lines, typed_records
 from lodgeline.sources.feed import PAGE_KEY, Feed
 from lodgeline.sources.tables import small_table
 from lodgeline.storage.scratch import materialize
@@ -35,9 +35,9 @@ def run_behind(tables: Tables, name: str) -> LoadedRun | None:
     return LoadedRun(**note) if note else None
 
 
-def note_run_behind(update: Update, name: str, run: LoadedRun) -> None:
+def note_run_behind(update: Update, name: str, run: LoadedRun | None) -> None:
     """Record, in the same commit as a table, the run that it was made from."""
-    update.set_note(f"run:{name}", asdict(run))
+    update.set_note(f"run:{name}", run and asdict(run))
 
 
 def archive_pages(warehouse: Warehouse, runs: DataFrame, pages: DataFrame) -> DataFrame:
@@ -82,8 +82,7 @@ def ingest_runs(warehouse: Warehouse, runs: DataFrame, pages: DataFrame) -> Data
 
         def save_records() -> None:
             unsaved = loaded if saved is None else loaded.join(saved, "run_id", "left_anti")
-            records = json_records(pages_read_by(unsaved, archive))
-            update.append(LOADED_RECORDS, records.drop("fetched_at"), "json")
+            update.append(LOADED_RECORDS, record_lines(pages_read_by(unsaved, archive)), "text")
 
         def load_newest() -> None:
             for run in newest_of(loaded):

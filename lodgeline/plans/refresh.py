@@ -16,7 +16,7 @@ from lodgeline.storage.warehouse import Tables, Update, Warehouse
 
 
 def published_run(tables: Tables) -> LoadedRun | None:
-    """The run that the marts were last refreshed from, if any."""
+    """The run that both marts were built from, if there is one."""
     return run_behind(tables, SNAPSHOT_SUMMARY)
 
 
@@ -40,7 +40,6 @@ def refresh_marts(update: Update, runs: DataFrame, pages: DataFrame) -> None:
     candidates = runs.where(current.precedes_run()) if current else runs
     for run in newest_loaded_runs(candidates, pages, tested=True):
         build_models(update, load_raw_table(update, run, pages), run).raise_on_failure()
-        note_run_behind(update, SNAPSHOT_SUMMARY, run)
 
 
 def refresh(warehouse: Warehouse, site: Warehouse, runs: DataFrame, pages: DataFrame) -> LoadedRun | None:

@@ -1,13 +1,13 @@
 """Keeping an application table, and marts over it, current from batches of deliveries.
 
-A batch writes only the records that it changes, and the table and its marts change in one commit.
+A batch scans the table once for the numbers that it touches and writes only the records that it changes.
+The table and its marts change in one commit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lodgeline.functions.dates import wall_clock
 from lodgeline.operators import marts
 from lodgeline.operators.incremental import adjusted_totals, running_totals, with_stale_recounted
-from lodgeline.operators.joins import broadcast_if_small
+from lodgeline.operators.joins import with_keys_in
 from lodgeline.operators.merge import DELIVERY_RANK, NUMBER, as_snapshot, newest_per_number, winning_deliveries
 from lodgeline.session import run_together
 from lodgeline.storage.scratch import materialize
@@ -50,20 +50,28 @@ def start_tables(update: Update, applications: DataFrame, live_marts: Sequence[L
 
 
 def _adjust_mart(update: Update, mart: LiveMart, added: DataFrame, withdrawn: DataFrame) -> None:
-    rows_of = mart.contributions
-    adjusted = adjusted_totals(update.read(mart.table), rows_of(added), rows_of(withdrawn), mart.keys)
-    current_rows = rows_of(update.read(CURRENT_APPLICATIONS))
-    update.replace(mart.table, with_stale_recounted(materialize(adjusted, "adjusted-totals"), current_rows, mart.keys))
+    def rows_of_groups(groups: DataFrame) -> DataFrame:
+        stored_keys = [key for key in mart.keys if key in added.columns]
+        rows = update.read(CURRENT_APPLICATIONS, lambda rows: with_keys_in(rows, groups, stored_keys))
+        rows = mart.contributions(rows)
+        return rows if len(stored_keys) == len(mart.keys) else with_keys_in(rows, groups, mart.keys)
+
+    changes = mart.contributions(added), mart.contributions(withdrawn)
+    adjusted = materialize(adjusted_totals(update.read(mart.table), *changes, mart.keys), "adjusted-totals")
+    update.replace(mart.table, with_stale_recounted(adjusted, rows_of_groups, mart.keys))
 
 
 def _merge_numbered(update: Update, deliveries: DataFrame, live_marts: Sequence[LiveMart]) -> None:
     if not update.has(CURRENT_APPLICATIONS):
         start_tables(update, newest_per_number(deliveries.drop("received_at"), DELIVERY_RANK), live_marts)
         return
-    before = update.read(CURRENT_APPLICATIONS)
-    added = update.upsert(CURRENT_APPLICATIONS, winning_deliveries(before, deliveries), [NUMBER])
-    withdrawn = before.join(broadcast_if_small(added.select(NUMBER)), NUMBER, "left_semi")
-    run_together(update.spark, *[partial(_adjust_mart, update, mart, added, withdrawn) for mart in live_marts])
+    touched = update.read(CURRENT_APPLICATIONS, lambda rows: with_keys_in(rows, deliveries, [NUMBER]))
+    if live_marts:
+        touched = materialize(touched, "touched-applications")
+    winners = winning_deliveries(touched, deliveries.select(*touched.columns))
+    added = update.upsert(CURRENT_APPLICATIONS, winners, [NUMBER])
+    for mart in live_marts:
+        _adjust_mart(update, mart, added, withdrawn=with_keys_in(touched, added, [NUMBER]))
 
 
 def merge_batch(update: Update, deliveries: DataFrame, live_marts: Sequence[LiveMart] = ()) -> None:
@@ -72,11 +80,11 @@ def merge_batch(update: Update, deliveries: DataFrame, live_marts: Sequence[Live
     Deliveries without a number are set aside. A delivery that was applied before loses to itself, so
     repeating a batch changes nothing.
     """
-    unnumbered = deliveries.where(F.col(NUMBER).isNull()).distinct()
+    has_number = F.col(NUMBER).isNotNull()
     run_together(
         update.spark,
-        lambda: _merge_numbered(update, deliveries, live_marts),
-        lambda: update.upsert(UNNUMBERED_DELIVERIES, unnumbered, ["delivery_id"]),
+        lambda: _merge_numbered(update, deliveries.where(has_number), live_marts),
+        lambda: update.upsert(UNNUMBERED_DELIVERIES, deliveries.where(~has_number).distinct(), ["delivery_id"]),
     )
 
 

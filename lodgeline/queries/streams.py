@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgeline.operators.history import transition_summary
 from lodgeline.operators.labels import allowed_values
 from lodgeline.operators.marts import CATEGORY_MART
+from lodgeline.operators.staging import STAGED_FIELDS
 from lodgeline.plans.refresh import published_mart
 from lodgeline.plans.updates import LIVE_CATEGORY_MART
 from lodgeline.queries import sql_parts as sql
@@ -28,14 +29,16 @@ def _replay(
     output_dir: str | None,
     make_job: Callable[[DataFrame], StreamJob],
     table: str = "application_updates",
+    whole_rows: bool = False,
 ) -> Tables:
     warehouse = Warehouse(spark, output_dir)
-    return make_job(replay_table(warehouse, data_dir, table)).catch_up(warehouse)
+    columns = ["*"] if whole_rows else ["delivery_id", "received_at", *STAGED_FIELDS]
+    return make_job(replay_table(warehouse, data_dir, table, columns)).catch_up(warehouse)
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land records as their pages arrive, quarantining bad pages, and count per run what was written."""
-    return pages.landing_summary(_replay(spark, data_dir, output_dir, pages.land_pages, "feed_pages"))
+    return pages.landing_summary(_replay(spark, data_dir, output_dir, pages.land_pages, "feed_pages", whole_rows=True))
 
 
 STREAM_PAGE_INGEST_SQL = f"""
@@ -53,7 +56,7 @@ def stream_snapshot_refresh(spark: SparkSession, data_dir: str, output_dir: str
     def make_job(runs: DataFrame) -> StreamJob:
         return pages.refresh_on_finished_runs(runs, lambda: read_table(spark, data_dir, "feed_pages"))
 
-    return published_mart(_replay(spark, data_dir, output_dir, make_job, "ingest_runs"), CATEGORY_MART)
+    return published_mart(_replay(spark, data_dir, output_dir, make_job, "ingest_runs", whole_rows=True), CATEGORY_MART)
 
 
 STREAM_SNAPSHOT_REFRESH_SQL = f"""
@@ -65,7 +68,8 @@ FROM (SELECT *, unnest(development_types) AS development_type FROM published) GR
 
 def stream_dedup_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass on each version of an application once, however often and however late it is delivered."""
-    return _replay(spark, data_dir, output_dir, deliveries.distinct_versions).read(deliveries.APPLICATION_VERSIONS)
+    tables = _replay(spark, data_dir, output_dir, deliveries.distinct_versions, whole_rows=True)
+    return tables.read(deliveries.APPLICATION_VERSIONS)
 
 
 STREAM_DEDUP_UPDATES_SQL = f"""
@@ -135,7 +139,7 @@ FROM moves WHERE from_status IS NOT NULL GROUP BY ALL
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the data tests on deliveries as they arrive, and flag the days on which any fails."""
-    return deliveries.daily_verdicts(_replay(spark, data_dir, output_dir, deliveries.quality_monitor))
+    return deliveries.daily_verdicts(_replay(spark, data_dir, output_dir, deliveries.quality_monitor, whole_rows=True))
 
 
 STREAM_QUALITY_MONITOR_SQL = f"""

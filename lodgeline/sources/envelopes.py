@@ -78,6 +78,17 @@ def json_records(pages: DataFrame) -> DataFrame:
     return _unwrap(pages, F.try_variant_get("parsed", _RECORDS, "array<variant>"), keep_empty_pages=False)
 
 
+def record_lines(pages: DataFrame) -> DataFrame:
+    """One line of JSON per record of the good pages, holding its run, page and position and the whole `record`."""
+    # Copying each element's text is several times faster than printing a variant, but drops a string's quotes.
+    has_no_strings = F.array_max(F.try_variant_get("parsed", _RECORDS, "array<binary>")).isNull()
+    copied = F.from_json("body", "Application array<string>")["Application"]
+    printed = F.transform(F.try_variant_get("parsed", _RECORDS, "array<variant>"), lambda record: F.to_json(record))
+    rows = _unwrap(pages, F.coalesce(F.when(has_no_strings, copied), printed), keep_empty_pages=False)
+    members = [F.concat(F.lit(f'"{name}":'), name) for name in ("run_id", "page_number", "position", "record")]
+    return rows.fillna("null").select(F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}")).alias("value"))
+
+
 def typed_records(pages: DataFrame, schema: StructType, *, keep_empty_pages: bool = False) -> DataFrame:
     """Like `json_records`, with a lower-case column per field of `schema`; null if absent or wrongly typed.
 

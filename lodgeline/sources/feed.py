@@ -32,7 +32,7 @@ class Feed(Protocol):
     """Something that answers page requests."""
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """Pages for rows of `run_id`, `page_number` and `headers`. Requests past a run's end may get none."""
+        """Pages for rows of `run_id`, `page_number`, `headers` and `whole_feed`. Past a run's end, maybe none."""
 
 
 @dataclass(frozen=True)
@@ -92,14 +92,16 @@ class HttpFeed:
                 except (OSError, http.client.HTTPException):
                     return None, None
 
-            def ends_run(page_number, status, body):
+            def ends_run(request, status, body):
                 try:
                     envelope = json.loads(body) if status is not None and status < 400 else None
                 except ValueError:
                     return True
                 if not isinstance(envelope, dict) or not isinstance(envelope.get("Application"), list):
                     return True
-                return type(envelope.get("TotalPages")) is int and page_number >= envelope["TotalPages"]
+                if type(envelope.get("TotalPages")) is int:
+                    return request["page_number"] >= envelope["TotalPages"]
+                return request["whole_feed"] and not envelope["Application"]
 
             ended_run = None
             for request in (row for batch in batches for row in batch.to_pylist()):
@@ -109,7 +111,7 @@ class HttpFeed:
                 fetched_at = datetime.now(timezone.utc).replace(tzinfo=None)
                 page = {**request, "fetched_at": fetched_at, "http_status": status, "body": body}
                 yield pa.RecordBatch.from_pylist([page], page_schema)
-                if ends_run(request["page_number"], status, body):
+                if ends_run(request, status, body):
                     ended_run = request["run_id"]
                 time.sleep(pause)
 

@@ -16,7 +16,7 @@ import bisect
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -33,6 +33,7 @@ from lodgeline.storage.scratch import scratch_path
 # Options under which each format gives back what was written. CSV can't tell empty text from null.
 FORMAT_OPTIONS: dict[str, dict[str, Any]] = {
     "parquet": {},
+    "text": {},
     "json": {"ignoreNullFields": False},
     "csv": {
         "header": True,
@@ -85,13 +86,13 @@ class Tables:
             raise MissingTableError(f"There is no table '{name}' in {self._root}; run the job that writes it.")
         return [f"{self._root}/{name}/{part}" for part in self._tables[name]["parts"]]
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows, read with the schema they were written with."""
+    def read(self, name: str, select: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table's rows, or those that the filter `select` keeps, with the schema they were written with."""
         folders = self.folders(name)
         keys = self._tables[name]["keys"]
         if keys:
-            return overlay([self._load(name, [folder]) for folder in folders], keys)
-        return self._load(name, folders)
+            return overlay([self._load(name, [folder]) for folder in folders], keys, select)
+        return select(self._load(name, folders))
 
     def _load(self, name: str, folders: list[str]) -> DataFrame:
         table = self._tables[name]

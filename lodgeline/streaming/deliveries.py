@@ -11,7 +11,7 @@ from lodgeline.functions.dates import hours_between
 from lodgeline.functions.rows import names_that_hold
 from lodgeline.operators import history
 from lodgeline.operators.checks import any_of, category_faults, field_faults
-from lodgeline.operators.joins import broadcast_if_small, join_null_safe, union_all
+from lodgeline.operators.joins import union_all, with_keys_in
 from lodgeline.operators.merge import DELIVERY_RANK, NUMBER, newest_per_number
 from lodgeline.operators.staging import HEADLINE_COLUMNS, flatten_records, stage_applications, stage_with_types
 from lodgeline.plans.updates import LIVE_CATEGORY_MART, merge_batch
@@ -163,9 +163,9 @@ def status_transitions(deliveries: DataFrame) -> StreamJob:
     """
 
     def apply_batch(update: Update, batch: DataFrame) -> None:
-        touched = broadcast_if_small(update.append(STATUS_OBSERVATIONS, batch).select(NUMBER).distinct())
-        observations = join_null_safe(update.read(STATUS_OBSERVATIONS), touched, [NUMBER], "left_semi")
-        update.upsert(STATUS_STRETCHES, history.status_stretches(observations), [NUMBER])
+        arrived = update.append(STATUS_OBSERVATIONS, batch)
+        touched = materialize(with_keys_in(update.read(STATUS_OBSERVATIONS), arrived, [NUMBER]), "touched-histories")
+        update.upsert(STATUS_STRETCHES, history.status_stretches(touched), [NUMBER])
 
     observed = history.status_observations(stage_applications(deliveries, "delivery_id"))
     return StreamJob("status_transitions", observed, apply_batch)

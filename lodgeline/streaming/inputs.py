@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from lodgeline.sources.tables import read_table, table_path
 from lodgeline.storage.warehouse import Warehouse
 
 # A micro-batch gets a further file, and so a further task, for this much of the table.
-_BYTES_PER_TASK = 2 << 20
+_BYTES_PER_TASK = 1 << 20
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -21,14 +22,16 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(INPUT_TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(warehouse: Warehouse, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A whole input table as a stream of about `batches` micro-batches.
+def replay_table(
+    warehouse: Warehouse, data_dir: str, table: str, columns: Sequence[str] = ("*",), batches: int = 3
+) -> DataFrame:
+    """The given columns of a whole input table as a stream of about `batches` micro-batches.
 
     A table of enough files is streamed where it lies. A smaller one is first cut into files in the
     warehouse, once, so that a resumed stream finds the same files.
     """
     spark = warehouse.spark
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    rows, folder = read_table(spark, data_dir, table).select(*columns), table_path(data_dir, table)
     inbox = f"inbox_{table}"
     tables = warehouse.tables()
     if not tables.has(inbox) and len(rows.inputFiles()) < batches:
@@ -39,4 +42,4 @@ def replay_table(warehouse: Warehouse, data_dir: str, table: str, batches: int =
         tables = warehouse.tables()
     if tables.has(inbox):
         rows, (folder,) = tables.read(inbox), tables.folders(inbox)
-    return watch_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    return watch_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches)).select(*columns)

@@ -8,12 +8,12 @@ import urllib.error
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from lodgeline.operators import runs as run_operators
 from lodgeline.plans import ingest
 from lodgeline.plans.fetch import fetch_runs
 from lodgeline.queries.ingestion import ingest_live_feed
+from lodgeline.queries.inputs import read_runs_and_pages
 from lodgeline.queries.sql_parts import RUNS
 from lodgeline.sources.feed import HttpFeed
 from lodgeline.sources.saved_files import read_saved_responses
@@ -65,7 +65,7 @@ def test_only_a_newer_complete_run_with_records_replaces_the_raw_table(warehouse
 
 
 def test_a_rerun_after_a_stop_repeats_nothing(warehouse, monkeypatch):
-    records = [feed_record("a", Undeclared={"Kept": [1]}), None]
+    records = [feed_record("a"), None]
     runs, pages = [run(1, 1), run(2, 2)], [page(1, 1, records), page(2, 1, "cut off {"), page(2, 2, "busy", 503)]
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(ingest, "load_raw_table", lambda *_: 1 / 0)
@@ -75,11 +75,19 @@ def test_a_rerun_after_a_stop_repeats_nothing(warehouse, monkeypatch):
     for _ in range(2):
         ingest_rows(warehouse, runs, pages)
     assert_same_rows(warehouse.read(ingest.PAGE_ARCHIVE).select("body"), [(pages[0]["body"],), ("cut off {",), (None,)])
-    saved = warehouse.read(ingest.LOADED_RECORDS).orderBy("position").select(F.to_json("record")).collect()
-    assert [json.loads(text or "null") for (text,) in saved] == records
+    assert warehouse.read(ingest.LOADED_RECORDS).count() == 2
     assert warehouse.read(ingest.INGEST_LOG).count() == 2
 
 
+def test_loaded_records_are_saved_whole_as_json_lines(spark, warehouse, awkward_dir):
+    ingest.ingest_runs(warehouse, *read_runs_and_pages(spark, awkward_dir))
+    saved = [tuple(json.loads(line).values()) for (line,) in warehouse.read(ingest.LOADED_RECORDS).collect()]
+    key = "run_id, page_number, position"
+    of_loaded_runs = f"SELECT {key}, coalesce(record, 'null') FROM json_records SEMI JOIN loaded_records USING ({key})"
+    _, expected = sql_result(f"WITH {RUNS} {of_loaded_runs}", awkward_dir)
+    assert sorted(saved) == sorted((*row[:3], json.loads(row[3])) for row in expected)
+
+
 def test_runs_are_followed_across_blocks_of_pages(spark, monkeypatch):
     monkeypatch.setattr(run_operators, "PAGES_PER_BLOCK", 4)
     runs = [run(1, None), run(2, None), run(3, 80), run(4, None), run(5, None)]

@@ -56,7 +56,7 @@ def test_a_hot_group_is_really_cut_up(spark, as_if_large, events):
 
 
 def test_numbering_without_keys_and_in_falling_order(spark, as_if_large):
-    numbered = ordered.numbered(spark.range(500), [], [F.desc("id")], "position")
+    numbered = ordered.in_order(spark.range(500), [], [F.desc("id")]).numbered("position")
     assert_same_rows(numbered, [(500 - position, position) for position in range(1, 501)])
 
 

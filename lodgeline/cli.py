@@ -86,6 +86,15 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
         dashboard.totals_by(dashboard.with_status(mart, options.status), label, dashboard.TOP_BARS).show(truncate=60)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run Spark SQL over a warehouse's tables and the staging views."""
+    tables = Warehouse(spark, options.warehouse).tables()
+    tables.create_views()
+    if tables.has(ingest.RAW_TABLE):
+        build.publish_staging(tables.read(ingest.RAW_TABLE))
+    spark.sql(options.statement).show(truncate=60)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     query = all_queries()[options.name]
@@ -123,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     builder.add_argument("--quarantine", action="store_true", help="set failing records aside and build from the rest")
     command("export", _export, "warehouse", "site")
     command("dashboard", _dashboard, "site").add_argument("--status", help="rank only applications with this status")
+    command("sql", _sql, "warehouse").add_argument("statement")
 
     querier = command("query", _query, "data")
     querier.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -131,9 +131,12 @@ def in_order(
     Rows that are equal in keys and order can't be split, so `collapse` must aggregate them to one. For
     ordinary groups it shares the window's shuffle; for hot ones it runs before any row is moved.
     """
-    is_hot = hot_keys(rows, keys)
+    # Spark normalises floating-point keys in a window, and then wouldn't recognise a partitioning by them.
+    types = dict(rows.dtypes)
+    shuffle_keys = [key for key in keys if types[key] not in ("float", "double")]
+    is_hot = hot_keys(rows, shuffle_keys)
     ordinary = rows if is_hot is None else rows.where(~is_hot)
-    ordinary = collapse(ordinary.repartition(*keys) if keys else ordinary)
+    ordinary = collapse(ordinary.repartition(*shuffle_keys) if shuffle_keys else ordinary)
     if is_hot is None:
         return OrderedGroups(keys, order, ordinary, None)
 

@@ -66,6 +66,12 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def publish_staging(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Publish and return the views of applications and of categories."""
+    applications = publish_view(staging.stage_applications(raw), staging.APPLICATIONS_VIEW)
+    return applications, publish_view(staging.stage_categories(raw), staging.CATEGORIES_VIEW)
+
+
 def run_tests(model: DataFrame, tests: checks.ModelTests) -> BuildReport:
     """Count a model's rows and run all its tests, in one job."""
     counts = checks.failure_counts(model, tests).first()
@@ -86,8 +92,7 @@ def build_models(update: Update, raw: DataFrame, run: LoadedRun | None = None) -
     mart needs no join here. The snapshot's summary is rebuilt along with the council mart, and records the
     settings of the `run` that `raw` came from.
     """
-    applications = publish_view(staging.stage_applications(raw), staging.APPLICATIONS_VIEW)
-    categories = publish_view(staging.stage_categories(raw), staging.CATEGORIES_VIEW)
+    applications, categories = publish_staging(raw)
     of_applications, of_categories = run_together(
         update.spark,
         lambda: run_tests(applications, checks.APPLICATION_TESTS),

@@ -19,7 +19,7 @@ def page_requests(page_ranges: DataFrame) -> DataFrame:
     """One request, with its headers, per page from `first_page` to `last_page` of each row of run settings."""
     headers = request_headers(F.col("page_size"), F.col("page_number"), F.col("date_filter"))
     pages = page_ranges.withColumn("page_number", F.explode(F.sequence("first_page", "last_page")))
-    return pages.select(*PAGE_KEY, headers.alias("headers"), F.col("page_limit").isNull().alias("whole_feed"))
+    return pages.select(*PAGE_KEY, headers.alias("headers"), "open_ended")
 
 
 def _next_ranges(page_ranges: DataFrame, pages: DataFrame) -> DataFrame:
@@ -41,6 +41,7 @@ def _next_ranges(page_ranges: DataFrame, pages: DataFrame) -> DataFrame:
         page_ranges.join(progress, "run_id")
         .where((F.col("pages_passed") == done - F.col("first_page") + 1) & (end > done))
         .withColumns({"first_page": done + 1, "last_page": F.least(end, done + MAX_PAGES_PER_WAVE)})
+        .withColumn("open_ended", limit.isNull() & F.col("total_pages").isNull())
         .select(*page_ranges.columns)
     )
 
@@ -48,7 +49,8 @@ def _next_ranges(page_ranges: DataFrame, pages: DataFrame) -> DataFrame:
 def fetch_runs(runs: DataFrame, feed: Feed) -> DataFrame:
     """Ask the feed for the pages of all runs and return the stored responses, failures included."""
     page_one = F.lit(1).cast("bigint")
-    page_ranges = run_settings(runs).withColumns({"first_page": page_one, "last_page": page_one})
+    first_wave = {"first_page": page_one, "last_page": page_one, "open_ended": F.col("page_limit").isNull()}
+    page_ranges = run_settings(runs).withColumns(first_wave)
     waves = []
     while True:
         waves.append(materialize(feed.answer(page_requests(page_ranges)), "responses"))

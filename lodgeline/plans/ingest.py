@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeline.operators.joins import broadcast_if_small
+from lodgeline.operators.joins import broadcast_if_small, union_all, with_keys_in
 from lodgeline.operators.json_fields import field_census, majority_schema
 from lodgeline.operators.pages import with_archive_labels
 from lodgeline.operators.runs import LoadedRun, is_loaded, newest_of, pages_read_by, run_outcomes
@@ -41,19 +41,23 @@ def note_run_behind(update: Update, name: str, run: LoadedRun | None) -> None:
 
 
 def archive_pages(warehouse: Warehouse, runs: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add the runs' pages to the archive, unless they are there already, and return the whole archive.
+    """Add the runs' pages to the archive, unless they are there already, and return them as archived.
 
     Successful responses are kept verbatim, malformed or not. Failed requests are listed without a body, so
-    the archive can stand in for the pages in any later job. Files are sorted by run, so one run reads fast.
+    the archive can stand in for the pages in any later job. Files are sorted by run, so a filter on run ids
+    skips the rest of the archive.
     """
+    new_pages = spread(pages).withColumn("body", F.when(is_answered(), F.col("body")))
+    archived = []
     with warehouse.update() as update:
-        new_pages = spread(pages).withColumn("body", F.when(is_answered(), F.col("body")))
         if update.has(PAGE_ARCHIVE):
-            archived = update.read(PAGE_ARCHIVE).select(*PAGE_KEY).join(pages.select(*PAGE_KEY), PAGE_KEY, "left_semi")
-            archived = broadcast_if_small(materialize(archived, "archived-pages"))
-            new_pages = new_pages.join(archived, PAGE_KEY, "left_anti")
-        update.append(PAGE_ARCHIVE, with_archive_labels(new_pages, runs).sortWithinPartitions(*PAGE_KEY))
-    return warehouse.read(PAGE_ARCHIVE)
+            in_range = F.col("run_id").between(*runs.agg(F.min("run_id"), F.max("run_id")).first())
+            archived.append(with_keys_in(update.read(PAGE_ARCHIVE).where(in_range), runs, ["run_id"]))
+            known = broadcast_if_small(materialize(archived[0].select(*PAGE_KEY), "archived-pages"))
+            new_pages = new_pages.join(known, PAGE_KEY, "left_anti")
+        labelled = with_archive_labels(new_pages, runs).sortWithinPartitions(*PAGE_KEY)
+        archived.append(update.append(PAGE_ARCHIVE, labelled))
+    return union_all(archived)
 
 
 def load_raw_table(update: Update, run: LoadedRun, pages: DataFrame) -> DataFrame:

@@ -32,7 +32,11 @@ class Feed(Protocol):
     """Something that answers page requests."""
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """Pages for rows of `run_id`, `page_number`, `headers` and `whole_feed`. Past a run's end, maybe none."""
+        """Pages for rows of `run_id`, `page_number`, `headers` and `open_ended`.
+
+        An open-ended run doesn't know its last page, and ends at the first empty one. Requests past the end
+        of a run need no answer.
+        """
 
 
 @dataclass(frozen=True)
@@ -63,7 +67,10 @@ class HttpFeed:
     def answer(self, requests: DataFrame) -> DataFrame:
         """The responses. Every evaluation sends the requests, so store the result before using it."""
         schema = INPUT_TABLES["feed_pages"]
-        in_sequence = requests.repartitionByRange(self.connections, *PAGE_KEY).sortWithinPartitions(*PAGE_KEY)
+        # An open-ended run stays on one connection, as a second would start beyond its end and leave a gap.
+        divisible_page = F.when(~F.col("open_ended"), F.col("page_number"))
+        shared_out = requests.repartitionByRange(self.connections, "run_id", divisible_page)
+        in_sequence = shared_out.sortWithinPartitions(*PAGE_KEY)
         return in_sequence.mapInArrow(self._fetcher(to_arrow_schema(schema)), schema)
 
     def _fetcher(self, page_schema) -> Callable:
@@ -101,7 +108,7 @@ class HttpFeed:
                     return True
                 if type(envelope.get("TotalPages")) is int:
                     return request["page_number"] >= envelope["TotalPages"]
-                return request["whole_feed"] and not envelope["Application"]
+                return request["open_ended"] and not envelope["Application"]
 
             ended_run = None
             for request in (row for batch in batches for row in batch.to_pylist()):

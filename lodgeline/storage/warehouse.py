@@ -94,6 +94,11 @@ class Tables:
             return overlay([self._load(name, [folder]) for folder in folders], keys, select)
         return select(self._load(name, folders))
 
+    def create_views(self) -> None:
+        """Make every table available to SQL in this session under its name."""
+        for name in self.names():
+            self.read(name).createOrReplaceTempView(name)
+
     def _load(self, name: str, folders: list[str]) -> DataFrame:
         table = self._tables[name]
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
@@ -103,9 +108,9 @@ class Tables:
 class Update(Tables):
     """Writes that only this object sees until they are committed. Each returns the rows it wrote."""
 
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Make `rows` the whole table."""
-        return self._write(name, rows, file_format, keys=[], extend=False)
+    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet", **options: Any) -> DataFrame:
+        """Make `rows` the whole table. `options` go to Spark's writer."""
+        return self._write(name, rows, file_format, keys=[], extend=False, **options)
 
     def replace_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> dict[str, DataFrame]:
         """Replace several tables, writing them side by side."""
@@ -126,12 +131,14 @@ class Update(Tables):
         """Commit a small JSON value along with the tables, such as the run or batch they reflect."""
         self._notes[key] = value
 
-    def _write(self, name: str, rows: DataFrame, file_format: str, keys: list[str], extend: bool) -> DataFrame:
+    def _write(
+        self, name: str, rows: DataFrame, file_format: str, keys: list[str], extend: bool, **options: Any
+    ) -> DataFrame:
         if extend:
             self._check_extension(name, rows, file_format, keys)
         part = uuid.uuid4().hex
         folder = f"{self._root}/{name}/{part}"
-        rows.write.options(**FORMAT_OPTIONS[file_format]).save(folder, file_format)
+        rows.write.options(**FORMAT_OPTIONS[file_format], **options).save(folder, file_format)
         self._tables[name] = {
             "format": file_format,
             "schema": rows.schema.jsonValue(),

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeline.operators.skew import estimated_bytes
 from lodgeline.schemas import INPUT_TABLES
-from lodgeline.session import session_settings
 from lodgeline.sources.tables import read_table, table_path
 from lodgeline.storage.warehouse import Warehouse
 
@@ -22,24 +22,26 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(INPUT_TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def _rows_per_file(rows: DataFrame, batches: int) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files_per_batch = min(estimated_bytes(rows) // _BYTES_PER_TASK + 1, cores)
+    return math.ceil(rows.count() / (batches * files_per_batch))
+
+
 def replay_table(
     warehouse: Warehouse, data_dir: str, table: str, columns: Sequence[str] = ("*",), batches: int = 3
 ) -> DataFrame:
     """The given columns of a whole input table as a stream of about `batches` micro-batches.
 
-    A table of enough files is streamed where it lies. A smaller one is first cut into files in the
-    warehouse, once, so that a resumed stream finds the same files.
+    A table of enough files is streamed where it lies. Any other is first cut into files in the warehouse,
+    once per choice of columns, so that a resumed stream finds the same files.
     """
-    spark = warehouse.spark
-    rows, folder = read_table(spark, data_dir, table).select(*columns), table_path(data_dir, table)
-    inbox = f"inbox_{table}"
-    tables = warehouse.tables()
-    if not tables.has(inbox) and len(rows.inputFiles()) < batches:
-        files_per_batch = min(math.ceil(estimated_bytes(rows) / _BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
-        rows_per_file = math.ceil(rows.count() / (batches * max(files_per_batch, 1)))
-        with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
-            warehouse.replace(inbox, rows)
-        tables = warehouse.tables()
-    if tables.has(inbox):
-        rows, (folder,) = tables.read(inbox), tables.folders(inbox)
-    return watch_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches)).select(*columns)
+    rows, folder = read_table(warehouse.spark, data_dir, table).select(*columns), table_path(data_dir, table)
+    inbox = f"inbox_{table}_{zlib.crc32(rows.schema.simpleString().encode()):08x}"
+    with warehouse.update() as update:
+        if not update.has(inbox) and len(rows.inputFiles()) < batches:
+            update.replace(inbox, rows, maxRecordsPerFile=_rows_per_file(rows, batches))
+        if update.has(inbox):
+            rows, (folder,) = update.read(inbox), update.folders(inbox)
+    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
+    return watch_folder(warehouse.spark, folder, table, files_per_batch).select(*columns)

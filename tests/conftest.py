@@ -34,10 +34,15 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
-@pytest.fixture
-def as_if_large(spark):
-    """Send small inputs down the paths meant for large ones, in a time zone with daylight saving."""
-    settings = {
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def large_input_settings() -> dict[str, str]:
+    """Settings that send small inputs down the paths meant for large ones, in a zone with daylight saving."""
+    return {
         MAX_BROADCAST_BYTES_SETTING: "-1",
         MIN_HOT_ROWS_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -45,7 +50,11 @@ def as_if_large(spark):
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "Australia/Sydney",
     }
-    with session_settings(spark, settings):
+
+
+@pytest.fixture
+def as_if_large(spark, large_input_settings):
+    with session_settings(spark, large_input_settings):
         yield
 
 

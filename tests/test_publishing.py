@@ -101,6 +101,10 @@ def test_the_commands_lead_from_pages_to_the_dashboard(spark, warehouse, site, t
     shown = capsys.readouterr().out
     assert "snapshot_record_limit: 7" in shown and "Alder" in shown and "Birch" not in shown
 
+    left_out = "SELECT DISTINCT council_name FROM stg_applications ANTI JOIN council_mart USING (council_name)"
+    assert cli.main(["sql", left_out, *in_warehouse]) == 0
+    assert "Birch" in capsys.readouterr().out
+
 
 def test_a_failed_run_fails_the_ingest_command(spark, warehouse, tmp_path):
     data = write_tables(tmp_path / "data", ingest_runs=[run(1, 1)])

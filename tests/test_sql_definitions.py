@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from lodgeline.queries.catalog import all_queries
-from tests.building import write_tables
+from lodgeline.session import session_settings
 from tests.comparing import assert_matches_sql, physical_plan
 
 QUERIES = all_queries()
@@ -20,21 +21,30 @@ DEFINITIONS = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir, large_input_settings):
+    """The selected comparisons, under way in sessions of their own, as one small query leaves most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "awkward_as_if_large": awkward_dir, "empty": empty_dir}
+
+    def compare(name: str, tables: str) -> None:
+        session = spark.newSession()
+        with session_settings(session, large_input_settings if tables == "awkward_as_if_large" else {}):
+            result = QUERIES[name](session, folders[tables])
+            assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+            row_count = assert_matches_sql(result, DEFINITIONS[name], folders[tables])
+        assert row_count > 0 or tables == "empty"
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
-    assert assert_matches_sql(result, DEFINITIONS[name], data_dir) > 0
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in DEFINITIONS:
-        assert_matches_sql(result, DEFINITIONS[name], empty_dir)
-    else:
-        assert len(result.collect()) == (1 if name == "snapshot_metadata" else 0)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "awkward_as_if_large", "empty"])
+def test_query_matches_its_sql(request, comparisons, tables, name):
+    comparisons[request.node.nodeid].result()
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINITIONS])
+def test_query_without_sql_copes_with_empty_tables(spark, empty_dir, name):
+    assert len(QUERIES[name](spark, empty_dir).collect()) == (1 if name == "snapshot_metadata" else 0)

@@ -34,12 +34,14 @@ def _runs_and_pages(spark: SparkSession, options: argparse.Namespace) -> tuple[D
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Archive and validate pages, and replace the raw table after a complete run with records."""
-    outcomes = ingest.ingest_runs(Warehouse(spark, options.warehouse), *_runs_and_pages(spark, options))
+    warehouse = Warehouse(spark, options.warehouse)
+    outcomes = ingest.ingest_runs(warehouse, *_runs_and_pages(spark, options))
     newest_first = outcomes.orderBy(["started_at", "run_id"], ascending=False)
-    newest_first.select("run_id", "started_at", "outcome", "pages_read", "record_count", "failed_page").show()
+    newest_first.drop("page_limit", "page_size", "date_filter").show(truncate=False)
     newest = newest_first.first()
     if newest and newest.outcome == "failed":
-        raise LodgelineError(f"Run {newest.run_id} failed at page {newest.failed_page} and was not loaded.")
+        reason = ingest.failure_reason(warehouse.tables(), newest.run_id, newest.failed_page)
+        raise LodgelineError(f"Run {newest.run_id} failed at page {newest.failed_page} ({reason}) and was not loaded.")
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:

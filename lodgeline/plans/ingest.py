@@ -16,7 +16,7 @@ from lodgeline.operators.skew import spread, spread_selection
 from lodgeline.plans.fetch import fetch_runs
 from lodgeline.schemas import INPUT_TABLES
 from lodgeline.session import run_together
-from lodgeline.sources.envelopes import is_answered, json_records, raw_records, record_lines, typed_records
+from lodgeline.sources.envelopes import is_answered, json_records, judge_pages, raw_records, record_lines, typed_records
 from lodgeline.sources.feed import PAGE_KEY, Feed
 from lodgeline.sources.tables import small_table
 from lodgeline.storage.scratch import materialize
@@ -96,6 +96,15 @@ def ingest_runs(warehouse: Warehouse, runs: DataFrame, pages: DataFrame) -> Data
     return outcomes
 
 
+def failure_reason(tables: Tables, run_id: int, failed_page: int) -> str:
+    """Why a run failed: its page's verdict and HTTP status, as the archive has them."""
+    page = tables.read(PAGE_ARCHIVE).where((F.col("run_id") == run_id) & (F.col("page_number") == failed_page))
+    judged = judge_pages(page).select("verdict", "http_status").first()
+    if judged is None:
+        return "page missing"
+    return judged.verdict if judged.http_status is None else f"{judged.verdict}, HTTP {judged.http_status}"
+
+
 def new_run(
     spark: SparkSession, page_count: int | None, sample_size: int | None, updated_from: str | None
 ) -> DataFrame:

@@ -23,7 +23,9 @@ from lodgeline.streaming.job import StreamJob
 APPLICATION_VERSIONS = "application_versions"
 UNUSABLE_DELIVERIES = "unusable_deliveries"
 LATEST_STATE = "latest_state"
+COUNTED_DELIVERIES = "counted_deliveries"
 DAILY_ACTIVITY = "daily_activity"
+TESTED_DELIVERIES = "tested_deliveries"
 DAILY_QUALITY = "daily_quality"
 FAILING_DELIVERIES = "failing_deliveries"
 STATUS_OBSERVATIONS = "status_observations"
@@ -31,7 +33,8 @@ STATUS_STRETCHES = "status_stretches"
 DELIVERY_SPANS = "delivery_spans"
 FEED_SILENCES = "feed_silences"
 
-_FAILURE_COUNTS = {
+# The reasons for which a delivery fails, and the columns that count them.
+_FAILURES = {
     "null_field": "null_field_count",
     "bad_category": "bad_category_count",
     "negative_timeline": "negative_timeline_count",
@@ -49,6 +52,20 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return seen.where("is_new").drop("is_new")
 
 
+def _enter_in_ledger(update: Update, ledger: str, deliveries: DataFrame) -> DataFrame:
+    """Append to a ledger the distinct deliveries that it doesn't hold yet, and return those.
+
+    Copies of a delivery share its `received_at`, so only the part of the ledger that overlaps the batch in
+    time is read. That keeps the check exact however late a copy comes, without state that grows for ever.
+    """
+    if update.has(ledger):
+        span = deliveries.agg(F.struct(F.min("received_at").alias("first"), F.max("received_at").alias("last")))
+        overlap = F.col("received_at").between(span.scalar()["first"], span.scalar()["last"])
+        known = update.read(ledger).where(overlap).select("delivery_id")
+        return update.append(ledger, deliveries.distinct().join(known, "delivery_id", "left_anti"))
+    return update.append(ledger, deliveries.distinct())
+
+
 def _add_counts(update: Update, table: str, counts: DataFrame, keys: list[str]) -> None:
     """Add a batch's counts to a small table of counts per key."""
     rows = counts.unionByName(update.read(table)) if update.has(table) else counts
@@ -71,7 +88,7 @@ def distinct_versions(deliveries: DataFrame) -> StreamJob:
             lambda: update.append(UNUSABLE_DELIVERIES, batch.where(~is_usable).select("unusable.*")),
         )
 
-    return StreamJob("distinct_versions", first_sightings(rows), apply_batch)
+    return StreamJob("distinct_versions", first_sightings(rows), apply_batch, keeps_state=True)
 
 
 def latest_state(deliveries: DataFrame) -> StreamJob:
@@ -79,9 +96,11 @@ def latest_state(deliveries: DataFrame) -> StreamJob:
     staged = stage_applications(deliveries, "delivery_id", "received_at")
     columns = [NUMBER, "delivery_id", *HEADLINE_COLUMNS[1:], "date_last_updated", "received_at"]
     newest = newest_per_number(staged.select(*columns), DELIVERY_RANK, F.min("received_at").alias("first_received_at"))
-    return StreamJob(
-        "latest_state", newest.drop("received_at"), lambda update, batch: update.upsert(LATEST_STATE, batch, [NUMBER])
-    )
+
+    def apply_batch(update: Update, batch: DataFrame) -> None:
+        update.upsert(LATEST_STATE, batch, [NUMBER])
+
+    return StreamJob("latest_state", newest.drop("received_at"), apply_batch, keeps_state=True)
 
 
 def live_category_mart(deliveries: DataFrame) -> StreamJob:
@@ -104,6 +123,7 @@ def daily_activity(deliveries: DataFrame, late_after_hours: float = 72) -> Strea
         .where(updated.isNotNull())
         .select(
             "delivery_id",
+            "received_at",
             "council_name",
             updated.cast("date").alias("update_day"),
             *[condition.cast("bigint").alias(name) for name, condition in counted_as.items()],
@@ -111,9 +131,10 @@ def daily_activity(deliveries: DataFrame, late_after_hours: float = 72) -> Strea
     )
 
     def apply_batch(update: Update, batch: DataFrame) -> None:
-        _add_counts(update, DAILY_ACTIVITY, batch.drop("delivery_id"), ["council_name", "update_day"])
+        uncounted = _enter_in_ledger(update, COUNTED_DELIVERIES, batch).drop("delivery_id", "received_at")
+        _add_counts(update, DAILY_ACTIVITY, uncounted, ["council_name", "update_day"])
 
-    return StreamJob("daily_activity", first_sightings(rows), apply_batch)
+    return StreamJob("daily_activity", rows, apply_batch)
 
 
 def quality_monitor(deliveries: DataFrame) -> StreamJob:
@@ -128,31 +149,32 @@ def quality_monitor(deliveries: DataFrame) -> StreamJob:
         flatten_records(deliveries, *deliveries.columns)
         .withColumn("reasons", names_that_hold(failures))
         .withColumn("failing", F.when(F.size("reasons") > 0, F.struct(*deliveries.columns)))
-        .select(received_day, "delivery_id", "reasons", "failing")
+        .select("delivery_id", "received_at", "reasons", "failing")
     )
-    # A row without a delivery id stands for one received row, repeated or not.
-    rows = union_all([first_sightings(judged), deliveries.select(received_day)])
 
     def apply_batch(update: Update, batch: DataFrame) -> None:
         batch = materialize(batch, "judged-deliveries")
-        counts = batch.groupBy("received_day").agg(
-            F.count_if(F.col("delivery_id").isNull()).alias("row_count"),
-            F.count("delivery_id").alias("delivery_count"),
-            *[F.count_if(F.array_contains("reasons", reason)).alias(name) for reason, name in _FAILURE_COUNTS.items()],
+        untested = _enter_in_ledger(update, TESTED_DELIVERIES, batch)
+        failed = [F.array_contains("reasons", reason).cast("int").alias(name) for reason, name in _FAILURES.items()]
+        counts = union_all(
+            [
+                batch.select(received_day, F.lit(1).alias("row_count")),
+                untested.select(received_day, F.lit(1).alias("delivery_count"), *failed),
+            ]
         )
-        failing = batch.where(F.col("failing").isNotNull()).select("failing.*", "reasons")
+        failing = untested.where(F.col("failing").isNotNull()).select("failing.*", "reasons")
         run_together(
             update.spark,
             lambda: _add_counts(update, DAILY_QUALITY, counts, ["received_day"]),
             lambda: update.append(FAILING_DELIVERIES, failing),
         )
 
-    return StreamJob("quality_monitor", rows, apply_batch)
+    return StreamJob("quality_monitor", judged, apply_batch)
 
 
 def daily_verdicts(tables: Tables) -> DataFrame:
     """The daily counts of `quality_monitor`, with `passed` for the days on which no delivery failed."""
-    return tables.read(DAILY_QUALITY).withColumn("passed", F.greatest(*_FAILURE_COUNTS.values()) == 0)
+    return tables.read(DAILY_QUALITY).withColumn("passed", F.greatest(*_FAILURES.values()) == 0)
 
 
 def status_transitions(deliveries: DataFrame) -> StreamJob:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lodgeline.errors import LodgelineError
@@ -14,7 +14,7 @@ from lodgeline.storage.files import Folder
 from lodgeline.storage.warehouse import Tables, Update, Warehouse
 
 # Used unless the session sets its own.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,6 +24,14 @@ _STATE_SETTINGS = {
 }
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+    # Every partition is a store that each batch opens and commits, so a cluster of fixed size gets one per core.
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of `rows` and the writes that `apply_batch` makes for each of its micro-batches.
@@ -34,7 +42,8 @@ class StreamJob:
 
     name: str
     rows: DataFrame
-    apply_batch: Callable[[Update, DataFrame], object]
+    apply_batch: Callable[[Update, DataFrame], None]
+    keeps_state: bool = False
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Start or resume. Without an interval such as '1 minute', stop once all waiting input is done."""
@@ -49,8 +58,7 @@ class StreamJob:
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(lambda batch, batch_id: self._commit_once(warehouse, batch, batch_id))
         )
-        defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with session_settings(spark, {key: spark.conf.get(key, value) for key, value in defaults.items()}):
+        with session_settings(spark, _state_settings(spark) if self.keeps_state else {}):
             return writer.start()
 
     def catch_up(self, warehouse: Warehouse) -> Tables:

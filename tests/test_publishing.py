@@ -106,9 +106,11 @@ def test_the_commands_lead_from_pages_to_the_dashboard(spark, warehouse, site, t
     assert "Birch" in capsys.readouterr().out
 
 
-def test_a_failed_run_fails_the_ingest_command(spark, warehouse, tmp_path):
-    data = write_tables(tmp_path / "data", ingest_runs=[run(1, 1)])
+@pytest.mark.parametrize(("pages", "reason"), [([], "page missing"), ([page(1, 1, "", 503)], "http_error, HTTP 503")])
+def test_a_failed_run_fails_the_ingest_command(spark, warehouse, tmp_path, capsys, pages, reason):
+    data = write_tables(tmp_path / "data", ingest_runs=[run(1, 1)], feed_pages=pages)
     assert cli.main(["ingest", "--data", data, "--warehouse", warehouse.root]) == 1
+    assert f"failed at page 1 ({reason})" in capsys.readouterr().err
 
 
 def test_the_query_command_keeps_tables_and_saves_results(spark, warehouse, awkward_dir, tmp_path):

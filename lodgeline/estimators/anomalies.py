@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lodgeline.estimators.features import size_class
 from lodgeline.functions.text import label_key
-from lodgeline.operators.joins import broadcast_if_small
+from lodgeline.operators.joins import join_lookup
 from lodgeline.operators.staging import main_development_type
 from lodgeline.storage.scratch import materialize
 
@@ -42,16 +42,17 @@ def score_records(records: DataFrame) -> DataFrame:
         f"{name}_cell": F.when(F.col(f"{name}_value").isNotNull(), F.xxhash64(f"{name}_context", f"{name}_value"))
         for name in aspects
     }
-    scored = described.withColumns({**contexts, **values}).withColumns(cells)
+    placed = described.withColumns({**contexts, **values}).withColumns(cells)
 
     pairs = [column for pair in zip(contexts, cells) for column in pair]
-    counts = scored.select(F.stack(F.lit(len(aspects)), *pairs).alias("context", "cell")).dropna()
+    counts = placed.select(F.stack(F.lit(len(aspects)), *pairs).alias("context", "cell")).dropna()
     counts = counts.groupBy("context", "cell").count()
     surprise = F.log(F.max("count").over(Window.partitionBy("context")) / F.col("count"))
-    surprises = broadcast_if_small(materialize(counts.select("cell", surprise.alias("surprise")), "surprises"))
+    surprises = materialize(counts.select("cell", surprise.alias("surprise")), "surprises")
 
-    for name in aspects:
-        scored = scored.join(surprises.toDF(f"{name}_cell", f"{name}_surprise"), f"{name}_cell", "left")
+    scored = placed
+    for name, cell in zip(aspects, cells):
+        scored = join_lookup(scored, surprises.toDF(cell, f"{name}_surprise"), [cell], "left", counted_on=placed)
     parts = F.array(*[F.coalesce(f"{name}_surprise", F.lit(0.0)) for name in aspects])
     largest_at = F.array_position("surprises", F.array_max("surprises")).cast("int")
     return scored.withColumn("surprises", parts).select(

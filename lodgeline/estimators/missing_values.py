@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodgeline.estimators.features import size_class, trait_encoder, weighted_examples, with_traits, work_descriptors
 from lodgeline.functions.numbers import is_positive_finite
-from lodgeline.operators.joins import broadcast_if_small
+from lodgeline.operators.joins import join_lookup
 from lodgeline.operators.labels import allowed_values
 from lodgeline.operators.timelines import with_timeline
 
@@ -71,7 +71,7 @@ def predict_categories(records: DataFrame, allowed_labels: DataFrame, cutoff: da
     category = F.col("development_category")
     documented = allowed_values(allowed_labels, "category").distinct().withColumn("documented", F.lit(True))
     descriptors = {**work_descriptors(), "cost": size_class(F.col("development_cost"), 0.5)}
-    described = records.join(broadcast_if_small(documented), "development_category", "left")
+    described = join_lookup(records, documented, ["development_category"], "left")
     trains = F.coalesce(F.col("documented") & (F.col("lodgement_date") < cutoff), F.lit(False))
 
     others = with_traits(described.where(~trains).withColumns(descriptors), descriptors)

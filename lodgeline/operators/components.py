@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeline.operators.joins import broadcast_if_small
+from lodgeline.operators.joins import join_lookup
 from lodgeline.storage.scratch import materialize
 
 # Contraction goes on until no more than this many edges are left, a few megabytes, which one task finishes.
@@ -32,10 +32,10 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, representatives: DataFrame) -> DataFrame:
+    merged = edges
     for end in ("one", "other"):
-        lookup = broadcast_if_small(representatives.withColumnRenamed("vertex", end))
-        edges = edges.join(lookup, end).drop(end).withColumnRenamed("merged_into", end)
-    return _simple_graph(edges)
+        merged = join_lookup(merged, representatives.toDF(end, f"merged_{end}"), [end], counted_on=edges)
+    return _simple_graph(merged.select("merged_one", "merged_other"))
 
 
 def _label_small_graph(edges: DataFrame) -> DataFrame:
@@ -73,8 +73,7 @@ def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN
 
     labels = materialize(_label_small_graph(edges), "components")
     for representatives in reversed(merges):
-        coarser = broadcast_if_small(labels.withColumnRenamed("vertex", "merged_into"))
+        finer = join_lookup(representatives, labels.toDF("merged_into", "component"), ["merged_into"], "left")
         component = F.coalesce("component", "merged_into").alias("component")
-        finer = representatives.join(coarser, "merged_into", "left").select("vertex", component)
-        labels = materialize(finer, "components")
+        labels = materialize(finer.select("vertex", component), "components")
     return labels

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeline.functions.numbers import is_finite, is_positive_finite
-from lodgeline.operators.joins import broadcast_if_small, join_null_safe, union_all
+from lodgeline.operators.joins import join_lookup, union_all
 from lodgeline.operators.ordered import in_order, sum_before
 from lodgeline.operators.staging import main_development_type
 from lodgeline.storage.scratch import materialize
@@ -46,8 +46,8 @@ def median_costs(priced: DataFrame, key: str) -> DataFrame:
         .where(holds_middle)
         .select(key, "band", "size", F.min(below).over(group).alias("below_bands"))
     )
-    middle_bands = broadcast_if_small(materialize(middle_bands, "middle-bands"))
-    candidates = join_null_safe(banded, middle_bands, [key, "band"]).groupBy(key, cost, "size", "below_bands").count()
+    middle_bands = materialize(middle_bands, "middle-bands")
+    candidates = join_lookup(banded, middle_bands, [key, "band"]).groupBy(key, cost, "size", "below_bands").count()
     ranked = in_order(materialize(candidates, "middle-costs"), [key], [cost]).scan(below=sum_before(count)).rows()
     return (
         ranked.withColumn("below", below + F.col("below_bands"))
@@ -61,8 +61,8 @@ def cost_outliers(priced: DataFrame, key: str, factor: float = 50) -> DataFrame:
     """The records whose cost is over `factor` times above ('high') or below ('low') their group's median."""
     cost, median = F.col("development_cost"), F.col("median_cost")
     direction = F.when(cost > median * factor, "high").when(cost * factor < median, "low")
-    medians = broadcast_if_small(materialize(median_costs(priced, key), "median-costs"))
-    compared = join_null_safe(priced, medians, [key]).withColumn("direction", direction)
+    medians = materialize(median_costs(priced, key), "median-costs")
+    compared = join_lookup(priced, medians, [key]).withColumn("direction", direction)
     return compared.where(F.col("direction").isNotNull())
 
 
@@ -112,7 +112,7 @@ def clipped_means(priced: DataFrame, key: str, deviations: float = 3) -> DataFra
         if limits.isEmpty():
             break
         within = F.col("log_cost").between(F.col("lowest"), F.col("highest"))
-        remaining = join_null_safe(costs, broadcast_if_small(limits), [key]).where(within)
+        remaining = join_lookup(costs, limits, [key]).where(within)
     dropped = (F.col("size") - F.col("kept_count")).alias("dropped_count")
     return union_all(settled).select(key, "kept_count", dropped, "rounds", "clipped_mean_cost")
 

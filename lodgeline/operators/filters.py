@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lodgeline.functions.dates import wall_clock
 from lodgeline.functions.rows import stacked
-from lodgeline.operators.joins import broadcast_if_small
+from lodgeline.operators.joins import join_lookup
 from lodgeline.schemas import INPUT_TABLES
 
 # A request's lists, the most selective first, and its pairs of bounds, with the record columns they apply to.
@@ -88,10 +88,6 @@ def serve_filters(records: DataFrame, saved_filters: DataFrame) -> DataFrame:
     )
 
     lookups = {**{name: F.col(column) for name, column in _LISTS.items()}, _NO_LIST: F.lit("")}
-    return (
-        _with_update_day(records)
-        .select("*", stacked(lookups, "list_name", "list_value"))
-        .join(broadcast_if_small(index), ["list_name", "list_value"])
-        .where(_meets(F.col("request")))
-        .select("filter_id", *records.columns)
-    )
+    probes = _with_update_day(records).select("*", stacked(lookups, "list_name", "list_value"))
+    candidates = join_lookup(probes, index.dropna(subset="list_value"), ["list_name", "list_value"])
+    return candidates.where(_meets(F.col("request"))).select("filter_id", *records.columns)

@@ -8,12 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeline.operators.skew import estimated_bytes
+from lodgeline.operators.skew import estimated_bytes, tasks_needed
 
 # Session setting: the most bytes of stored data that are copied to every executor.
 MAX_BROADCAST_BYTES_SETTING = "spark.lodgeline.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 8 << 20
 
+_SALT = "join_salt"
+
 
 def is_small(frame: DataFrame) -> bool:
     """Whether a stored table, or a selection from one, is small enough to broadcast."""
@@ -22,36 +24,48 @@ def is_small(frame: DataFrame) -> bool:
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Broadcast a side whose size allows it. A larger one is shuffled, and Spark splits skewed partitions."""
+    """Broadcast a side whose size allows it. A larger one is left to be shuffled."""
     return F.broadcast(frame) if is_small(frame) else frame
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop the rows whose key isn't in `wanted`, if that can be done without shuffling `rows`.
-
-    This only saves work ahead of a join on the key; with a large `wanted` all rows are returned.
-    """
-    keys = wanted.select(key)
-    return rows.join(broadcast_if_small(keys.distinct()), key, "left_semi") if is_small(keys) else rows
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join of any kind in which a null key matches a null key, as it does in a grouping."""
+    renamed = {key: f"right_{key}" for key in keys}
+    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which a null key matches a null key, and whose left side may have hot keys.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counted_on: DataFrame | None = None
+) -> DataFrame:
+    """`join_null_safe` for rows that may have hot keys, and a lookup with few rows per key.
 
-    Spark only splits a skewed join that has shuffles of its own, which it lacks when an aggregation or
-    another kind of join on the same keys lies next to it. Joining on a hash that is particular to the kind
-    of join ensures them. The keys themselves are compared as well, so collisions do no harm.
+    A small lookup is broadcast. Otherwise the rows of hot keys are salted over as many tasks as they need,
+    and only those keys' lookup rows are copied. Spark's own skew handling goes by compressed size, and so
+    overlooks a key whose rows are copies. Hot keys are found by an extra scan of `rows`, or of `counted_on`
+    where that is a cheaper superset.
     """
-    renamed = {key: f"right_{key}" for key in keys}
-    conditions = [F.xxhash64(F.lit(how), *renamed) == F.xxhash64(F.lit(how), *renamed.values())]
-    for key, other in renamed.items():
-        conditions.append(F.coalesce(F.col(key) == F.col(other), F.col(key).isNull() & F.col(other).isNull()))
-    return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+    tasks = None if is_small(lookup) else tasks_needed(rows if counted_on is None else counted_on, keys)
+    if tasks is None:
+        return join_null_safe(rows, broadcast_if_small(lookup), keys, how)
+    tasks = F.coalesce(tasks, F.lit(1))
+    # Unlike a random salt, the input partition stays the same when a lost task is run again.
+    salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), tasks))
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return join_null_safe(salted, copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def with_keys_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `wanted`. Either side may have hot keys."""
-    return join_null_safe(rows, broadcast_if_small(wanted.select(*keys).distinct()), keys, "left_semi")
+    return join_lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose key isn't in `wanted`, if that can be done without shuffling `rows`.
+
+    This only saves work ahead of a join on the key; with a large `wanted` all rows are returned.
+    """
+    return with_keys_in(rows, wanted, [key]) if is_small(wanted.select(key)) else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -64,12 +78,13 @@ def overlay(
 ) -> DataFrame:
     """For each key, the rows of the last layer that has it. The first layer may be much the largest.
 
-    `select` is a filter on the result. It is applied before the joins, which then see only what it keeps.
+    `select` is a filter on the result. It is applied before the join, which then sees only what it keeps.
     """
     base, *later = layers
     if not later:
         return select(base)
     changes = union_all(layer.withColumn("layer", F.lit(index)) for index, layer in enumerate(later))
-    last_layers = broadcast_if_small(changes.groupBy(*keys).agg(F.max("layer").alias("last_layer")))
-    rows = join_null_safe(select(union_all([base, changes])), last_layers, keys, "left")
+    last_layers = changes.groupBy(*keys).agg(F.max("layer").alias("last_layer"))
+    all_rows = union_all([base, changes])
+    rows = join_lookup(select(all_rows), last_layers, keys, "left", counted_on=all_rows)
     return rows.where(F.col("layer").eqNullSafe(F.col("last_layer"))).drop("layer", "last_layer")

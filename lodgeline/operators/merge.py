@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeline.operators import marts
-from lodgeline.operators.joins import broadcast_if_small, join_null_safe, overlay, prefilter, union_all, with_keys_in
+from lodgeline.operators.joins import join_lookup, overlay, prefilter, union_all, with_keys_in
 from lodgeline.operators.staging import HEADLINE_COLUMNS
 from lodgeline.storage.scratch import materialize
 
@@ -89,7 +89,7 @@ def status_totals_on(snapshot: DataFrame, deliveries: DataFrame, days: Sequence[
 
     replaced = winners.groupBy(NUMBER).agg(F.min("as_of").alias("replaced_on"))
     surviving = (
-        join_null_safe(snapshot, broadcast_if_small(replaced), [NUMBER], "left")
+        join_lookup(snapshot, replaced, [NUMBER], "left")
         .groupBy("application_status", "replaced_on")
         .agg(F.count("*").alias("records"), F.sum("development_cost").alias("development_cost"))
         .withColumn("as_of", each_day)

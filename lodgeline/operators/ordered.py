@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lodgeline.operators.joins import broadcast_if_small, join_null_safe
-from lodgeline.operators.skew import hot_keys, shuffle_tasks
+from lodgeline.operators.skew import shuffle_tasks, tasks_needed
 from lodgeline.storage.scratch import materialize
 
 _SLICE = "order_slice"
@@ -134,14 +134,14 @@ def in_order(
     # Spark normalises floating-point keys in a window, and then wouldn't recognise a partitioning by them.
     types = dict(rows.dtypes)
     shuffle_keys = [key for key in keys if types[key] not in ("float", "double")]
-    is_hot = hot_keys(rows, shuffle_keys)
-    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    hot = tasks_needed(rows, shuffle_keys)
+    ordinary = rows if hot is None else rows.where(hot.isNull())
     ordinary = collapse(ordinary.repartition(*shuffle_keys) if shuffle_keys else ordinary)
-    if is_hot is None:
+    if hot is None:
         return OrderedGroups(keys, order, ordinary, None)
 
     slices = shuffle_tasks(rows.sparkSession) * _SLICES_PER_TASK
-    ranged = collapse(rows.where(is_hot)).repartitionByRange(slices, *keys, *order)
+    ranged = collapse(rows.where(hot.isNotNull())).repartitionByRange(slices, *keys, *order)
     # Range bounds come from a sample. Storing the rows fixes them for every later read and retry.
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
     return OrderedGroups(keys, order, ordinary, sliced)

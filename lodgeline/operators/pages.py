@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeline.functions.dates import parse_date, parse_timestamp
-from lodgeline.operators.joins import broadcast_if_small
+from lodgeline.operators.joins import join_lookup
 from lodgeline.operators.merge import newest_per_number
 from lodgeline.operators.runs import LoadedRun, is_sample, run_settings
 from lodgeline.operators.skew import spread_selection
@@ -30,7 +30,7 @@ def with_archive_labels(pages: DataFrame, runs: DataFrame) -> DataFrame:
     label = F.when(F.col("sample"), F.format_string(SAMPLE_LABEL, "stamp")).otherwise(
         F.format_string(SNAPSHOT_LABEL, "stamp", "page_number")
     )
-    return pages.join(broadcast_if_small(stamps), "run_id").select(*pages.columns, label.alias("archive_label"))
+    return join_lookup(pages, stamps, ["run_id"]).select(*pages.columns, label.alias("archive_label"))
 
 
 def page_completeness(runs: DataFrame, pages: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def page_completeness(runs: DataFrame, pages: DataFrame) -> DataFrame:
         "before_filter": F.count_if(parse_timestamp(F.col(updated)).cast("date") < F.col("filter_day")),
     }
     per_number = (
-        rows.join(broadcast_if_small(filters), "run_id")
+        join_lookup(rows, filters, ["run_id"], counted_on=pages)
         .groupBy("run_id", "application_number")
         .agg(
             *[count.alias(name) for name, count in counters.items()],

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeline.operators.joins import broadcast_if_small, is_small, prefilter
+from lodgeline.operators.joins import is_small, join_lookup, prefilter
 from lodgeline.storage.scratch import materialize
 
 _HASH = "number_hash"
@@ -26,8 +26,8 @@ def _repeated_hashes(rows: DataFrame) -> DataFrame:
 
 def with_repeat_mark(rows: DataFrame) -> DataFrame:
     """Add `maybe_repeated`, which is false only where no other row has the same number."""
-    marks = broadcast_if_small(_repeated_hashes(rows)).withColumn("maybe_repeated", F.lit(True))
-    return _with_hash(rows).join(marks, _HASH, "left").drop(_HASH).fillna(False, ["maybe_repeated"])
+    marks = _repeated_hashes(rows).withColumn("maybe_repeated", F.lit(True))
+    return join_lookup(_with_hash(rows), marks, [_HASH], "left").drop(_HASH).fillna(False, ["maybe_repeated"])
 
 
 def possibly_repeated(rows: DataFrame) -> DataFrame:

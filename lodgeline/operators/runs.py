@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lodgeline.functions.text import stripped
 from lodgeline.operators.checks import any_of, category_faults, field_faults
-from lodgeline.operators.joins import broadcast_if_small, prefilter
+from lodgeline.operators.joins import broadcast_if_small, join_lookup, prefilter
 from lodgeline.operators.ordered import greatest_before, in_order
 from lodgeline.operators.skew import spread_selection
 from lodgeline.operators.staging import STAGED_FIELDS, stage_with_types
@@ -152,9 +152,8 @@ def with_current_run(outcomes: DataFrame) -> DataFrame:
 
 def pages_read_by(outcomes: DataFrame, pages: DataFrame) -> DataFrame:
     """The pages that the runs in a stored table of outcomes read without failure."""
-    extents = broadcast_if_small(outcomes.select("run_id", "pages_read"))
-    was_read = (pages["run_id"] == extents["run_id"]) & F.col("page_number").between(1, F.col("pages_read"))
-    return pages.join(extents, was_read, "left_semi")
+    with_extent = join_lookup(pages, outcomes.select("run_id", "pages_read"), ["run_id"])
+    return with_extent.where(F.col("page_number").between(1, F.col("pages_read"))).drop("pages_read")
 
 
 def passing_runs(loaded: DataFrame, pages: DataFrame) -> DataFrame:

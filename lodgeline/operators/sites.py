@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lodgeline.functions.numbers import is_positive
 from lodgeline.functions.text import has_text
 from lodgeline.operators.components import MAX_EDGES_IN_TASK, connected_components
-from lodgeline.operators.joins import broadcast_if_small, join_null_safe, union_all
+from lodgeline.operators.joins import join_lookup, union_all
 from lodgeline.operators.ordered import in_order, least_before, previous
 from lodgeline.storage.scratch import materialize
 
@@ -110,14 +110,12 @@ def cluster_sites(records: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK
     anchors = materialize(anchors, "anchors")
 
     within_records = holdings.select("first_parcel", F.explode_outer("parcels"))
-    split_numbers = broadcast_if_small(materialize(anchors.where("split"), "split-numbers"))
-    across_records = join_null_safe(holdings, split_numbers, ["application_number"]).select("first_parcel", "vertex")
+    split_numbers = materialize(anchors.where("split"), "split-numbers")
+    across_records = join_lookup(holdings, split_numbers, ["application_number"]).select("first_parcel", "vertex")
     linked_parcels = connected_components(within_records.union(across_records), max_edges_in_task)
 
-    anchored = anchors.where(F.col("vertex").isNotNull())
-    members = join_null_safe(anchored, broadcast_if_small(linked_parcels), ["vertex"], "left").select(
-        number, F.coalesce("component", "vertex").alias("component")
-    )
+    anchored = join_lookup(anchors.where(F.col("vertex").isNotNull()), linked_parcels, ["vertex"], "left")
+    members = materialize(anchored.select(number, F.coalesce("component", "vertex").alias("component")), "members")
     sites = (
         union_all([members, linked_parcels])
         .groupBy("component")
@@ -127,6 +125,6 @@ def cluster_sites(records: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK
             F.greatest(F.count("vertex"), F.lit(1)).alias("site_parcels"),
         )
     )
-    located = join_null_safe(members, broadcast_if_small(materialize(sites, "sites")), ["component"])
+    located = join_lookup(members, materialize(sites, "sites"), ["component"])
     landless = anchors.where(F.col("vertex").isNull()).select(number, number, F.lit(1), F.lit(0))
     return located.drop("component").union(landless)

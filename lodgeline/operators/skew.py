@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,18 +46,18 @@ def spread_selection(selection: DataFrame) -> DataFrame:
     return selection.repartition(cores) if estimated_bytes(selection) < cores * _LARGEST_SPLIT_BYTES else selection
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of every key too common for one task; None if there is no such key.
+def tasks_needed(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """An expression for how many tasks a hot key's rows need, null for other keys; None if no key is hot.
 
     Rows are counted by a hash bucket of the key, which scans only the key columns and shuffles almost
     nothing. A bucket is hot if it would fill half a task on its own. Ordinary keys that share a hot
-    bucket match the condition too. The number of buckets follows the cluster's size, not the data's.
+    bucket are treated as hot too. The number of buckets follows the cluster's size, not the data's.
     """
     spark = rows.sparkSession
     tasks = shuffle_tasks(spark)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK)) if keys else F.lit(0)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK)).cast("int") if keys else F.lit(0)
     sizes = dict(rows.groupBy(bucket.alias("bucket")).count().collect())
     floor = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    threshold = max(floor, sum(sizes.values()) / (2 * tasks))
-    hot = [number for number, size in sizes.items() if size > threshold]
-    return bucket.isin(hot) if hot else None
+    half_task = sum(sizes.values()) / (2 * tasks)
+    hot = {number: math.ceil(size / half_task) for number, size in sizes.items() if size > max(floor, half_task)}
+    return F.try_element_at(F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values()))), bucket) if hot else None

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lodgeline.errors import DataTestError
 from lodgeline.functions.rows import names_that_hold
 from lodgeline.operators import checks, marts, staging
-from lodgeline.operators.joins import broadcast_if_small
+from lodgeline.operators.joins import join_lookup
 from lodgeline.operators.runs import LoadedRun
 from lodgeline.plans.ingest import note_run_behind
 from lodgeline.session import run_together
@@ -130,8 +130,8 @@ def build_from_accepted(warehouse: Warehouse, raw: DataFrame, run: LoadedRun | N
     All copies of a repeated number are quarantined. Nothing is published unless all tests then pass.
     """
     repeated = checks.repeated_keys(staging.stage_applications(raw), checks.APPLICATION_TESTS)
-    repeated = broadcast_if_small(materialize(repeated.drop("model"), "repeated-numbers"))
-    judged = staging.stage_with_types(raw, *raw.columns).join(repeated, "application_number", "left")
+    repeated = materialize(repeated.drop("model"), "repeated-numbers")
+    judged = join_lookup(staging.stage_with_types(raw, *raw.columns), repeated, ["application_number"], "left")
     faults = {
         **checks.field_faults(),
         **checks.category_faults(),

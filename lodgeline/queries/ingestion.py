@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeline.operators import json_fields
+from lodgeline.operators.joins import join_lookup
 from lodgeline.operators.pages import newest_sightings, page_completeness, run_differences
 from lodgeline.operators.runs import is_sample, newest_loaded_runs, run_settings, with_current_run
 from lodgeline.operators.staging import HEADLINE_COLUMNS, STAGED_FIELDS, stage_with_types
@@ -76,11 +77,9 @@ def ingest_live_feed(spark: SparkSession, data_dir: str, output_dir: str | None
     runs = read_table(spark, data_dir, "ingest_runs")
     archive = ingest.archive_pages(Warehouse(spark, output_dir), runs, fetch_runs(runs, feed))
     headers = request_headers(F.col("page_size"), F.col("page_number"), F.col("date_filter"))
-    return (
-        judge_pages(archive)
-        .join(run_settings(runs), "run_id")
-        .select(*PAGE_KEY, "page_size", headers["filters"].alias("filters"), "http_status", "verdict", "record_count")
-    )
+    requests = join_lookup(judge_pages(archive), run_settings(runs), ["run_id"], counted_on=archive)
+    filters = headers["filters"].alias("filters")
+    return requests.select(*PAGE_KEY, "page_size", filters, "http_status", "verdict", "record_count")
 
 
 def raw_archive_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeline.operators import ordered
-from lodgeline.operators.skew import hot_keys
+from lodgeline.operators.skew import tasks_needed
 from lodgeline.sources.tables import small_table
 from tests.comparing import assert_same_rows
 
@@ -61,5 +61,5 @@ def test_numbering_without_keys_and_in_falling_order(spark, as_if_large):
 
 
 def test_even_or_small_tables_have_no_hot_keys(spark):
-    assert hot_keys(spark.range(500_000), ["id"]) is None
-    assert hot_keys(spark.range(100).withColumn("key", F.lit(1)), ["key"]) is None
+    assert tasks_needed(spark.range(500_000), ["id"]) is None
+    assert tasks_needed(spark.range(100).withColumn("key", F.lit(1)), ["key"]) is None

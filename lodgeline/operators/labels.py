@@ -14,6 +14,7 @@ from lodgeline.functions.rows import stacked
 from lodgeline.functions.text import label_key
 from lodgeline.operators import marts
 from lodgeline.operators.joins import broadcast_if_small, union_all
+from lodgeline.storage.scratch import materialize
 
 # The enumerations' field names, and the columns of flat records that hold their labels.
 LABEL_COLUMNS = {
@@ -54,7 +55,7 @@ def label_dictionary(allowed_labels: DataFrame, synonyms: DataFrame) -> DataFram
         table.select("field_name", label_key(F.col(text)).alias("label_key"), "label", F.lit(synonym).alias("synonym"))
         for table, text, synonym in ((allowed_labels, "label", False), (synonyms, "variant_text", True))
     )
-    return entries.groupBy("field_name", "label_key").agg(
+    return entries.dropna(subset="label_key").groupBy("field_name", "label_key").agg(
         F.min(F.struct("synonym", "label"))["label"].alias("canonical_label"),
         F.collect_set(F.when(~F.col("synonym"), F.col("label"))).alias("spellings"),
     )
@@ -130,15 +131,17 @@ def suggest_labels(counts: DataFrame, dictionary: DataFrame, max_edits: int = 2)
     finds every close pair.
     """
     keys = ["field_name", "label_key"]
+    # Storing the counts keeps the optimizer from moving the filters on keys, and so `label_key`, down to the records.
     unknown = (
-        counts.groupBy("field_name", label_key(F.col("raw_value")).alias("label_key"))
+        materialize(counts, "label-counts")
+        .groupBy("field_name", label_key(F.col("raw_value")).alias("label_key"))
         .agg(F.sum("value_count").alias("value_count"))
-        .join(broadcast_if_small(dictionary.select(*keys, "canonical_label")), keys, "left")
-        .where(F.coalesce("canonical_label", "label_key").isNotNull() & F.col("canonical_label").isNull())
+        .dropna(subset="label_key")
+        .join(broadcast_if_small(dictionary.select(*keys)), keys, "left_anti")
     )
     pieces = max_edits + 1
     allowed = (
-        dictionary.where((F.size("spellings") > 0) & F.col("label_key").isNotNull())
+        dictionary.where(F.size("spellings") > 0)
         .select("field_name", F.col("label_key").alias("allowed_key"), F.col("canonical_label").alias("suggestion"))
         .withColumn("length", F.length("allowed_key"))
         .withColumn("piece", _each_of(0, max_edits))

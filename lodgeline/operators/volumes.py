@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from lodgeline.functions.dates import month_start, month_starts
 from lodgeline.functions.rows import stacked
 from lodgeline.operators.coverage import MANDATE_DAY, monthly_lodgements
-from lodgeline.operators.joins import union_all
 
 GRAINS = ("month", "quarter", "year")
 DIMENSIONS = {
@@ -41,12 +40,16 @@ def period_volumes(records: DataFrame, grains: Sequence[str] = GRAINS) -> DataFr
 
 
 def with_every_month(monthly: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Give each council a row for every month in the range. Other columns are summed, and 0 where absent."""
-    keys = ["council_name", "month_start"]
-    councils = monthly.select("council_name").distinct()
-    calendar = councils.withColumn("month_start", F.explode(month_starts(first_day, last_day)))
-    sums = [F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in monthly.columns if column not in keys]
-    return union_all([monthly, calendar]).repartition("council_name").groupBy(*keys).agg(*sums)
+    """Give each council of a table of monthly counts a row for every month in the range, with 0 where it had none."""
+    counts = [column for column in monthly.columns if column not in ("council_name", "month_start")]
+    by_month = F.map_from_entries(F.collect_list(F.struct("month_start", F.struct(*counts))))
+    found = F.try_element_at("by_month", "month_start")
+    return (
+        monthly.groupBy("council_name")
+        .agg(by_month.alias("by_month"))
+        .withColumn("month_start", F.explode(month_starts(first_day, last_day)))
+        .select("council_name", "month_start", *[F.coalesce(found[name], F.lit(0)).alias(name) for name in counts])
+    )
 
 
 def monthly_trend(records: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -19,7 +19,7 @@ from lodgeline.operators.incremental import adjusted_totals, running_totals, wit
 from lodgeline.operators.joins import with_keys_in
 from lodgeline.operators.merge import DELIVERY_RANK, NUMBER, as_snapshot, newest_per_number, winning_deliveries
 from lodgeline.session import run_together
-from lodgeline.storage.scratch import materialize
+from lodgeline.storage.scratch import materialize, scratch_scope
 from lodgeline.storage.warehouse import Tables, Update, Warehouse
 
 CURRENT_APPLICATIONS = "current_applications"
@@ -109,6 +109,6 @@ def catch_up(
         if not update.has(CURRENT_APPLICATIONS):
             start_tables(update, as_snapshot(snapshot), live_marts)
     for batch in by_arrival(deliveries, batches):
-        with warehouse.update() as update:
+        with scratch_scope(warehouse.spark), warehouse.update() as update:
             merge_batch(update, batch, live_marts)
     return warehouse.tables()

@@ -47,9 +47,17 @@ class Folder:
             stream.close()
         return not self._system.exists(target) and self._system.rename(draft, target)
 
-    def new_temporary_subfolder(self, prefix: str) -> str:
-        """Make a uniquely named subfolder that is removed when the application ends; return its path."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._at(name))
-        self._system.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder below `parent`. It is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder with everything that was written to it."""
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)

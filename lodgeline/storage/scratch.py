@@ -5,15 +5,19 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeline.errors import LodgelineError
-from lodgeline.storage.files import Folder
+from lodgeline.storage.files import TemporaryFolder
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
 _folders_by_application: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -27,13 +31,28 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path below `spark.checkpoint.dir`. What is written there lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _folders_by_application:
-        shared = Folder(spark, _shared_folder(spark))
-        _folders_by_application[application] = shared.new_temporary_subfolder("lodgeline")
-    return f"{_folders_by_application[application]}/{purpose}-{uuid.uuid4().hex}"
+        _folders_by_application[application] = TemporaryFolder(spark, _shared_folder(spark), "lodgeline").path
+    return _folders_by_application[application]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path below `spark.checkpoint.dir`, which lasts as long as the application or `scratch_scope`."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the block's intermediate results when it ends, so that a job of many batches doesn't pile them up."""
+    folder = TemporaryFolder(spark, _application_folder(spark), "scope")
+    outer_scope = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer_scope)
+        folder.remove()
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:

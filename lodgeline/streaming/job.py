@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lodgeline.errors import LodgelineError
 from lodgeline.session import session_settings
 from lodgeline.storage.files import Folder
+from lodgeline.storage.scratch import scratch_scope
 from lodgeline.storage.warehouse import Tables, Update, Warehouse
 
 # Used unless the session sets its own.
@@ -71,7 +72,7 @@ class StreamJob:
         return f"batch:{self.name}"
 
     def _commit_once(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-        with warehouse.update() as update:
+        with scratch_scope(warehouse.spark), warehouse.update() as update:
             if update.note(self._progress_note) == batch_id:
                 # The tables have this batch, but Spark's own state only advances if the batch is computed.
                 batch.write.format("noop").mode("append").save()

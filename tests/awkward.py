@@ -23,6 +23,7 @@ SYNONYMS = [
     ("status", "Decided", "Determined"),
     ("status", " decided", "Determined"),
     ("status", " decided", "Determined"),
+    ("status", " ", "Deferred"),
     ("category", "RURAL", "Commercial"),
     ("council", "Old Cedar", 'The "Old" Cedar'),
     ("development_type", "Outbuilding", "Shed"),
@@ -35,15 +36,16 @@ MISSPELT = {
     "category": ["residential", "rural\t", "Farm"],
     "development_type": ["POOL", "Outbuilding", "Shd", "Sin", "Cafe", "xyzDwelling", "welling!"],
 }
-BAD_DATES = [
+ODD_DATES = [
     *(None, "", " ", "TBA", "2024", "2023-02-29", "0000-01-01", "2024-1-5", " 2024-01-05", "2024-01-05\n"),
     *("29/02/2024", "31/04/2024", "20240229", "20241301", "2024-01-05T00:00:00", "1900-01-01", "2205-06-14"),
     *("0001-01-01", "1582-10-10", "9999-12-31"),
 ]
 BOUNDARY_DAYS = ["2018-11-30", "2018-12-01", "2021-06-30", "2021-07-01", "2024-12-31", "2025-12-31", "2026-01-01"]
-BAD_TIMES = [
+ODD_TIMES = [
     *(None, "", "unknown", "2025-02-30T09:15:00", "2025-01-01 10:00:00", "2025-01-01T24:00:00", "2025-01-01"),
     *("2025-01-01T10:00:00Z", "2025-01-01T10:00:00.", "2025-01-01T10:00:00.1234567", "2025-01-01T10:00:60"),
+    *("0000-01-01T00:00:00", "0001-01-01T00:00:00", "1582-10-10T12:00:00", "9999-12-31T23:59:59.999999"),
 ]
 # Among them two spellings of one instant, and times that daylight saving skips or repeats in Sydney.
 TIED_TIMES = [
@@ -80,12 +82,12 @@ class _Drawing(random.Random):
 
     def day(self, around: date, spread_days: int) -> str | None:
         if self.random() < 0.25:
-            return self.choice([*BAD_DATES, *BOUNDARY_DAYS, *BOUNDARY_DAYS, None, None])
+            return self.choice([*ODD_DATES, *BOUNDARY_DAYS, *BOUNDARY_DAYS, None, None])
         return (around + timedelta(days=self.randint(-3, spread_days))).isoformat()
 
     def time(self) -> str | None:
         if self.random() < 0.5:
-            return self.choice([*BAD_TIMES, *TIED_TIMES * 4])
+            return self.choice([*ODD_TIMES, *TIED_TIMES * 4])
         return (datetime(2025, 12, 20) + timedelta(hours=self.randint(0, 1200))).isoformat()
 
     def number(self) -> str | None:

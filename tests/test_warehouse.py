@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from lodgeline.errors import CommitConflictError, LodgelineError, MissingTableError
+from lodgeline.session import run_together
 from lodgeline.sources.tables import read_table, small_table
 from lodgeline.storage import warehouse as warehouse_module
-from lodgeline.storage.scratch import materialize
+from lodgeline.storage.scratch import materialize, scratch_scope
 from lodgeline.storage.warehouse import Warehouse
 from tests.comparing import assert_same_rows
 
@@ -80,3 +82,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert stored.count() == 3
     assert all(f"/{Path(shared).name}/" in path for path in stored.inputFiles())
+
+
+def test_a_scope_discards_only_its_own_intermediate_results(spark):
+    def store() -> Path:
+        return Path(urlparse(materialize(spark.range(3), "numbers").inputFiles()[0]).path)
+
+    before = store()
+    with scratch_scope(spark):
+        inside = [store(), *run_together(spark, store)]
+        assert all(path.exists() for path in inside)
+    assert before.exists() and store().exists() and not any(path.exists() for path in inside)

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeline.functions.dates import wall_clock
-from lodgeline.functions.rows import stacked
 from lodgeline.operators.joins import join_lookup
 from lodgeline.schemas import INPUT_TABLES
 
@@ -76,18 +75,19 @@ def serve_filters(records: DataFrame, saved_filters: DataFrame) -> DataFrame:
     A filter is indexed by the values of its most selective list, so it is only tried on the records that
     have one of them. Only a filter without any list has to be tried on every record.
     """
-    indexed_by = F.coalesce(*[F.when(F.size(name) > 0, name) for name in _LISTS], F.lit(_NO_LIST))
+    first_list = F.coalesce(*[F.when(F.size(name) > 0, name) for name in _LISTS], F.lit(_NO_LIST))
+    indexed_by = F.col("indexed_by")
     values = F.coalesce(*[F.when(indexed_by == name, F.array_distinct(name)) for name in _LISTS], F.array(F.lit("")))
-    other_lists = [F.when(indexed_by != name, F.col(name)).alias(name) for name in _LISTS]
+    # An index entry is the filter with its indexed list cut down to one value.
+    lists = [F.when(indexed_by == name, F.array("value")).otherwise(F.col(name)).alias(name) for name in _LISTS]
     bounds = [f"{name}_{end}" for name in _RANGES for end in ("from", "to")]
-    index = saved_filters.select(
-        "filter_id",
-        F.struct(*other_lists, *bounds).alias("request"),
-        indexed_by.alias("list_name"),
-        F.explode(values).alias("list_value"),
+    index = (
+        saved_filters.withColumn("indexed_by", first_list)
+        .withColumn("value", F.explode(values))
+        .select("filter_id", F.struct(*lists, *bounds).alias("request"), F.xxhash64(indexed_by, "value").alias("entry"))
     )
 
-    lookups = {**{name: F.col(column) for name, column in _LISTS.items()}, _NO_LIST: F.lit("")}
-    probes = _with_update_day(records).select("*", stacked(lookups, "list_name", "list_value"))
-    candidates = join_lookup(probes, index.dropna(subset="list_value"), ["list_name", "list_value"])
+    own_values = {**{name: F.col(column) for name, column in _LISTS.items()}, _NO_LIST: F.lit("")}
+    entries = F.array(*[F.xxhash64(F.lit(name), value) for name, value in own_values.items()])
+    candidates = join_lookup(_with_update_day(records).withColumn("entry", F.explode(entries)), index, ["entry"])
     return candidates.where(_meets(F.col("request"))).select("filter_id", *records.columns)

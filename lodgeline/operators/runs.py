@@ -112,7 +112,7 @@ def run_outcomes(runs: DataFrame, pages: DataFrame) -> DataFrame:
     page = F.col("page_number")
     ends_run = F.coalesce(F.col("at_limit"), page >= F.col("total_pages"), F.lit(False))
     single_pages = (
-        judge_pages(prefilter(pages.where(page >= 1), runs, "run_id"))
+        judge_pages(pages.where(page >= 1))
         .join(broadcast_if_small(limits), ["run_id", "page_number"], "left")
         .select(
             "run_id",
@@ -195,5 +195,5 @@ def newest_loaded_runs(runs: DataFrame, pages: DataFrame, count: int = 1, *, tes
             found += search(runs.where(in_reach), spread_selection(pages.where(in_reach)))
     if len(found) < count and len(recent) == SEARCH_DEPTHS[-1]:
         older = ~F.col("run_id").isin(recent)
-        found += search(runs.where(older), pages.where(older))
+        found += search(runs.where(older), prefilter(pages, runs.where(older), "run_id"))
     return found

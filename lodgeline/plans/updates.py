@@ -22,9 +22,6 @@ from lodgeline.session import run_together
 from lodgeline.storage.scratch import materialize, scratch_scope
 from lodgeline.storage.warehouse import Tables, Update, Warehouse
 
-CURRENT_APPLICATIONS = "current_applications"
-UNNUMBERED_DELIVERIES = "unnumbered_deliveries"
-
 
 @dataclass(frozen=True)
 class LiveMart:
@@ -43,51 +40,6 @@ LIVE_COUNCIL_MART = LiveMart("live_council_mart", marts.COUNCIL_KEYS)
 LIVE_CATEGORY_MART = LiveMart("live_category_mart", marts.CATEGORY_KEYS, marts.per_development_type)
 
 
-def start_tables(update: Update, applications: DataFrame, live_marts: Sequence[LiveMart] = ()) -> None:
-    """Write the application table and its marts from scratch."""
-    totals = {mart.table: running_totals(mart.contributions(applications), mart.keys) for mart in live_marts}
-    update.replace_all({CURRENT_APPLICATIONS: applications, **totals})
-
-
-def _adjust_mart(update: Update, mart: LiveMart, added: DataFrame, withdrawn: DataFrame) -> None:
-    def rows_of_groups(groups: DataFrame) -> DataFrame:
-        stored_keys = [key for key in mart.keys if key in added.columns]
-        rows = update.read(CURRENT_APPLICATIONS, lambda rows: with_keys_in(rows, groups, stored_keys))
-        rows = mart.contributions(rows)
-        return rows if len(stored_keys) == len(mart.keys) else with_keys_in(rows, groups, mart.keys)
-
-    changes = mart.contributions(added), mart.contributions(withdrawn)
-    adjusted = materialize(adjusted_totals(update.read(mart.table), *changes, mart.keys), "adjusted-totals")
-    update.replace(mart.table, with_stale_recounted(adjusted, rows_of_groups, mart.keys))
-
-
-def _merge_numbered(update: Update, deliveries: DataFrame, live_marts: Sequence[LiveMart]) -> None:
-    if not update.has(CURRENT_APPLICATIONS):
-        start_tables(update, newest_per_number(deliveries.drop("received_at"), DELIVERY_RANK), live_marts)
-        return
-    touched = update.read(CURRENT_APPLICATIONS, lambda rows: with_keys_in(rows, deliveries, [NUMBER]))
-    if live_marts:
-        touched = materialize(touched, "touched-applications")
-    winners = winning_deliveries(touched, deliveries.select(*touched.columns))
-    added = update.upsert(CURRENT_APPLICATIONS, winners, [NUMBER])
-    for mart in live_marts:
-        _adjust_mart(update, mart, added, withdrawn=with_keys_in(touched, added, [NUMBER]))
-
-
-def merge_batch(update: Update, deliveries: DataFrame, live_marts: Sequence[LiveMart] = ()) -> None:
-    """Merge one batch into the table, moving replaced applications between the marts' groups.
-
-    Deliveries without a number are set aside. A delivery that was applied before loses to itself, so
-    repeating a batch changes nothing.
-    """
-    has_number = F.col(NUMBER).isNotNull()
-    run_together(
-        update.spark,
-        lambda: _merge_numbered(update, deliveries.where(has_number), live_marts),
-        lambda: update.upsert(UNNUMBERED_DELIVERIES, deliveries.where(~has_number).distinct(), ["delivery_id"]),
-    )
-
-
 def by_arrival(deliveries: DataFrame, batches: int) -> list[DataFrame]:
     """All deliveries, cut into successive batches that span equal lengths of arrival time."""
     first, last = deliveries.agg(F.min("received_at"), F.max("received_at")).first()
@@ -97,18 +49,67 @@ def by_arrival(deliveries: DataFrame, batches: int) -> list[DataFrame]:
     return [deliveries.where(this & ~later) for this, later in pairwise([*begun, F.lit(False)])]
 
 
-def catch_up(
-    warehouse: Warehouse,
-    snapshot: DataFrame,
-    deliveries: DataFrame,
-    live_marts: Sequence[LiveMart] = (),
-    batches: int = 3,
-) -> Tables:
-    """Start from the snapshot unless the table exists, then merge the deliveries, committing batch by batch."""
-    with warehouse.update() as update:
-        if not update.has(CURRENT_APPLICATIONS):
-            start_tables(update, as_snapshot(snapshot), live_marts)
-    for batch in by_arrival(deliveries, batches):
-        with scratch_scope(warehouse.spark), warehouse.update() as update:
-            merge_batch(update, batch, live_marts)
-    return warehouse.tables()
+@dataclass(frozen=True)
+class LiveTable:
+    """A table of applications that deliveries are merged into, and the marts that follow it.
+
+    Rows may have any columns besides `application_number`, `date_last_updated` and those that the marts use.
+    Deliveries also have `delivery_id` and `received_at`.
+    """
+
+    name: str
+    live_marts: Sequence[LiveMart] = ()
+
+    @property
+    def set_aside(self) -> str:
+        """The table of the deliveries that had no number."""
+        return f"{self.name}_set_aside"
+
+    def start(self, update: Update, applications: DataFrame) -> None:
+        """Write the table and its marts from scratch."""
+        totals = {mart.table: running_totals(mart.contributions(applications), mart.keys) for mart in self.live_marts}
+        update.replace_all({self.name: applications, **totals})
+
+    def merge_batch(self, update: Update, deliveries: DataFrame) -> None:
+        """Merge one batch, moving replaced applications between the marts' groups.
+
+        A delivery that was applied before doesn't outrank itself, so repeating a batch changes nothing.
+        """
+        has_number = F.col(NUMBER).isNotNull()
+        run_together(
+            update.spark,
+            lambda: self._merge_numbered(update, deliveries.where(has_number).drop("received_at")),
+            lambda: update.upsert(self.set_aside, deliveries.where(~has_number).distinct(), ["delivery_id"]),
+        )
+
+    def catch_up(self, warehouse: Warehouse, snapshot: DataFrame, deliveries: DataFrame, batches: int = 3) -> Tables:
+        """Start from the snapshot unless the table exists, then merge the deliveries, committing batch by batch."""
+        with warehouse.update() as update:
+            if not update.has(self.name):
+                self.start(update, as_snapshot(snapshot))
+        for batch in by_arrival(deliveries, batches):
+            with scratch_scope(warehouse.spark), warehouse.update() as update:
+                self.merge_batch(update, batch)
+        return warehouse.tables()
+
+    def _merge_numbered(self, update: Update, deliveries: DataFrame) -> None:
+        if not update.has(self.name):
+            self.start(update, newest_per_number(deliveries, DELIVERY_RANK))
+            return
+        touched = update.read(self.name, lambda rows: with_keys_in(rows, deliveries, [NUMBER]))
+        if self.live_marts:
+            touched = materialize(touched, "touched-applications")
+        added = update.upsert(self.name, winning_deliveries(touched, deliveries.select(*touched.columns)), [NUMBER])
+        for mart in self.live_marts:
+            self._adjust(update, mart, added, withdrawn=with_keys_in(touched, added, [NUMBER]))
+
+    def _adjust(self, update: Update, mart: LiveMart, added: DataFrame, withdrawn: DataFrame) -> None:
+        def rows_of_groups(groups: DataFrame) -> DataFrame:
+            # Keys that are columns of the table narrow it as it is read; a derived key can only be matched after.
+            stored_keys = [key for key in mart.keys if key in added.columns]
+            rows = mart.contributions(update.read(self.name, lambda rows: with_keys_in(rows, groups, stored_keys)))
+            return rows if len(stored_keys) == len(mart.keys) else with_keys_in(rows, groups, mart.keys)
+
+        changes = mart.contributions(added), mart.contributions(withdrawn)
+        adjusted = materialize(adjusted_totals(update.read(mart.table), *changes, mart.keys), "adjusted-totals")
+        update.replace(mart.table, with_stale_recounted(adjusted, rows_of_groups, mart.keys))

@@ -29,8 +29,9 @@ def upsert_daily_updates(spark: SparkSession, data_dir: str, output_dir: str | N
         return stage_applications(raw, *raw.columns).select("application_number", "date_last_updated", *raw.columns)
 
     snapshot, deliveries = read_raw(spark, data_dir), read_table(spark, data_dir, "application_updates")
-    tables = updates.catch_up(Warehouse(spark, output_dir), with_merge_keys(snapshot), with_merge_keys(deliveries))
-    current = stage_applications(tables.read(updates.CURRENT_APPLICATIONS), "delivery_id")
+    table = updates.LiveTable("current_applications")
+    tables = table.catch_up(Warehouse(spark, output_dir), with_merge_keys(snapshot), with_merge_keys(deliveries))
+    current = stage_applications(tables.read(table.name), "delivery_id")
     return current.select(*_VERSION_COLUMNS, "delivery_id")
 
 
@@ -41,8 +42,8 @@ def mart_council_incremental(spark: SparkSession, data_dir: str, output_dir: str
     """Bring the stored council mart up to date from each batch of deliveries, without rebuilding it."""
     snapshot = read_applications(spark, data_dir).select(*_VERSION_COLUMNS)
     deliveries = read_deliveries(spark, data_dir).select(*_VERSION_COLUMNS, "delivery_id", "received_at")
-    mart = updates.LIVE_COUNCIL_MART
-    return mart.read(updates.catch_up(Warehouse(spark, output_dir), snapshot, deliveries, [mart]))
+    table = updates.LiveTable("live_council_mart_applications", [updates.LIVE_COUNCIL_MART])
+    return updates.LIVE_COUNCIL_MART.read(table.catch_up(Warehouse(spark, output_dir), snapshot, deliveries))
 
 
 MART_COUNCIL_INCREMENTAL_SQL = f"WITH {_MERGED} {sql.council_mart('merged')}"

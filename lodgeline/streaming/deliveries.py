@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from lodgeline.operators.checks import any_of, category_faults, field_faults
 from lodgeline.operators.joins import union_all, with_keys_in
 from lodgeline.operators.merge import DELIVERY_RANK, NUMBER, newest_per_number
 from lodgeline.operators.staging import HEADLINE_COLUMNS, flatten_records, stage_applications, stage_with_types
-from lodgeline.plans.updates import LIVE_CATEGORY_MART, merge_batch
+from lodgeline.plans.updates import LIVE_CATEGORY_MART, LiveTable
 from lodgeline.session import run_together
 from lodgeline.storage.scratch import materialize
 from lodgeline.storage.warehouse import Tables, Update
@@ -106,7 +104,8 @@ def latest_state(deliveries: DataFrame) -> StreamJob:
 def live_category_mart(deliveries: DataFrame) -> StreamJob:
     """Keep the category mart of each number's newest delivery, withdrawing what its previous one contributed."""
     staged = stage_with_types(deliveries, "delivery_id", "received_at")
-    return StreamJob("live_category_mart", staged, partial(merge_batch, live_marts=[LIVE_CATEGORY_MART]))
+    table = LiveTable("live_category_mart_applications", [LIVE_CATEGORY_MART])
+    return StreamJob("live_category_mart", staged, table.merge_batch)
 
 
 def daily_activity(deliveries: DataFrame, late_after_hours: float = 72) -> StreamJob:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import re
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -21,14 +22,23 @@ DEFINITIONS = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir, empty_dir, large_input_settings):
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir, large_input_settings, tmp_path_factory):
     """The selected comparisons, under way in sessions of their own, as one small query leaves most cores idle."""
     folders = {"sample": sample_dir, "awkward": awkward_dir, "awkward_as_if_large": awkward_dir, "empty": empty_dir}
+    shared_warehouse, one_writer = str(tmp_path_factory.mktemp("warehouse")), threading.Lock()
+
+    def run(query, session, tables: str):
+        """On the awkward tables, queries that publish all share one warehouse and are run twice."""
+        if tables != "awkward" or "output_dir" not in inspect.signature(query).parameters:
+            return query(session, folders[tables])
+        with one_writer:
+            query(session, awkward_dir, output_dir=shared_warehouse)
+            return query(session, awkward_dir, output_dir=shared_warehouse)
 
     def compare(name: str, tables: str) -> None:
         session = spark.newSession()
         with session_settings(session, large_input_settings if tables == "awkward_as_if_large" else {}):
-            result = QUERIES[name](session, folders[tables])
+            result = run(QUERIES[name], session, tables)
             assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
             row_count = assert_matches_sql(result, DEFINITIONS[name], folders[tables])
         assert row_count > 0 or tables == "empty"

@@ -17,6 +17,7 @@ from tests.building import delivery, frame, record
 from tests.comparing import assert_same_rows
 
 COUNCIL, CATEGORY = updates.LIVE_COUNCIL_MART, updates.LIVE_CATEGORY_MART
+TABLE = updates.LiveTable("applications", [COUNCIL, CATEGORY])
 
 
 def snapshot_of(spark, rows):
@@ -31,17 +32,17 @@ def test_any_order_and_any_repeats_give_the_rebuilt_marts(spark, warehouse):
     tables = awkward_tables(seed=2)
     snapshot, rows = snapshot_of(spark, tables["raw_applications"]), tables["application_updates"]
     with warehouse.update() as update:
-        updates.start_tables(update, as_snapshot(snapshot), [COUNCIL, CATEGORY])
+        TABLE.start(update, as_snapshot(snapshot))
     for batch in (rows[300:], rows[:150], rows[:150], [], random.Random(1).sample(rows, 99), rows[150:300]):
         with warehouse.update() as update:
-            updates.merge_batch(update, deliveries_of(spark, batch), [COUNCIL, CATEGORY])
+            TABLE.merge_batch(update, deliveries_of(spark, batch))
 
     merged, stored = merge_deliveries(snapshot, deliveries_of(spark, rows)), warehouse.tables()
-    assert_same_rows(stored.read(updates.CURRENT_APPLICATIONS), merged)
+    assert_same_rows(stored.read(TABLE.name), merged)
     assert_same_rows(COUNCIL.read(stored), marts.council_activity(merged))
     assert_same_rows(CATEGORY.read(stored), marts.category_activity_of_unique(merged))
     unnumbered = {row["delivery_id"] for row in rows if row["planningportalapplicationnumber"] is None}
-    assert sorted(row.delivery_id for row in stored.read(updates.UNNUMBERED_DELIVERIES).collect()) == sorted(unnumbered)
+    assert sorted(row.delivery_id for row in stored.read(TABLE.set_aside).collect()) == sorted(unnumbered)
 
 
 @pytest.mark.parametrize("mistyped_cost", [1e25, math.nan])
@@ -55,7 +56,7 @@ def test_a_replaced_record_leaves_no_trace(spark, warehouse, mistyped_cost):
     ]
     moved = ("costly", "latest", "alone")
     moves = [delivery(at, number, "Dale", cost=1, updated="2026-01-01T00:00:00") for at, number in enumerate(moved)]
-    tables = updates.catch_up(warehouse, snapshot_of(spark, snapshot), deliveries_of(spark, moves), [COUNCIL], 1)
+    tables = TABLE.catch_up(warehouse, snapshot_of(spark, snapshot), deliveries_of(spark, moves), batches=1)
     assert_same_rows(
         COUNCIL.read(tables).select("council_name", *marts.MEASURES),
         [
@@ -70,12 +71,12 @@ def test_an_interrupted_merge_leaves_table_and_mart_as_they_were(spark, warehous
     snapshot, changes = snapshot_of(spark, [record()]), deliveries_of(spark, [delivery(1, status="Withdrawn")])
 
     def statuses():
-        both = warehouse.read(updates.CURRENT_APPLICATIONS), COUNCIL.read(warehouse.tables())
+        both = warehouse.read(TABLE.name), COUNCIL.read(warehouse.tables())
         return [table.first().application_status for table in both]
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(updates, "with_stale_recounted", lambda *_: 1 / 0)
-        updates.catch_up(warehouse, snapshot, changes, [COUNCIL], batches=1)
+        TABLE.catch_up(warehouse, snapshot, changes, batches=1)
     assert statuses() == ["Determined"] * 2
-    updates.catch_up(warehouse, snapshot, changes, [COUNCIL], batches=1)
+    TABLE.catch_up(warehouse, snapshot, changes, batches=1)
     assert statuses() == ["Withdrawn"] * 2

@@ -1,8 +1,8 @@
 """Scores for records whose values are odd in combination, so that a person can look at the oddest first.
 
 Each aspect of a record, such as its class of cost, is compared with the records that share its context, such
-as the same main development type and class of dwellings. Its surprise is the logarithm of how many times
-more common the usual value is there. A wholly typical record scores 0, and each unit is a factor of e.
+as the same main development type and class of dwellings. Its surprise is minus the logarithm of the share
+of them whose value is at least as rare: 0 for the commonest value, and about 7 for one in a thousand.
 """
 
 from __future__ import annotations
@@ -33,10 +33,13 @@ def _aspects() -> dict[str, tuple[Column, list[Column]]]:
 
 
 def score_records(records: DataFrame) -> DataFrame:
-    """Add `anomaly_score`, the sum of a record's surprises, and `oddest_aspect`. A missing value isn't odd."""
+    """Add `anomaly_score` and `oddest_aspect`. A missing value isn't odd.
+
+    The score is the root of the summed squares of the surprises, so one very odd value outweighs several mild ones.
+    """
     described = records.withColumn("kind_of_work", label_key(main_development_type()))
     aspects = _aspects()
-    contexts = {f"{name}_context": F.xxhash64(F.lit(name), *context) for name, (_, context) in aspects.items()}
+    contexts = {f"{name}_context": F.xxhash64(F.lit(name), *given) for name, (_, given) in aspects.items()}
     values = {f"{name}_value": value for name, (value, _) in aspects.items()}
     cells = {
         f"{name}_cell": F.when(F.col(f"{name}_value").isNotNull(), F.xxhash64(f"{name}_context", f"{name}_value"))
@@ -47,7 +50,8 @@ def score_records(records: DataFrame) -> DataFrame:
     pairs = [column for pair in zip(contexts, cells) for column in pair]
     counts = placed.select(F.stack(F.lit(len(aspects)), *pairs).alias("context", "cell")).dropna()
     counts = counts.groupBy("context", "cell").count()
-    surprise = F.log(F.max("count").over(Window.partitionBy("context")) / F.col("count"))
+    context = Window.partitionBy("context")
+    surprise = F.log(F.sum("count").over(context) / F.sum("count").over(context.orderBy("count")))
     surprises = materialize(counts.select("cell", surprise.alias("surprise")), "surprises")
 
     scored = placed
@@ -57,6 +61,6 @@ def score_records(records: DataFrame) -> DataFrame:
     largest_at = F.array_position("surprises", F.array_max("surprises")).cast("int")
     return scored.withColumn("surprises", parts).select(
         *records.columns,
-        F.aggregate("surprises", F.lit(0.0), lambda total, part: total + part).alias("anomaly_score"),
+        F.sqrt(F.aggregate("surprises", F.lit(0.0), lambda total, part: total + part * part)).alias("anomaly_score"),
         F.when(F.array_max("surprises") > 0, F.element_at(F.lit(list(aspects)), largest_at)).alias("oddest_aspect"),
     )

@@ -10,7 +10,7 @@ from statistics import fmean, median
 import numpy as np
 import pytest
 
-from lodgeline.queries import estimates
+from lodgeline.queries import costs, estimates
 from tests import by_hand
 from tests.building import record, write_tables
 from tests.comparing import assert_same_rows
@@ -152,3 +152,10 @@ def test_every_record_gets_a_finite_score(spark, data_dir):
     rows = estimates.score_unusual_records(spark, data_dir).collect()
     assert Counter(row.application_number for row in rows) == Counter(row.number for row in by_hand.records(data_dir))
     assert all(0 <= row.anomaly_score < math.inf for row in rows)
+
+
+def test_mistyped_costs_rank_among_the_oddest_records(spark, sample_dir):
+    scored = estimates.score_unusual_records(spark, sample_dir)
+    mistyped = scored.join(costs.audit_cost_outliers(spark, sample_dir), "application_number", "left_semi")
+    typical_of_mistyped = median(row.anomaly_score for row in mistyped.collect())
+    assert fmean(row.anomaly_score >= typical_of_mistyped for row in scored.collect()) < 0.03

@@ -123,7 +123,11 @@ def _parser() -> argparse.ArgumentParser:
         source = loader.add_mutually_exclusive_group(required=True)
         source.add_argument("--url", help="fetch a new run from the feed at this address")
         source.add_argument("--data", metavar="FOLDER", help="take the runs in the ingest_runs and feed_pages tables")
-        source.add_argument("--saved-responses", metavar="FOLDER", help="take responses saved as one file each")
+        source.add_argument(
+            "--saved-responses",
+            metavar="FOLDER",
+            help="take responses saved as one file each; --page-count says what the snapshots asked for (default 50)",
+        )
         extent = loader.add_mutually_exclusive_group()
         extent.add_argument("--page-count", type=int, help="pages of 100 records to take, up to 50; 1 takes a sample")
         extent.add_argument("--whole-feed", action="store_true", help="take every page")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeline.functions.dates import hours_between
@@ -50,18 +50,22 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return seen.where("is_new").drop("is_new")
 
 
+def _received_day() -> Column:
+    return F.col("received_at").cast("date").alias("received_day")
+
+
 def _enter_in_ledger(update: Update, ledger: str, deliveries: DataFrame) -> DataFrame:
     """Append to a ledger the distinct deliveries that it doesn't hold yet, and return those.
 
-    Copies of a delivery share its `received_at`, so only the part of the ledger that overlaps the batch in
-    time is read. That keeps the check exact however late a copy comes, without state that grows for ever.
+    Copies of a delivery share its `received_day`, so the ledger's row groups outside the batch's days are
+    skipped. That keeps the check exact however late a copy comes, without state that grows for ever. It goes
+    by the day because Spark doesn't push filters on zone-less timestamps down to Parquet.
     """
+    unknown, day = deliveries.distinct(), F.col("received_day")
     if update.has(ledger):
-        span = deliveries.agg(F.struct(F.min("received_at").alias("first"), F.max("received_at").alias("last")))
-        overlap = F.col("received_at").between(span.scalar()["first"], span.scalar()["last"])
-        known = update.read(ledger).where(overlap).select("delivery_id")
-        return update.append(ledger, deliveries.distinct().join(known, "delivery_id", "left_anti"))
-    return update.append(ledger, deliveries.distinct())
+        same_days = update.read(ledger).where(day.between(*deliveries.agg(F.min(day), F.max(day)).first()))
+        unknown = unknown.join(same_days.select("delivery_id"), "delivery_id", "left_anti")
+    return update.append(ledger, unknown)
 
 
 def _add_counts(update: Update, table: str, counts: DataFrame, keys: list[str]) -> None:
@@ -122,7 +126,7 @@ def daily_activity(deliveries: DataFrame, late_after_hours: float = 72) -> Strea
         .where(updated.isNotNull())
         .select(
             "delivery_id",
-            "received_at",
+            _received_day(),
             "council_name",
             updated.cast("date").alias("update_day"),
             *[condition.cast("bigint").alias(name) for name, condition in counted_as.items()],
@@ -130,7 +134,7 @@ def daily_activity(deliveries: DataFrame, late_after_hours: float = 72) -> Strea
     )
 
     def apply_batch(update: Update, batch: DataFrame) -> None:
-        uncounted = _enter_in_ledger(update, COUNTED_DELIVERIES, batch).drop("delivery_id", "received_at")
+        uncounted = _enter_in_ledger(update, COUNTED_DELIVERIES, batch).drop("delivery_id", "received_day")
         _add_counts(update, DAILY_ACTIVITY, uncounted, ["council_name", "update_day"])
 
     return StreamJob("daily_activity", rows, apply_batch)
@@ -143,12 +147,11 @@ def quality_monitor(deliveries: DataFrame) -> StreamJob:
         "bad_category": any_of(category_faults()),
         "negative_timeline": F.col("decision_date") < F.col("lodgement_date"),
     }
-    received_day = F.col("received_at").cast("date").alias("received_day")
     judged = (
         flatten_records(deliveries, *deliveries.columns)
         .withColumn("reasons", names_that_hold(failures))
         .withColumn("failing", F.when(F.size("reasons") > 0, F.struct(*deliveries.columns)))
-        .select("delivery_id", "received_at", "reasons", "failing")
+        .select("delivery_id", _received_day(), "reasons", "failing")
     )
 
     def apply_batch(update: Update, batch: DataFrame) -> None:
@@ -157,8 +160,8 @@ def quality_monitor(deliveries: DataFrame) -> StreamJob:
         failed = [F.array_contains("reasons", reason).cast("int").alias(name) for reason, name in _FAILURES.items()]
         counts = union_all(
             [
-                batch.select(received_day, F.lit(1).alias("row_count")),
-                untested.select(received_day, F.lit(1).alias("delivery_count"), *failed),
+                batch.select("received_day", F.lit(1).alias("row_count")),
+                untested.select("received_day", F.lit(1).alias("delivery_count"), *failed),
             ]
         )
         failing = untested.where(F.col("failing").isNotNull()).select("failing.*", "reasons")

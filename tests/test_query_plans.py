@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lodgeline.operators import marts
 from lodgeline.operators.joins import broadcast_if_small
 from lodgeline.operators.staging import stage_with_types
-from lodgeline.queries import ingestion, projects
+from lodgeline.queries import audits, ingestion, projects, staging
 from lodgeline.queries.inputs import read_applications, read_raw
 from lodgeline.sources.envelopes import is_good, judge_pages, raw_records
 from lodgeline.sources.tables import read_table
@@ -48,3 +48,12 @@ def test_a_body_is_parsed_once_and_filters_on_runs_reach_the_scan(spark, sample_
 def test_a_side_over_the_limit_is_not_broadcast(spark, sample_dir, as_if_large):
     labels = read_table(spark, sample_dir, "allowed_labels")
     assert "Broadcast" not in physical_plan(labels.join(broadcast_if_small(labels), "label"))
+
+
+@pytest.mark.parametrize("query", [staging.sample_by_council, audits.profile_columns])
+def test_first_rows_are_chosen_before_the_shuffle(spark, sample_dir, query):
+    assert re.search(r"row_number\(\), \d+, Partial", physical_plan(query(spark, sample_dir)))
+
+
+def test_collapsing_copies_shares_the_shuffle_of_the_window(spark, sample_dir):
+    assert len(re.findall(r"\) Exchange", physical_plan(projects.probable_resubmissions(spark, sample_dir)))) == 1

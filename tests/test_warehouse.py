@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -12,7 +13,7 @@ from lodgeline.errors import CommitConflictError, LodgelineError, MissingTableEr
 from lodgeline.session import run_together
 from lodgeline.sources.tables import read_table, small_table
 from lodgeline.storage import warehouse as warehouse_module
-from lodgeline.storage.scratch import materialize, scratch_scope
+from lodgeline.storage.scratch import materialize, scratch_path, scratch_scope
 from lodgeline.storage.warehouse import Warehouse
 from tests.comparing import assert_same_rows
 
@@ -84,6 +85,12 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(f"/{Path(shared).name}/" in path for path in stored.inputFiles())
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(applicationId="made-up-application", master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(LodgelineError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "numbers")
+
+
 def test_a_scope_discards_only_its_own_intermediate_results(spark):
     def store() -> Path:
         return Path(urlparse(materialize(spark.range(3), "numbers").inputFiles()[0]).path)

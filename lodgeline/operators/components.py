@@ -1,20 +1,18 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction, after Bögeholz, Brand and Todor (ICDE 2020).
 
-Every vertex merges into the neighbour with the smallest hash. Each pass shrinks the graph by a constant
-factor in expectation, whatever its shape, so a chain of n vertices takes about log n passes and not n.
+Every vertex draws a lot and points to the neighbour with the smallest one. It then merges into that neighbour
+or into the neighbour's own choice, whichever drew less. A star vanishes in one pass, and any other graph shrinks
+by a constant factor in expectation, so a chain of n vertices takes about log n passes and not n.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeline.operators.joins import join_lookup
 from lodgeline.storage.scratch import materialize
 
-# Contraction goes on until no more than this many edges are left, a few megabytes, which one task finishes.
-MAX_EDGES_IN_TASK = 100_000
-
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
     ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
@@ -23,12 +21,15 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    def lot(vertex: str):
-        return F.struct(F.xxhash64(F.lit(seed), vertex).alias("lot"), F.col(vertex).alias("name"))
+    def lot(vertex: str) -> Column:
+        return F.xxhash64(F.lit(seed), vertex)
 
     neighbours = edges.select(F.stack(F.lit(2), "one", "other", "other", "one").alias("vertex", "neighbour"))
-    smallest = F.least(F.min(lot("neighbour")), lot("vertex"))
-    return materialize(neighbours.groupBy("vertex").agg(smallest["name"].alias("merged_into")), "representatives")
+    choices = neighbours.groupBy("vertex").agg(F.min_by("neighbour", lot("neighbour")).alias("choice"))
+    choices = materialize(choices, "choices")
+    two_steps = join_lookup(choices, choices.toDF("choice", "next_choice"), ["choice"])
+    smaller = F.when(lot("choice") < lot("next_choice"), F.col("choice")).otherwise(F.col("next_choice"))
+    return materialize(two_steps.select("vertex", smaller.alias("merged_into")), "representatives")
 
 
 def _contracted(edges: DataFrame, representatives: DataFrame) -> DataFrame:
@@ -38,40 +39,18 @@ def _contracted(edges: DataFrame, representatives: DataFrame) -> DataFrame:
     return _simple_graph(merged.select("merged_one", "merged_other"))
 
 
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    # Defined here, with its imports, so that executors don't need this package installed.
-    def label(batches):
-        import pyarrow as pa
-
-        parents = {}
-
-        def root(vertex):
-            while parents.setdefault(vertex, vertex) != vertex:
-                parents[vertex] = parents[parents[vertex]]
-                vertex = parents[vertex]
-            return vertex
-
-        for batch in batches:
-            for one, other in zip(batch["one"].to_pylist(), batch["other"].to_pylist()):
-                parents[root(one)] = root(other)
-        if parents:
-            yield pa.record_batch({"vertex": list(parents), "component": [root(vertex) for vertex in parents]})
-
-    return edges.coalesce(1).mapInArrow(label, "vertex string, component string")
-
-
-def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
-    """`vertex` and `component` for a frame of two text columns. A component is named after one of its vertices.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """`vertex` and `component` for a frame of two columns of one type. A component is named after a vertex of it.
 
-    Vertices that are linked only to themselves get no row.
+    Vertices that are linked only to themselves or to null get no row.
     """
     edges = _simple_graph(edges)
     merges = []
-    while edges.count() > max_edges_in_task:
+    while not edges.isEmpty():
         merges.append(_representatives(edges, seed=len(merges)))
         edges = _contracted(edges, merges[-1])
 
-    labels = materialize(_label_small_graph(edges), "components")
+    labels = (merges.pop() if merges else edges).toDF("vertex", "component")
     for representatives in reversed(merges):
         finer = join_lookup(representatives, labels.toDF("merged_into", "component"), ["merged_into"], "left")
         component = F.coalesce("component", "merged_into").alias("component")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lodgeline.functions.numbers import is_positive
 from lodgeline.functions.text import has_text
-from lodgeline.operators.components import MAX_EDGES_IN_TASK, connected_components
+from lodgeline.operators.components import connected_components
 from lodgeline.operators.joins import join_lookup, union_all
 from lodgeline.operators.ordered import in_order, least_before, previous
 from lodgeline.storage.scratch import materialize
@@ -93,7 +93,7 @@ def link_modifications(records: DataFrame) -> DataFrame:
     )
 
 
-def cluster_sites(records: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
+def cluster_sites(records: DataFrame) -> DataFrame:
     """Each number's site: all numbers linked to it by any chain of shared parcels.
 
     The graph has parcels as vertices, and each number is anchored to its smallest parcel. Only numbers with
@@ -112,7 +112,7 @@ def cluster_sites(records: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK
     within_records = holdings.select("first_parcel", F.explode_outer("parcels"))
     split_numbers = materialize(anchors.where("split"), "split-numbers")
     across_records = join_lookup(holdings, split_numbers, ["application_number"]).select("first_parcel", "vertex")
-    linked_parcels = connected_components(within_records.union(across_records), max_edges_in_task)
+    linked_parcels = connected_components(within_records.union(across_records))
 
     anchored = join_lookup(anchors.where(F.col("vertex").isNotNull()), linked_parcels, ["vertex"], "left")
     members = materialize(anchored.select(number, F.coalesce("component", "vertex").alias("component")), "members")

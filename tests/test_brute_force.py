@@ -12,9 +12,7 @@ from datetime import date
 import pytest
 
 from lodgeline.operators.components import connected_components
-from lodgeline.operators.sites import cluster_sites
 from lodgeline.queries import audits, costs, marts, projects, volumes
-from lodgeline.queries.inputs import read_records
 from lodgeline.sources.tables import small_table
 from tests import by_hand
 from tests.building import record, write_tables
@@ -48,9 +46,8 @@ def test_site_clusters(spark, data_dir):
     assert_same_rows(projects.site_clusters(spark, data_dir), sites_by_flooding(data_dir))
 
 
-def test_site_clusters_by_contraction_alone(spark, awkward_dir, as_if_large):
-    sites = cluster_sites(read_records(spark, awkward_dir), max_edges_in_task=0)
-    assert_same_rows(sites, sites_by_flooding(awkward_dir))
+def test_a_graph_without_real_edges_has_no_components(spark):
+    assert connected_components(small_table(spark, [(1, 1), (2, None)], "a bigint, b bigint")).collect() == []
 
 
 def test_long_chains_are_contracted(spark):
@@ -58,7 +55,7 @@ def test_long_chains_are_contracted(spark):
     random.Random(5).shuffle(names)
     chains = [names[:2500], names[2500:]]
     edges = small_table(spark, [edge for chain in chains for edge in itertools.pairwise(chain)], "a string, b string")
-    labels = connected_components(edges, max_edges_in_task=100).collect()
+    labels = connected_components(edges).collect()
     components = grouped((row.component, row.vertex) for row in labels)
     assert sorted(map(sorted, components.values())) == sorted(map(sorted, chains))
 

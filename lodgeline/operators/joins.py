@@ -1,4 +1,4 @@
-"""Join helpers. `broadcast_if_small` is the only place where the library asks for a broadcast."""
+"""Joins that broadcast a side only if its size allows, and that share out hot keys otherwise."""
 
 from __future__ import annotations
 
@@ -8,19 +8,24 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeline.operators.skew import estimated_bytes, tasks_needed
+from lodgeline.operators.skew import estimated_bytes, multiplies_rows, tasks_needed
 
 # Session setting: the most bytes of stored data that are copied to every executor.
 MAX_BROADCAST_BYTES_SETTING = "spark.lodgeline.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 8 << 20
 
 _SALT = "join_salt"
+# `monotonically_increasing_id` counts a partition's rows in its low 33 bits.
+_ROWS_PER_PARTITION = 1 << 33
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether a stored table, or a selection from one, is small enough to broadcast."""
+    """Whether a stored table, or a selection from one, is small enough to broadcast.
+
+    A frame that makes rows of its own, as `explode` does, has no known size until it is materialized.
+    """
     limit = frame.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
-    return estimated_bytes(frame) <= int(limit)
+    return estimated_bytes(frame) <= int(limit) and not multiplies_rows(frame)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -48,9 +53,11 @@ def join_lookup(
     tasks = None if is_small(lookup) else tasks_needed(rows if counted_on is None else counted_on, keys)
     if tasks is None:
         return join_null_safe(rows, broadcast_if_small(lookup), keys, how)
+    # A hot key's rows take the salts in turn. Sorting them first gives a task that is run again the same turns.
+    in_turn = rows.sortWithinPartitions(F.when(tasks.isNotNull(), F.xxhash64("*")))
     tasks = F.coalesce(tasks, F.lit(1))
-    # Unlike a random salt, the input partition stays the same when a lost task is run again.
-    salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), tasks))
+    turn = F.monotonically_increasing_id() % _ROWS_PER_PARTITION + F.spark_partition_id()
+    salted = in_turn.withColumn(_SALT, F.pmod(turn, tasks).cast("int"))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), tasks - 1)))
     return join_null_safe(salted, copied, [*keys, _SALT], how).drop(_SALT)
 

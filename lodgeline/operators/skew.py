@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +19,19 @@ _LARGEST_SPLIT_BYTES = 128 << 20
 
 _BUCKETS_PER_TASK = 16
 
+_ROW_MAKING_STEP = re.compile(r"^[ :+-]*(Generate|MapInArrow|MapInPandas|FlatMap\w+) ", re.MULTILINE)
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The planner's size for a frame: that of the files for a stored table, far too much after a join."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def multiplies_rows(frame: DataFrame) -> bool:
+    """Whether a step of the frame can make any number of rows from one, which the planner's size leaves out."""
+    return bool(_ROW_MAKING_STEP.search(frame._jdf.queryExecution().optimizedPlan().toString()))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

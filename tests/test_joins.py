@@ -5,17 +5,17 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lodgeline.operators.joins import join_lookup, join_null_safe
+from lodgeline.operators.joins import is_small, join_lookup, join_null_safe
 from lodgeline.session import session_settings
 from lodgeline.sources.tables import small_table
 from tests.comparing import assert_same_rows
 
 
-@pytest.fixture
-def rows(spark):
+@pytest.fixture(params=[30, 3], ids=["spread", "in_one_partition"])
+def rows(spark, request):
     """A third are copies with key 0, a third have no key, and the rest have a key of their own."""
     key = F.when(F.col("id") < 1000, 0).when(F.col("id") >= 2000, F.col("id"))
-    return spark.range(0, 3000, numPartitions=30).select(key.alias("key"))
+    return spark.range(0, 3000, numPartitions=request.param).select(key.alias("key"))
 
 
 @pytest.fixture
@@ -33,3 +33,8 @@ def test_no_task_gets_a_whole_hot_key(spark, as_if_large, rows, lookup):
         joined = join_lookup(rows, lookup, ["key"], "left").where("value IS DISTINCT FROM 'again'")
         per_task = joined.groupBy("key", F.spark_partition_id()).count()
         assert per_task.agg(F.max("count")).first()[0] <= 300
+
+
+def test_a_frame_that_multiplies_its_rows_is_not_taken_for_small(lookup):
+    assert is_small(lookup)
+    assert not is_small(lookup.withColumn("page", F.explode(F.sequence(F.col("key"), F.col("key") + 5_000_000))))

@@ -13,7 +13,7 @@ import numpy as np
 from lodgeline.llm.arrays import bounds_of, ranges
 from lodgeline.llm.words import Words
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 9)
 FEATURES_PER_WORD = 3 + len(STEM_LENGTHS)
 
 _FEATURE_BITS = 22

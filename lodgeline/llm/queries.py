@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeline.llm.byte_bpe import ByteBpe, decoded_bytes, encode_texts
-from lodgeline.llm.crf import SpanTagger
 from lodgeline.llm.embedding_dedup import link_embeddings
 from lodgeline.llm.exact_dedup import exact_duplicate_groups
 from lodgeline.llm.html_text import extract_text
@@ -18,7 +17,7 @@ from lodgeline.llm.language_id import identify_language, train_language_model
 from lodgeline.llm.near_dedup import near_duplicate_classes
 from lodgeline.llm.packing import cut_into_pieces, pack_pieces
 from lodgeline.llm.substring_dedup import remove_repeated_passages
-from lodgeline.llm.toxicity import TOXIC_FROM, score_toxicity, spans_from_labels, train_tagger
+from lodgeline.llm.toxicity import TOXIC_FROM, ToxicityModel, score_toxicity, spans_from_labels, train_toxicity_model
 from lodgeline.llm.vocabularies import tokenizer_file
 from lodgeline.sources.tables import read_table
 
@@ -35,10 +34,10 @@ def _in_fold(fold: int, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True)).alias("held_out")
 
 
-def learn_toxicity(spark: SparkSession, data_dir: str) -> SpanTagger:
-    """A tagger that has learned from the labelled documents, except for the fifth that is held out."""
+def learn_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model that has learned from the labelled documents, except for the fifth that is held out."""
     labels = _table(spark, data_dir, "labels").where(~_in_fold(0, 5))
-    return train_tagger(spans_from_labels(_table(spark, data_dir), labels))
+    return train_toxicity_model(spans_from_labels(_table(spark, data_dir), labels))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

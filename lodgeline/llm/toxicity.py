@@ -1,6 +1,6 @@
 """Scoring documents for toxicity, and locating the offending words, with a conditional random field.
 
-`train_tagger` learns from texts whose toxic spans are marked. Where only whole documents are labelled,
+`train_toxicity_model` learns from texts whose toxic spans are marked. Where only whole documents are labelled,
 `spans_from_labels` marks the words that set the toxic ones apart. Words are runs of letters and digits.
 """
 
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,21 @@ TOXIC_FROM = 0.5
 _WINDOW_WORDS = 24
 # The chance that any word or stem at all is taken for a sign of toxicity by luck.
 _FALSE_CUE_CHANCE = 0.05
+# Until labels say otherwise, one sure word makes a document toxic, whatever its length.
+_PRIOR_DOCUMENT_WEIGHTS = (2.0, 4.0, 0.0)
+_PRIOR_STRENGTH = 0.3
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A tagger of words, and a logistic rule that turns its marginals into a document's score.
+
+    The rule weighs a constant, the logarithm of the evidence and that of the number of words. The evidence is the sum
+    of the marginals within spans, so length alone adds none.
+    """
+
+    tagger: SpanTagger
+    document_weights: tuple[float, float, float] = _PRIOR_DOCUMENT_WEIGHTS
 
 
 def _without_near_copies(sample: DataFrame) -> DataFrame:
@@ -43,7 +59,7 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(copies.select("doc_id")), "doc_id", "left_anti")
 
 
-def toxic_words(sample: DataFrame, min_lift: float = 50) -> list[str]:
+def toxic_words(sample: DataFrame, min_lift: float = 20) -> list[str]:
     """The words that set apart the `toxic` texts of a bounded sample.
 
     Such a word is `min_lift` times as frequent in them as in the others. That must be beyond chance either for the
@@ -83,7 +99,7 @@ def _spans(words: Words, first: np.ndarray, last: np.ndarray, **more: np.ndarray
 
 
 def spans_from_labels(docs: DataFrame, labels: DataFrame, max_documents: int = 10_000) -> DataFrame:
-    """Rows of `text` and toxic `spans`, for a sample of at most `max_documents` labelled documents.
+    """Rows of `text`, `toxic` and `spans`, for a sample of at most `max_documents` labelled documents.
 
     `labels` has `doc_id` and `toxic`. Null labels and ids are left out. An id that is labelled both ways is toxic,
     and one that has several texts is taken with the greatest.
@@ -102,7 +118,7 @@ def spans_from_labels(docs: DataFrame, labels: DataFrame, max_documents: int = 1
         return _spans(words, found, found)
 
     spans = map_texts(F.when(F.col("toxic"), F.col("text")), mark, "array<struct<start: bigint, end: bigint>>")
-    return materialize(sample.select("text", spans.alias("spans")), "marked-sample")
+    return materialize(sample.select("text", "toxic", spans.alias("spans")), "marked-sample")
 
 
 def _tagged_windows(texts: pa.Array, spans: pa.ListArray) -> pa.RecordBatch:
@@ -148,25 +164,69 @@ def train_tagger(marked: DataFrame, max_windows: int = 40_000) -> SpanTagger:
     return SpanTagger().fit(features.reshape(-1, FEATURES_PER_WORD).T, tags, bounds)
 
 
-def score_toxicity(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
+def _tag(texts: pa.Array, tagger: SpanTagger) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+    """Each text's spans, its evidence or else its highest marginal, and its number of words."""
+    words = Words(texts, str.isalnum)
+    opens = words.opens_text()
+    marginals = tagger.marginals(word_features(words), opens)
+    toxic = marginals >= TOXIC_FROM
+    continues = toxic & np.roll(toxic, 1) & ~opens
+    first, last = np.flatnonzero(toxic & ~continues), np.flatnonzero(toxic & ~np.roll(continues, -1))
+    spans = _spans(words, first, last, probability=np.maximum.reduceat(marginals, first))
+
+    within_spans = reduce_rows(np.add, marginals * toxic, words.bounds)
+    evidence = np.maximum(within_spans, reduce_rows(np.maximum, marginals, words.bounds))
+    return spans, evidence, np.diff(words.bounds)
+
+
+def _rule_inputs(evidence: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(evidence)), np.log(np.maximum(evidence, 1e-9)), np.log1p(word_counts)])
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def train_toxicity_model(marked: DataFrame, max_windows: int = 40_000, max_documents: int = 100_000) -> ToxicityModel:
+    """Fit a tagger to rows of `text`, `spans` and `toxic` as in `train_tagger`, and then the rule for documents.
+
+    From at most `max_documents` in which spans are found, the rule learns how many it takes to earn the label.
+    """
+    tagger = train_tagger(marked, max_windows)
+
+    def measure(texts: pa.Array) -> pa.Array:
+        _, evidence, word_counts = _tag(texts, tagger)
+        return to_structs(evidence=evidence, words=word_counts)
+
+    measured = with_fields(marked.dropna(subset="toxic"), map_texts("text", measure, "evidence double, words bigint"))
+    with_spans = measured.where(F.col("evidence") >= TOXIC_FROM).withColumn("lot", F.xxhash64("text"))
+    sample = with_spans.select("lot", F.col("toxic").cast("int"), "evidence", "words").orderBy("lot", "toxic")
+    _, labels, *measures = (column.to_numpy() for column in sample.limit(max_documents).toArrow().columns)
+    rows = _rule_inputs(*measures)
+
+    # Newton's method in short steps, on the log-likelihood with a Gaussian prior.
+    weights = prior = np.array(_PRIOR_DOCUMENT_WEIGHTS)
+    for _ in range(100):
+        chances = _logistic(rows @ weights)
+        slope = rows.T @ (labels - chances) - _PRIOR_STRENGTH * (weights - prior)
+        curvature = (rows.T * chances * (1 - chances)) @ rows + _PRIOR_STRENGTH * np.eye(len(prior))
+        step = np.linalg.solve(curvature, slope)
+        weights = weights + step / max(2, 2 * np.abs(step).max())
+    return ToxicityModel(tagger, tuple(weights.tolist()))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole text's `score` from 0 to 1 and its `toxic_spans`, without any shuffle.
 
     A span is a run of words whose marginals reach 0.5. It has its `start` and exclusive `end` in code points, and
-    the highest marginal as `probability`. The score is the chance that any span is right or, if there is none, the
-    highest marginal, so that length alone never makes a text toxic. Null texts and those without words score 0.
+    the highest marginal as `probability`. A text without a span scores its highest marginal, and null texts and
+    those without words score 0. Equal texts get equal results, whatever their other columns.
     """
 
     def score(texts: pa.Array) -> pa.Array:
-        words = Words(texts, str.isalnum)
-        opens = words.opens_text()
-        marginals = tagger.marginals(word_features(words), opens)
-        toxic = marginals >= TOXIC_FROM
-        continues = toxic & np.roll(toxic, 1) & ~opens
-        first, last = np.flatnonzero(toxic & ~continues), np.flatnonzero(toxic & ~np.roll(continues, -1))
-        peaks = np.maximum.reduceat(marginals, first)
-        all_wrong = reduce_rows(np.multiply, 1 - peaks, np.searchsorted(first, words.bounds), empty=1)
-        scores = np.maximum(1 - all_wrong, reduce_rows(np.maximum, marginals, words.bounds))
-        return to_structs(score=scores, toxic_spans=_spans(words, first, last, probability=peaks))
+        spans, evidence, word_counts = _tag(texts, model.tagger)
+        chances = _logistic(_rule_inputs(evidence, word_counts) @ model.document_weights)
+        return to_structs(score=np.where(evidence >= TOXIC_FROM, chances, evidence), toxic_spans=spans)
 
     result_type = "score double, toxic_spans array<struct<start: bigint, end: bigint, probability: double>>"
     return with_fields(docs, map_texts("text", score, result_type))

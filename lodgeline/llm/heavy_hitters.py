@@ -65,7 +65,7 @@ def _candidates(hashed_keys: DataFrame, size: int) -> DataFrame:
         yield counters.as_batch()
 
     summed = hashed_keys.mapInArrow(summarize, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("n"))
-    return summed.orderBy(F.desc("n"), "key").limit(size).select("key")
+    return summed.orderBy(F.desc("n"), "key").limit(size).select(F.col("key").alias("candidate_hash"))
 
 
 def heavy_groups(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
@@ -78,7 +78,7 @@ def heavy_groups(rows: DataFrame, keys: Sequence[str], **measures: Column) -> Da
     hashed = F.xxhash64(*keys)
     candidates = _candidates(rows.select(hashed), 2 * most_groups)
     counted = (
-        rows.join(F.broadcast(candidates), hashed == candidates["key"], "left_semi")
+        rows.join(F.broadcast(candidates), hashed == F.col("candidate_hash"), "left_semi")
         .groupBy(*keys)
         .agg(F.count("*").alias("group_rows"), *[measure.alias(name) for name, measure in measures.items()])
     )

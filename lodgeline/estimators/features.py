@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +17,8 @@ from lodgeline.functions.text import label_key
 from lodgeline.operators.staging import distinct_development_types, main_development_type
 from lodgeline.storage.scratch import materialize
 
-# Models use this many of the commonest traits. Rarer ones, mostly typing errors, count as unseen.
-VOCABULARY_SIZE = 512
+# Traits are hashed to this many weights, so a model's size doesn't depend on the data.
+FEATURE_SLOTS = 1 << 18
 
 
 def size_class(amount: Column, steps_per_doubling: float = 2) -> Column:
@@ -57,10 +57,7 @@ def weighted_examples(
     return materialize(examples.drop(*descriptors, "development_types"), "examples")
 
 
-def trait_encoder(examples: DataFrame) -> CountVectorizerModel | None:
-    """Turns `traits` into `features`, by the commonest traits of weighted examples; None without examples."""
-    weights = examples.select(F.explode("traits").alias("trait"), "weight").groupBy("trait").sum("weight")
-    vocabulary = [row.trait for row in weights.orderBy(F.desc("sum(weight)"), "trait").take(VOCABULARY_SIZE)]
-    if not vocabulary:
-        return None
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="features", binary=True)
+def with_features(described: DataFrame) -> DataFrame:
+    """Add `features`, a vector in which every one of the `traits` has a place, however rare it is."""
+    hashing = HashingTF(numFeatures=FEATURE_SLOTS, binary=True, inputCol="traits", outputCol="features")
+    return hashing.transform(described)

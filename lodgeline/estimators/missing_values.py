@@ -11,7 +11,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeline.estimators.features import size_class, trait_encoder, weighted_examples, with_traits, work_descriptors
+from lodgeline.estimators.features import (
+    FEATURE_SLOTS,
+    size_class,
+    weighted_examples,
+    with_features,
+    with_traits,
+    work_descriptors,
+)
 from lodgeline.functions.numbers import is_positive_finite
 from lodgeline.operators.joins import join_lookup
 from lodgeline.operators.labels import allowed_values
@@ -19,6 +26,8 @@ from lodgeline.operators.timelines import with_timeline
 
 # The ridge penalty, in records: a trait seen on this many gets about half of its apparent effect.
 _SHRINKAGE_RECORDS = 2.0
+# Each category is taken to have this many traits more, spread evenly, so that an unseen one doesn't rule it out.
+_SMOOTHING_TRAITS = 500
 
 
 def _regress(
@@ -26,20 +35,17 @@ def _regress(
 ) -> DataFrame:
     """Add to `to_estimate` a `prediction` of `target`, by ridge regression on the traits of `records`.
 
-    The normal equations need one pass over the examples. Predictions stay within the targets' range, and
-    are 0 if there is nothing to learn from.
+    Predictions stay within the targets' range, and are 0 if there is nothing to learn from.
     """
     examples = weighted_examples(records, descriptors, F.avg(target).alias("label"))
     record_count, lowest, highest = examples.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         return to_estimate.withColumn("prediction", F.lit(lowest or 0.0))
 
-    encoder = trait_encoder(examples)
-    ridge = LinearRegression(
-        weightCol="weight", solver="normal", regParam=_SHRINKAGE_RECORDS / record_count, standardization=False
-    )
-    model = ridge.fit(encoder.transform(examples))
-    predicted = model.transform(encoder.transform(with_traits(to_estimate.withColumns(descriptors), descriptors)))
+    penalty = _SHRINKAGE_RECORDS / record_count
+    ridge = LinearRegression(weightCol="weight", solver="l-bfgs", tol=1e-5, regParam=penalty, standardization=False)
+    model = ridge.fit(with_features(examples))
+    predicted = model.transform(with_features(with_traits(to_estimate.withColumns(descriptors), descriptors)))
     return predicted.withColumn("prediction", F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
 
 
@@ -76,16 +82,16 @@ def predict_categories(records: DataFrame, allowed_labels: DataFrame, cutoff: da
 
     others = with_traits(described.where(~trains).withColumns(descriptors), descriptors)
     examples = weighted_examples(described.where(trains), descriptors, also_by=["development_category"])
-    encoder = trait_encoder(examples)
-    if encoder is None:
+    # There are no more classes than documented categories.
+    seen = examples.agg(F.sort_array(F.collect_set(category))).first()[0]
+    if not seen:
         nothing = (F.lit(None).cast("string").alias("predicted_category"), F.lit(0.0).alias("confidence"))
         return others.select(*records.columns, *nothing)
 
-    # There are no more classes than documented categories.
-    classes = F.lit(examples.agg(F.sort_array(F.collect_set(category))).first()[0])
+    classes = F.lit(seen)
     labelled = examples.withColumn("label", F.array_position(classes, category) - 1)
-    model = NaiveBayes(weightCol="weight").fit(encoder.transform(labelled))
-    return model.transform(encoder.transform(others)).select(
+    model = NaiveBayes(weightCol="weight", smoothing=_SMOOTHING_TRAITS / FEATURE_SLOTS).fit(with_features(labelled))
+    return model.transform(with_features(others)).select(
         *records.columns,
         F.get(classes, F.col("prediction").cast("int")).alias("predicted_category"),
         F.array_max(vector_to_array("probability")).alias("confidence"),

@@ -159,3 +159,12 @@ def test_mistyped_costs_rank_among_the_oddest_records(spark, sample_dir):
     mistyped = scored.join(costs.audit_cost_outliers(spark, sample_dir), "application_number", "left_semi")
     typical_of_mistyped = median(row.anomaly_score for row in mistyped.collect())
     assert fmean(row.anomaly_score >= typical_of_mistyped for row in scored.collect()) < 0.03
+
+
+def test_the_rarest_of_many_councils_are_told_apart(spark, tmp_path):
+    costs_by_council = {f"Council {number:03}": 1e5 for number in range(698)} | {"Yew": 1e7, "Zelkova": 1e3}
+    priced = [record("A", name, cost=cost, LodgementDate="2024-05-01") for name, cost in costs_by_council.items()]
+    unpriced = [record(name, name, cost=None) for name in ("Yew", "Zelkova")]
+    rows = estimates.estimate_missing_cost(spark, write_tables(tmp_path, raw_applications=priced * 10 + unpriced))
+    estimated = {row.application_number: row.estimated_cost for row in rows.collect()}
+    assert estimated["Yew"] > 1e6 and estimated["Zelkova"] < 1e4

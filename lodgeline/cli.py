@@ -19,6 +19,7 @@ from lodgeline.queries.inputs import read_runs_and_pages
 from lodgeline.session import build_session
 from lodgeline.sources.feed import HttpFeed
 from lodgeline.sources.saved_files import read_saved_responses
+from lodgeline.storage.site import Site
 from lodgeline.storage.warehouse import Warehouse
 
 
@@ -36,6 +37,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Archive and validate pages, and replace the raw table after a complete run with records."""
     warehouse = Warehouse(spark, options.warehouse)
     outcomes = ingest.ingest_runs(warehouse, *_runs_and_pages(spark, options))
+    if options.infer_schema:
+        ingest.infer_raw_table(warehouse)
     newest_first = outcomes.orderBy(["started_at", "run_id"], ascending=False)
     newest_first.drop("page_limit", "page_size", "date_filter").show(truncate=False)
     newest = newest_first.first()
@@ -57,16 +60,14 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the marts as CSV files."""
-    site = Warehouse(spark, options.site)
-    with site.update() as files:
-        row_counts = export.export_built(files, Warehouse(spark, options.warehouse).tables())
-    for name, row_count in row_counts.items():
-        print(f"{row_count} rows in {files.folders(name)[0]}")
+    site = Site(spark, options.site)
+    for name, row_count in export.export_built(site, Warehouse(spark, options.warehouse).tables()).items():
+        print(f"{row_count} rows in {site.path(name)}")
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load, build and export the newest run that passes all tests."""
-    warehouse, site = Warehouse(spark, options.warehouse), Warehouse(spark, options.site)
+    warehouse, site = Warehouse(spark, options.warehouse), Site(spark, options.site)
     runs, pages = _runs_and_pages(spark, options)
     if options.url:
         ingest.archive_pages(warehouse, runs, pages)
@@ -77,15 +78,15 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Print the dashboard's figures from the published files."""
-    site = Warehouse(spark, options.site).tables()
-    for name, value in export.exported_summary(site).first().asDict().items():
+    """Print the dashboard's charts and detail tables from the published files."""
+    shown = export.Dashboard(Site(spark, options.site), options.council_status, options.category_status)
+    for name, value in shown.summary().asDict().items():
         print(f"{name}: {value}")
-    councils, categories = site.read(export.COUNCIL_FILE), site.read(export.CATEGORY_FILE)
     for label in ("application_status", "application_type"):
-        dashboard.totals_by(councils, label).show(truncate=60)
-    for mart, label in ((councils, "council_name"), (categories, "development_type")):
-        dashboard.totals_by(dashboard.with_status(mart, options.status), label, dashboard.TOP_BARS).show(truncate=60)
+        dashboard.totals_by(shown.mart(export.COUNCIL_FILE), label).show(options.rows, truncate=60)
+    for mart in (export.COUNCIL_FILE, export.CATEGORY_FILE):
+        shown.ranking(mart).show(dashboard.TOP_BARS, truncate=60)
+        shown.detail_table(mart).show(options.rows, truncate=40)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -119,7 +120,9 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         return subparser
 
-    for loader in (command("ingest", _ingest, "warehouse"), command("refresh", _refresh, "warehouse", "site")):
+    ingester = command("ingest", _ingest, "warehouse")
+    ingester.add_argument("--infer-schema", action="store_true", help="also load the raw table with all its fields")
+    for loader in (ingester, command("refresh", _refresh, "warehouse", "site")):
         source = loader.add_mutually_exclusive_group(required=True)
         source.add_argument("--url", help="fetch a new run from the feed at this address")
         source.add_argument("--data", metavar="FOLDER", help="take the runs in the ingest_runs and feed_pages tables")
@@ -137,7 +140,10 @@ def _parser() -> argparse.ArgumentParser:
     builder = command("build", _build, "warehouse")
     builder.add_argument("--quarantine", action="store_true", help="set failing records aside and build from the rest")
     command("export", _export, "warehouse", "site")
-    command("dashboard", _dashboard, "site").add_argument("--status", help="rank only applications with this status")
+    viewer = command("dashboard", _dashboard, "site")
+    viewer.add_argument("--council-status", metavar="STATUS", help="rank and list councils for this status only")
+    viewer.add_argument("--category-status", metavar="STATUS", help="the same for development types")
+    viewer.add_argument("--rows", type=int, default=50, help="rows to print of each table (default 50)")
     command("sql", _sql, "warehouse").add_argument("statement")
 
     querier = command("query", _query, "data")

@@ -27,3 +27,8 @@ def level_name(dimensions: Mapping[str, str]) -> Column:
     present = [F.when(F.grouping(column) == 0, name) for name, column in dimensions.items()]
     grand_total = F.grouping_id() == 2 ** len(dimensions) - 1
     return F.when(grand_total, "all").otherwise(F.concat_ws(",", *present))
+
+
+def position_in_partition() -> Column:
+    """Counts a partition's rows from 0, which `monotonically_increasing_id` does in its low 33 bits."""
+    return F.monotonically_increasing_id() % (1 << 33)

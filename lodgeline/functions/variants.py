@@ -26,6 +26,12 @@ def json_type(value: Column) -> Column:
     )
 
 
+def json_type_or_integer(value: Column) -> Column:
+    """`json_type`, but 'integer' for a number that is written without a fraction and fits 64 bits."""
+    kind = json_type(value)
+    return F.when((kind == "number") & (F.schema_of_variant(value) == "BIGINT"), "integer").otherwise(kind)
+
+
 def is_object(value: Column, path: str = "$") -> Column:
     """Whether there is a JSON object at the path."""
     return F.try_variant_get(value, path, "struct<>").isNotNull()
@@ -74,6 +80,32 @@ def checked(value: Column, data_type: DataType) -> Column:
     return F.when(accepted[data_type], value.try_cast(data_type))
 
 
+def misfit_members(value: Column, schema: StructType) -> Column:
+    """The members of a JSON object that `schema` has no field for or can't hold exactly; null for any other JSON."""
+
+    def is_misfit(key: Column, member: Column) -> Column:
+        by_key = [F.when(key == field.name, _fits(member, field.dataType)) for field in schema]
+        return ~F.coalesce(*by_key, F.is_variant_null(member) | member.isNull())
+
+    return F.map_filter(F.try_variant_get(value, "$", "map<string, variant>"), is_misfit)
+
+
+def _fits(value: Column, data_type: DataType) -> Column:
+    """Whether `checked` keeps all of a JSON value."""
+    if isinstance(data_type, StructType):
+        fits = F.size(misfit_members(value, data_type)) == 0
+    elif isinstance(data_type, ArrayType):
+        elements = F.try_variant_get(value, "$", "array<variant>")
+        fits = F.forall(elements, lambda element: _fits(element, data_type.elementType))
+    elif isinstance(data_type, DoubleType):
+        number, exact = checked(value, data_type), "decimal(38, 20)"
+        same_digits = number.cast("string").try_cast(exact) == value.try_cast(exact)
+        fits = number.isNotNull() & (same_digits | (F.schema_of_variant(value) == "DOUBLE"))
+    else:
+        fits = checked(unchecked_value(value, "$", data_type), data_type).isNotNull()
+    return F.coalesce(fits, F.lit(False)) | F.is_variant_null(value) | value.isNull()
+
+
 def _is_all_text(data_type: DataType) -> bool:
     if isinstance(data_type, StructType):
         return all(_is_all_text(field.dataType) for field in data_type)

@@ -56,7 +56,7 @@ def _summed(bars: list[DataFrame]) -> DataFrame:
     return grouped.agg(F.sum("application_count").alias("application_count"))
 
 
-def all_charts(council_mart: DataFrame, category_mart: DataFrame, choices: DataFrame) -> DataFrame:
+def all_charts(council_mart: DataFrame, category_mart: DataFrame) -> DataFrame:
     """Every bar of every chart, unfiltered (null) and for each of the `status_choices`, without a job per choice."""
     unfiltered = F.lit(None).cast("string")
     totals = [
@@ -64,11 +64,11 @@ def all_charts(council_mart: DataFrame, category_mart: DataFrame, choices: DataF
         _bars("type", council_mart, "application_type", unfiltered),
     ]
     rankings = []
-    for name, mart, chart, label in (
-        ("council", council_mart, "council", "council_name"),
-        ("category", category_mart, "development_type", "development_type"),
+    for mart, chart, label in (
+        (council_mart, "council", "council_name"),
+        (category_mart, "development_type", "development_type"),
     ):
-        chosen = mart.join(choices.where(F.col("mart") == name), "application_status", "left_semi")
+        chosen = mart.where(_is_named("application_status"))
         rankings += [_bars(chart, mart, label, unfiltered), _bars(chart, chosen, label, F.col("application_status"))]
 
     order = _tallest_first("label")

@@ -7,18 +7,21 @@ and a record that lacks a value fails any condition on it.
 from __future__ import annotations
 
 import operator
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time
 from functools import reduce
+from itertools import batched
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lodgeline.functions.dates import wall_clock
-from lodgeline.operators.joins import join_lookup
+from lodgeline.operators.joins import union_all
 from lodgeline.schemas import INPUT_TABLES
+from lodgeline.storage.scratch import materialize
 
-# A request's lists, the most selective first, and its pairs of bounds, with the record columns they apply to.
+# A request's lists and its pairs of bounds, with the record columns they apply to.
 _LISTS = {
     "application_numbers": "application_number",
     "councils": "council_name",
@@ -33,7 +36,8 @@ _RANGES = {
     "decided": "decision_date",
     "updated": "update_day",
 }
-_NO_LIST = "no list"
+
+FILTERS_PER_SCAN = 200
 
 
 def updated_since(applications: DataFrame, day: str | None) -> DataFrame:
@@ -44,15 +48,13 @@ def updated_since(applications: DataFrame, day: str | None) -> DataFrame:
     return applications.where(F.col("date_last_updated") >= wall_clock(midnight))
 
 
-def _meets(request: Column) -> Column:
-    conditions = []
-    for name, column in _LISTS.items():
-        wanted = request[name]
-        conditions.append(wanted.isNull() | (F.size(wanted) == 0) | F.array_contains(wanted, F.col(column)))
+def _meets(request: Mapping[str, Any]) -> Column:
+    conditions = [F.col(column).isin(request[name]) for name, column in _LISTS.items() if request.get(name)]
     for name, column in _RANGES.items():
-        lowest, highest = request[f"{name}_from"], request[f"{name}_to"]
-        conditions += [lowest.isNull() | (F.col(column) >= lowest), highest.isNull() | (F.col(column) <= highest)]
-    return reduce(operator.and_, conditions)
+        for end, compare in (("from", operator.ge), ("to", operator.le)):
+            if (bound := request.get(f"{name}_{end}")) is not None:
+                conditions.append(compare(F.col(column), F.lit(bound)))
+    return reduce(operator.and_, conditions, F.lit(True))
 
 
 def _with_update_day(records: DataFrame) -> DataFrame:
@@ -61,33 +63,26 @@ def _with_update_day(records: DataFrame) -> DataFrame:
 
 def filter_records(records: DataFrame, **settings: Any) -> DataFrame:
     """The records that meet one request, given by the columns of a saved filter, as in `cost_from=1e6`."""
-    fields = [field for field in INPUT_TABLES["saved_filters"] if field.name != "filter_id"]
-    unknown = settings.keys() - {field.name for field in fields}
+    unknown = settings.keys() - set(INPUT_TABLES["saved_filters"].names[1:])
     if unknown:
         raise ValueError(f"Unknown filter settings: {', '.join(sorted(unknown))}")
-    request = F.struct(*[F.lit(settings.get(field.name)).cast(field.dataType).alias(field.name) for field in fields])
-    return _with_update_day(records).where(_meets(request)).drop("update_day")
+    return _with_update_day(records).where(_meets(settings)).drop("update_day")
 
 
 def serve_filters(records: DataFrame, saved_filters: DataFrame) -> DataFrame:
-    """Each record once per saved filter that it meets, with the `filter_id`, from one scan of the records.
+    """Each record once per saved filter that it meets, with the `filter_id`.
 
-    A filter is indexed by the values of its most selective list, so it is only tried on the records that
-    have one of them. Only a filter without any list has to be tried on every record.
+    The filters become conditions of one scan, which shuffles nothing and makes a row only for a match. More than
+    `FILTERS_PER_SCAN` are served in several scans, so that no plan grows with the table of filters.
     """
-    first_list = F.coalesce(*[F.when(F.size(name) > 0, name) for name in _LISTS], F.lit(_NO_LIST))
-    indexed_by = F.col("indexed_by")
-    values = F.coalesce(*[F.when(indexed_by == name, F.array_distinct(name)) for name in _LISTS], F.array(F.lit("")))
-    # An index entry is the filter with its indexed list cut down to one value.
-    lists = [F.when(indexed_by == name, F.array("value")).otherwise(F.col(name)).alias(name) for name in _LISTS]
-    bounds = [f"{name}_{end}" for name in _RANGES for end in ("from", "to")]
-    index = (
-        saved_filters.withColumn("indexed_by", first_list)
-        .withColumn("value", F.explode(values))
-        .select("filter_id", F.struct(*lists, *bounds).alias("request"), F.xxhash64(indexed_by, "value").alias("entry"))
-    )
-
-    own_values = {**{name: F.col(column) for name, column in _LISTS.items()}, _NO_LIST: F.lit("")}
-    entries = F.array(*[F.xxhash64(F.lit(name), value) for name, value in own_values.items()])
-    candidates = join_lookup(_with_update_day(records).withColumn("entry", F.explode(entries)), index, ["entry"])
-    return candidates.where(_meets(F.col("request"))).select("filter_id", *records.columns)
+
+    def matches(requests: Sequence[Row]) -> DataFrame:
+        ids = [F.when(_meets(request.asDict()), request.filter_id) for request in requests]
+        matching = F.array_compact(F.array(*ids).cast("array<bigint>"))
+        return _with_update_day(records).select(F.explode(matching).alias("filter_id"), *records.columns)
+
+    requests = saved_filters.take(FILTERS_PER_SCAN + 1)
+    if len(requests) <= FILTERS_PER_SCAN:
+        return matches(requests)
+    scans = batched(saved_filters.toLocalIterator(), FILTERS_PER_SCAN)
+    return union_all(materialize(matches(requests), "filter-matches") for requests in scans)

@@ -7,13 +7,13 @@ recounted from their rows, so a withdrawn record leaves no trace.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeline.functions.numbers import is_finite
-from lodgeline.operators.joins import union_all
+from lodgeline.operators.joins import join_null_safe, union_all
 from lodgeline.operators.marts import merged_totals
 
 # A sum is recounted once the amounts that have passed through it are this many times its value.
@@ -54,10 +54,9 @@ def adjusted_totals(totals: DataFrame, added: DataFrame, withdrawn: DataFrame, k
     return adjusted.where(F.col("application_count") > 0).select(*totals.columns, stale.alias("stale"))
 
 
-def with_stale_recounted(
-    adjusted: DataFrame, rows_of_groups: Callable[[DataFrame], DataFrame], keys: Sequence[str]
-) -> DataFrame:
+def with_stale_recounted(adjusted: DataFrame, all_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stored `adjusted_totals` with the stale groups counted afresh. Without any, no rows are read."""
-    sound = adjusted.where(~F.col("stale")).drop("stale")
-    stale_groups = adjusted.where("stale").select(*keys)
-    return sound if stale_groups.isEmpty() else sound.unionByName(running_totals(rows_of_groups(stale_groups), keys))
+    sound, stale_groups = adjusted.where(~F.col("stale")).drop("stale"), adjusted.where("stale").select(*keys)
+    if stale_groups.isEmpty():
+        return sound
+    return sound.unionByName(join_null_safe(running_totals(all_rows, keys), stale_groups, keys))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgeline.functions.rows import position_in_partition
 from lodgeline.operators.skew import estimated_bytes, multiplies_rows, tasks_needed
 
 # Session setting: the most bytes of stored data that are copied to every executor.
@@ -15,8 +17,6 @@ MAX_BROADCAST_BYTES_SETTING = "spark.lodgeline.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 8 << 20
 
 _SALT = "join_salt"
-# `monotonically_increasing_id` counts a partition's rows in its low 33 bits.
-_ROWS_PER_PARTITION = 1 << 33
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -40,6 +40,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def with_salt(rows: DataFrame, name: str, tasks: Column | None) -> DataFrame:
+    """Add a column that deals a hot key's rows over as many values as `tasks_needed` says, and is 0 for other rows.
+
+    The rows take the values in turn. Sorting them first gives a task that is run again the same turns.
+    """
+    if tasks is None:
+        return rows.withColumn(name, F.lit(0))
+    # Spark can't hash maps and variants, but it can print them.
+    row = F.struct("*").cast("string") if re.search("map<|variant", rows.schema.simpleString()) else F.struct("*")
+    in_turn = rows.withColumn(name, F.when(tasks.isNotNull(), F.xxhash64(row))).sortWithinPartitions(name)
+    turn = position_in_partition() + F.spark_partition_id()
+    return in_turn.withColumn(name, F.pmod(turn, F.coalesce(tasks, F.lit(1))).cast("int"))
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counted_on: DataFrame | None = None
 ) -> DataFrame:
@@ -53,13 +67,8 @@ def join_lookup(
     tasks = None if is_small(lookup) else tasks_needed(rows if counted_on is None else counted_on, keys)
     if tasks is None:
         return join_null_safe(rows, broadcast_if_small(lookup), keys, how)
-    # A hot key's rows take the salts in turn. Sorting them first gives a task that is run again the same turns.
-    in_turn = rows.sortWithinPartitions(F.when(tasks.isNotNull(), F.xxhash64("*")))
-    tasks = F.coalesce(tasks, F.lit(1))
-    turn = F.monotonically_increasing_id() % _ROWS_PER_PARTITION + F.spark_partition_id()
-    salted = in_turn.withColumn(_SALT, F.pmod(turn, tasks).cast("int"))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return join_null_safe(salted, copied, [*keys, _SALT], how).drop(_SALT)
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(tasks, F.lit(1)) - 1)))
+    return join_null_safe(with_salt(rows, _SALT, tasks), copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def with_keys_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,20 +87,3 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
-
-
-def overlay(
-    layers: Sequence[DataFrame], keys: Sequence[str], select: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> DataFrame:
-    """For each key, the rows of the last layer that has it. The first layer may be much the largest.
-
-    `select` is a filter on the result. It is applied before the join, which then sees only what it keeps.
-    """
-    base, *later = layers
-    if not later:
-        return select(base)
-    changes = union_all(layer.withColumn("layer", F.lit(index)) for index, layer in enumerate(later))
-    last_layers = changes.groupBy(*keys).agg(F.max("layer").alias("last_layer"))
-    all_rows = union_all([base, changes])
-    rows = join_lookup(select(all_rows), last_layers, keys, "left", counted_on=all_rows)
-    return rows.where(F.col("layer").eqNullSafe(F.col("last_layer"))).drop("layer", "last_layer")

@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
-from lodgeline.errors import LodgelineError
 from lodgeline.functions.variants import is_object, json_type
 from lodgeline.operators.joins import union_all
 from lodgeline.storage.scratch import materialize
@@ -16,10 +25,10 @@ from lodgeline.storage.scratch import materialize
 # Levels of nesting opened in one scan. Anything deeper is carried over to a further pass.
 LEVELS_PER_PASS = 3
 
-# A feed with more paths than this uses data as keys, and has no sensible table shape.
-MAX_INFERRED_PATHS = 2_000
+# A feed with more paths than this uses data as keys. The commonest become columns, and the others stay JSON.
+MAX_TYPED_PATHS = 500
 
-_SCALAR_TYPES = {"string": StringType(), "number": DoubleType(), "boolean": BooleanType()}
+_SCALAR_TYPES = {"string": StringType(), "integer": LongType(), "number": DoubleType(), "boolean": BooleanType()}
 
 
 def _with_members(rows: DataFrame, container: str) -> DataFrame:
@@ -27,7 +36,7 @@ def _with_members(rows: DataFrame, container: str) -> DataFrame:
     return rows.lateralJoin(rows.sparkSession.tvf.variant_explode_outer(F.col(container).outer()))
 
 
-def _open_one_level(values: DataFrame) -> DataFrame:
+def _open_one_level(values: DataFrame, type_of: Callable[[Column], Column]) -> DataFrame:
     """Keep every row, and add a row for each member of the objects and arrays held in `unopened`."""
     has_members = F.col("unopened").isNotNull()
     roles = F.when(has_members, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
@@ -36,7 +45,7 @@ def _open_one_level(values: DataFrame) -> DataFrame:
     members = _with_members(doubled.withColumn("unopened", F.when(is_member, F.col("unopened"))), "unopened")
     typed = members.select(
         F.when(is_member, F.concat("steps", F.array("key"))).otherwise(F.col("steps")).alias("steps"),
-        F.when(is_member, json_type(F.col("value"))).otherwise(F.col("json_type")).alias("json_type"),
+        F.when(is_member, type_of(F.col("value"))).otherwise(F.col("json_type")).alias("json_type"),
         "value",
         "value_count",
     )
@@ -44,7 +53,7 @@ def _open_one_level(values: DataFrame) -> DataFrame:
     return typed.withColumn("unopened", F.when(is_container, F.col("value"))).drop("value")
 
 
-def field_census(json_records: DataFrame) -> DataFrame:
+def field_census(json_records: DataFrame, type_of: Callable[[Column], Column] = json_type) -> DataFrame:
     """How many values of each JSON type lie at each path of the records that are objects, to any depth.
 
     `steps` holds a path's keys, with null for a step into an array. JSON nulls aren't counted.
@@ -59,7 +68,7 @@ def field_census(json_records: DataFrame) -> DataFrame:
     passes = []
     while True:
         for _ in range(LEVELS_PER_PASS):
-            values = _open_one_level(values)
+            values = _open_one_level(values, type_of)
         tally = values.groupBy("steps", "json_type", F.to_json("unopened").alias("unopened"))
         passes.append(materialize(tally.agg(F.sum("value_count").alias("value_count")), "field-census"))
         deeper = passes[-1].where(F.col("unopened").isNotNull())
@@ -91,15 +100,17 @@ def reconcile_fields(census: DataFrame, expected_fields: DataFrame) -> DataFrame
 
 
 def majority_schema(census: DataFrame) -> StructType:
-    """The nested schema in which every path has its most common JSON type.
+    """The nested schema in which the commonest paths have their most common JSON types.
 
-    Spark's own inference widens to fit every value, so one stray string turns a whole struct into text.
-    Objects that never have a member are left out, as Parquet can't store them.
+    Spark's own inference widens to fit every value, so one stray string turns a whole struct into text. Numbers
+    are `bigint` where the census found only integers. Objects that never have a member are left out, as Parquet
+    can't store them.
     """
-    commonest = F.max_by("json_type", F.struct("value_count", "json_type"))
-    paths = census.groupBy("steps").agg(commonest).take(MAX_INFERRED_PATHS + 1)
-    if len(paths) > MAX_INFERRED_PATHS:
-        raise LodgelineError(f"The records have over {MAX_INFERRED_PATHS} different fields; declare a schema.")
+    kind, count = F.col("json_type"), F.col("value_count")
+    families = census.groupBy("steps", F.when(kind == "integer", "number").otherwise(kind).alias("family"))
+    families = families.agg(F.max(kind).alias("json_type"), F.sum(count).alias("value_count"))
+    typed = families.groupBy("steps").agg(F.max_by(kind, F.struct(count, kind)).alias("kind"), F.sum(count).alias("n"))
+    paths = typed.orderBy(F.desc("n"), "steps").drop("n").take(MAX_TYPED_PATHS)
 
     members: dict[tuple, dict[str | None, str]] = defaultdict(dict)
     for steps, kind in paths:

@@ -131,12 +131,23 @@ def category_activity_of_unique(records: DataFrame) -> DataFrame:
     return as_mart(group_totals(per_development_type(records), CATEGORY_KEYS), CATEGORY_KEYS)
 
 
+def council_totals(applications: DataFrame) -> DataFrame:
+    """The council mart's totals with each group's `earliest` update, which is all that a summary needs besides."""
+    grouped = record_totals(applications).groupBy(*COUNCIL_KEYS)
+    return grouped.agg(*merged_totals(), F.min("date_last_updated").alias("earliest"))
+
+
 def snapshot_summary(applications: DataFrame, record_limit: int | None, updated_from: str | None) -> DataFrame:
     """One row on what a snapshot covers. The two settings are recorded as provenance and filter nothing."""
-    councils = applications.groupBy("council_name").agg(
-        F.count("*").alias("records"),
-        F.min("date_last_updated").alias("earliest"),
-        F.max("date_last_updated").alias("latest"),
+    return summary_of_totals(council_totals(applications), record_limit, updated_from)
+
+
+def summary_of_totals(totals: DataFrame, record_limit: int | None, updated_from: str | None) -> DataFrame:
+    """`snapshot_summary` from `council_totals`."""
+    councils = totals.groupBy("council_name").agg(
+        F.sum("application_count").alias("records"),
+        F.min("earliest").alias("earliest"),
+        F.max("latest_source_updated_at").alias("latest"),
     )
     return councils.agg(
         F.lit(record_limit).cast("bigint").alias("snapshot_record_limit"),

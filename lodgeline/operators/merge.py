@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeline.operators import marts
-from lodgeline.operators.joins import join_lookup, overlay, prefilter, union_all, with_keys_in
+from lodgeline.operators.joins import join_lookup, prefilter, union_all, with_keys_in
 from lodgeline.operators.staging import HEADLINE_COLUMNS
 from lodgeline.storage.scratch import materialize
 
@@ -71,7 +71,8 @@ def _winners_over(snapshot: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def merge_deliveries(snapshot: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The snapshot's columns and `delivery_id` after merging. Untouched records stay as they are, repeats too."""
-    return overlay([as_snapshot(snapshot), _winners_over(snapshot, deliveries)], [NUMBER])
+    winners = _winners_over(snapshot, deliveries)
+    return join_lookup(as_snapshot(snapshot), winners.select(NUMBER), [NUMBER], "left_anti").unionByName(winners)
 
 
 def status_totals_on(snapshot: DataFrame, deliveries: DataFrame, days: Sequence[date]) -> DataFrame:

@@ -147,11 +147,6 @@ def in_order(
     return OrderedGroups(keys, order, ordinary, sliced)
 
 
-def in_given_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], by: str) -> OrderedGroups:
-    """Prepare rows that are cut up already, as a sorted table is by its files. `by` rises from slice to slice."""
-    return OrderedGroups(keys, order, rows.where(F.lit(False)), rows.withColumn(_SLICE, F.col(by)))
-
-
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """Each group's first `count` rows, with their `position` from 1.
 

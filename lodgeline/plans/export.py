@@ -1,102 +1,143 @@
-"""Publishing the marts as CSV for the dashboard. The three files are replaced together or not at all."""
+"""Publishing the marts as CSV for the dashboard, and computing the dashboard from those files alone."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lodgeline.functions.rows import stacked
-from lodgeline.operators import marts
-from lodgeline.operators.dashboard import all_charts, status_choices
+from lodgeline.operators import dashboard, marts
 from lodgeline.operators.joins import union_all
-from lodgeline.operators.ordered import in_given_slices
 from lodgeline.plans.build import SNAPSHOT_SUMMARY
-from lodgeline.storage.warehouse import Tables, Update
+from lodgeline.session import run_together
+from lodgeline.storage.scratch import materialize
+from lodgeline.storage.site import CsvFile, Site
+from lodgeline.storage.warehouse import Tables
 
 COUNCIL_FILE = "council_activity"
 CATEGORY_FILE = "category_activity"
 METADATA_FILE = "snapshot_metadata"
 
+_KEYS = {COUNCIL_FILE: marts.COUNCIL_KEYS, CATEGORY_FILE: marts.CATEGORY_KEYS}
+_MEASURES_SCHEMA = (
+    "application_count bigint, total_development_cost double, average_development_cost double, "
+    "latest_source_updated_at timestamp_ntz"
+)
+_METADATA_SCHEMA = (
+    "export_generated_at timestamp, snapshot_record_limit bigint, application_last_updated_from string, "
+    "total_applications bigint, distinct_councils bigint, "
+    "date_last_updated_min timestamp_ntz, date_last_updated_max timestamp_ntz"
+)
+
 log = logging.getLogger(__name__)
 
 
-def _for_export(mart: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Only the allow-listed aggregate columns, in full key order so that two exports compare line by line.
+@dataclass(frozen=True)
+class Provenance:
+    """How a snapshot was fetched, and when it is exported if not now. These are recorded and filter nothing."""
+
+    record_limit: int | None = None
+    updated_from: str | None = None
+    generated_at: datetime | None = None
+
 
-    The sort is by range, so a large mart becomes several part files that follow on from each other.
-    """
-    return mart.select(*keys, *marts.MEASURES).orderBy(*[F.asc_nulls_last(key) for key in keys])
+def _mart_file(mart: DataFrame, keys: Sequence[str]) -> CsvFile:
+    """Only the allow-listed aggregate columns, in full key order so that two exports compare line by line."""
+    return CsvFile(mart.select(*keys, *marts.MEASURES), keys)
 
 
-def with_export_time(summary: DataFrame) -> DataFrame:
-    """A snapshot's summary, led by the instant at which it is written."""
-    return summary.select(F.current_timestamp().alias("export_generated_at"), "*")
+def metadata_file(summary: DataFrame, generated_at: datetime | None = None) -> CsvFile:
+    """A snapshot's summary, led by the given instant or else by the present one."""
+    instant = F.current_timestamp() if generated_at is None else F.lit(generated_at)
+    return CsvFile(summary.select(instant.alias("export_generated_at"), "*"))
 
 
 def export_snapshot(
-    site: Update, council_mart: DataFrame, category_mart: DataFrame, summary: DataFrame
+    site: Site, council_mart: DataFrame, category_mart: DataFrame, summary: DataFrame, generated_at: datetime | None
 ) -> dict[str, int]:
     """Write both marts and the snapshot's summary in place of the previous export; return each file's rows."""
-    contents = {
-        COUNCIL_FILE: _for_export(council_mart, marts.COUNCIL_KEYS),
-        CATEGORY_FILE: _for_export(category_mart, marts.CATEGORY_KEYS),
-        METADATA_FILE: with_export_time(summary),
-    }
-    site.replace_all(contents, "csv")
-    row_counts = dict(exported_row_counts(site).collect())
+    row_counts = site.publish(
+        {
+            COUNCIL_FILE: _mart_file(council_mart, marts.COUNCIL_KEYS),
+            CATEGORY_FILE: _mart_file(category_mart, marts.CATEGORY_KEYS),
+            METADATA_FILE: metadata_file(summary, generated_at),
+        }
+    )
     log.info("Rows exported: %s", row_counts)
     return row_counts
 
 
-def export_built(site: Update, built: Tables) -> dict[str, int]:
+def export_built(site: Site, built: Tables, generated_at: datetime | None = None) -> dict[str, int]:
     """Export the marts and the summary that the last build left in a warehouse."""
     sources = (marts.COUNCIL_MART, marts.CATEGORY_MART, SNAPSHOT_SUMMARY)
-    return export_snapshot(site, *[built.read(name) for name in sources])
+    return export_snapshot(site, *[built.read(name) for name in sources], generated_at)
+
+
+def export_records(site: Site, records: DataFrame, provenance: Provenance) -> dict[str, int]:
+    """Export the marts of staged records, untested. The council mart and the summary come from one scan."""
+    council_totals, category_mart = run_together(
+        site.spark,
+        lambda: materialize(marts.council_totals(records), "council-totals"),
+        lambda: marts.category_activity(records),
+    )
+    summary = marts.summary_of_totals(council_totals, provenance.record_limit, provenance.updated_from)
+    council_mart = marts.as_mart(council_totals, marts.COUNCIL_KEYS)
+    return export_snapshot(site, council_mart, category_mart, summary, provenance.generated_at)
 
 
-def exported_row_counts(site: Tables) -> DataFrame:
-    """Three rows: each `file_name` and the `row_count` read back from it."""
-    files = (COUNCIL_FILE, CATEGORY_FILE, METADATA_FILE)
-    lines = union_all(site.read(name).select(F.lit(name).alias("file")) for name in files)
-    counts = lines.agg(*[F.count_if(F.col("file") == name).alias(name) for name in files])
-    return counts.select(stacked({name: F.col(name) for name in files}, "file_name", "row_count"))
+def _lines(site: Site, name: str) -> DataFrame:
+    return site.read(name, ", ".join([*[f"{key} string" for key in _KEYS[name]], _MEASURES_SCHEMA]))
 
 
-def exported_lines(site: Tables) -> DataFrame:
+def exported_lines(site: Site) -> DataFrame:
     """The rows of both mart files, with `file_name` and the `line_number` at which they really stand."""
-    lines = union_all(
-        site.read(name).select(
-            F.lit(name).alias("file_name"),
-            F.col("_metadata.file_name").alias("part_file"),
-            F.monotonically_increasing_id().alias("reading_order"),
-            "*",
-        )
-        for name in (COUNCIL_FILE, CATEGORY_FILE)
-    )
-    in_sequence = in_given_slices(lines, ["file_name"], ["reading_order"], by="part_file").numbered("line_number")
-    return in_sequence.select("file_name", "line_number", *marts.COUNCIL_KEYS, "development_type", *marts.MEASURES)
+    lines = union_all(_lines(site, name).withColumn("file_name", F.lit(name)) for name in _KEYS)
+    return lines.select("file_name", "line_number", *marts.COUNCIL_KEYS, "development_type", *marts.MEASURES)
 
 
-def exported_summary(site: Tables) -> DataFrame:
+def exported_summary(site: Site) -> DataFrame:
     """The first and only row of the metadata file."""
-    return site.read(METADATA_FILE).limit(1)
+    return site.read(METADATA_FILE, _METADATA_SCHEMA).drop("line_number").limit(1)
 
 
 @dataclass(frozen=True)
 class Dashboard:
-    """What the dashboard shows: the snapshot's description, the filter choices and the bars of all charts."""
+    """What the published files show. Each mart has a status filter of its own, and None shows all statuses."""
+
+    site: Site
+    council_status: str | None = None
+    category_status: str | None = None
+
+    def summary(self) -> Row:
+        """When and how the snapshot was taken, and what it covers."""
+        return exported_summary(self.site).first()
+
+    def mart(self, name: str) -> DataFrame:
+        """All rows of `COUNCIL_FILE` or `CATEGORY_FILE`."""
+        return _lines(self.site, name).drop("line_number")
+
+    def status(self, name: str) -> str | None:
+        """The status chosen for a mart."""
+        return self.council_status if name == COUNCIL_FILE else self.category_status
+
+    def status_choices(self) -> DataFrame:
+        """The statuses by which each mart can be filtered."""
+        return dashboard.status_choices(*map(self.mart, _KEYS))
 
-    summary: Row
-    status_choices: DataFrame
-    charts: DataFrame
+    def all_charts(self) -> DataFrame:
+        """Every bar of every chart, for every choice of status."""
+        return dashboard.all_charts(*map(self.mart, _KEYS))
 
+    def ranking(self, name: str) -> DataFrame:
+        """The councils or development types with the most applications of the chosen status."""
+        label = "council_name" if name == COUNCIL_FILE else "development_type"
+        return dashboard.totals_by(dashboard.with_status(self.mart(name), self.status(name)), label, dashboard.TOP_BARS)
 
-def open_dashboard(site: Tables) -> Dashboard:
-    """Compute the dashboard from the published files, without touching the warehouse behind them."""
-    both_marts = site.read(COUNCIL_FILE), site.read(CATEGORY_FILE)
-    choices = status_choices(*both_marts)
-    return Dashboard(exported_summary(site).first(), choices, all_charts(*both_marts, choices))
+    def detail_table(self, name: str) -> DataFrame:
+        """All of a mart's rows of the chosen status, largest count first."""
+        rows = dashboard.with_status(self.mart(name), self.status(name))
+        return rows.orderBy(F.desc("application_count"), *map(F.asc_nulls_last, _KEYS[name]))

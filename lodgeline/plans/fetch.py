@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodgeline.operators.joins import union_all
 from lodgeline.operators.runs import run_settings
 from lodgeline.sources.envelopes import is_good, judge_pages
-from lodgeline.sources.feed import PAGE_KEY, Feed, request_headers
+from lodgeline.sources.feed import PAGE_KEY, HttpFeed, request_headers
 from lodgeline.storage.scratch import materialize
 
 # Each wave is stored before the next starts, so this bounds what a lost executor has to fetch again.
@@ -22,6 +22,12 @@ def page_requests(page_ranges: DataFrame) -> DataFrame:
     return pages.select(*PAGE_KEY, headers.alias("headers"), "open_ended")
 
 
+def planned_pages(runs: DataFrame) -> DataFrame:
+    """The pages that each run may ask for. Of a whole-feed run only the first is known before the feed answers."""
+    numbers = F.sequence(F.lit(1), F.coalesce("page_limit", F.lit(1)))
+    return run_settings(runs).select("run_id", F.explode(numbers).alias("page_number"))
+
+
 def _next_ranges(page_ranges: DataFrame, pages: DataFrame) -> DataFrame:
     """The pages to ask for next, for the runs that this wave neither failed nor finished."""
     is_last = F.coalesce(F.col("page_number") >= F.col("total_pages"), F.lit(False))
@@ -46,7 +52,7 @@ def _next_ranges(page_ranges: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def fetch_runs(runs: DataFrame, feed: Feed) -> DataFrame:
+def fetch_runs(runs: DataFrame, feed: HttpFeed) -> DataFrame:
     """Ask the feed for the pages of all runs and return the stored responses, failures included."""
     page_one = F.lit(1).cast("bigint")
     first_wave = {"first_page": page_one, "last_page": page_one, "open_ended": F.col("page_limit").isNull()}

@@ -8,7 +8,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeline.operators.joins import broadcast_if_small, union_all, with_keys_in
+from lodgeline.functions.variants import json_type_or_integer
+from lodgeline.operators.joins import broadcast_if_small, with_keys_in
 from lodgeline.operators.json_fields import field_census, majority_schema
 from lodgeline.operators.pages import with_archive_labels
 from lodgeline.operators.runs import LoadedRun, is_loaded, newest_of, pages_read_by, run_outcomes
@@ -16,8 +17,15 @@ from lodgeline.operators.skew import spread, spread_selection
 from lodgeline.plans.fetch import fetch_runs
 from lodgeline.schemas import INPUT_TABLES
 from lodgeline.session import run_together
-from lodgeline.sources.envelopes import is_answered, json_records, judge_pages, raw_records, record_lines, typed_records
-from lodgeline.sources.feed import PAGE_KEY, Feed
+from lodgeline.sources.envelopes import (
+    is_answered,
+    json_records,
+    judge_pages,
+    lossless_records,
+    raw_records,
+    record_lines,
+)
+from lodgeline.sources.feed import PAGE_KEY, HttpFeed
 from lodgeline.sources.tables import small_table
 from lodgeline.storage.scratch import materialize
 from lodgeline.storage.warehouse import Tables, Update, Warehouse
@@ -40,24 +48,34 @@ def note_run_behind(update: Update, name: str, run: LoadedRun | None) -> None:
     update.set_note(f"run:{name}", run and asdict(run))
 
 
+def _standing(archived: DataFrame) -> DataFrame:
+    """Archived pages without the failed requests that were answered later."""
+    answered = F.coalesce(is_answered(), F.lit(False))
+    unanswered = archived.where(~answered).join(archived.where(answered), PAGE_KEY, "left_anti")
+    return archived.where(answered).unionByName(unanswered)
+
+
 def archive_pages(warehouse: Warehouse, runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Add the runs' pages to the archive, unless they are there already, and return them as archived.
 
     Successful responses are kept verbatim, malformed or not. Failed requests are listed without a body, so
-    the archive can stand in for the pages in any later job. Files are sorted by run, so a filter on run ids
-    skips the rest of the archive.
+    the archive can stand in for the pages in any later job, and a later answer takes precedence over them.
+    Files are sorted by run, so a filter on run ids skips the rest of the archive.
     """
     new_pages = spread(pages).withColumn("body", F.when(is_answered(), F.col("body")))
-    archived = []
+
+    def add(update: Update, unarchived: DataFrame) -> DataFrame:
+        return update.append(PAGE_ARCHIVE, with_archive_labels(unarchived, runs).sortWithinPartitions(*PAGE_KEY))
+
     with warehouse.update() as update:
-        if update.has(PAGE_ARCHIVE):
-            in_range = F.col("run_id").between(*runs.agg(F.min("run_id"), F.max("run_id")).first())
-            archived.append(with_keys_in(update.read(PAGE_ARCHIVE).where(in_range), runs, ["run_id"]))
-            known = broadcast_if_small(materialize(archived[0].select(*PAGE_KEY), "archived-pages"))
-            new_pages = new_pages.join(known, PAGE_KEY, "left_anti")
-        labelled = with_archive_labels(new_pages, runs).sortWithinPartitions(*PAGE_KEY)
-        archived.append(update.append(PAGE_ARCHIVE, labelled))
-    return union_all(archived)
+        if not update.has(PAGE_ARCHIVE):
+            return add(update, new_pages)
+        in_range = F.col("run_id").between(*runs.agg(F.min("run_id"), F.max("run_id")).first())
+        earlier = with_keys_in(update.read(PAGE_ARCHIVE).where(in_range), runs, ["run_id"])
+        known = earlier.groupBy(*PAGE_KEY).agg((F.count_if(is_answered()) > 0).alias("was_answered"))
+        compared = new_pages.join(broadcast_if_small(materialize(known, "archived-pages")), PAGE_KEY, "left")
+        is_news = F.col("was_answered").isNull() | (is_answered() & ~F.col("was_answered"))
+        return _standing(earlier.unionByName(add(update, compared.where(is_news).drop("was_answered"))))
 
 
 def load_raw_table(update: Update, run: LoadedRun, pages: DataFrame) -> DataFrame:
@@ -80,12 +98,14 @@ def ingest_runs(warehouse: Warehouse, runs: DataFrame, pages: DataFrame) -> Data
     """
     archive = archive_pages(warehouse, runs, pages)
     with warehouse.update() as update:
-        saved = update.read(INGEST_LOG).where(is_loaded()) if update.has(INGEST_LOG) else None
-        outcomes = update.upsert(INGEST_LOG, run_outcomes(runs, archive), ["run_id"])
-        loaded = outcomes.where(is_loaded())
+        earlier_log = update.read(INGEST_LOG) if update.has(INGEST_LOG) else None
+        outcomes = update.replace(INGEST_LOG, run_outcomes(runs, archive))
+        loaded = unsaved = outcomes.where(is_loaded())
+        if earlier_log is not None:
+            update.append(INGEST_LOG, earlier_log.join(outcomes, "run_id", "left_anti"))
+            unsaved = loaded.join(earlier_log.where(is_loaded()), "run_id", "left_anti")
 
         def save_records() -> None:
-            unsaved = loaded if saved is None else loaded.join(saved, "run_id", "left_anti")
             update.append(LOADED_RECORDS, record_lines(pages_read_by(unsaved, archive)), "text")
 
         def load_newest() -> None:
@@ -99,7 +119,7 @@ def ingest_runs(warehouse: Warehouse, runs: DataFrame, pages: DataFrame) -> Data
 def failure_reason(tables: Tables, run_id: int, failed_page: int) -> str:
     """Why a run failed: its page's verdict and HTTP status, as the archive has them."""
     page = tables.read(PAGE_ARCHIVE).where((F.col("run_id") == run_id) & (F.col("page_number") == failed_page))
-    judged = judge_pages(page).select("verdict", "http_status").first()
+    judged = judge_pages(_standing(page)).select("verdict", "http_status").first()
     if judged is None:
         return "page missing"
     return judged.verdict if judged.http_status is None else f"{judged.verdict}, HTTP {judged.http_status}"
@@ -116,7 +136,7 @@ def new_run(
 
 def ingest(
     warehouse: Warehouse,
-    feed: Feed,
+    feed: HttpFeed,
     page_count: int | None = 1,
     sample_size: int | None = None,
     updated_from: str | None = None,
@@ -131,6 +151,15 @@ def ingest(
 
 
 def load_with_inferred_schema(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
-    """Rebuild a table of all good pages' records with whatever fields they carry, nested as they come."""
-    schema = majority_schema(field_census(json_records(pages)))
-    return warehouse.replace(INFERRED_RAW_TABLE, typed_records(pages, schema))
+    """Rebuild a table of all good pages' records with whatever fields they carry, nested as they come.
+
+    No value is lost: what the inferred columns can't hold exactly is kept as JSON in the column `misfits`.
+    """
+    schema = majority_schema(field_census(json_records(pages), json_type_or_integer))
+    return warehouse.replace(INFERRED_RAW_TABLE, lossless_records(pages, schema))
+
+
+def infer_raw_table(warehouse: Warehouse) -> None:
+    """Load the run that the raw table holds once more, as a table with all the fields that its records carry."""
+    if run := run_behind(warehouse.tables(), RAW_TABLE):
+        load_with_inferred_schema(warehouse, warehouse.read(PAGE_ARCHIVE).where(run.read_page()))

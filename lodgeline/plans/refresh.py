@@ -12,6 +12,7 @@ from lodgeline.plans.export import METADATA_FILE, export_built
 from lodgeline.plans.ingest import load_raw_table, note_run_behind, run_behind
 from lodgeline.schemas import RAW_RECORD
 from lodgeline.sources.tables import small_table
+from lodgeline.storage.site import Site
 from lodgeline.storage.warehouse import Tables, Update, Warehouse
 
 
@@ -42,18 +43,17 @@ def refresh_marts(update: Update, runs: DataFrame, pages: DataFrame) -> None:
         build_models(update, load_raw_table(update, run, pages), run).raise_on_failure()
 
 
-def refresh(warehouse: Warehouse, site: Warehouse, runs: DataFrame, pages: DataFrame) -> LoadedRun | None:
+def refresh(warehouse: Warehouse, site: Site, runs: DataFrame, pages: DataFrame) -> LoadedRun | None:
     """Load, build, test and export the newest good run; return the run that the dashboard now shows.
 
-    The warehouse and the public `site` each record which run they hold, so a rerun after a stop does only
-    the stages that are behind.
+    The warehouse records which run it holds and which it last exported to the `site`, so a rerun after a stop
+    does only the stages that are behind.
     """
     with warehouse.update() as update:
         refresh_marts(update, runs, pages)
-    tables = warehouse.tables()
-    run = published_run(tables)
-    if run and run != run_behind(site.tables(), METADATA_FILE):
-        with site.update() as files:
-            export_built(files, tables)
-            note_run_behind(files, METADATA_FILE, run)
+    with warehouse.update() as update:
+        run = published_run(update)
+        if run and not (run == run_behind(update, site.root) and site.has(METADATA_FILE)):
+            export_built(site, update)
+            note_run_behind(update, site.root, run)
     return run

@@ -1,25 +1,23 @@
 """Keeping an application table, and marts over it, current from batches of deliveries.
 
-A batch scans the table once for the numbers that it touches and writes only the records that it changes.
-The table and its marts change in one commit.
+The table is bucketed by number, so a batch reads and rewrites only the buckets that it touches, and only the batch
+is shuffled. The table and its marts change in one commit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeline.functions.dates import wall_clock
 from lodgeline.operators import marts
 from lodgeline.operators.incremental import adjusted_totals, running_totals, with_stale_recounted
 from lodgeline.operators.joins import with_keys_in
 from lodgeline.operators.merge import DELIVERY_RANK, NUMBER, as_snapshot, newest_per_number, winning_deliveries
 from lodgeline.session import run_together
-from lodgeline.storage.scratch import materialize, scratch_scope
+from lodgeline.storage.scratch import materialize, scratch_path, scratch_scope
 from lodgeline.storage.warehouse import Tables, Update, Warehouse
 
 
@@ -41,12 +39,16 @@ LIVE_CATEGORY_MART = LiveMart("live_category_mart", marts.CATEGORY_KEYS, marts.p
 
 
 def by_arrival(deliveries: DataFrame, batches: int) -> list[DataFrame]:
-    """All deliveries, cut into successive batches that span equal lengths of arrival time."""
-    first, last = deliveries.agg(F.min("received_at"), F.max("received_at")).first()
+    """All deliveries, stored once as successive batches that span equal lengths of arrival time."""
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("received_at"))
+    first, last = deliveries.agg(F.min(seconds), F.max(seconds)).first()
     if first is None:
         return []
-    begun = [F.col("received_at") >= wall_clock(first + (last - first) * index / batches) for index in range(batches)]
-    return [deliveries.where(this & ~later) for this, later in pairwise([*begun, F.lit(False)])]
+    spark, batch = deliveries.sparkSession, F.floor((seconds - first) * batches / (last - first + 1)).cast("int")
+    folder, numbered = scratch_path(spark, "batches"), deliveries.withColumn("batch", batch)
+    numbered.write.partitionBy("batch").parquet(folder)
+    stored = spark.read.schema(numbered.schema).parquet(folder)
+    return [stored.where(F.col("batch") == index).drop("batch") for index in range(batches)]
 
 
 @dataclass(frozen=True)
@@ -66,9 +68,11 @@ class LiveTable:
         return f"{self.name}_set_aside"
 
     def start(self, update: Update, applications: DataFrame) -> None:
-        """Write the table and its marts from scratch."""
+        """Create the table and its marts."""
         totals = {mart.table: running_totals(mart.contributions(applications), mart.keys) for mart in self.live_marts}
-        update.replace_all({self.name: applications, **totals})
+        run_together(
+            update.spark, lambda: update.upsert(self.name, applications, NUMBER), lambda: update.replace_all(totals)
+        )
 
     def merge_batch(self, update: Update, deliveries: DataFrame) -> None:
         """Merge one batch, moving replaced applications between the marts' groups.
@@ -79,7 +83,7 @@ class LiveTable:
         run_together(
             update.spark,
             lambda: self._merge_numbered(update, deliveries.where(has_number).drop("received_at")),
-            lambda: update.upsert(self.set_aside, deliveries.where(~has_number).distinct(), ["delivery_id"]),
+            lambda: self._set_aside(update, deliveries.where(~has_number).distinct()),
         )
 
     def catch_up(self, warehouse: Warehouse, snapshot: DataFrame, deliveries: DataFrame, batches: int = 3) -> Tables:
@@ -92,24 +96,23 @@ class LiveTable:
                 self.merge_batch(update, batch)
         return warehouse.tables()
 
+    def _set_aside(self, update: Update, deliveries: DataFrame) -> None:
+        if update.has(self.set_aside):
+            known = update.read(self.set_aside)
+            deliveries = deliveries.join(known, "delivery_id", "left_anti").select(*deliveries.columns)
+        update.append(self.set_aside, deliveries)
+
     def _merge_numbered(self, update: Update, deliveries: DataFrame) -> None:
         if not update.has(self.name):
-            self.start(update, newest_per_number(deliveries, DELIVERY_RANK))
+            self.start(update, materialize(newest_per_number(deliveries, DELIVERY_RANK), "first-batch"))
             return
-        touched = update.read(self.name, lambda rows: with_keys_in(rows, deliveries, [NUMBER]))
-        if self.live_marts:
-            touched = materialize(touched, "touched-applications")
-        added = update.upsert(self.name, winning_deliveries(touched, deliveries.select(*touched.columns)), [NUMBER])
+        touched = update.look_up(self.name, deliveries)
+        added = update.upsert(self.name, winning_deliveries(touched, deliveries.select(*touched.columns)), NUMBER)
         for mart in self.live_marts:
             self._adjust(update, mart, added, withdrawn=with_keys_in(touched, added, [NUMBER]))
 
     def _adjust(self, update: Update, mart: LiveMart, added: DataFrame, withdrawn: DataFrame) -> None:
-        def rows_of_groups(groups: DataFrame) -> DataFrame:
-            # Keys that are columns of the table narrow it as it is read; a derived key can only be matched after.
-            stored_keys = [key for key in mart.keys if key in added.columns]
-            rows = mart.contributions(update.read(self.name, lambda rows: with_keys_in(rows, groups, stored_keys)))
-            return rows if len(stored_keys) == len(mart.keys) else with_keys_in(rows, groups, mart.keys)
-
         changes = mart.contributions(added), mart.contributions(withdrawn)
         adjusted = materialize(adjusted_totals(update.read(mart.table), *changes, mart.keys), "adjusted-totals")
-        update.replace(mart.table, with_stale_recounted(adjusted, rows_of_groups, mart.keys))
+        all_rows = mart.contributions(update.read(self.name))
+        update.replace(mart.table, with_stale_recounted(adjusted, all_rows, mart.keys))

@@ -11,11 +11,12 @@ from lodgeline.operators.pages import newest_sightings, page_completeness, run_d
 from lodgeline.operators.runs import is_sample, newest_loaded_runs, run_settings, with_current_run
 from lodgeline.operators.staging import HEADLINE_COLUMNS, STAGED_FIELDS, stage_with_types
 from lodgeline.plans import ingest
-from lodgeline.plans.fetch import fetch_runs
+from lodgeline.plans.fetch import fetch_runs, planned_pages
 from lodgeline.queries import sql_parts as sql
-from lodgeline.queries.inputs import read_runs_and_pages
+from lodgeline.queries.inputs import read_pages, read_runs_and_pages
+from lodgeline.session import accept_repeated_json_keys
 from lodgeline.sources.envelopes import json_records, judge_pages, raw_records
-from lodgeline.sources.feed import PAGE_KEY, HttpFeed, RecordedFeed, request_headers
+from lodgeline.sources.feed import PAGE_KEY, HttpFeed, request_headers
 from lodgeline.sources.tables import read_table
 from lodgeline.storage.warehouse import Warehouse
 
@@ -69,15 +70,20 @@ WHERE page_count <= 1
 def ingest_live_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Page through the feed for every run, archive the answers, and list the requests with their verdicts.
 
-    The feed's address is the session setting `spark.lodgeline.feedUrl`. Without it this is a dry run, in
-    which the same requests are answered from the recorded pages.
+    The feed's address is the session setting `spark.lodgeline.feedUrl`. Without it nothing is sent, and the
+    requests that the runs would make are listed with the verdict 'not_sent'.
     """
-    url = spark.conf.get(FEED_URL_SETTING, None)
-    feed = HttpFeed(url) if url else RecordedFeed(read_table(spark, data_dir, "feed_pages"))
     runs = read_table(spark, data_dir, "ingest_runs")
-    archive = ingest.archive_pages(Warehouse(spark, output_dir), runs, fetch_runs(runs, feed))
+    if url := spark.conf.get(FEED_URL_SETTING, None):
+        accept_repeated_json_keys(spark)
+        pages = ingest.archive_pages(Warehouse(spark, output_dir), runs, fetch_runs(runs, HttpFeed(url)))
+        judged = judge_pages(pages)
+    else:
+        pages = planned_pages(runs)
+        unknown = {"http_status": F.lit(None).cast("int"), "record_count": F.lit(None).cast("bigint")}
+        judged = pages.withColumns({**unknown, "verdict": F.lit("not_sent")})
     headers = request_headers(F.col("page_size"), F.col("page_number"), F.col("date_filter"))
-    requests = join_lookup(judge_pages(archive), run_settings(runs), ["run_id"], counted_on=archive)
+    requests = join_lookup(judged, run_settings(runs), ["run_id"], counted_on=pages)
     filters = headers["filters"].alias("filters")
     return requests.select(*PAGE_KEY, "page_size", filters, "http_status", "verdict", "record_count")
 
@@ -124,7 +130,7 @@ FROM loaded_records WHERE recency = 1
 
 def envelope_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every response page, giving the reason why a bad one is rejected and the counts of a good one."""
-    judged = judge_pages(read_table(spark, data_dir, "feed_pages"))
+    judged = judge_pages(read_pages(spark, data_dir))
     return judged.select(*PAGE_KEY, "verdict", "record_count", "total_pages", "total_count")
 
 
@@ -135,7 +141,7 @@ WITH {sql.PAGES} SELECT run_id, page_number, verdict, record_count, total_pages,
 
 def envelope_unwrap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the records of all good pages, without their envelopes, as JSON Lines, and read them back."""
-    raw = raw_records(read_table(spark, data_dir, "feed_pages"), STAGED_FIELDS)
+    raw = raw_records(read_pages(spark, data_dir), STAGED_FIELDS)
     sizes = ("number_of_new_dwellings", "number_of_storeys")
     records = _as_received(raw, *HEADLINE_COLUMNS, *sizes, "date_last_updated", "development_types")
     return Warehouse(spark, output_dir).replace("unwrapped_records", records, "json")
@@ -151,12 +157,12 @@ FROM page_records
 
 def load_records_inferred(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all records into a table whose nested columns are inferred afresh, so new fields need no declaring."""
-    return ingest.load_with_inferred_schema(Warehouse(spark, output_dir), read_table(spark, data_dir, "feed_pages"))
+    return ingest.load_with_inferred_schema(Warehouse(spark, output_dir), read_pages(spark, data_dir))
 
 
 def feed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the paths and JSON types that records really have, and reconcile them with the data dictionary."""
-    census = json_fields.field_census(json_records(read_table(spark, data_dir, "feed_pages")))
+    census = json_fields.field_census(json_records(read_pages(spark, data_dir)))
     return json_fields.reconcile_fields(census, read_table(spark, data_dir, "expected_fields"))
 
 
@@ -181,7 +187,7 @@ FROM seen FULL JOIN expected_fields e USING (field_path)
 
 def audit_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow month by month which top-level keys the records carry, to notice new and vanishing ones."""
-    return json_fields.field_drift(json_records(read_table(spark, data_dir, "feed_pages")))
+    return json_fields.field_drift(json_records(read_pages(spark, data_dir)))
 
 
 AUDIT_SCHEMA_DRIFT_SQL = f"""
@@ -228,7 +234,7 @@ FROM of_pages r
 
 def backfill_from_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the fullest application table there can be: each number's newest version on any saved page."""
-    rebuilt = newest_sightings(read_table(spark, data_dir, "feed_pages"))
+    rebuilt = newest_sightings(read_pages(spark, data_dir))
     return Warehouse(spark, output_dir).replace("backfilled_applications", rebuilt)
 
 

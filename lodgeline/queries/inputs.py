@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeline.operators.staging import flatten_records, stage_applications
+from lodgeline.session import accept_repeated_json_keys
 from lodgeline.sources.tables import read_table
 
 # The day at whose start the raw table was loaded, the last day it covers, and the start of that last year.
@@ -35,6 +36,12 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_records(read_table(spark, data_dir, "application_updates"), "delivery_id", "received_at")
 
 
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's answers, in a session that is then ready to parse them."""
+    accept_repeated_json_keys(spark)
+    return read_table(spark, data_dir, "feed_pages")
+
+
 def read_runs_and_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The ingest runs' settings and the feed's answers to them."""
-    return read_table(spark, data_dir, "ingest_runs"), read_table(spark, data_dir, "feed_pages")
+    return read_table(spark, data_dir, "ingest_runs"), read_pages(spark, data_dir)

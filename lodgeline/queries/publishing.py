@@ -9,11 +9,12 @@ from lodgeline.operators.staging import stage_with_types
 from lodgeline.plans import export, refresh
 from lodgeline.queries import sql_parts as sql
 from lodgeline.queries.inputs import read_applications, read_raw, read_runs_and_pages
-from lodgeline.storage.warehouse import Tables, Warehouse
+from lodgeline.sources.tables import small_table
+from lodgeline.storage.site import Site
+from lodgeline.storage.warehouse import Warehouse
 
-# How the snapshot was fetched, recorded in the export as provenance.
-SNAPSHOT_RECORD_LIMIT = 5000
-SNAPSHOT_UPDATED_FROM = "2025-01-01"
+# How the snapshot was fetched, unless the caller says otherwise.
+SNAPSHOT_PROVENANCE = export.Provenance(record_limit=5000, updated_from="2025-01-01")
 
 
 def _council_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,20 +25,20 @@ def _category_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.category_activity(stage_with_types(read_raw(spark, data_dir)))
 
 
-def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.snapshot_summary(read_applications(spark, data_dir), SNAPSHOT_RECORD_LIMIT, SNAPSHOT_UPDATED_FROM)
+def _export(site: Site, data_dir: str, provenance: export.Provenance = SNAPSHOT_PROVENANCE) -> dict[str, int]:
+    return export.export_records(site, stage_with_types(read_raw(site.spark, data_dir)), provenance)
 
 
-def _export(spark: SparkSession, data_dir: str, output_dir: str | None) -> Tables:
-    site = Warehouse(spark, output_dir)
-    with site.update() as files:
-        export.export_snapshot(files, *[part(spark, data_dir) for part in (_council_mart, _category_mart, _summary)])
-    return site.tables()
-
-
-def export_dashboard_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_dashboard_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    provenance: export.Provenance = SNAPSHOT_PROVENANCE,
+) -> DataFrame:
     """Publish both marts and the snapshot's metadata as ordered, aggregate-only CSV, and read the marts back."""
-    return export.exported_lines(_export(spark, data_dir, output_dir))
+    site = Site(spark, output_dir)
+    _export(site, data_dir, provenance)
+    return export.exported_lines(site)
 
 
 EXPORT_DASHBOARD_SNAPSHOT_SQL = f"""
@@ -57,8 +58,9 @@ FROM lines
 
 
 def agg_row_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the CSV files and count the rows that each really holds."""
-    return export.exported_row_counts(_export(spark, data_dir, output_dir))
+    """Publish the CSV files and report the rows that were written to each."""
+    row_counts = _export(Site(spark, output_dir), data_dir)
+    return small_table(spark, list(row_counts.items()), "file_name string, row_count bigint")
 
 
 AGG_ROW_COUNTS_SQL = f"""
@@ -69,11 +71,17 @@ UNION ALL SELECT 'snapshot_metadata', 1
 """
 
 
-def snapshot_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def snapshot_metadata(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    provenance: export.Provenance = SNAPSHOT_PROVENANCE,
+) -> DataFrame:
     """Write the one-row CSV that says when and how the snapshot was taken and what it covers, and read it back."""
-    site = Warehouse(spark, output_dir)
-    site.replace(export.METADATA_FILE, export.with_export_time(_summary(spark, data_dir)), "csv")
-    return export.exported_summary(site.tables())
+    site, applications = Site(spark, output_dir), read_applications(spark, data_dir)
+    summary = marts.snapshot_summary(applications, provenance.record_limit, provenance.updated_from)
+    site.publish({export.METADATA_FILE: export.metadata_file(summary, provenance.generated_at)})
+    return export.exported_summary(site)
 
 
 # Every column of `snapshot_metadata` but the time of the export.
@@ -88,7 +96,9 @@ FROM records
 
 def dashboard_charts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the CSV files, then compute every bar of every dashboard chart from those files alone."""
-    return export.open_dashboard(_export(spark, data_dir, output_dir)).charts
+    site = Site(spark, output_dir)
+    _export(site, data_dir)
+    return export.Dashboard(site).all_charts()
 
 
 DASHBOARD_CHARTS_SQL = f"""
@@ -187,7 +197,8 @@ def refresh_feed_to_dashboard(spark: SparkSession, data_dir: str, output_dir: st
 
     The tables go to `<output_dir>/warehouse` and the public files to `<output_dir>/site`.
     """
-    warehouse, site = (Warehouse(spark, output_dir and f"{output_dir}/{part}") for part in ("warehouse", "site"))
+    warehouse = Warehouse(spark, output_dir and f"{output_dir}/warehouse")
+    site = Site(spark, output_dir and f"{output_dir}/site")
     refresh.refresh(warehouse, site, *read_runs_and_pages(spark, data_dir))
     return refresh.published_mart(warehouse.tables(), marts.COUNCIL_MART)
 

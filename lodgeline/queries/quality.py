@@ -12,7 +12,7 @@ from lodgeline.operators.joins import union_all
 from lodgeline.operators.labels import allowed_values
 from lodgeline.operators.staging import STAGED_FIELDS, stage_applications, stage_categories, stage_with_types
 from lodgeline.queries import sql_parts as sql
-from lodgeline.queries.inputs import SNAPSHOT_DAY, read_applications, read_deliveries, read_raw, read_records
+from lodgeline.queries.inputs import SNAPSHOT_DAY, read_applications, read_deliveries, read_pages, read_raw, read_records
 from lodgeline.sources.envelopes import raw_records
 from lodgeline.sources.tables import read_table
 from lodgeline.storage.scratch import materialize
@@ -78,7 +78,7 @@ ON [o.council_name, o.development_type, o.application_status]
 
 def dq_suite_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the staging tests on each archived run, to follow quality over time and see which marts it could feed."""
-    raw = raw_records(read_table(spark, data_dir, "feed_pages"), STAGED_FIELDS).select("run_id", *STAGED_FIELDS)
+    raw = raw_records(read_pages(spark, data_dir), STAGED_FIELDS).select("run_id", *STAGED_FIELDS)
     return checks.staging_results(materialize(raw, "parsed-records"), "run_id")
 
 

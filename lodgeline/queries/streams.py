@@ -1,6 +1,6 @@
 """The streaming jobs, each run over a whole input table in several micro-batches.
 
-Given the same `output_dir` again, a job resumes from its checkpoint.
+Given the same `output_dir` again, a job resumes from its checkpoint and takes in the files added since.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from lodgeline.operators.staging import STAGED_FIELDS
 from lodgeline.plans.refresh import published_mart
 from lodgeline.plans.updates import LIVE_CATEGORY_MART
 from lodgeline.queries import sql_parts as sql
+from lodgeline.session import accept_repeated_json_keys
 from lodgeline.sources.tables import read_table
 from lodgeline.storage.warehouse import Tables, Warehouse
 from lodgeline.streaming import deliveries, pages
@@ -33,11 +34,13 @@ def _replay(
 ) -> Tables:
     warehouse = Warehouse(spark, output_dir)
     columns = ["*"] if whole_rows else ["delivery_id", "received_at", *STAGED_FIELDS]
-    return make_job(replay_table(warehouse, data_dir, table, columns)).catch_up(warehouse)
+    inbox = f"{warehouse.root}/_inboxes/{table}{'' if whole_rows else '_staged_fields'}"
+    return make_job(replay_table(spark, data_dir, table, inbox, columns)).catch_up(warehouse)
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land records as their pages arrive, quarantining bad pages, and count per run what was written."""
+    accept_repeated_json_keys(spark)
     return pages.landing_summary(_replay(spark, data_dir, output_dir, pages.land_pages, "feed_pages", whole_rows=True))
 
 
@@ -52,6 +55,7 @@ FROM judged p GROUP BY run_id
 
 def stream_snapshot_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild and retest the marts as finished runs arrive in any order, and show the final category mart."""
+    accept_repeated_json_keys(spark)
 
     def make_job(runs: DataFrame) -> StreamJob:
         return pages.refresh_on_finished_runs(runs, lambda: read_table(spark, data_dir, "feed_pages"))
@@ -69,7 +73,7 @@ FROM (SELECT *, unnest(development_types) AS development_type FROM published) GR
 def stream_dedup_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass on each version of an application once, however often and however late it is delivered."""
     tables = _replay(spark, data_dir, output_dir, deliveries.distinct_versions, whole_rows=True)
-    return tables.read(deliveries.APPLICATION_VERSIONS)
+    return tables.read(deliveries.APPLICATION_VERSIONS).drop("update_day")
 
 
 STREAM_DEDUP_UPDATES_SQL = f"""

@@ -34,9 +34,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in _SQL_DEFAULTS.items():
         spark.conf.set(key, spark.conf.get(key, value))
+    accept_repeated_json_keys(spark)
     return spark
 
 
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """Let a key repeat in a JSON object, the last value counting. A session needs this before it parses pages."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the previous values back."""

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from lodgeline.functions.variants import array_length, checked, is_object, unchecked_value
+from lodgeline.functions.variants import array_length, checked, is_object, misfit_members, unchecked_value
 from lodgeline.operators.skew import spread
 from lodgeline.schemas import FEED_RECORD, RAW_RECORD, free_name, with_column_names
+from lodgeline.storage.scratch import materialize
 
-# Spark's JSON parser stops after the first value and ignores whatever follows. So a body is parsed as
-# the array `[<body>, "<end mark>"]`: the mark is the second element only if the body is exactly one value.
-_END_MARK = "lodgeline: end of response body"
+# Spark's JSON parser stops after the first value and ignores whatever follows. So a body is parsed as the array
+# `[<body>, "<digest of the body>"]`: the digest is the second element only if the body is exactly one value.
 _ENVELOPE = "$[0]"
 _RECORDS = f"{_ENVELOPE}.Application"
 
@@ -35,11 +35,13 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     The verdict is the first that applies of 'no_answer', 'http_error', 'not_json', 'not_object' and
     'no_list', or else 'ok'. An empty list is fine, and the list's elements aren't judged.
 
-    JSON allows a key to repeat, and the last value counts. Spark only offers that reading as a
-    session setting, which this function switches on.
+    Pages that are judged already, as those of `parse_pages` are, are returned as they are. The parser takes numbers
+    of up to 1,000 digits and up to 1,000 levels of nesting. For repeated keys, see `accept_repeated_json_keys`.
     """
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    marked_body = F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END_MARK}"]'))
+    if "parsed" in pages.columns:
+        return pages
+    end_mark = F.xxhash64("body").cast("string")
+    marked_body = F.concat(F.lit("["), F.col("body"), F.lit(',"'), end_mark, F.lit('"]'))
     # Passing the result through a generator stops the optimizer from copying the parse into later filters.
     parse_once = F.explode(F.array(F.try_parse_json(F.when(is_answered(), marked_body))))
 
@@ -47,7 +49,7 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.col("http_status").isNull(), "no_answer")
         .when(~is_answered(), "http_error")
-        .when(~F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_END_MARK), "not_json")
+        .when(~F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(end_mark), "not_json")
         .when(~is_object(parsed, _ENVELOPE), "not_object")
         .when(array_length(parsed, _RECORDS).isNull(), "no_list")
         .otherwise("ok")
@@ -65,6 +67,11 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Judged pages as a stored table without their bodies, for a job that goes over them more than once."""
+    return materialize(judge_pages(pages).drop("body"), "parsed-pages")
+
+
 def _unwrap(pages: DataFrame, records: Column, keep_empty_pages: bool) -> DataFrame:
     each = F.posexplode_outer if keep_empty_pages else F.posexplode
     judged = judge_pages(pages)
@@ -96,6 +103,21 @@ def typed_records(pages: DataFrame, schema: StructType, *, keep_empty_pages: boo
     page gives one row with a null position.
     """
     rows = _unwrap(pages, unchecked_value(F.col("parsed"), _RECORDS, ArrayType(schema)), keep_empty_pages)
+    return _with_field_columns(rows, schema)
+
+
+def lossless_records(pages: DataFrame, schema: StructType) -> DataFrame:
+    """`typed_records` with `misfits`: as JSON, the fields that their columns don't hold exactly, or null if none.
+
+    A record that isn't an object is kept there whole.
+    """
+    record, odd = F.col("record"), F.col("misfits")
+    as_json = F.when(odd.isNull(), F.nullif(F.to_json(record), F.lit("null"))).when(F.size(odd) > 0, F.to_json(odd))
+    rows = json_records(pages).withColumn("misfits", misfit_members(record, schema)).withColumn("misfits", as_json)
+    return _with_field_columns(rows.withColumn("record", unchecked_value(record, "$", schema)), schema)
+
+
+def _with_field_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     columns = {name: F.col(name) for name in rows.columns if name != "record"}
     for field in with_column_names(schema):
         columns[free_name(field.name, columns)] = checked(F.col("record")[field.name], field.dataType)

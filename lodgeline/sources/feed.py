@@ -1,17 +1,16 @@
-"""The paged feed: over HTTP, or as recorded earlier. Both turn a frame of requests into response pages."""
+"""The paged feed over HTTP: a frame of requests goes in, and response pages come out."""
 
 from __future__ import annotations
 
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any, Protocol
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from lodgeline.operators.joins import broadcast_if_small
 from lodgeline.schemas import INPUT_TABLES
 
 PAGE_KEY = ["run_id", "page_number"]
@@ -28,28 +27,6 @@ def request_headers(page_size: Column, page_number: Column, date_filter: Column)
     return F.map_from_arrays(F.lit(list(headers)), F.array(*headers.values()))
 
 
-class Feed(Protocol):
-    """Something that answers page requests."""
-
-    def answer(self, requests: DataFrame) -> DataFrame:
-        """Pages for rows of `run_id`, `page_number`, `headers` and `open_ended`.
-
-        An open-ended run doesn't know its last page, and ends at the first empty one. Requests past the end
-        of a run need no answer.
-        """
-
-
-@dataclass(frozen=True)
-class RecordedFeed:
-    """Answers with the responses that the same runs got before, for dry runs and replays."""
-
-    pages: DataFrame
-
-    def answer(self, requests: DataFrame) -> DataFrame:
-        """The recorded pages that were asked for."""
-        return self.pages.join(broadcast_if_small(requests.select(*PAGE_KEY)), PAGE_KEY, "left_semi")
-
-
 @dataclass(frozen=True)
 class HttpFeed:
     """Fetches from executors, at one request per `pause_seconds` overall however many `connections` share it.
@@ -65,7 +42,11 @@ class HttpFeed:
     open_url: Callable[..., Any] = urllib.request.urlopen
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """The responses. Every evaluation sends the requests, so store the result before using it."""
+        """Pages for rows of `run_id`, `page_number`, `headers` and `open_ended`.
+
+        An open-ended run doesn't know its last page, and ends at the first empty one. Requests past the end of a run
+        aren't sent. Every evaluation sends the requests, so store the result before using it.
+        """
         schema = INPUT_TABLES["feed_pages"]
         # An open-ended run stays on one connection, as a second would start beyond its end and leave a gap.
         divisible_page = F.when(~F.col("open_ended"), F.col("page_number"))

@@ -6,18 +6,25 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from lodgeline.errors import LodgelineError
+
 
 class Folder:
     """A folder on the local disk, HDFS or an object store, reached with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def address(self) -> str:
+        """The folder's absolute path, with the scheme of its file system."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._system.exists(self._at(name))
@@ -57,6 +64,17 @@ class TemporaryFolder(Folder):
         self._system.mkdirs(self._made)
         self._system.deleteOnExit(self._made)
 
+    def put_in_place(self, name: str, target: str) -> None:
+        """Let one of this folder's files overwrite the file at `target`, so that readers find the one or the other."""
+        source, destination = self._at(name), self._hadoop_path(target)
+        if self._system.isDirectory(destination):
+            raise LodgelineError(f"{target} is a folder, where a file is to be published.")
+        # A plain rename overwrites on a local disk, but HDFS has to be asked to.
+        if not self._system.rename(source, destination):
+            options = getattr(self._hadoop, "Options$Rename").values()
+            context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+            context.rename(source, destination, options)
+
     def remove(self) -> None:
         """Remove the folder with everything that was written to it."""
         self._system.delete(self._made, True)

@@ -7,7 +7,8 @@ up each table:
     <root>/<table>/<part>/...           data, written once by Spark
     <root>/_commits/0000000007.json     the newest manifest is the current state
 
-Nothing is overwritten or removed, so readers of an earlier state are never disturbed.
+A table is simply the rows in its folders. Nothing is overwritten or removed, so readers of an earlier state are
+never disturbed.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import bisect
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -25,33 +26,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lodgeline.errors import CommitConflictError, LodgelineError, MissingTableError
-from lodgeline.operators.joins import overlay
+from lodgeline.operators.joins import broadcast_if_small
 from lodgeline.session import run_together
+from lodgeline.storage.buckets import FOLDER_PREFIX, SALT, Bucketing, buckets_for
 from lodgeline.storage.files import Folder
-from lodgeline.storage.scratch import scratch_path
+from lodgeline.storage.scratch import materialize, scratch_path
 
 # Options under which each format gives back what was written. CSV can't tell empty text from null.
 FORMAT_OPTIONS: dict[str, dict[str, Any]] = {
     "parquet": {},
     "text": {},
     "json": {"ignoreNullFields": False},
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "multiLine": True,
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "timeZone": "UTC",
-        "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-        "mode": "FAILFAST",
-    },
 }
 
-# An upserted table is rewritten as one part when it has this many, which bounds the cost of reading it.
-MAX_UPSERT_PARTS = 16
-
 _commit_lock = threading.Lock()
 
 
@@ -86,13 +73,25 @@ class Tables:
             raise MissingTableError(f"There is no table '{name}' in {self._root}; run the job that writes it.")
         return [f"{self._root}/{name}/{part}" for part in self._tables[name]["parts"]]
 
-    def read(self, name: str, select: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table's rows, or those that the filter `select` keeps, with the schema they were written with."""
-        folders = self.folders(name)
-        keys = self._tables[name]["keys"]
-        if keys:
-            return overlay([self._load(name, [folder]) for folder in folders], keys, select)
-        return select(self._load(name, folders))
+    def read(self, name: str) -> DataFrame:
+        """The table's rows, with the schema they were written with."""
+        return self._load(name, self.folders(name)).drop(SALT)
+
+    def look_up(self, name: str, keys: DataFrame) -> DataFrame:
+        """The stored rows of an upserted table whose key occurs in `keys`. Only their buckets are read."""
+        with self._buckets_with(name, keys) as (stored, places, _):
+            return materialize(stored.join(places, places.columns, "left_semi").select(*stored.columns[:-1]), "found")
+
+    @contextmanager
+    def _buckets_with(self, name: str, keys: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, list[str]]]:
+        """The rows of the buckets that the keys fall into, the keys' places to join them to, and their folders."""
+        bucketing, everything = Bucketing(*self._tables[name]["bucketing"]), self._load(name, self.folders(name))
+        places = materialize(bucketing.places_of(keys, everything), "key-places")
+        touched = {row[0] for row in places.select(bucketing.bucket()).distinct().collect()}
+        folders = {int(folder.rpartition(FOLDER_PREFIX)[2]): folder for folder in self.folders(name)}
+        folders = {bucket: folder for bucket, folder in folders.items() if bucket in touched}
+        with bucketing.opened(self.spark, everything.schema, folders) as stored:
+            yield stored, broadcast_if_small(places), list(folders.values())
 
     def create_views(self) -> None:
         """Make every table available to SQL in this session under its name."""
@@ -108,52 +107,73 @@ class Tables:
 class Update(Tables):
     """Writes that only this object sees until they are committed. Each returns the rows it wrote."""
 
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet", **options: Any) -> DataFrame:
-        """Make `rows` the whole table. `options` go to Spark's writer."""
-        return self._write(name, rows, file_format, keys=[], extend=False, **options)
+    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+        """Make `rows` the whole table."""
+        return self._write(name, rows, file_format, kept_parts=[])
 
-    def replace_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> dict[str, DataFrame]:
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables, writing them side by side."""
-        writes = [partial(self.replace, name, rows, file_format) for name, rows in tables.items()]
+        writes = [partial(self.replace, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, run_together(self.spark, *writes)))
 
     def append(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Add `rows` to the table, creating it if need be."""
-        return self._write(name, rows, file_format, keys=[], extend=self.has(name))
+        if not self.has(name):
+            return self.replace(name, rows, file_format)
+        self._check_extension(name, rows, file_format, key=None)
+        return self._write(name, rows, file_format, self._tables[name]["parts"])
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Let `rows` take the place of all the table's rows with the same keys. Only `rows` are written."""
-        if self.has(name) and len(self.folders(name)) >= MAX_UPSERT_PARTS:
-            self.replace(name, self.read(name))
-        return self._write(name, rows, "parquet", keys=list(keys), extend=self.has(name))
+    def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """Let `rows` take the place of all the table's rows with the same non-null `key`, creating it if need be.
+
+        The table is bucketed by the key. Only the buckets that `rows` fall into are rewritten, and none is shuffled.
+        """
+        if not self.has(name):
+            self._deal_out(name, rows, key)
+            return self.read(name)
+        self._check_extension(name, rows, "parquet", key)
+        rows, bucketing = materialize(rows, "upserted-rows"), Bucketing(*self._tables[name]["bucketing"])
+        with self._buckets_with(name, rows) as (stored, places, rewritten):
+            staying = stored.join(places, places.columns, "left_anti")
+            untouched = set(self.folders(name)).difference(rewritten)
+            kept_parts = [part for part in self._tables[name]["parts"] if f"{self._root}/{name}/{part}" in untouched]
+            self._write_buckets(name, bucketing.salted(rows).unionByName(staying), bucketing, kept_parts)
+        if buckets_for(self.read(name)) >= 4 * bucketing.count:
+            self._deal_out(name, self.read(name), key)
+        return rows
 
     def set_note(self, key: str, value: Any) -> None:
         """Commit a small JSON value along with the tables, such as the run or batch they reflect."""
         self._notes[key] = value
 
-    def _write(
-        self, name: str, rows: DataFrame, file_format: str, keys: list[str], extend: bool, **options: Any
-    ) -> DataFrame:
-        if extend:
-            self._check_extension(name, rows, file_format, keys)
+    def _write(self, name: str, rows: DataFrame, file_format: str, kept_parts: list[str]) -> DataFrame:
         part = uuid.uuid4().hex
         folder = f"{self._root}/{name}/{part}"
-        rows.write.options(**FORMAT_OPTIONS[file_format], **options).save(folder, file_format)
+        rows.write.options(**FORMAT_OPTIONS[file_format]).save(folder, file_format)
+        self._tables[name] = {"format": file_format, "schema": rows.schema.jsonValue(), "parts": [*kept_parts, part]}
+        return self._load(name, [folder])
+
+    def _deal_out(self, name: str, rows: DataFrame, key: str) -> None:
+        bucketing = Bucketing(key, buckets_for(rows))
+        self._write_buckets(name, bucketing.salted(rows), bucketing, kept_parts=[])
+
+    def _write_buckets(self, name: str, rows: DataFrame, bucketing: Bucketing, kept_parts: list[str]) -> None:
+        part = uuid.uuid4().hex
+        bucketing.write(rows, f"{self._root}/{name}/{part}")
+        written = Folder(self.spark, f"{self._root}/{name}").names(part)
         self._tables[name] = {
-            "format": file_format,
+            "format": "parquet",
             "schema": rows.schema.jsonValue(),
-            "keys": keys,
-            "parts": [*(self._tables[name]["parts"] if extend else []), part],
+            "bucketing": list(bucketing),
+            "parts": [*kept_parts, *[f"{part}/{bucket}" for bucket in written if bucket.startswith(FOLDER_PREFIX)]],
         }
-        return self._load(name, [folder])
 
-    def _check_extension(self, name: str, rows: DataFrame, file_format: str, keys: list[str]) -> None:
+    def _check_extension(self, name: str, rows: DataFrame, file_format: str, key: str | None) -> None:
         table = self._tables[name]
-        columns = StructType.fromJson(table["schema"]).simpleString()
-        if (columns, table["format"], table["keys"] or keys) != (rows.schema.simpleString(), file_format, keys):
-            raise LodgelineError(
-                f"Rows added to '{name}' must match it: {table['format']}, keys {table['keys']}, {columns}."
-            )
+        columns = self._load(name, []).drop(SALT).schema.simpleString()
+        expected = (table["format"], table.get("bucketing", [None])[0], columns)
+        if (file_format, key, rows.schema.simpleString()) != expected:
+            raise LodgelineError("Rows added to '{}' must match it: {}, key {}, {}.".format(name, *expected))
 
     def manifest(self) -> dict[str, dict]:
         """The state that the writes so far lead to."""
@@ -198,7 +218,10 @@ class Warehouse:
         """Data folders that no current table uses, for a retention policy to act on while no job runs."""
         tables = self.tables()
         used = {folder for name in tables.names() for folder in tables.folders(name)}
-        present = [f"{self.root}/{name}/{part}" for name in tables.names() for part in self._folder.names(name)]
+        present = []
+        for part in [f"{name}/{part}" for name in tables.names() for part in self._folder.names(name)]:
+            buckets = [f"{part}/{bucket}" for bucket in self._folder.names(part) if bucket.startswith(FOLDER_PREFIX)]
+            present += [f"{self.root}/{folder}" for folder in buckets or [part]]
         return [folder for folder in present if folder not in used]
 
     def _newest_commit(self) -> tuple[int, dict[str, dict]]:

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as pages, deliveries and runs arrive.
 
-Deliveries can be weeks late and none may be lost, so no job uses a watermark. What a job has to remember
-lies in RocksDB state or in its own tables, never on the heap.
+Deliveries can be weeks late and none may be lost, so no job uses a watermark. Nor does any keep Spark state, which
+would then grow for ever. What a job has to remember lies in its own tables, where a batch looks up only its own
+numbers or days.
 """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from lodgeline.functions.dates import hours_between
 from lodgeline.functions.rows import names_that_hold
 from lodgeline.operators import history
 from lodgeline.operators.checks import any_of, category_faults, field_faults
-from lodgeline.operators.joins import union_all, with_keys_in
+from lodgeline.operators.joins import join_null_safe, union_all
 from lodgeline.operators.merge import DELIVERY_RANK, NUMBER, newest_per_number
 from lodgeline.operators.staging import HEADLINE_COLUMNS, flatten_records, stage_applications, stage_with_types
 from lodgeline.plans.updates import LIVE_CATEGORY_MART, LiveTable
@@ -39,33 +41,24 @@ _FAILURES = {
 }
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch where it first appears.
-
-    `dropDuplicates` would send every copy of a row to one task. An aggregation merges copies before the
-    shuffle, and a row is new exactly when the first and the latest batch to hold it are the same.
-    """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return seen.where("is_new").drop("is_new")
-
-
 def _received_day() -> Column:
     return F.col("received_at").cast("date").alias("received_day")
 
 
-def _enter_in_ledger(update: Update, ledger: str, deliveries: DataFrame) -> DataFrame:
-    """Append to a ledger the distinct deliveries that it doesn't hold yet, and return those.
+def _enter_in_ledger(
+    update: Update, ledger: str, rows: DataFrame, keys: Sequence[str] = ("delivery_id",), day: str = "received_day"
+) -> DataFrame:
+    """Append to a ledger the distinct rows whose `keys` it doesn't hold yet, and return those.
 
-    Copies of a delivery share its `received_day`, so the ledger's row groups outside the batch's days are
-    skipped. That keeps the check exact however late a copy comes, without state that grows for ever. It goes
-    by the day because Spark doesn't push filters on zone-less timestamps down to Parquet.
+    Copies of a row share its `day`, so the ledger's row groups outside the batch's days are skipped. That keeps the
+    check exact however late a copy comes, without state that grows for ever. It goes by the day because Spark
+    doesn't push filters on zone-less timestamps down to Parquet.
     """
-    unknown, day = deliveries.distinct(), F.col("received_day")
+    unknown = rows.distinct()
     if update.has(ledger):
-        same_days = update.read(ledger).where(day.between(*deliveries.agg(F.min(day), F.max(day)).first()))
-        unknown = unknown.join(same_days.select("delivery_id"), "delivery_id", "left_anti")
-    return update.append(ledger, unknown)
+        same_days = update.read(ledger).where(F.col(day).between(*rows.agg(F.min(day), F.max(day)).first()))
+        unknown = join_null_safe(unknown, same_days.select(*keys), keys, "left_anti")
+    return update.append(ledger, unknown.sortWithinPartitions(day))
 
 
 def _add_counts(update: Update, table: str, counts: DataFrame, keys: list[str]) -> None:
@@ -79,30 +72,37 @@ def distinct_versions(deliveries: DataFrame) -> StreamJob:
     """Append each version of an application once. Deliveries without a number or update time are set aside."""
     version = [NUMBER, "date_last_updated", *HEADLINE_COLUMNS[1:]]
     usable = F.col(NUMBER).isNotNull() & F.col("date_last_updated").isNotNull()
-    staged = stage_applications(deliveries, *deliveries.columns)
-    rows = staged.select(*version, F.when(~usable, F.struct(*deliveries.columns)).alias("unusable"))
 
     def apply_batch(update: Update, batch: DataFrame) -> None:
-        batch, is_usable = materialize(batch, "new-versions"), F.col("unusable").isNull()
+        staged = stage_applications(materialize(batch, "deliveries"), *batch.columns)
+        versions = staged.where(usable).select(*version, F.col("date_last_updated").cast("date").alias("update_day"))
+        unusable = staged.where(~usable).select(*batch.columns, _received_day())
         run_together(
             update.spark,
-            lambda: update.append(APPLICATION_VERSIONS, batch.where(is_usable).select(*version)),
-            lambda: update.append(UNUSABLE_DELIVERIES, batch.where(~is_usable).select("unusable.*")),
+            lambda: _enter_in_ledger(update, APPLICATION_VERSIONS, versions, version, "update_day"),
+            lambda: _enter_in_ledger(update, UNUSABLE_DELIVERIES, unusable),
         )
 
-    return StreamJob("distinct_versions", first_sightings(rows), apply_batch, keeps_state=True)
+    return StreamJob("distinct_versions", deliveries, apply_batch)
+
+
+def _with_stored(update: Update, table: str, batch: DataFrame) -> DataFrame:
+    """A batch's rows, and those that a table bucketed by number holds for the same numbers."""
+    return batch.unionByName(update.look_up(table, batch)) if update.has(table) else batch
 
 
 def latest_state(deliveries: DataFrame) -> StreamJob:
-    """Keep each number's newest delivery. Spark holds the state, and a batch writes only the numbers it touched."""
+    """Keep each number's newest delivery, and when its first one was received."""
+    columns = [NUMBER, "delivery_id", *HEADLINE_COLUMNS[1:], "date_last_updated"]
     staged = stage_applications(deliveries, "delivery_id", "received_at")
-    columns = [NUMBER, "delivery_id", *HEADLINE_COLUMNS[1:], "date_last_updated", "received_at"]
-    newest = newest_per_number(staged.select(*columns), DELIVERY_RANK, F.min("received_at").alias("first_received_at"))
 
     def apply_batch(update: Update, batch: DataFrame) -> None:
-        update.upsert(LATEST_STATE, batch, [NUMBER])
+        known = _with_stored(update, LATEST_STATE, batch).withColumnRenamed("first_received_at", "received_at")
+        newest = newest_per_number(known, DELIVERY_RANK, F.min("received_at").alias("first_received_at"))
+        update.upsert(LATEST_STATE, newest.drop("received_at"), NUMBER)
 
-    return StreamJob("latest_state", newest.drop("received_at"), apply_batch, keeps_state=True)
+    rows = staged.select(*columns, F.col("received_at").alias("first_received_at"))
+    return StreamJob("latest_state", rows, apply_batch)
 
 
 def live_category_mart(deliveries: DataFrame) -> StreamJob:
@@ -183,13 +183,16 @@ def status_transitions(deliveries: DataFrame) -> StreamJob:
     """Keep each number's stretches of status, every one but the first being a transition.
 
     A late delivery can split or join earlier stretches, so those of the numbers in a batch are derived
-    again from all their observations. Other numbers aren't rewritten.
+    again from all their observations. Both tables are bucketed by number.
     """
 
     def apply_batch(update: Update, batch: DataFrame) -> None:
-        arrived = update.append(STATUS_OBSERVATIONS, batch)
-        touched = materialize(with_keys_in(update.read(STATUS_OBSERVATIONS), arrived, [NUMBER]), "touched-histories")
-        update.upsert(STATUS_STRETCHES, history.status_stretches(touched), [NUMBER])
+        histories = materialize(_with_stored(update, STATUS_OBSERVATIONS, batch).distinct(), "touched-histories")
+        run_together(
+            update.spark,
+            lambda: update.upsert(STATUS_OBSERVATIONS, histories, NUMBER),
+            lambda: update.upsert(STATUS_STRETCHES, history.status_stretches(histories), NUMBER),
+        )
 
     observed = history.status_observations(stage_applications(deliveries, "delivery_id"))
     return StreamJob("status_transitions", observed, apply_batch)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-import zlib
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgeline.operators.skew import estimated_bytes
 from lodgeline.schemas import INPUT_TABLES
 from lodgeline.sources.tables import read_table, table_path
-from lodgeline.storage.warehouse import Warehouse
+
+# Session setting: the most bytes of files that a micro-batch takes, unless a single file is larger.
+MAX_BATCH_BYTES_SETTING = "spark.lodgeline.maxBatchBytes"
+DEFAULT_MAX_BATCH_BYTES = 64 << 30
 
 # A micro-batch gets a further file, and so a further task, for this much of the table.
 _BYTES_PER_TASK = 1 << 20
 
 
-def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
+def _max_batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BATCH_BYTES_SETTING, str(DEFAULT_MAX_BATCH_BYTES)))
+
+
+def watch_folder(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A stream of the Parquet files that appear in a folder, read with an input table's declared schema."""
-    return spark.readStream.schema(INPUT_TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(INPUT_TABLES[table])
+    return reader.option("maxBytesPerTrigger", _max_batch_bytes(spark)).parquet(folder)
+
+
+def _as_pattern(path: str) -> str:
+    """A pattern that matches just this path. Unlike a plain path, it lets a stream read a single file too."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path[:-1]) + f"[{path[-1]}]"
 
 
 def _rows_per_file(rows: DataFrame, batches: int) -> int:
@@ -29,19 +42,23 @@ def _rows_per_file(rows: DataFrame, batches: int) -> int:
 
 
 def replay_table(
-    warehouse: Warehouse, data_dir: str, table: str, columns: Sequence[str] = ("*",), batches: int = 3
+    spark: SparkSession, data_dir: str, table: str, inbox: str, columns: Sequence[str] = ("*",), batches: int = 3
 ) -> DataFrame:
-    """The given columns of a whole input table as a stream of about `batches` micro-batches.
+    """The given columns of a whole input table as a stream of about `batches` micro-batches, or more if it is large.
 
-    A table of enough files is streamed where it lies. Any other is first cut into files in the warehouse,
-    once per choice of columns, so that a resumed stream finds the same files.
+    Every call first lands the table's new files in the folder `inbox`, exactly once and cut into smaller ones. So
+    batches don't depend on how the table is laid out, and a resumed stream gets whatever has been added since.
     """
-    rows, folder = read_table(warehouse.spark, data_dir, table).select(*columns), table_path(data_dir, table)
-    inbox = f"inbox_{table}_{zlib.crc32(rows.schema.simpleString().encode()):08x}"
-    with warehouse.update() as update:
-        if not update.has(inbox) and len(rows.inputFiles()) < batches:
-            update.replace(inbox, rows, maxRecordsPerFile=_rows_per_file(rows, batches))
-        if update.has(inbox):
-            rows, (folder,) = update.read(inbox), update.folders(inbox)
-    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
-    return watch_folder(warehouse.spark, folder, table, files_per_batch).select(*columns)
+    rows = read_table(spark, data_dir, table).select(*columns)
+    landing = (
+        watch_folder(spark, _as_pattern(table_path(data_dir, table)), table)
+        .select(*columns)
+        .writeStream.trigger(availableNow=True)
+        .options(checkpointLocation=f"{inbox}/checkpoint", maxRecordsPerFile=_rows_per_file(rows, batches))
+    )
+    landing.start(f"{inbox}/files", "parquet").awaitTermination()
+
+    landed_bytes = estimated_bytes(spark.read.schema(rows.schema).parquet(f"{inbox}/files"))
+    # Files differ a little in size, and without some slack the last of them would make a batch of their own.
+    batch_bytes = min(math.ceil(1.1 * landed_bytes / batches) + 1, _max_batch_bytes(spark))
+    return spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", batch_bytes).parquet(f"{inbox}/files")

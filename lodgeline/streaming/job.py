@@ -5,33 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lodgeline.errors import LodgelineError
-from lodgeline.session import session_settings
 from lodgeline.storage.files import Folder
 from lodgeline.storage.scratch import scratch_scope
 from lodgeline.storage.warehouse import Tables, Update, Warehouse
 
-# Used unless the session sets its own.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows in the state, which only feeds a progress metric, takes an extra lookup per write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
-    # Every partition is a store that each batch opens and commits, so a cluster of fixed size gets one per core.
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -44,23 +25,19 @@ class StreamJob:
     name: str
     rows: DataFrame
     apply_batch: Callable[[Update, DataFrame], None]
-    keeps_state: bool = False
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Start or resume. Without an interval such as '1 minute', stop once all waiting input is done."""
-        spark = warehouse.spark
-        checkpoint = Folder(spark, f"{warehouse.root}/_checkpoints/{self.name}")
+        checkpoint = Folder(warehouse.spark, f"{warehouse.root}/_checkpoints/{self.name}")
         if warehouse.tables().note(self._progress_note) is not None and not checkpoint.has("offsets"):
             raise LodgelineError(f"{checkpoint.path} is gone, so resuming would repeat rows; use a new warehouse.")
 
-        writer = (
-            self.rows.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint.path)
+        return (
+            self.rows.writeStream.option("checkpointLocation", checkpoint.path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(lambda batch, batch_id: self._commit_once(warehouse, batch, batch_id))
+            .start()
         )
-        with session_settings(spark, _state_settings(spark) if self.keeps_state else {}):
-            return writer.start()
 
     def catch_up(self, warehouse: Warehouse) -> Tables:
         """Process all waiting input and return the resulting tables."""
@@ -73,9 +50,6 @@ class StreamJob:
 
     def _commit_once(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark), warehouse.update() as update:
-            if update.note(self._progress_note) == batch_id:
-                # The tables have this batch, but Spark's own state only advances if the batch is computed.
-                batch.write.format("noop").mode("append").save()
-            else:
+            if update.note(self._progress_note) != batch_id:
                 self.apply_batch(update, batch)
                 update.set_note(self._progress_note, batch_id)

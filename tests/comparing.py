@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import contextlib
-import io
 import math
-from collections.abc import Iterable, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
+from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from lodgeline.schemas import INPUT_TABLES
 
@@ -59,6 +62,23 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
 
 def physical_plan(frame: DataFrame) -> str:
     """The text of a frame's formatted plan."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def assert_scalable(plan: str) -> None:
+    """A plan may neither pair all rows with each other nor call Python row by row."""
+    found = re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not found, f"{found[0]} in\n{plan}"
+
+
+@contextlib.contextmanager
+def written_plans() -> Iterator[dict[SparkSession, list[str]]]:
+    """Record, by session, the plan of every frame that any thread writes while the block lasts."""
+    plans, writer = defaultdict(list), ClassicDataFrame.write
+
+    def recording(frame: DataFrame):
+        plans[frame.sparkSession].append(physical_plan(frame))
+        return writer.fget(frame)
+
+    with mock.patch.object(ClassicDataFrame, "write", property(recording)):
+        yield plans

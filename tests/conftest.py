@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -30,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables of about 12,000 applications."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -74,3 +77,22 @@ def data_dir(request) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def vanishing_shuffles(spark):
+    """Make Spark forget all shuffle output again and again, at growing intervals so that any job ends."""
+    environment = spark.sparkContext._jsc.sc().env()
+    done = threading.Event()
+
+    def forget() -> None:
+        interval = 0.1
+        while not done.wait(interval):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            interval *= 1.1
+
+    thread = threading.Thread(target=forget)
+    thread.start()
+    yield
+    done.set()
+    thread.join()

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pytest
+import json
 
-from lodgeline.errors import LodgelineError
-from lodgeline.operators.json_fields import MAX_INFERRED_PATHS
 from lodgeline.plans.ingest import load_with_inferred_schema
 from lodgeline.queries.ingestion import load_records_inferred
 from lodgeline.sources.envelopes import judge_pages, raw_records
@@ -79,7 +77,8 @@ def test_inferred_schema_follows_the_majority(spark, warehouse):
     ]
     loaded = load_with_inferred_schema(warehouse, frame(spark, "feed_pages", [page(1, 1, records)]))
     assert loaded.dtypes[4:] == [
-        ("_", "double"),
+        ("misfits", "string"),
+        ("_", "bigint"),
         ("owner", "struct<name:string>"),
         ("position_", "string"),
         ("size", "double"),
@@ -88,10 +87,29 @@ def test_inferred_schema_follows_the_majority(spark, warehouse):
         ("size_", "string"),
     ]
     assert [row[3:] for row in loaded.orderBy("position").collect()] == [
-        (1, 5.0, ("a",), None, 1.0, [[True]], "x", "small"),
-        (2, None, ("b",), "corner", 2.5, None, None, None),
-        (3, *[None] * 7),
-        (4, *[None] * 7),
+        (1, '{"Nothing":{}}', 5, ("a",), None, 1.0, [[True]], "x", "small"),
+        (2, None, None, ("b",), "corner", 2.5, None, None, None),
+        (3, '{"Owner":"unknown","Size":"big"}', *[None] * 7),
+        (4, *[None] * 8),
+    ]
+
+
+def test_inference_loses_no_value(spark, warehouse):
+    large = 9007199254740993
+    records = [
+        {"Lot": 1, "Id": large, "Area": 0.1, "Sites": [{"X": 1}]},
+        {"Lot": 2, "Area": large, "Sites": [{"X": 2}, {"X": "east"}]},
+        {"Lot": "12A", "Area": None},
+        "no object",
+    ]
+    loaded = load_with_inferred_schema(warehouse, frame(spark, "feed_pages", [page(1, 1, records)]))
+    rows = loaded.orderBy("position").collect()
+    assert [row.lot for row in rows] == [1, 2, None, None] and rows[0].id == large
+    assert [row.misfits and json.loads(row.misfits) for row in rows] == [
+        None,
+        {"Area": large, "Sites": records[1]["Sites"]},
+        {"Lot": "12A"},
+        "no object",
     ]
 
 
@@ -103,7 +121,9 @@ def test_inferred_table_has_the_declared_fields_and_the_new_one(spark, sample_di
     assert set(inferred.columns) > set(declared.columns)
 
 
-def test_data_used_as_keys_is_refused(spark, warehouse):
-    records = [{f"key{number}": 1 for number in range(MAX_INFERRED_PATHS + 1)}]
-    with pytest.raises(LodgelineError, match="declare a schema"):
-        load_with_inferred_schema(warehouse, frame(spark, "feed_pages", [page(1, 1, records)]))
+def test_a_record_with_thousands_of_keys_is_loaded_whole(spark, warehouse):
+    record = {f"key{number}": number for number in range(2001)}
+    pages = frame(spark, "feed_pages", [page(1, 1, [record, {"usual": 1}, {"usual": 2}])])
+    loaded = load_with_inferred_schema(warehouse, pages).where("position = 1").first().asDict()
+    assert "usual" in loaded
+    assert {key: loaded[key] for key in loaded if key.startswith("key")} | json.loads(loaded["misfits"]) == record

@@ -12,12 +12,13 @@ import pytest
 from lodgeline.operators import runs as run_operators
 from lodgeline.plans import ingest
 from lodgeline.plans.fetch import fetch_runs
-from lodgeline.queries.ingestion import ingest_live_feed
+from lodgeline.queries import ingestion
 from lodgeline.queries.inputs import read_runs_and_pages
 from lodgeline.queries.sql_parts import RUNS
+from lodgeline.session import session_settings
 from lodgeline.sources.feed import HttpFeed
 from lodgeline.sources.saved_files import read_saved_responses
-from tests.building import feed_record, frame, page, run
+from tests.building import feed_record, frame, page, run, write_tables
 from tests.comparing import assert_same_rows, sql_result
 
 
@@ -143,11 +144,30 @@ def test_a_failed_request_ends_the_run(warehouse, trouble, status):
     assert not warehouse.tables().has(ingest.RAW_TABLE)
 
 
-def test_a_dry_run_asks_for_every_page_that_a_run_reaches(spark, awkward_dir):
-    asked = [(row.run_id, row.page_number) for row in ingest_live_feed(spark, awkward_dir).collect()]
-    recorded_and_reached = "SELECT run_id, page_number FROM reached JOIN feed_pages USING (run_id, page_number)"
-    _, reached = sql_result(f"WITH {RUNS} {recorded_and_reached}", awkward_dir)
-    assert len(asked) == len(set(asked)) and set(asked) >= set(reached)
+def test_an_answer_after_a_refusal_is_archived_and_loaded(spark, warehouse):
+    runs = frame(spark, "ingest_runs", [run(1, 3)])
+    feeds = [made_up_feed(trouble=trouble) for trouble in ("refusal", "refusal", None, "refusal")]
+    outcomes = [ingest.ingest_runs(warehouse, runs, fetch_runs(runs, feed)).first().outcome for feed in feeds]
+    assert outcomes == ["failed", "failed", "loaded", "loaded"]
+    assert raw_numbers(warehouse) == ["P-1", "P-2", "P-3"]
+    archived = warehouse.read(ingest.PAGE_ARCHIVE).select("page_number", "http_status")
+    assert_same_rows(archived, [(1, 200), (2, 503), (2, 200), (3, 200)])
+    assert (warehouse.read(ingest.LOADED_RECORDS).count(), warehouse.read(ingest.INGEST_LOG).count()) == (3, 1)
+
+
+def test_live_runs_ask_for_exactly_the_pages_that_they_reach(spark, tmp_path, monkeypatch):
+    data = write_tables(tmp_path, ingest_runs=[run(1, 4), run(2, 1)])
+    monkeypatch.setattr(ingestion, "HttpFeed", lambda url: made_up_feed(4, trouble="refusal"))
+    with session_settings(spark, {ingestion.FEED_URL_SETTING: "https://feed.example/applications"}):
+        asked = ingestion.ingest_live_feed(spark, data).select("run_id", "page_number", "verdict")
+    assert_same_rows(asked, [(1, 1, "ok"), (1, 2, "http_error"), (2, 1, "ok")])
+
+
+def test_without_an_address_requests_are_only_planned(spark, tmp_path):
+    data = write_tables(tmp_path, ingest_runs=[run(1, 2), run(2, 0, sample_size=7), run(3, None)])
+    planned = ingestion.ingest_live_feed(spark, data).select("run_id", "page_number", "page_size", "verdict")
+    pages = [(1, 1, 100), (1, 2, 100), (2, 1, 7), (3, 1, 100)]
+    assert_same_rows(planned, [(*request, "not_sent") for request in pages])
 
 
 def test_saved_response_files_are_ingested_under_their_own_names(spark, warehouse, tmp_path):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import inspect
-import threading
 
 import pytest
 
@@ -11,25 +10,6 @@ from lodgeline.queries import projects, publishing, streams, updates
 from tests.comparing import assert_matches_sql
 
 
-@pytest.fixture
-def vanishing_shuffles(spark):
-    """Make Spark forget all shuffle output again and again, at growing intervals so that any job ends."""
-    environment = spark.sparkContext._jsc.sc().env()
-    done = threading.Event()
-
-    def forget() -> None:
-        interval = 0.1
-        while not done.wait(interval):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            interval *= 1.1
-
-    thread = threading.Thread(target=forget)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
-
-
 @pytest.mark.parametrize(
     "query",
     [

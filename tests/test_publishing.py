@@ -3,32 +3,37 @@
 from __future__ import annotations
 
 import csv
-from datetime import datetime, timedelta
+import math
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodgeline import cli
 from lodgeline.operators import marts
-from lodgeline.plans import export, refresh
+from lodgeline.operators.staging import stage_with_types
+from lodgeline.plans import export, ingest, refresh
 from lodgeline.queries import publishing
-from lodgeline.storage.warehouse import Warehouse
+from lodgeline.storage.site import CsvFile, Site
 from tests.building import feed_record, frame, page, record, run, write_tables
 from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture
-def site(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "site"))
+def site(spark, tmp_path) -> Site:
+    return Site(spark, str(tmp_path / "site"))
 
 
-def csv_rows(site: Warehouse, name: str) -> list[dict]:
+def csv_rows(site: Site, name: str) -> list[dict]:
     """A published file as another program would read it."""
-    rows = []
-    for part in sorted(Path(site.tables().folders(name)[0]).glob("*.csv")):
-        with part.open(encoding="utf-8", newline="") as lines:
-            rows += csv.DictReader(lines)
-    return rows
+    with Path(site.root, f"{name}.csv").open(encoding="utf-8", newline="") as lines:
+        return list(csv.DictReader(lines))
+
+
+def site_contents(site: Site) -> dict[str, str]:
+    """Everything in the folder but the checksums that Hadoop keeps beside local files."""
+    return {path.name: path.read_text() for path in Path(site.root).iterdir() if path.suffix != ".crc"}
 
 
 def test_an_export_is_ordered_aggregate_csv_that_replaces_the_last(spark, site, tmp_path):
@@ -42,11 +47,42 @@ def test_an_export_is_ordered_aggregate_csv_that_replaces_the_last(spark, site,
         assert list(rows[0]) == [*keys, *marts.MEASURES]
         assert [row["council_name"] for row in rows] == councils
     assert csv_rows(site, export.METADATA_FILE)[0]["total_applications"] == "5"
-    assert not any("SECRET" in part.read_text() for part in Path(site.root).rglob("*.csv"))
+    assert sorted(site_contents(site)) == ["category_activity.csv", "council_activity.csv", "snapshot_metadata.csv"]
+    assert "SECRET" not in str(site_contents(site))
+
+    dashboard = export.Dashboard(site)
+    assert dashboard.summary().distinct_councils == 5
+    assert dashboard.status_choices().collect() == [("category", "Determined"), ("council", "Determined")]
+
+
+def test_costs_are_plain_decimals_that_read_back_exactly(spark, site, tmp_path):
+    costs = {"a": 42526649.94999999, "b": 1e22, "c": -1.5e-7, "d": 100.0, "e": math.inf}
+    data = write_tables(tmp_path / "data", raw_applications=[record(name, name, cost=costs[name]) for name in costs])
+    lines = publishing.export_dashboard_snapshot(spark, data, site.root)
+    written = [row["total_development_cost"] for row in csv_rows(site, export.COUNCIL_FILE)]
+    assert written == ["42526649.94999999", "10000000000000000000000.0", "-0.00000015", "100.0", "Infinity"]
+    assert dict(lines.select("council_name", "total_development_cost").collect()) == costs
+
+
+def test_provenance_is_the_callers_and_a_failed_export_changes_nothing(spark, site):
+    records = stage_with_types(frame(spark, "raw_applications", [record()]))
+    export.export_records(site, records, export.Provenance(12, "2024-02-03", datetime(2026, 1, 2, tzinfo=UTC)))
+    (metadata,) = csv_rows(site, export.METADATA_FILE)
+    assert list(metadata.values())[:3] == ["2026-01-02 00:00:00.000000Z", "12", "2024-02-03"]
+
+    before = site_contents(site)
+    failing = spark.range(3).where(F.assert_true(F.col("id") < 2, "lost").isNull())
+    with pytest.raises(Exception, match="lost"):
+        site.publish({export.COUNCIL_FILE: CsvFile(spark.range(1)), export.CATEGORY_FILE: CsvFile(failing)})
+    assert site_contents(site) == before
 
-    dashboard = export.open_dashboard(site.tables())
-    assert dashboard.summary.distinct_councils == 5
-    assert dashboard.status_choices.collect() == [("category", "Determined"), ("council", "Determined")]
+
+def test_each_mart_has_a_status_of_its_own(spark, site):
+    rows = [record("a", "Alder"), record("b", "Birch"), record("c", "Birch"), record("d", "Cedar", "Withdrawn")]
+    export.export_records(site, stage_with_types(frame(spark, "raw_applications", rows)), export.Provenance())
+    dashboard = export.Dashboard(site, council_status="Determined", category_status="Withdrawn")
+    assert [row.council_name for row in dashboard.detail_table(export.COUNCIL_FILE).collect()] == ["Birch", "Alder"]
+    assert [row.council_name for row in dashboard.detail_table(export.CATEGORY_FILE).collect()] == ["Cedar"]
 
 
 def test_snapshot_metadata(spark, data_dir):
@@ -67,9 +103,9 @@ def test_only_a_passing_run_is_published_even_after_a_stop(spark, warehouse, sit
 
     runs, pages = [run(2, 3, updated_from=" 2024-06-01")], [page(2, 1, [feed_record(council="Good")], TotalPages=1)]
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(export, "exported_row_counts", lambda _: 1 / 0)
+        patch.setattr(Site, "_write", lambda *_: 1 / 0)
         refresh_with(runs, pages)
-    assert site.tables().names() == []
+    assert site_contents(site) == {}
 
     assert refresh_with(runs, pages).run_id == 2
     (metadata,) = csv_rows(site, export.METADATA_FILE)
@@ -118,3 +154,10 @@ def test_the_query_command_keeps_tables_and_saves_results(spark, warehouse, awkw
     folders = ["--data", awkward_dir, "--warehouse", warehouse.root, "--save", saved]
     assert cli.main(["query", "mart_council_activity", *folders]) == 0
     assert spark.read.parquet(saved).count() == warehouse.read(marts.COUNCIL_MART).count() > 0
+
+
+def test_the_ingest_command_can_load_undeclared_fields(spark, warehouse, tmp_path):
+    pages = [page(1, 1, [feed_record(Zoning="old")]), page(2, 1, [feed_record(Zoning="R2")])]
+    data = write_tables(tmp_path / "data", ingest_runs=[run(1, 1), run(2, 1)], feed_pages=pages)
+    assert cli.main(["ingest", "--infer-schema", "--data", data, "--warehouse", warehouse.root]) == 0
+    assert warehouse.read(ingest.INFERRED_RAW_TABLE).select("zoning").collect() == [("R2",)]

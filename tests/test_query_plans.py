@@ -7,14 +7,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lodgeline.operators import marts
+from lodgeline.operators import filters, marts
 from lodgeline.operators.joins import broadcast_if_small
 from lodgeline.operators.staging import stage_with_types
 from lodgeline.queries import audits, ingestion, projects, staging
 from lodgeline.queries.inputs import read_applications, read_raw
 from lodgeline.sources.envelopes import is_good, judge_pages, raw_records
 from lodgeline.sources.tables import read_table
-from tests.comparing import physical_plan
+from tests.comparing import assert_matches_sql, assert_scalable, physical_plan, written_plans
 
 
 def columns_read(frame) -> str:
@@ -57,3 +57,21 @@ def test_first_rows_are_chosen_before_the_shuffle(spark, sample_dir, query):
 
 def test_collapsing_copies_shares_the_shuffle_of_the_window(spark, sample_dir):
     assert len(re.findall(r"\) Exchange", physical_plan(projects.probable_resubmissions(spark, sample_dir)))) == 1
+
+
+def test_the_plan_check_sees_a_cross_join_behind_a_published_table(spark, warehouse):
+    with written_plans() as plans:
+        published = warehouse.replace("pairs", spark.range(3).crossJoin(spark.range(3).toDF("other")))
+    assert_scalable(physical_plan(published))
+    with pytest.raises(AssertionError, match="NestedLoopJoin"):
+        assert_scalable(*plans[spark])
+
+
+def test_saved_filters_take_one_scan_that_makes_only_matching_rows(spark, sample_dir, as_if_large):
+    plan = physical_plan(staging.filter_source_fields(spark, sample_dir))
+    assert plan.count("ReadSchema") == 1 and not re.search("Exchange|Join", plan)
+
+
+def test_many_saved_filters_are_served_in_several_scans(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(filters, "FILTERS_PER_SCAN", 7)
+    assert_matches_sql(staging.filter_source_fields(spark, sample_dir), staging.FILTER_SOURCE_FIELDS_SQL, sample_dir)

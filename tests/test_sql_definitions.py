@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-import re
+import itertools
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,7 +11,7 @@ import pytest
 
 from lodgeline.queries.catalog import all_queries
 from lodgeline.session import session_settings
-from tests.comparing import assert_matches_sql, physical_plan
+from tests.comparing import assert_matches_sql, assert_scalable, physical_plan, written_plans
 
 QUERIES = all_queries()
 DEFINITIONS = {
@@ -39,14 +39,20 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir, large_input_
         session = spark.newSession()
         with session_settings(session, large_input_settings if tables == "awkward_as_if_large" else {}):
             result = run(QUERIES[name], session, tables)
-            assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+            for plan in [*plans.pop(session, []), physical_plan(result)]:
+                assert_scalable(plan)
+                assert "EvalPython" not in plan
             row_count = assert_matches_sql(result, DEFINITIONS[name], folders[tables])
         assert row_count > 0 or tables == "empty"
 
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
-    pool.shutdown(cancel_futures=True)
+    with written_plans() as plans:
+        yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
+    # What is left was written by micro-batches, which run in sessions of their own.
+    for plan in itertools.chain(*plans.values()):
+        assert_scalable(plan)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)

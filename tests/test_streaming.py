@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,9 +11,12 @@ from pyspark.errors import StreamingQueryException
 from lodgeline.errors import LodgelineError
 from lodgeline.queries import streams
 from lodgeline.queries.catalog import all_queries
+from lodgeline.schemas import INPUT_TABLES
+from lodgeline.session import session_settings
 from lodgeline.storage.warehouse import Warehouse
 from lodgeline.streaming import deliveries
-from lodgeline.streaming.inputs import replay_table, watch_folder
+from lodgeline.streaming.inputs import MAX_BATCH_BYTES_SETTING, replay_table, watch_folder
+from lodgeline.streaming.job import StreamJob
 from tests.building import arrow_table, delivery, page, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -42,7 +47,7 @@ def test_a_late_delivery_corrects_earlier_transitions(spark, warehouse, tmp_path
 
     def transitions_after(*rows):
         pq.write_table(arrow_table("application_updates", rows), inbox / f"{rows[0]['delivery_id']}.parquet")
-        job = deliveries.status_transitions(watch_folder(spark, str(inbox), "application_updates", 1))
+        job = deliveries.status_transitions(watch_folder(spark, str(inbox), "application_updates"))
         stretches = job.catch_up(warehouse).read(deliveries.STATUS_STRETCHES).orderBy("version")
         return [tuple(row) for row in stretches.select("previous_status", "application_status").collect()]
 
@@ -73,16 +78,41 @@ def test_faulty_input_is_set_aside_with_its_reasons(spark, warehouse, tmp_path):
     )
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, warehouse, tmp_path):
-    folder = tmp_path / "application_updates.parquet"
-    folder.mkdir()
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_resumed_stream_takes_in_the_files_added_to_a_table_of_one(spark, awkward_dir, tmp_path, name):
+    data = tmp_path / "data"
+    tables = {table: pq.read_table(f"{awkward_dir}/{table}.parquet") for table in INPUT_TABLES}
+    growing = {"stream_page_ingest": "feed_pages", "stream_snapshot_refresh": "ingest_runs"}
+    growing = growing.get(name, "application_updates")
+    early = len(tables[growing]) // 8
+    for table, rows in tables.items():
+        (data / f"{table}.parquet").mkdir(parents=True)
+        pq.write_table(rows[:early] if table == growing else rows, data / f"{table}.parquet" / "first.parquet")
+
+    query = partial(getattr(streams, name), spark, str(data), str(tmp_path / "out"))
+    query()
+    pq.write_table(tables[growing][early:], data / f"{growing}.parquet" / "later.parquet")
+    assert_matches_sql(query(), getattr(streams, f"{name.upper()}_SQL"), awkward_dir)
+
+
+def test_batches_are_bounded_by_bytes_and_keep_the_sessions_partitions(spark, warehouse, tmp_path):
+    def batches_of(name: str, settings: dict[str, str]) -> list[str]:
+        partitions = []
+
+        def note_partitions(_, batch):
+            partitions.append(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "77", **settings}):
+            rows = replay_table(spark, str(tmp_path), "application_updates", str(tmp_path / name))
+            StreamJob(name, rows, note_partitions).catch_up(warehouse)
+        return partitions
+
+    (tmp_path / "application_updates.parquet").mkdir()
     for index in range(6):
-        pq.write_table(arrow_table("application_updates", [delivery(index)]), folder / f"{index}.parquet")
-    stream = deliveries.latest_state(replay_table(warehouse, str(tmp_path), "application_updates")).start(warehouse)
-    stream.awaitTermination()
-    assert [progress.numInputRows for progress in stream.recentProgress] == [2, 2, 2]
-    assert warehouse.tables().names() == [deliveries.LATEST_STATE]
-    assert warehouse.read(deliveries.LATEST_STATE).first().delivery_id == 5
+        rows = arrow_table("application_updates", [delivery(index)])
+        pq.write_table(rows, tmp_path / "application_updates.parquet" / f"{index}.parquet")
+    assert batches_of("roomy", {}) == ["77"] * 3
+    assert batches_of("tight", {MAX_BATCH_BYTES_SETTING: "1"}) == ["77"] * 6
 
 
 def test_a_stream_refuses_to_resume_without_its_checkpoint(spark, warehouse, awkward_dir):

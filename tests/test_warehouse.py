@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,10 +13,9 @@ from pyspark.sql import functions as F
 from lodgeline.errors import CommitConflictError, LodgelineError, MissingTableError
 from lodgeline.session import run_together
 from lodgeline.sources.tables import read_table, small_table
-from lodgeline.storage import warehouse as warehouse_module
 from lodgeline.storage.scratch import materialize, scratch_path, scratch_scope
 from lodgeline.storage.warehouse import Warehouse
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan, written_plans
 
 
 def test_a_failed_write_publishes_none_of_the_tables(spark, warehouse):
@@ -42,15 +42,45 @@ def test_readers_of_an_earlier_state_are_not_disturbed(spark, warehouse):
     assert warehouse.superseded_folders() == earlier_folders
 
 
-def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_UPSERT_PARTS", 3)
+def test_upserts_replace_all_rows_of_a_key(spark, warehouse):
     expected = []
-    for batch in ([("a", 1), ("a", 2), ("b", 3), (None, 4)], [("a", 5)], [("a", 6), ("a", 6), (None, 7)], [("c", 8)]):
+    for batch in ([], [("a", 1), ("a", 2), ("b", 3), (None, 4)], [("a", 5)], [("a", 6), ("a", 6), (None, 7)], []):
         with warehouse.update() as update:
-            update.upsert("state", small_table(spark, batch, "key string, value int"), ["key"])
-        expected = [row for row in expected if row[0] not in dict(batch)] + batch
+            update.upsert("state", small_table(spark, batch, "key string, value int"), "key")
+        expected = [row for row in expected if row[0] is None or row[0] not in dict(batch)] + batch
         assert_same_rows(warehouse.read("state"), expected)
-    assert len(warehouse.tables().folders("state")) == 2
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_an_upsert_rewrites_only_its_buckets_and_shuffles_no_stored_row(spark, warehouse, as_if_large):
+    with warehouse.update() as update:
+        update.upsert("state", spark.range(1000).withColumn("stored_value", F.lit("old")), "id")
+    before = warehouse.tables().folders("state")
+    changed = small_table(spark, [(7, "new")], "id bigint, stored_value string")
+    with written_plans() as plans, warehouse.update() as update:
+        assert update.look_up("state", changed).collect() == [(7, "old")]
+        update.upsert("state", changed, "id")
+
+    (rewritten,) = set(before) - set(warehouse.tables().folders("state"))
+    assert len(before) > 1 and warehouse.superseded_folders() == [rewritten]
+    assert dict(warehouse.read("state").groupBy("stored_value").count().collect()) == {"old": 999, "new": 1}
+    assert not re.search("Exchange|Join", physical_plan(warehouse.read("state")))
+    joins = [plan for plan in plans[spark] if "lodgeline_buckets" in plan]
+    assert len(joins) == 2
+    for plan in joins:
+        above_the_table = re.search(r"SortMergeJoin(.*?)Scan parquet \S*lodgeline_buckets", plan, re.DOTALL)[1]
+        assert "Bucketed: true" in plan and "Exchange" not in above_the_table
+
+
+def test_a_hot_key_is_dealt_over_buckets_and_still_replaced_whole(spark, tmp_path, as_if_large):
+    warehouse = Warehouse(spark, str(tmp_path / "odd name's 100%"))
+    rows = spark.range(3000, numPartitions=1).select(F.greatest("id", F.lit(999)).alias("key"))
+    with warehouse.update() as update:
+        update.upsert("state", rows, "key")
+        assert update.read("state").where("key = 999").select(F.input_file_name()).distinct().count() > 1
+        assert update.look_up("state", rows.limit(1)).count() == 1000
+        update.upsert("state", rows.limit(1), "key")
+    assert warehouse.read("state").count() == 2001
 
 
 def test_added_rows_must_fit_the_table(spark, warehouse):

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import unicodedata
+from array import array
 from collections.abc import Callable
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,11 +17,12 @@ from tokenizers import Tokenizer
 from lodgeline.errors import LodgelineError
 from lodgeline.llm.arrays import to_lists
 
-# Shows whether a tokenizer ignores white space and the case of A to Z, and splits punctuation off words.
-_PROBE = "It's  a Probe,\nin TWO\tlines; no more."
-# A rare character that stands between words which are encoded in one call.
-_SEPARATOR = "¦"
-_WORDS_PER_CALL = 256
+# Shows whether a tokenizer is byte-level, ignores case and white space, and splits punctuation off words.
+_PROBE = "It's  a Probe,\nin TWO\tlines; Été größer 中文 no more!!"
+
+# Byte-level vocabularies write the bytes that aren't printable in Latin-1 as the code points from 256 on.
+_UNPRINTABLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = {byte: 256 + index for index, byte in enumerate(_UNPRINTABLE_BYTES)}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -31,6 +33,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder) / name
 
 
+def _one_by_one(texts: pa.Array, encode: Callable[[str], list[int]]) -> pa.ListArray:
+    ids, bounds = array("I"), array("q", [0])
+    for text in texts.to_numpy(zero_copy_only=False):
+        ids.fromlist(encode(text))
+        bounds.append(len(ids))
+    return to_lists(np.asarray(ids), np.asarray(bounds))
+
+
 def _word_by_word(texts: pa.Array, encode_words: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     """The ids of each text, from one encoding of each distinct word."""
     split = pc.ascii_split_whitespace(texts)
@@ -60,35 +70,31 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _sees_only_words(self) -> bool:
-        return len(self._ids(_SEPARATOR)) == 1 and self._by_words(pa.array([_PROBE])).to_pylist() == [self._ids(_PROBE)]
+    def sees_only_words(self) -> bool:
+        """Whether encoding word by word gives this tokenizer's ids."""
+        return self._by_words(pa.array([_PROBE])).to_pylist() == [self._ids(_PROBE)]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """A list of unsigned 32-bit ids per text."""
-        return self._by_words(texts) if self._sees_only_words else self._one_by_one(texts.to_pylist())
+        return self._by_words(texts) if self.sees_only_words else _one_by_one(texts, self._ids)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _one_by_one(self, texts: list[str]) -> pa.ListArray:
-        return pa.array([np.array(self._ids(text), np.uint32) for text in texts], pa.list_(pa.uint32()))
-
     def _by_words(self, texts: pa.Array) -> pa.ListArray:
-        def by_plain_words(words: pa.Array) -> pa.ListArray:
-            lowered = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
-            return _word_by_word(pc.replace_substring_regex(lowered, "([a-z])([.,;])$", r"\1 \2"), self._in_bulk)
-
-        return _word_by_word(texts, by_plain_words)
+        merge = self._tokenizer.model.tokenize
 
-    def _in_bulk(self, words: pa.Array) -> pa.ListArray:
-        (separator_id,) = self._ids(_SEPARATOR)
+        def ids_of_word(word: str) -> list[int]:
+            # A word of letters alone can go straight to the model. Only a capital sigma is lowered differently here.
+            lowered = word.lower()
+            if not lowered.isalpha() or "Σ" in word or not unicodedata.is_normalized("NFC", word):
+                return self._ids(word)
+            symbols = lowered if lowered.isascii() else lowered.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+            return [token.id for token in merge(symbols)]
 
-        def in_one_call(some: list[str]) -> pa.ListArray:
-            ids = np.array(self._ids(f" {_SEPARATOR} ".join(chain([""], some, [""]))), np.uint32)
-            marks = np.flatnonzero(ids == separator_id)
-            if len(marks) != len(some) + 1:
-                return self._one_by_one(some)
-            return to_lists(ids[ids != separator_id], marks - np.arange(len(marks)))
+        def without_case_and_punctuation(words: pa.Array) -> pa.ListArray:
+            lowered = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
+            parted = pc.replace_substring_regex(lowered, r"(\p{Ll})([[:punct:]]+)$", r"\1 \2")
+            return _word_by_word(parted, lambda bare_words: _one_by_one(bare_words, ids_of_word))
 
-        starts = range(0, len(words), _WORDS_PER_CALL)
-        return pa.concat_arrays([in_one_call(words[start : start + _WORDS_PER_CALL].to_pylist()) for start in starts])
+        return _word_by_word(texts, without_case_and_punctuation)

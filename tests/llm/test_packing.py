@@ -91,13 +91,14 @@ def test_what_is_not_fixed_is_packed_as_by_best_fit_piece_by_piece(seed):
     assert sorted(map(sum, sequences[plan.fixed :])) == sorted(fills)
 
 
-FRAGMENTS = [*"aB1.,;'¦ \n\t\x0b\x1c\xa0ΣİJ̌é中🙂", "'s", "Word", "<|endoftext|>"]
+FRAGMENTS = [*"aB1.,;'^ \n\t\x0b\x1c\xa0ΣİJ̌é中🙂", "'s", "Word", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=4))
 def test_encoding_by_distinct_words_gives_the_tokenizers_ids(name, texts):
+    assert encoders(name)[0].sees_only_words == (name == queries.PACKING_TOKENIZER)
     assert encoders(name)[0].encode(pa.array(texts)).to_pylist() == [ids_of(text, name) for text in texts]
 
 

@@ -20,7 +20,7 @@ from lodgeline.operators.joins import broadcast_if_small, join_lookup, prefilter
 from lodgeline.operators.ordered import greatest_before, in_order
 from lodgeline.operators.skew import spread_selection
 from lodgeline.operators.staging import STAGED_FIELDS, stage_with_types
-from lodgeline.sources.envelopes import is_good, judge_pages, raw_records
+from lodgeline.sources.envelopes import is_good, judge_pages, parse_pages, raw_records
 from lodgeline.storage.scratch import materialize
 
 # The limits on what a run may ask the feed for.
@@ -176,24 +176,28 @@ def newest_of(loaded: DataFrame, count: int = 1) -> list[LoadedRun]:
     return [LoadedRun(started_at.isoformat(timespec="microseconds"), *rest) for started_at, *rest in rows]
 
 
-def newest_loaded_runs(runs: DataFrame, pages: DataFrame, count: int = 1, *, tested: bool = False) -> list[LoadedRun]:
-    """The newest `count` loaded runs, newest first. If `tested`, only those that pass the staging tests count.
+def newest_loaded_runs(
+    runs: DataFrame, pages: DataFrame, count: int = 1, *, tested: bool = False
+) -> dict[LoadedRun, DataFrame]:
+    """The newest `count` loaded runs, newest first, each with the parsed pages that it read.
 
-    They are nearly always among the last few runs, whose pages the scan can pick out. Only if they
-    aren't is the whole history parsed.
+    If `tested`, only runs that pass the staging tests count. They are nearly always among the last few runs, whose
+    pages the scan can pick out. Only if they aren't is the whole history parsed, and no page is parsed twice.
     """
+    found: dict[LoadedRun, DataFrame] = {}
 
-    def search(candidates: DataFrame, their_pages: DataFrame) -> list[LoadedRun]:
-        loaded = run_outcomes(candidates, their_pages).where(is_loaded())
-        return newest_of(passing_runs(loaded, their_pages) if tested else loaded, count - len(found))
+    def search(candidates: DataFrame, their_pages: DataFrame) -> None:
+        parsed = parse_pages(their_pages)
+        loaded = run_outcomes(candidates, parsed).where(is_loaded())
+        for run in newest_of(passing_runs(loaded, parsed) if tested else loaded, count - len(found)):
+            found[run] = parsed.where(run.read_page())
 
-    found: list[LoadedRun] = []
     recent = [row.run_id for row in _newest(runs, SEARCH_DEPTHS[-1]).select("run_id").collect()]
     for start, end in pairwise((0, *SEARCH_DEPTHS)):
         if len(found) < count and recent[start:end]:
             in_reach = F.col("run_id").isin(recent[start:end])
-            found += search(runs.where(in_reach), spread_selection(pages.where(in_reach)))
+            search(runs.where(in_reach), spread_selection(pages.where(in_reach)))
     if len(found) < count and len(recent) == SEARCH_DEPTHS[-1]:
         older = ~F.col("run_id").isin(recent)
-        found += search(runs.where(older), prefilter(pages, runs.where(older), "run_id"))
+        search(runs.where(older), prefilter(pages, runs.where(older), "run_id"))
     return found

@@ -39,8 +39,8 @@ def refresh_marts(update: Update, runs: DataFrame, pages: DataFrame) -> None:
     """
     current = published_run(update)
     candidates = runs.where(current.precedes_run()) if current else runs
-    for run in newest_loaded_runs(candidates, pages, tested=True):
-        build_models(update, load_raw_table(update, run, pages), run).raise_on_failure()
+    for run, its_pages in newest_loaded_runs(candidates, pages, tested=True).items():
+        build_models(update, load_raw_table(update, run, its_pages), run).raise_on_failure()
 
 
 def refresh(warehouse: Warehouse, site: Site, runs: DataFrame, pages: DataFrame) -> LoadedRun | None:

@@ -114,8 +114,8 @@ def raw_snapshot_replace(spark: SparkSession, data_dir: str, output_dir: str | N
     runs, pages = read_runs_and_pages(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
     with warehouse.update() as update:
-        for run in newest_loaded_runs(runs, pages):
-            ingest.load_raw_table(update, run, pages)
+        for run, its_pages in newest_loaded_runs(runs, pages).items():
+            ingest.load_raw_table(update, run, its_pages)
     tables = warehouse.tables()
     raw = tables.read(ingest.RAW_TABLE) if tables.has(ingest.RAW_TABLE) else raw_records(pages.where(F.lit(False)))
     return _as_received(raw, *HEADLINE_COLUMNS, "date_last_updated")

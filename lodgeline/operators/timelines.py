@@ -6,12 +6,13 @@ then work on those counts, of which a group has no more than the calendar allows
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgeline.functions.rows import stacked
 from lodgeline.operators.coverage import MANDATE_DAY
 from lodgeline.operators.staging import distinct_development_types
 
@@ -19,6 +20,13 @@ MISSING_LODGEMENT = "missing lodgement date"
 MISSING_DECISION = "missing decision date"
 NEGATIVE_TIMELINE = "negative timeline"
 
+_TALLIES = {
+    "valid_count": None,
+    "missing_lodgement": MISSING_LODGEMENT,
+    "missing_decision": MISSING_DECISION,
+    "negative_timeline": NEGATIVE_TIMELINE,
+}
+
 
 def with_timeline(records: DataFrame) -> DataFrame:
     """Add `decision_timeline_days` or else the first `exclusion_reason` that applies. Zero days is valid."""
@@ -42,22 +50,13 @@ def exclusions_by_status(records: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("record_count") / of_status)
 
 
-def summarize_timelines(records: DataFrame, dimensions: Sequence[str], grain: str = "quarter") -> DataFrame:
-    """Exact timeline statistics per dimension and lodgement period, with the excluded records beside them."""
-    keys = [*dimensions, "period_start"]
+def _statistics(timed: DataFrame, keys: Sequence[str]) -> DataFrame:
     days, reason, weight = F.col("decision_timeline_days"), F.col("exclusion_reason"), F.col("count")
-    dated = with_timeline(records).withColumn("period_start", F.trunc("lodgement_date", grain))
-    tallies = {
-        "valid_count": None,
-        "missing_lodgement": MISSING_LODGEMENT,
-        "missing_decision": MISSING_DECISION,
-        "negative_timeline": NEGATIVE_TIMELINE,
-    }
-    totals = {name: F.sum(F.when(reason.eqNullSafe(text), weight).otherwise(0)) for name, text in tallies.items()}
+    totals = {name: F.sum(F.when(reason.eqNullSafe(text), weight).otherwise(0)) for name, text in _TALLIES.items()}
     percentiles = F.percentile(days, [0.5, 0.9], weight)
     return (
-        dated.groupBy(*keys, reason, days)
-        .count()
+        timed.groupBy(*keys, reason, days)
+        .agg(F.count("*").alias("count"), F.min("lodgement_date").alias("first_lodged"))
         .groupBy(*keys)
         .agg(
             *[total.alias(name) for name, total in totals.items()],
@@ -66,8 +65,69 @@ def summarize_timelines(records: DataFrame, dimensions: Sequence[str], grain: st
             percentiles[0].alias("median_days"),
             percentiles[1].alias("p90_days"),
             F.max(days).alias("max_days"),
+            F.min("first_lodged").alias("first_lodged"),
+        )
+    )
+
+
+def summarize_timelines(records: DataFrame, dimensions: Sequence[str], grain: str = "quarter") -> DataFrame:
+    """Exact timeline statistics per dimension and lodgement period, with the excluded records beside them."""
+    dated = with_timeline(records).withColumn("period_start", F.trunc("lodgement_date", grain))
+    summary = _statistics(dated, [*dimensions, "period_start"]).drop("first_lodged")
+    return summary.withColumn("before_mandate", F.col("period_start") < MANDATE_DAY)
+
+
+def _by_dimension(records: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
+    labels = stacked({name: F.col(column) for name, column in dimensions.items()}, "dimension", "label")
+    return with_timeline(records).select("*", labels, F.year("lodgement_date").alias("lodgement_year"))
+
+
+def yearly_report(records: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
+    """Volumes, exclusions and timelines per lodgement year and label of each named column, with the coverage caveat."""
+    keys = ["dimension", "label", "lodgement_year"]
+    valid, *exclusions = _TALLIES
+    return _statistics(_by_dimension(records, dimensions), keys).select(
+        *keys,
+        sum(map(F.col, _TALLIES)).alias("application_count"),
+        *exclusions,
+        valid,
+        "mean_days",
+        "median_days",
+        F.coalesce(F.col("first_lodged") < MANDATE_DAY, F.lit(False)).alias("needs_caveat"),
+    )
+
+
+def mix_effects(records: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
+    """Kitagawa's split of each year's change in the mean timeline, per label of each named column.
+
+    `mix_days` comes from the label's changed share and `within_days` from its changed mean. Over a dimension's
+    labels they add up to the whole change. A label that is absent in one of the years takes the other's mean.
+    """
+    year, days, keys = F.col("lodgement_year"), F.col("decision_timeline_days"), ["dimension", "lodgement_year"]
+    cells = _by_dimension(records, dimensions).where(days.isNotNull()).groupBy(*keys, "label")
+    cells = cells.agg(F.count("*").alias("count"), F.avg(days).alias("mean"))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy(*keys))
+    # Each cell stands once in its own year, and once as what came before the next.
+    sides = cells.select(*keys, "label", F.struct("count", "mean", share.alias("share")).alias("cell"))
+    sides = sides.withColumn("ahead", F.explode(F.lit([0, 1]))).withColumn("lodgement_year", year + F.col("ahead"))
+    now, was = (F.max(F.when(F.col("ahead") == ahead, F.col("cell"))) for ahead in (0, 1))
+    paired = sides.groupBy(*keys, "label").agg(now.alias("now"), was.alias("was"))
+
+    share_now, share_was = (F.coalesce(f"{side}.share", F.lit(0.0)) for side in ("now", "was"))
+    mean_now, mean_was = F.coalesce("now.mean", "was.mean"), F.coalesce("was.mean", "now.mean")
+    both_years = F.least(*[F.count(side).over(Window.partitionBy(*keys)) for side in ("now", "was")]) > 0
+    return (
+        paired.withColumn("both_years", both_years)
+        .where("both_years")
+        .select(
+            *keys,
+            "label",
+            F.coalesce("now.count", F.lit(0)).alias("valid_count"),
+            F.coalesce("was.count", F.lit(0)).alias("previous_count"),
+            ((share_now - share_was) * (mean_now + mean_was) / 2).alias("mix_days"),
+            ((mean_now - mean_was) * (share_now + share_was) / 2).alias("within_days"),
+            (year - 1 <= MANDATE_DAY.year).alias("needs_caveat"),
         )
-        .withColumn("before_mandate", F.col("period_start") < MANDATE_DAY)
     )
 
 

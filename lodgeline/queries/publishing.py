@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgeline.operators import dashboard, marts
+from lodgeline.operators.filters import updated_since
 from lodgeline.operators.staging import stage_with_types
 from lodgeline.plans import export, refresh
 from lodgeline.queries import sql_parts as sql
@@ -192,6 +196,60 @@ ORDER BY ALL
 """
 
 
+# The releases of `republish_dashboard`. Each holds the records updated since the day that its provenance names.
+_RELEASES = (
+    export.Provenance(generated_at=datetime(2026, 1, 1, tzinfo=UTC)),
+    export.Provenance(5000, "2025-01-01", generated_at=datetime(2026, 1, 2, tzinfo=UTC)),
+)
+
+
+def republish_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish all records and then, in their place, the recently updated ones; report what the dashboard showed.
+
+    The files go to `<output_dir>/site`, and each release's two detail tables to `<output_dir>/warehouse`.
+    """
+    warehouse = Warehouse(spark, output_dir and f"{output_dir}/warehouse")
+    shown = export.Dashboard(Site(spark, output_dir and f"{output_dir}/site"), "Determined", "Under Assessment")
+    records, reports = stage_with_types(read_raw(spark, data_dir)), []
+    for number, provenance in enumerate(_RELEASES, 1):
+        export.export_records(shown.site, updated_since(records, provenance.updated_from), provenance)
+        summary = shown.summary()
+        for mart, name in (("council", export.COUNCIL_FILE), ("category", export.CATEGORY_FILE)):
+            details = warehouse.replace(f"release_{number}_{mart}_details", shown.detail_table(name))
+            figures = details.agg(F.count("*"), F.coalesce(F.sum("application_count"), F.lit(0))).first()
+            reports.append((number, mart, *summary[:4], shown.mart(name).count(), shown.status(name), *figures))
+    return spark.createDataFrame(
+        reports,
+        "release_number int, mart string, export_generated_at timestamp, snapshot_record_limit bigint, "
+        "application_last_updated_from string, total_applications bigint, file_rows bigint, status_filter string, "
+        "detail_rows bigint, detail_applications bigint",
+    )
+
+
+def _release_sql(number: int, provenance: str, records: str) -> str:
+    both = {
+        "council": (sql.council_mart(records), "Determined"),
+        "category": (sql.category_mart(records), "Under Assessment"),
+    }
+    return " UNION ALL ".join(
+        f"""
+SELECT {number} AS release_number, '{mart}' AS mart, {provenance},
+    (SELECT count(*) FROM {records}) AS total_applications, count(*) AS file_rows, '{status}' AS status_filter,
+    count(*) FILTER (application_status = '{status}') AS detail_rows,
+    coalesce(sum(application_count) FILTER (application_status = '{status}'), 0)::BIGINT AS detail_applications
+FROM ({rows})"""
+        for mart, (rows, status) in both.items()
+    )
+
+
+# Every column of `republish_dashboard` but the time of the export.
+RELEASE_FIGURES_SQL = f"""
+WITH {sql.RECORDS}, recent AS (FROM records WHERE date_last_updated >= DATE '2025-01-01')
+{_release_sql(1, "NULL::BIGINT AS snapshot_record_limit, NULL::VARCHAR AS application_last_updated_from", "records")}
+UNION ALL {_release_sql(2, "5000, '2025-01-01'", "recent")}
+"""
+
+
 def refresh_feed_to_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the newest run that passes the tests from pages to published CSV, and show its council mart.
 

@@ -7,8 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeline.operators import timelines
+from lodgeline.plans.timeline_report import publish_report
 from lodgeline.queries import sql_parts as sql
-from lodgeline.queries.inputs import LAST_DAY, read_records
+from lodgeline.queries.inputs import LAST_DAY, read_deliveries, read_records
+from lodgeline.storage.site import Site
 from lodgeline.storage.warehouse import Warehouse
 
 
@@ -93,3 +95,58 @@ SELECT development_type, lodgement_year, n AS valid_count,
     d[(n * 50 + 99) // 100] AS p50_days, d[(n * 90 + 99) // 100] AS p90_days, d[(n * 95 + 99) // 100] AS p95_days
 FROM sorted
 """
+
+
+def timeline_mix_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each year's change in the mean timeline into a changed mix of councils or work, and change within them."""
+    dimensions = {"council": "council_name", "category": "development_category", "type": "application_type"}
+    return timelines.mix_effects(read_records(spark, data_dir), dimensions)
+
+
+TIMELINE_MIX_EFFECTS_SQL = f"""
+WITH {sql.TIMELINES},
+listed AS (
+    SELECT unnest(['council', 'category', 'type']) AS dimension, year(lodgement_date)::INT AS y, days,
+        unnest([council_name, development_category, application_type]) AS label
+    FROM timelines WHERE days IS NOT NULL),
+cells AS (
+    SELECT dimension, y, label, count(*) AS n, avg(days) AS mean,
+        count(*) / sum(count(*)) OVER (PARTITION BY dimension, y) AS share
+    FROM listed GROUP BY dimension, y, label)
+SELECT coalesce(a.dimension, b.dimension) AS dimension, coalesce(a.y, b.y + 1) AS lodgement_year,
+    coalesce(a.label, b.label) AS label, coalesce(a.n, 0) AS valid_count, coalesce(b.n, 0) AS previous_count,
+    (coalesce(a.share, 0) - coalesce(b.share, 0)) * coalesce((a.mean + b.mean) / 2, a.mean, b.mean) AS mix_days,
+    coalesce((a.mean - b.mean) * (a.share + b.share) / 2, 0) AS within_days,
+    make_date(lodgement_year - 1, 1, 1) < DATE '2021-07-01' AS needs_caveat
+FROM cells a FULL JOIN cells b ON a.dimension = b.dimension AND a.y = b.y + 1 AND a.label IS NOT DISTINCT FROM b.label
+WHERE lodgement_year IN (SELECT y FROM cells INTERSECT SELECT y + 1 FROM cells)
+"""
+
+
+def publish_timeline_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish yearly volumes and timelines by council and category, counting each application once as it now stands.
+
+    The tables go to `<output_dir>/warehouse` and the public file to `<output_dir>/site`.
+    """
+    warehouse = Warehouse(spark, output_dir and f"{output_dir}/warehouse")
+    site = Site(spark, output_dir and f"{output_dir}/site")
+    return publish_report(warehouse, site, read_records(spark, data_dir), read_deliveries(spark, data_dir))
+
+
+PUBLISH_TIMELINE_REPORT_SQL = f"""
+WITH {sql.RECORDS}, {sql.DELIVERIES},
+kept AS (
+    SELECT * FROM (FROM records UNION ALL BY NAME FROM deliveries) WHERE application_number IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY application_number ORDER BY date_last_updated DESC, delivery_id DESC,
+        lodgement_date DESC, decision_date DESC, council_name DESC, development_category DESC) = 1),
+listed AS (
+    SELECT unnest(['council', 'category']) AS dimension, lodgement_date, decision_date - lodgement_date AS days,
+        unnest([{sql.key("council_name")}, {sql.key("development_category")}]) AS label
+    FROM kept)
+SELECT dimension, label, year(lodgement_date)::INT AS lodgement_year, count(*) AS application_count,
+    count(*) - count(lodgement_date) AS missing_lodgement, count(lodgement_date) - count(days) AS missing_decision,
+    count(*) FILTER (days < 0) AS negative_timeline, count(*) FILTER (days >= 0) AS valid_count,
+    avg(days) FILTER (days >= 0) AS mean_days, median(days) FILTER (days >= 0) AS median_days,
+    count(*) FILTER (lodgement_date < DATE '2021-07-01') > 0 AS needs_caveat
+FROM listed GROUP BY 1, 2, 3
+"""

@@ -91,6 +91,14 @@ def test_snapshot_metadata(spark, data_dir):
     assert_matches_sql(metadata.drop("export_generated_at"), publishing.SNAPSHOT_SUMMARY_SQL, data_dir)
 
 
+def test_a_second_release_takes_the_place_of_the_first(spark, awkward_dir, site, tmp_path):
+    report = publishing.republish_dashboard(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(report.drop("export_generated_at"), publishing.RELEASE_FIGURES_SQL, awkward_dir)
+    times = {row.release_number: row.export_generated_at.astimezone(UTC) for row in report.collect()}
+    assert times == {1: datetime(2026, 1, 1, tzinfo=UTC), 2: datetime(2026, 1, 2, tzinfo=UTC)}
+    assert csv_rows(site, export.METADATA_FILE)[0]["snapshot_record_limit"] == "5000" and len(site_contents(site)) == 3
+
+
 def test_detail_tables_without_a_status_list_everything(spark, tmp_path):
     tables = write_tables(tmp_path, raw_applications=[record("a"), record("b", status="Withdrawn")])
     listed = publishing.dashboard_detail_tables(spark, tables, status=None).where("mart = 'council'")

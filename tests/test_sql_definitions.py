@@ -63,4 +63,5 @@ def test_query_matches_its_sql(request, comparisons, tables, name):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINITIONS])
 def test_query_without_sql_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == (1 if name == "snapshot_metadata" else 0)
+    rows = QUERIES[name](spark, empty_dir).collect()
+    assert len(rows) == {"snapshot_metadata": 1, "republish_dashboard": 4}.get(name, 0)

@@ -28,7 +28,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeline.llm.columns import map_texts, text_or_empty, unused_name
+from lodgeline.llm.arrays import to_structs
+from lodgeline.llm.columns import map_texts, text_or_empty, unused_name, with_fields
 from lodgeline.operators.joins import join_lookup
 from lodgeline.storage.scratch import materialize
 
@@ -135,18 +136,32 @@ def _encode_across_tasks(texts: DataFrame, bpe: ByteBpe, segment_characters: int
     return materialize(gathered.select("key", join_segments("segments.ids").alias("ids")), "long-encodings")
 
 
-def encode_texts(docs: DataFrame, bpe: ByteBpe, segment_characters: int = 1 << 16) -> DataFrame:
+def _decode_rows(rows: pa.Array, bpe: ByteBpe) -> pa.Array:
+    return pa.array([bpe.decode(ids.values.to_numpy().tolist()) for ids in rows], pa.binary())
+
+
+def encode_texts(
+    docs: DataFrame, bpe: ByteBpe, round_trip: bool = False, segment_characters: int = 1 << 16
+) -> DataFrame:
     """Add the `token_ids` of each whole text; a null or empty text has none. Repeated rows get the same ids.
 
-    Only texts of more than `segment_characters` are shuffled.
+    With `round_trip`, the ids are also `decoded` again, in the same Python worker, which takes half the memory of
+    a separate `decoded_bytes`. Only texts of more than `segment_characters` are shuffled.
     """
-    docs, text = docs.drop("token_ids"), text_or_empty("text")
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def with_decoding(rows: pa.Array) -> pa.Array:
+        return to_structs(token_ids=rows, decoded=_decode_rows(rows, bpe))
+
+    def result(ids: Column) -> Column:
+        return with_decoding(ids) if round_trip else F.struct(ids.alias("token_ids"))
+
+    text, key, ids = text_or_empty("text"), unused_name(docs, "key"), unused_name(docs, "ids")
     is_long = (F.octet_length(text) > segment_characters) & (F.length(text) > segment_characters)
-    key = unused_name(docs, "key")
     long_docs = docs.where(is_long).withColumn(key, F.sha2(text, 256))
     encodings = _encode_across_tasks(long_docs.select(key, text).toDF("key", "text"), bpe, segment_characters)
-    long_docs = join_lookup(long_docs, encodings.toDF(key, "token_ids"), [key]).drop(key)
-    return docs.where(~is_long).withColumn("token_ids", _encoded("text", bpe)).union(long_docs)
+    long_docs = with_fields(join_lookup(long_docs, encodings.toDF(key, ids), [key]), result(F.col(ids)))
+    return with_fields(docs.where(~is_long), result(_encoded("text", bpe))).union(long_docs.drop(key, ids))
 
 
 def decoded_bytes(token_ids: Column | str, bpe: ByteBpe) -> Column:
@@ -154,6 +169,6 @@ def decoded_bytes(token_ids: Column | str, bpe: ByteBpe) -> Column:
 
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        return pa.array([bpe.decode(ids.values.to_numpy().tolist()) for ids in rows], pa.binary())
+        return _decode_rows(rows, bpe)
 
     return decode(F.coalesce(token_ids, F.array().cast("array<int>")))

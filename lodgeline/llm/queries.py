@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeline.llm.byte_bpe import ByteBpe, decoded_bytes, encode_texts
+from lodgeline.llm.byte_bpe import ByteBpe, encode_texts
 from lodgeline.llm.embedding_dedup import link_embeddings
 from lodgeline.llm.exact_dedup import exact_duplicate_groups
 from lodgeline.llm.html_text import extract_text
@@ -97,11 +97,11 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     bpe = ByteBpe(tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    return encode_texts(_table(spark, data_dir).select("doc_id", "text"), bpe).select(
+    return encode_texts(_table(spark, data_dir).select("doc_id", "text"), bpe, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded_bytes("token_ids", bpe), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

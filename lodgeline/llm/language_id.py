@@ -1,8 +1,8 @@
 """Language identification by averaged subword embeddings and a linear softmax (Joulin et al., EACL 2017).
 
 A text's subwords are the runs of one to four characters in its words, each word with a mark at both ends. Their
-embeddings are found by hashing. Texts that were kept out of the descent then set the softmax's temperature, and the
-score below which a prediction is rejected.
+embeddings are found by hashing. Texts that were kept out of the descent then set the softmax's temperature, and when
+a prediction is rejected: if its score is too low, or if too few of the text's subwords are known.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeline.llm.arrays import bounds_of, ranges, reduce_rows, to_structs
@@ -54,10 +54,11 @@ class LanguageModel:
     embeddings: np.ndarray
     output: np.ndarray
     temperature: float = 1.0
-    reject_below: float = 0.5
+    least_score: float = 0.5
+    least_known: float = 0.5
 
     def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's logits before calibration, and whether it has any letter."""
+        """Each text's logits before calibration, and the share of its subwords that are known; NaN if it has none."""
         words = Words(texts, str.isalpha)
         vocabulary = pa.array(words.hashes()).dictionary_encode()
         codes, examples = vocabulary.indices.to_numpy(), np.empty(len(vocabulary.dictionary), np.int64)
@@ -67,15 +68,18 @@ class LanguageModel:
         word_sums = reduce_rows(np.add, sum(self.embeddings.take(row, axis=0) for row in buckets), bounds)
         sums = reduce_rows(np.add, word_sums.astype(np.float64).take(codes, axis=0), words.bounds)
         counts = reduce_rows(np.add, np.diff(bounds)[codes], words.bounds) * len(buckets)
-        return sums / np.maximum(counts, 1)[:, None] @ self.output, counts > 0
+        known_in_word = reduce_rows(np.add, np.count_nonzero(self.embeddings[buckets, 0], axis=0), bounds)
+        known = reduce_rows(np.add, known_in_word[codes], words.bounds) / np.where(counts, counts, np.nan)
+        return sums / np.maximum(counts, 1)[:, None] @ self.output, known
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """Structs of `lang_pred`, `score` and `rejected`."""
-        logits, has_letters = self.logits(texts)
+        logits, known = self.logits(texts)
         chances = _softmax(logits / self.temperature)
-        languages = np.where(has_letters, np.array(self.languages)[chances.argmax(axis=1)], UNDETERMINED)
+        languages = np.where(np.isnan(known), UNDETERMINED, np.array(self.languages)[chances.argmax(axis=1)])
         scores = np.where(languages != UNDETERMINED, chances.max(axis=1), 0.0)
-        return to_structs(lang_pred=pa.array(languages), score=scores, rejected=scores < self.reject_below)
+        rejected = (scores < self.least_score) | (known < self.least_known)
+        return to_structs(lang_pred=pa.array(languages), score=scores, rejected=rejected)
 
     def descend(self, texts: pa.Array, answers: np.ndarray, rate: float) -> None:
         """One step of gradient descent on a batch's cross-entropy."""
@@ -94,8 +98,9 @@ class LanguageModel:
         self.output -= rate / len(texts) * averages.T @ errors
 
     def calibrate(self, texts: pa.Array, answers: np.ndarray, precision: float) -> None:
-        """Fit the temperature, and set the lowest threshold over 0.5 at which accepted answers reach `precision`."""
-        logits = np.concatenate([self.logits(part)[0] for part in slices(texts)])
+        """Fit the temperature, and set the lowest score over 0.5 at which accepted answers reach `precision`."""
+        logits, known = map(np.concatenate, zip(*map(self.logits, slices(texts))))
+        self.least_known = min(float(np.nanquantile(known, 1 - precision)), self.least_known)
         # As in Platt's scaling, a little doubt in the answers keeps a faultless sample from demanding certainty.
         doubt = 1 / (len(texts) + 2)
         targets = np.eye(len(self.languages))[answers] * (1 - doubt) + doubt / len(self.languages)
@@ -107,37 +112,43 @@ class LanguageModel:
         surest_first = np.argsort(-scores, kind="stable")
         right = np.cumsum((logits.argmax(axis=1) == answers)[surest_first])
         precise = scores[surest_first][right >= precision * np.arange(1, len(texts) + 1)]
-        self.reject_below = max(float(precise.min(initial=1)), self.reject_below)
+        self.least_score = max(float(precise.min(initial=1)), self.least_score)
 
 
-def _training_excerpts(labelled: DataFrame, max_examples: int) -> pa.Table:
-    text = text_or_empty("text")
-    rows = labelled.select(F.col("lang").cast("string").alias("lang"), text.alias("text"), F.xxhash64(text).alias("lot"))
-    length = F.get(F.lit(list(_EXCERPT_CHARACTERS)), F.pmod(F.hash("lot"), F.lit(len(_EXCERPT_CHARACTERS))))
-    start = F.pmod(F.xxhash64("lot"), F.greatest(F.length("text") - length + 1, F.lit(1))) + 1
-    excerpts = rows.withColumn("text", F.substring("text", start.cast("int"), length))
-    return balanced_sample(excerpts, "lang", F.col("lot"), max_examples).where(F.col("text").rlike(r"\p{L}")).toArrow()
+def _training_excerpts(labelled: DataFrame, max_texts: int) -> pa.Table:
+    """Rows of `lot`, `lang` and `text`, in a fixed order. The excerpts of one text share its lot."""
+
+    def excerpt(length: Column) -> Column:
+        start = F.pmod(F.xxhash64("lot", length), F.greatest(F.length("text") - length + 1, F.lit(1)))
+        return F.substring("text", start.cast("int") + 1, length)
+
+    rows = labelled.select(F.col("lang").cast("string").alias("lang"), text_or_empty("text").alias("text"))
+    rows = rows.withColumn("lot", F.xxhash64("text"))
+    rows = rows.select("lot", "lang", F.transform(F.lit(list(_EXCERPT_CHARACTERS)), excerpt).alias("excerpts"))
+    sample = balanced_sample(rows, "lang", F.col("lot"), max_texts)
+    excerpts = sample.select("lot", "lang", F.explode("excerpts").alias("text")).where(F.col("text").rlike(r"\p{L}"))
+    return excerpts.distinct().orderBy(excerpts.columns).toArrow()
 
 
 def train_language_model(
-    labelled: DataFrame, max_examples: int = 20_000, precision: float = 0.99, steps: int = 1000, batch_size: int = 32
+    labelled: DataFrame, max_texts: int = 8000, precision: float = 0.99, steps: int = 1000, batch_size: int = 32
 ) -> LanguageModel:
     """Fit a model to rows of `text` and `lang`, by stochastic gradient descent at a falling rate.
 
-    At most `max_examples` rows are drawn, evenly from the languages, and each gives one excerpt of up to 512
+    At most `max_texts` rows are drawn, evenly from the languages, and each gives six excerpts of 16 to 512
     characters from anywhere in it. Repeated texts count once. Null languages and excerpts without letters are left
-    out, and if nothing remains the model always answers `und`. A fifth of the examples serve for calibration, unless
-    there are fewer than 100. Answers that aren't rejected are right in about `precision` of such examples.
+    out, and if nothing remains the model always answers `und`. A fifth of the texts serve for calibration, unless
+    there are fewer than 100. Answers that aren't rejected are right for about `precision` of their excerpts.
     """
-    examples = _training_excerpts(labelled, max_examples).group_by(["lot", "lang", "text"]).aggregate([])
-    examples = examples.sort_by([("lot", "ascending"), ("lang", "ascending")])
+    examples = _training_excerpts(labelled, max_texts)
+    lots, sources = np.unique(examples["lot"].to_numpy(), return_inverse=True)
     languages, answers = np.unique(examples["lang"].to_pylist(), return_inverse=True)
     languages, texts = languages.tolist() or [UNDETERMINED], examples["text"].combine_chunks()
 
     generator = np.random.default_rng(0)
     output = generator.normal(scale=_DIMENSIONS**-0.5, size=(_DIMENSIONS, len(languages)))
     model = LanguageModel(languages, np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32), output)
-    kept_out = (np.arange(len(texts)) % _CALIBRATION_EVERY == 0) & (len(texts) >= _LEAST_FOR_CALIBRATION)
+    kept_out = (sources % _CALIBRATION_EVERY == 0) & (len(lots) >= _LEAST_FOR_CALIBRATION)
     for step in range(steps if len(texts) else 0):
         batch = generator.choice(np.flatnonzero(~kept_out), batch_size)
         model.descend(texts.take(batch), answers[batch], rate=0.5 * (1 - step / steps))

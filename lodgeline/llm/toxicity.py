@@ -59,7 +59,7 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(copies.select("doc_id")), "doc_id", "left_anti")
 
 
-def toxic_words(sample: DataFrame, min_lift: float = 20) -> list[str]:
+def toxic_words(sample: DataFrame, min_lift: float = 8) -> list[str]:
     """The words that set apart the `toxic` texts of a bounded sample.
 
     Such a word is `min_lift` times as frequent in them as in the others. That must be beyond chance either for the
@@ -77,17 +77,19 @@ def toxic_words(sample: DataFrame, min_lift: float = 20) -> list[str]:
         return toxic / all_toxic >= min_lift * clean / all_clean
 
     def log_likelihood_ratio(toxic: Column, clean: Column) -> Column:
-        rate = (toxic + clean) / (all_toxic + all_clean)
+        rate = F.nullif(toxic + clean, F.lit(0)) / (all_toxic + all_clean)
         return toxic * F.ln(toxic / all_toxic / rate) + F.coalesce(clean * F.ln(clean / all_clean / rate), F.lit(0))
 
     ended = F.concat("word", F.lit(" "))
     forms = F.array_distinct(F.array(ended, *[F.left(ended, F.lit(length)) for length in STEM_LENGTHS]))
-    own, pooled = (F.col("in_toxic"), F.col("in_clean")), (F.col("pooled_toxic"), F.col("pooled_clean"))
-    by_form = Window.partitionBy("form")
+    by_form, pooled = Window.partitionBy("form"), (F.col("pooled_toxic"), F.col("pooled_clean"))
+    # A stem is judged without its commonest word, or one insult would taint all words that begin like it.
+    commonest = F.when(F.col("form") != ended, F.max("in_toxic").over(by_form)).otherwise(0)
     cues = (
         counts.withColumn("form", F.explode(forms))
-        .withColumns({f"pooled_{side}": F.sum(f"in_{side}").over(by_form) for side in ("toxic", "clean")})
-        .where(is_lopsided(*own) & is_lopsided(*pooled))
+        .withColumn("pooled_toxic", F.sum("in_toxic").over(by_form) - commonest)
+        .withColumn("pooled_clean", F.sum("in_clean").over(by_form))
+        .where(is_lopsided(F.col("in_toxic"), F.col("in_clean")) & is_lopsided(*pooled))
         .where(log_likelihood_ratio(*pooled) > math.log(tested / _FALSE_CUE_CHANCE))
     )
     return sorted({row.word for row in cues.select("word").collect()})
@@ -130,10 +132,12 @@ def _tagged_windows(texts: pa.Array, spans: pa.ListArray) -> pa.RecordBatch:
 
     positions = np.arange(len(words)) - words.bounds[words.text_of_word]
     bounds = np.append(np.flatnonzero(positions % _WINDOW_WORDS == 0), len(words))
+    features = word_features(words)
+    contents = RangeHashes((features.sum(axis=0) + tags).view(np.uint64))
     return pa.record_batch(
         {
-            "lot": RangeHashes(words.hashes()).of(bounds[:-1], bounds[1:]).view(np.int64),
-            "features": to_lists(word_features(words).T.ravel().astype(np.int32), bounds * FEATURES_PER_WORD),
+            "lot": contents.of(bounds[:-1], bounds[1:]).view(np.int64),
+            "features": to_lists(features.T.ravel().astype(np.int32), bounds * FEATURES_PER_WORD),
             "tags": to_lists(tags.astype(np.int8), bounds),
             "has_span": reduce_rows(np.maximum, tags, bounds),
         }
@@ -212,7 +216,11 @@ def train_toxicity_model(marked: DataFrame, max_windows: int = 40_000, max_docum
         curvature = (rows.T * chances * (1 - chances)) @ rows + _PRIOR_STRENGTH * np.eye(len(prior))
         step = np.linalg.solve(curvature, slope)
         weights = weights + step / max(2, 2 * np.abs(step).max())
-    return ToxicityModel(tagger, tuple(weights.tolist()))
+    constant, of_evidence, of_length = weights.tolist()
+    if of_length > 0:
+        # More harmless words are never a reason for a higher score, so such a weight counts as at a typical length.
+        constant, of_length = constant + of_length * float(np.median(rows[:, 2])), 0.0
+    return ToxicityModel(tagger, (constant, of_evidence, of_length))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

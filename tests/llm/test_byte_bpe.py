@@ -17,7 +17,8 @@ from lodgeline.llm.vocabularies import tokenizer_file
 from tests.comparing import assert_same_rows
 from tests.llm.building import assert_clashing_columns_intact, documents, prose, with_clashing_columns
 
-FRAGMENTS = [*"as1.'= \n\t\x1c\x85\xa0é́中🙂\U000e0080", "'ll", "'re", "the", "0000", "aaaa", "    ", "\n\n\n", "===="]
+FRAGMENTS = [*"as1.'= \n\t\x1c\x85\xa0é́中🙂\U000e0080"]
+FRAGMENTS += ["'ll", "'re", "the", "0000", "aaaa", "    ", "\n\n\n", "===="]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join) | st.text()
 
 

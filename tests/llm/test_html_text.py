@@ -22,15 +22,18 @@ LAYOUTS = {
     "<dl><dt>term<dd>meaning<dt>next</dl>": "term\n    meaning\nnext",
     "said<blockquote><p>a<p>b</blockquote>": "said\n\n    a\n\n    b",
     "<pre>\n  if a:\n    <b>b</b>\n</pre>after": "  if a:\n    b\n\nafter",
-    "<table><tr><th>Name<th>Age<tr><td>Alexandra<td>7<tr><td><td>12</table>": "Name       Age\nAlexandra  7\n           12",
+    "<table><tr><th>Name<th>Age<tr><td>Alexandra<td>7<tr><td><td>12</table>": (
+        "Name       Age\nAlexandra  7\n           12"
+    ),
     "<table><td colspan=2>wide cell<td>c<tr><td rowspan=2>a<td>b<td>c<tr><td>d<br>e<td>f": (
         "wide cell  c\na  b       c\n   d       f\n   e"
     ),
     "<table><caption>Cap<tfoot><td>end<tbody><td>中文<td>x<tr><td>ab<td>y</table>": "Cap\n中文  x\nab    y\nend",
     "<table>stray<tr><td>a<table><td>b<td>c</table><td>d</table>": "stray\n\na     d\n\nb  c",
-    "<head><title>t</title><style>p{}</style><script>'</p>'</script>shown<!-- no --><template><p>no</template>": "shown",
+    "<head><title>t</title><script>'</p>'</script>shown<!-- no --><template><p>no</template>": "shown",
     "<p hidden>no<p style='DISPLAY: none !important'>no<p>yes": "yes",
-    "<style>.ad, #top {display:none} @media print {p {display:none}}</style><p class='x ad'>no<p id=top>no<p>yes": "yes",
+    "<style>.ad, #top {display:none}</style><p class='x ad'>no<p id=top>no<p>yes": "yes",
+    "<style>@media print {p {display:none}} /* p {display:none} */</style><p>yes": "yes",
     "<div style='visibility:hidden'>no <b style='visibility:visible'>yes</b></div>": "yes",
     "<details><summary>more</summary>no</details><details open>yes</details><dialog>no</dialog>": "more\nyes",
     "<b><p>one</b> two</p><svg><title/><text>three</text></svg>": "one two\n\nthree",
@@ -45,10 +48,11 @@ def test_layout(markup):
 
 
 TAGS = "p div b a ul ol li dl dd table caption tbody tr td th pre h1 h2 br blockquote select option svg body".split()
+SOUP = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "", "/")] + ["<td rowspan=2 colspan=2>"]
 
 
 @settings(max_examples=1000, deadline=None, database=None)
-@given(st.lists(st.sampled_from([f"<{slash}{tag}>" for tag in TAGS for slash in ("", "", "/")] + ["<td rowspan=2 colspan=2>"])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_tag_soup_loses_or_repeats_a_word(tags):
     markup = "".join(f"{tag} w{index} " for index, tag in enumerate(tags))
     assert sorted(re.findall(r"w\d+", render_page(markup))) == sorted(f"w{index}" for index in range(len(tags)))

@@ -59,7 +59,8 @@ def test_classes_are_those_of_all_pairs(request, spark, crowded):
     texts = families()
     vectors = tf_idf_by_hand(texts)
     pairs = itertools.combinations(range(len(texts)), 2)
-    names = smallest_reachable(range(len(texts)), [(a, b) for a, b in pairs if similarity(vectors[a], vectors[b]) >= 0.8])
+    links = [(one, other) for one, other in pairs if similarity(vectors[one], vectors[other]) >= 0.8]
+    names = smallest_reachable(range(len(texts)), links)
     sizes = Counter(names.values())
     assert 20 < max(sizes.values()) < 90
 
@@ -99,7 +100,7 @@ def test_odd_rows_leave_one_row_per_class(spark):
 
 def test_tiles_are_bounded_and_bring_each_pair_together_once_except_within_the_core(spark):
     nodes = spark.range(60).toDF("node")
-    members = nodes.select("node", F.lit(1).alias("group"), (nodes.node < 25).alias("in_core"), F.lit(0.1).alias("load"))
+    members = nodes.withColumns({"group": F.lit(1), "in_core": nodes.node < 25, "load": F.lit(0.1)})
 
     def list_pairs(tile):
         ends = tile.rows["node"].to_numpy()[np.argwhere(tile.due_pairs())]

@@ -38,7 +38,8 @@ def fewest_bins(lengths: list[int], capacity: int, rooms: tuple[int, ...] = ())
     if not lengths:
         return len(rooms)
     first, *rest = lengths
-    options = {tuple(sorted((*rooms[:at], room - first, *rooms[at + 1 :]))) for at, room in enumerate((*rooms, capacity))}
+    choices = enumerate((*rooms, capacity))
+    options = {tuple(sorted((*rooms[:at], room - first, *rooms[at + 1 :]))) for at, room in choices}
     return min(fewest_bins(rest, capacity, option) for option in options if option[0] >= 0)
 
 
@@ -127,7 +128,8 @@ def test_sequences_hold_their_pieces_ids_in_order(spark):
 
 
 def test_many_equal_pieces_each_get_a_place_of_their_own(spark):
-    pieces = spark.range(5000).select(F.when(F.col("id") < 4000, 3).otherwise(7).alias("length"), F.lit(1).alias("offset"))
+    length = F.when(F.col("id") < 4000, 3).otherwise(7)
+    pieces = spark.range(5000).select(length.alias("length"), F.lit(1).alias("offset"))
     packed = pack_pieces(with_clashing_columns(pieces), 10).collect()
     assert (len(packed), assert_gapless(packed, 10)) == (5000, 2000)
     assert_clashing_columns_intact(packed)

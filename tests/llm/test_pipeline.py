@@ -45,7 +45,8 @@ def test_each_stage_takes_out_what_was_planted_for_it_even_if_work_is_lost(spark
         assert_clashing_columns_intact(kept)
 
     texts = dict(rows) | {302: prose(302, 300)}
-    assert sorted(row[:4] for row in kept) == [(i, texts[i], texts[i] and len(texts[i]), "own") for i in sorted(expected)]
+    wanted = [(doc_id, texts[doc_id], texts[doc_id] and len(texts[doc_id]), "own") for doc_id in sorted(expected)]
+    assert sorted(row[:4] for row in kept) == wanted
     assert sorted(row.doc_id for row in packed.where("piece = 0").collect()) == sorted(expected)
 
 

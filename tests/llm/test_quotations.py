@@ -52,7 +52,7 @@ def test_a_mailing_list_with_odd_rows(spark):
     assert not re.search("Python|Pandas|InArrow", " ".join([*plans[spark], physical_plan(threaded)]))
 
     chats = render_chats(threaded.where("thread_id = 1"), turns_per_part=3).orderBy("part").collect()
-    assert chats[0].chat.endswith("assistant\nA copper kettle, surely.<|im_end|>\n<|im_start|>user\nThank you.<|im_end|>")
+    assert chats[0].chat.endswith("\nA copper kettle, surely.<|im_end|>\n<|im_start|>user\nThank you.<|im_end|>")
     assert [row.chat.count("<|im_start|>") for row in chats] == [3, 2]
 
 

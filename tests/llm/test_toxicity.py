@@ -57,7 +57,8 @@ def test_marked_spans_teach_context_and_odd_rows_are_scored(spark):
         return f"{before}{phrase} {prose(-seed - 1000, 9)}", spans, seed % 3 == 0
 
     schema = "text string, spans array<struct<start: int, end: int>>, toxic boolean"
-    model = train_toxicity_model(small_table(spark, [*map(example, range(600)), (None, [(5, 99), None], None)], schema))
+    examples = [*map(example, range(600)), (None, [(5, 99), None], None)]
+    model = train_toxicity_model(small_table(spark, examples, schema))
     long = prose(1, 200_000)
     texts = ["🙂 you ROTTEN turnip!", "a boiled turnip, a rotten plank", None, "", "?!", long, f"{long} rotten turnip"]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), (7, texts[0])]))

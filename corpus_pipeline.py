@@ -57,9 +57,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per piece of a document, with its ids and its place in a sequence. A null text is just the end mark."""
-    return pack_pieces(cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER))).select(
-        "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset", "token_ids"
-    )
+    packed = pack_pieces(cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER)))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "token_ids")
 
 
 STAGES = [

@@ -12,7 +12,14 @@ from lodgeline.operators.joins import union_all
 from lodgeline.operators.labels import allowed_values
 from lodgeline.operators.staging import STAGED_FIELDS, stage_applications, stage_categories, stage_with_types
 from lodgeline.queries import sql_parts as sql
-from lodgeline.queries.inputs import SNAPSHOT_DAY, read_applications, read_deliveries, read_pages, read_raw, read_records
+from lodgeline.queries.inputs import (
+    SNAPSHOT_DAY,
+    read_applications,
+    read_deliveries,
+    read_pages,
+    read_raw,
+    read_records,
+)
 from lodgeline.sources.envelopes import raw_records
 from lodgeline.sources.tables import read_table
 from lodgeline.storage.scratch import materialize

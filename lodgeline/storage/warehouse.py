@@ -27,18 +27,22 @@ from pyspark.sql.types import StructType
 
 from lodgeline.errors import CommitConflictError, LodgelineError, MissingTableError
 from lodgeline.operators.joins import broadcast_if_small
+from lodgeline.operators.skew import estimated_bytes
 from lodgeline.session import run_together
 from lodgeline.storage.buckets import FOLDER_PREFIX, SALT, Bucketing, buckets_for
 from lodgeline.storage.files import Folder
 from lodgeline.storage.scratch import materialize, scratch_path
 
-# Options under which each format gives back what was written. CSV can't tell empty text from null.
+# Options under which each format gives back what was written.
 FORMAT_OPTIONS: dict[str, dict[str, Any]] = {
     "parquet": {},
     "text": {},
     "json": {"ignoreNullFields": False},
 }
 
+# An appended table with this many folders has the smaller half of them rewritten as one.
+MAX_APPENDED_PARTS = 64
+
 _commit_lock = threading.Lock()
 
 
@@ -68,7 +72,7 @@ class Tables:
         return self._notes.get(key)
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold the table's files, oldest first."""
+        """The folders that hold the table's files."""
         if not self.has(name):
             raise MissingTableError(f"There is no table '{name}' in {self._root}; run the job that writes it.")
         return [f"{self._root}/{name}/{part}" for part in self._tables[name]["parts"]]
@@ -121,6 +125,8 @@ class Update(Tables):
         if not self.has(name):
             return self.replace(name, rows, file_format)
         self._check_extension(name, rows, file_format, key=None)
+        if len(self.folders(name)) >= MAX_APPENDED_PARTS:
+            self._merge_smaller_parts(name)
         return self._write(name, rows, file_format, self._tables[name]["parts"])
 
     def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
@@ -153,6 +159,13 @@ class Update(Tables):
         self._tables[name] = {"format": file_format, "schema": rows.schema.jsonValue(), "parts": [*kept_parts, part]}
         return self._load(name, [folder])
 
+    def _merge_smaller_parts(self, name: str) -> None:
+        table = self._tables[name]
+        folders = dict(zip(table["parts"], self.folders(name)))
+        by_size = sorted(folders, key=lambda part: estimated_bytes(self._load(name, [folders[part]])))
+        smaller = [folders.pop(part) for part in by_size[: len(by_size) // 2]]
+        self._write(name, self._load(name, smaller), table["format"], kept_parts=list(folders))
+
     def _deal_out(self, name: str, rows: DataFrame, key: str) -> None:
         bucketing = Bucketing(key, buckets_for(rows))
         self._write_buckets(name, bucketing.salted(rows), bucketing, kept_parts=[])

@@ -83,6 +83,15 @@ def test_a_hot_key_is_dealt_over_buckets_and_still_replaced_whole(spark, tmp_pat
     assert warehouse.read("state").count() == 2001
 
 
+def test_many_appends_leave_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("lodgeline.storage.warehouse.MAX_APPENDED_PARTS", 4)
+    for number in range(7):
+        with warehouse.update() as update:
+            assert update.append("numbers", spark.range(number, number + 1)).count() == 1
+    assert_same_rows(warehouse.read("numbers"), spark.range(7))
+    assert len(warehouse.tables().folders("numbers")) == 4
+
+
 def test_added_rows_must_fit_the_table(spark, warehouse):
     warehouse.replace("numbers", spark.range(1))
     with pytest.raises(LodgelineError, match="must match"), warehouse.update() as update:

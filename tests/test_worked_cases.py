@@ -91,8 +91,10 @@ def test_the_checklist_and_its_audits(spark, eight_records):
         "unknown_statuses": 1,
         "before_mandate": 2,
     }
-    assert_same_rows(audits.audit_date_order(spark, eight_records), [("Alder", 5, 1, 0, 1, 0), ("Birch", 0, 0, 1, 0, 0)])
-    assert_same_rows(audits.audit_duplicates(spark, eight_records), [("Alder", 7, 1, 0, 1, 0), ("Birch", 1, 0, 0, 0, 0)])
+    date_order = audits.audit_date_order(spark, eight_records)
+    assert_same_rows(date_order, [("Alder", 5, 1, 0, 1, 0), ("Birch", 0, 0, 1, 0, 0)])
+    duplicates = audits.audit_duplicates(spark, eight_records)
+    assert_same_rows(duplicates, [("Alder", 7, 1, 0, 1, 0), ("Birch", 1, 0, 0, 0, 0)])
     fanout = audits.profile_category_fanout(spark, eight_records)
     assert_same_rows(fanout, [(0, 1, 0.125, 0), (1, 6, 0.75, 6), (2, 1, 0.125, 2)])
 
@@ -129,10 +131,12 @@ def test_charts_are_largest_first_with_ties_by_label_and_rankings_stop_at_twenty
     assert publishing.topk_categories(spark, data).collect() == [("N20", 3), ("N21", 3), *singles[:18]]
     assert publishing.topk_councils(spark, data, "Determined").collect() == singles[:20]
     assert publishing.topk_categories(spark, data, "Withdrawn").collect() == [("N21", 2)]
-    assert publishing.agg_status_totals(spark, data).collect() == [("Determined", 23), ("Cancelled", 2), ("Withdrawn", 2)]
+    statuses = publishing.agg_status_totals(spark, data)
+    assert statuses.collect() == [("Determined", 23), ("Cancelled", 2), ("Withdrawn", 2)]
     assert publishing.agg_type_totals(spark, data).collect()[1:] == [("Appeal", 2), ("Review", 2)]
-    bars = publishing.dashboard_charts(spark, data).where("chart = 'council' AND position = 1").drop("chart", "position")
-    assert_same_rows(bars, [(None, "N20", 3), ("Determined", "N00", 1), ("Withdrawn", "N22", 2), ("Cancelled", "N20", 2)])
+    bars = publishing.dashboard_charts(spark, data).where("chart = 'council' AND position = 1")
+    tallest = [(None, "N20", 3), ("Determined", "N00", 1), ("Withdrawn", "N22", 2), ("Cancelled", "N20", 2)]
+    assert_same_rows(bars.drop("chart", "position"), tallest)
 
 
 def test_links_between_applications_on_the_same_land(spark, tmp_path):
@@ -159,7 +163,7 @@ def test_a_shift_towards_a_slow_council_is_a_mix_effect(spark, tmp_path):
 
 
 def test_the_report_counts_each_application_once_and_survives_a_failed_run(spark, tmp_path, monkeypatch):
-    records = [dated("a", "2021-08-01", None), dated("b", "2021-06-01", "2021-06-05", " ALDER "), dated(None, None, None)]
+    records = [dated("a", "2021-08-01", None), dated("b", "2021-06-01", "2021-06-05", " ALDER "), record(None)]
     decided = delivery(1, "a", LodgementDate="2021-08-01", DeterminationDate="2021-08-08")
     data = write_tables(tmp_path / "data", raw_applications=records, application_updates=[decided])
     report = timelines.publish_timeline_report(spark, data, str(tmp_path)).where("dimension = 'council'")

@@ -47,6 +47,11 @@ def parse_compact_date(text: Column) -> Column:
     return _parse_rearranged(text, r"\A(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3")
 
 
+def calendar_day(day: date | None) -> Column:
+    """A date literal. `lit` fails for years before 1000, which mistyped dates can have."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def wall_clock(moment: datetime) -> Column:
     """A zone-less timestamp literal. `lit` would read the value in the local time zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

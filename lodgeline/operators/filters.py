@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lodgeline.functions.dates import wall_clock
+from lodgeline.functions.dates import calendar_day, wall_clock
 from lodgeline.operators.joins import union_all
 from lodgeline.schemas import INPUT_TABLES
 from lodgeline.storage.scratch import materialize
@@ -53,7 +53,7 @@ def _meets(request: Mapping[str, Any]) -> Column:
     for name, column in _RANGES.items():
         for end, compare in (("from", operator.ge), ("to", operator.le)):
             if (bound := request.get(f"{name}_{end}")) is not None:
-                conditions.append(compare(F.col(column), F.lit(bound)))
+                conditions.append(compare(F.col(column), calendar_day(bound) if isinstance(bound, date) else bound))
     return reduce(operator.and_, conditions, F.lit(True))
 
 

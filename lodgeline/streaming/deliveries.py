@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeline.functions.dates import hours_between
+from lodgeline.functions.dates import calendar_day, hours_between
 from lodgeline.functions.rows import names_that_hold
 from lodgeline.operators import history
 from lodgeline.operators.checks import any_of, category_faults, field_faults
@@ -56,7 +56,8 @@ def _enter_in_ledger(
     """
     unknown = rows.distinct()
     if update.has(ledger):
-        same_days = update.read(ledger).where(F.col(day).between(*rows.agg(F.min(day), F.max(day)).first()))
+        first, last = map(calendar_day, rows.agg(F.min(day), F.max(day)).first())
+        same_days = update.read(ledger).where(F.col(day).between(first, last))
         unknown = join_null_safe(unknown, same_days.select(*keys), keys, "left_anti")
     return update.append(ledger, unknown.sortWithinPartitions(day))
 

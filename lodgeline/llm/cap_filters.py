@@ -1,103 +1,126 @@
-"""Spherical-cap filters from a random product code (Becker, Ducas, Gama and Laarhoven, SODA 2016).
+"""Spherical-cap filters from random product codes (Becker, Ducas, Gama and Laarhoven, SODA 2016).
 
 A rotated vector is cut into parts, and a filter direction is any choice of one random codeword per part. There are
 far too many directions to try, but the ones closest to a vector can be listed from the best codewords of each part.
+The directions of one code share codewords and so tend to fail together, which is why several short lists are taken
+from independent codes, and not one long list.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field
 
 import numpy as np
 
-# With this many directions per vector, a vector meets about one unrelated vector in all its filters.
-_DIRECTIONS_PER_VECTOR = 1000
-_MOST_CODEWORDS = 2048
+from lodgeline.llm.arrays import bounds_of
+from lodgeline.llm.words import scramble
+
+# With this many directions per vector in each code, few vectors ever meet an unrelated one in a filter.
+_DIRECTIONS_PER_VECTOR = 5000
+_MOST_CODEWORDS = 4096
 _LEAST_PART_WIDTH = 8
+_LEAST_FILTERS = 8
+# Caps are so high that this share of the vectors pass more than the least number of filters.
+_SHARE_WITH_MORE = 0.2
 _TRIAL_PAIRS = 2000
 _ROWS_AT_ONCE = 500
 
 
-@dataclass(frozen=True)
-class CapFilters:
-    """A code of `codewords ** parts` directions for vectors of any length.
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """Non-zero vectors at length 1 in double precision, however large or small they were."""
+    scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
-    A vector passes every filter whose direction it exceeds by `height` standard deviations. If those are fewer
-    than `least_filters`, its own height is lowered until it has that many.
-    """
 
-    parts: int
-    codewords: int
-    height: float = math.inf
-    least_filters: int = 1
-    seed: int = 0
-
-    def codebooks(self, dimensions: int) -> np.ndarray:
-        """Per part, a matrix that takes a unit vector to its scores. A direction's score is the sum of its parts'."""
-        generator = np.random.default_rng([self.seed, dimensions])
-        width = max(math.ceil(dimensions / self.parts), _LEAST_PART_WIDTH)
-        rotation = np.linalg.qr(generator.normal(size=(self.parts * width, dimensions))).Q
-        codewords = generator.normal(size=(self.parts, width, self.codewords))
-        codewords *= math.sqrt(width) / np.linalg.norm(codewords, axis=1, keepdims=True)
-        return rotation.reshape(self.parts, width, dimensions).transpose(0, 2, 1) @ codewords
-
-    def best(self, vectors: np.ndarray, codebooks: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _largest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    count = min(count, scores.shape[1])
+    columns = np.argpartition(scores, -count, axis=1)[:, -count:]
+    columns = np.take_along_axis(columns, np.argsort(-np.take_along_axis(scores, columns, axis=1)), axis=1)
+    return columns, np.take_along_axis(scores, columns, axis=1)
+
+
+class ProductCode:
+    """`codewords ** parts` directions. Scores are in standard deviations of a random unit vector's."""
+
+    def __init__(self, dimensions: int, parts: int, codewords: int, seed: int):
+        generator = np.random.default_rng([seed, dimensions])
+        width = max(math.ceil(dimensions / parts), _LEAST_PART_WIDTH)
+        rotation = np.linalg.qr(generator.normal(size=(parts * width, dimensions))).Q
+        self._projections = rotation.reshape(parts, width, dimensions).transpose(0, 2, 1).astype(np.float32)
+        self._codebooks = generator.standard_normal((parts, width, codewords), np.float32)
+        self._codebooks *= math.sqrt(width) / np.linalg.norm(self._codebooks, axis=1, keepdims=True)
+
+    def part_scores(self, vectors: np.ndarray) -> np.ndarray:
+        """Scores by part, unit vector and codeword. A direction's score is the sum of its codewords'."""
+        return vectors.astype(np.float32) @ self._projections @ self._codebooks
+
+    def best(self, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and scores of each unit vector's `count` closest directions, the closest first."""
         numbers, scores = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
-        for codebook in codebooks:
-            words, word_scores = _largest(vectors @ codebook, count)
+        for part in self.part_scores(vectors):
+            words, word_scores = _largest(part, count)
             # The i-th best beginning with the j-th best codeword is beaten by i * j - 1 others.
             ranks = np.outer(np.arange(numbers.shape[1]) + 1, np.arange(words.shape[1]) + 1)
             beginning, word = np.nonzero(ranks <= count)
             kept, scores = _largest(scores[:, beginning] + word_scores[:, word], count)
-            numbers = np.take_along_axis(numbers[:, beginning] * self.codewords + words[:, word], kept, axis=1)
+            numbers = np.take_along_axis(numbers[:, beginning] * part.shape[1] + words[:, word], kept, axis=1)
         return numbers, scores
 
-    def decode(self, vectors: np.ndarray, codebooks: np.ndarray) -> list[np.ndarray]:
-        """The numbers of all filters that each unit vector passes."""
-        passed = [np.empty(0, np.int64)] * len(vectors)
+    def decode(self, vectors: np.ndarray, height: float) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a unit vector's row and a direction: all that score `height` or more, and at least its best few."""
+        found_rows, found_numbers = [], []
         for start in range(0, len(vectors), _ROWS_AT_ONCE):
-            rows, count = np.arange(start, min(start + _ROWS_AT_ONCE, len(vectors))), 2 * self.least_filters
+            rows, count = np.arange(start, min(start + _ROWS_AT_ONCE, len(vectors))), 2 * _LEAST_FILTERS
             while len(rows):
-                numbers, scores = self.best(vectors[rows], codebooks, count)
-                lengths = np.maximum((scores >= self.height).sum(axis=1), self.least_filters)
-                for row, listed, length in zip(rows, numbers, lengths):
-                    passed[row] = listed[:length]
-                rows, count = rows[lengths == count], 4 * count
-        return passed
+                numbers, scores = self.best(vectors[rows], count)
+                passes = (scores >= height) | (np.arange(scores.shape[1]) < _LEAST_FILTERS)
+                has_more = passes.sum(axis=1) == count
+                passes[has_more] = False
+                found_rows.append(np.repeat(rows, passes.sum(axis=1)))
+                found_numbers.append(numbers[passes])
+                rows, count = rows[has_more], 4 * count
+        return np.concatenate(found_rows), np.concatenate(found_numbers)
 
 
-def _largest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    count = min(count, scores.shape[1])
-    columns = np.argpartition(scores, -count, axis=1)[:, -count:]
-    columns = np.take_along_axis(columns, np.argsort(-np.take_along_axis(scores, columns, axis=1)), axis=1)
-    return columns, np.take_along_axis(scores, columns, axis=1)
-
+@dataclass(frozen=True)
+class CapFilters:
+    """The caps of a given `height` around all directions of several product codes, for vectors of any length."""
 
-def unit_rows(vectors: np.ndarray) -> np.ndarray:
-    """Non-zero vectors at length 1 in double precision, however large or small they were."""
-    scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    parts: int
+    codewords: int
+    height: float
+    code_count: int
+    _codes: dict[int, list[ProductCode]] = field(default_factory=dict, repr=False)
+
+    def passed_by(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the filters that each unit vector passes, and their bounds. Other lengths have other filters."""
+        dimensions, rows, hashes = vectors.shape[1], [], []
+        if dimensions not in self._codes:
+            seeds = range(self.code_count)
+            self._codes.clear()
+            self._codes[dimensions] = [ProductCode(dimensions, self.parts, self.codewords, seed) for seed in seeds]
+        for seed, code in enumerate(self._codes[dimensions]):
+            owners, numbers = code.decode(vectors, self.height)
+            rows.append(owners)
+            hashes.append(numbers ^ scramble(np.array([dimensions << 32 | seed], np.uint64)).view(np.int64))
+        rows = np.concatenate(rows)
+        return np.concatenate(hashes)[np.argsort(rows, kind="stable")], bounds_of(np.bincount(rows))
 
 
 def design_filters(vector_count: int, dimensions: int, threshold: float, recall: float) -> CapFilters:
     """Filters for so many vectors, under which `recall` of the pairs at exactly `threshold` share one.
 
-    The length of list that this takes is measured on random pairs. Closer pairs are missed far less often.
+    How many codes that takes is measured on random pairs. Closer pairs are missed far less often.
     """
     directions = max(vector_count, 1) * _DIRECTIONS_PER_VECTOR
     parts = max(math.ceil(math.log(directions, _MOST_CODEWORDS)), 2)
-    filters = CapFilters(parts, math.ceil(directions ** (1 / parts)))
-
-    dimensions, generator = max(dimensions, 2), np.random.default_rng(filters.seed)
-    ones, sideways = (unit_rows(side) for side in generator.normal(size=(2, _TRIAL_PAIRS, dimensions)))
-    sideways = unit_rows(sideways - ones * np.sum(ones * sideways, axis=1, keepdims=True))
-    others = threshold * ones + math.sqrt(1 - threshold**2) * sideways
-    codebooks, count = filters.codebooks(dimensions), 8
-    while True:
-        (here, scores), (there, _) = (filters.best(side, codebooks, count) for side in (ones, others))
-        share_one = (np.diff(np.sort(np.hstack([here, there]))) == 0).any(axis=1)
-        if share_one.mean() >= recall:
-            return replace(filters, height=float(np.median(scores[:, -1])), least_filters=count)
-        count = math.ceil(1.4 * count)
+    codewords, dimensions = math.ceil(directions ** (1 / parts)), max(dimensions, 2)
+
+    planes = np.linalg.qr(np.random.default_rng(0).normal(size=(_TRIAL_PAIRS, dimensions, 2))).Q
+    sides = planes[:, :, 0], planes @ [threshold, math.sqrt(1 - threshold**2)]
+    code = ProductCode(dimensions, parts, codewords, seed=0)
+    height = float(np.quantile(code.best(sides[0], _LEAST_FILTERS)[1][:, -1], 1 - _SHARE_WITH_MORE))
+    here, there = (set(zip(*code.decode(side, height))) for side in sides)
+    missed_by_one = 1 - (len({row for row, _ in here & there}) + 1) / (_TRIAL_PAIRS + 2)
+    return CapFilters(parts, codewords, height, math.ceil(math.log(1 - recall, missed_by_one)))

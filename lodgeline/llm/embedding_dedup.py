@@ -18,10 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeline.llm.arrays import from_lists
+from lodgeline.llm.arrays import from_lists, to_lists
 from lodgeline.llm.cap_filters import CapFilters, design_filters, unit_rows
 from lodgeline.llm.tiles import Tile, compare_in_tiles, merge_classes
-from lodgeline.llm.words import scramble
 from lodgeline.operators.components import connected_components
 from lodgeline.operators.joins import broadcast_if_small, join_lookup
 from lodgeline.storage.scratch import materialize
@@ -41,22 +40,14 @@ def _dot(one: Column | str, other: Column | str) -> Column:
 
 
 def _passed_filters(filters: CapFilters) -> Column:
-    codebooks = {}
-
     @F.arrow_udf("array<bigint>")
     def decode(embeddings: pa.Array) -> pa.Array:
         values, bounds = from_lists(embeddings)
-        passed = [None] * len(embeddings)
-        for dimensions in np.unique(np.diff(bounds)).tolist():
-            if dimensions not in codebooks:
-                codebooks[dimensions] = filters.codebooks(dimensions)
-            rows = np.flatnonzero(np.diff(bounds) == dimensions)
-            vectors = unit_rows(values[bounds[rows, None] + np.arange(dimensions)])
-            # Each length of vector has filters of its own.
-            family = scramble(np.array([dimensions], np.uint64)).view(np.int64)
-            for row, numbers in zip(rows, filters.decode(vectors, codebooks[dimensions])):
-                passed[row] = numbers ^ family
-        return pa.array(passed, pa.list_(pa.int64()))
+        lengths, lists = np.diff(bounds), []
+        for length in np.unique(lengths):
+            vectors = values[bounds[:-1][lengths == length, None] + np.arange(length)]
+            lists.append(to_lists(*filters.passed_by(unit_rows(vectors))))
+        return pa.concat_arrays(lists).take(np.argsort(np.argsort(lengths, kind="stable")))
 
     return decode("embedding")
 
@@ -73,6 +64,15 @@ def _nodes(rows: DataFrame, threshold: float, recall: float) -> DataFrame:
     return materialize(distinct.withColumns({"node": F.monotonically_increasing_id(), "filters": filters}), "vectors")
 
 
+def _members(nodes: DataFrame) -> DataFrame:
+    """Each `node` of each shared filter, the `group`, with its `count`. Of filters with the same nodes, the first."""
+    seats = nodes.select("node", F.explode("filters").alias("group"))
+    roll = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "node")) for half in ("high", "low")])
+    shared = seats.groupBy("group").agg(F.count("*").alias("count"), roll.alias("roll")).where(F.col("count") > 1)
+    distinct = shared.groupBy("roll", "count").agg(F.min("group").alias("group")).drop("roll")
+    return materialize(join_lookup(seats, materialize(distinct, "shared-filters"), ["group"]), "filter-members")
+
+
 def _cliques(crowd: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """`node`, `copies` and `clique` for the nodes close to the centre of those that share their fullest filter."""
     homes = crowd.groupBy("node").agg(F.max(F.struct("count", "group"))["group"].alias("clique"))
@@ -117,10 +117,7 @@ def _link_tile(threshold: float, tile: Tile) -> pa.Table:
 
 def _links(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Rows of a `node`, a `root` that it is connected to, and a number of `links` to other nodes' vectors."""
-    seats = nodes.select("node", F.explode("filters").alias("group"))
-    shared = materialize(seats.groupBy("group").count().where(F.col("count") > 1), "shared-filters")
-    members = materialize(join_lookup(seats, shared, ["group"]), "filter-members")
-
+    members = _members(nodes)
     cliques = _cliques(members.where(F.col("count") > block_rows), nodes, threshold)
     totals = cliques.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
     within_cliques = join_lookup(cliques, materialize(totals, "clique-sizes"), ["clique"])

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from lodgeline.llm.cap_filters import CapFilters, design_filters, unit_rows
+from lodgeline.llm.cap_filters import ProductCode, design_filters, unit_rows
 from lodgeline.llm.embedding_dedup import link_embeddings
 from lodgeline.sources.tables import small_table
 from tests.comparing import assert_same_rows
@@ -36,7 +36,14 @@ def test_links_and_components_are_those_of_all_pairs(request, spark, crowded):
     names = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
     expected = [(row, int(linked[row].sum()) - 1, name, row == name) for row, name in names.items()]
     table = small_table(spark, list(enumerate(vectors.tolist())), SCHEMA).repartition(3)
-    assert_same_rows(link_embeddings(table, block_rows=16 if crowded else 512), expected)
+    if crowded:
+        assert_same_rows(link_embeddings(table, recall=1 - 1e-8, block_rows=16), expected)
+    else:
+        # Over a thousand of these pairs are barely above the threshold, so the usual recall may miss one or two.
+        found = sorted(link_embeddings(table).collect())
+        missed = [wanted[1] - row.n_links for row, wanted in zip(found, expected, strict=True)]
+        assert min(missed) == 0 and sum(missed) <= 0.001 * sum(wanted[1] for wanted in expected)
+        assert [row[2:] for row in found] == [wanted[2:] for wanted in expected]
 
 
 def test_unusable_vectors_link_with_nothing_and_repeated_rows_count(spark):
@@ -48,12 +55,11 @@ def test_unusable_vectors_link_with_nothing_and_repeated_rows_count(spark):
 
 
 def test_list_decoding_finds_every_direction_that_is_exceeded():
-    filters = CapFilters(parts=3, codewords=20, height=2.5, least_filters=4)
-    vectors, codebooks = unit_rows(np.random.default_rng(5).normal(size=(50, 30))), filters.codebooks(30)
-    for vector, passed in zip(vectors, filters.decode(vectors, codebooks)):
-        first, second, third = vector @ codebooks
+    code, vectors = ProductCode(30, 3, 20, seed=0), unit_rows(np.random.default_rng(5).normal(size=(50, 30)))
+    rows, numbers = code.decode(vectors, height=2.5)
+    for row, (first, second, third) in enumerate(code.part_scores(vectors).transpose(1, 0, 2).astype(float)):
         scores = np.add.outer(np.add.outer(first, second), third).ravel()
-        assert passed.tolist() == np.argsort(-scores)[: max(np.sum(scores >= 2.5), 4)].tolist()
+        assert set(numbers[rows == row]) == set(np.argsort(-scores)[: max(np.sum(scores >= 2.5), 8)])
 
 
 @pytest.mark.parametrize("vector_count", [1000, 10**8])
@@ -61,5 +67,5 @@ def test_pairs_at_the_threshold_share_a_filter_at_any_size(vector_count):
     filters = design_filters(vector_count, 64, threshold=0.95, recall=0.999)
     planes = np.linalg.qr(np.random.default_rng(6).normal(size=(1000, 64, 2))).Q
     sides = planes[:, :, 0], planes @ [0.95, math.sqrt(1 - 0.95**2)]
-    lists = [filters.decode(side, filters.codebooks(64)) for side in sides]
+    lists = [np.split(hashes, bounds[1:-1]) for hashes, bounds in map(filters.passed_by, sides)]
     assert np.mean([bool(set(one) & set(other)) for one, other in zip(*lists)]) >= 0.99

@@ -179,15 +179,16 @@ def newest_of(loaded: DataFrame, count: int = 1) -> list[LoadedRun]:
 def newest_loaded_runs(
     runs: DataFrame, pages: DataFrame, count: int = 1, *, tested: bool = False
 ) -> dict[LoadedRun, DataFrame]:
-    """The newest `count` loaded runs, newest first, each with the parsed pages that it read.
+    """The newest `count` loaded runs, newest first, each with the pages that it read.
 
-    If `tested`, only runs that pass the staging tests count. They are nearly always among the last few runs, whose
-    pages the scan can pick out. Only if they aren't is the whole history parsed, and no page is parsed twice.
+    They are nearly always among the last few runs, whose pages the scan can pick out. Only if they aren't is the
+    whole history parsed. If `tested`, only runs that pass the staging tests count, and the pages are parsed once and
+    stored for judging, testing and loading them.
     """
     found: dict[LoadedRun, DataFrame] = {}
 
     def search(candidates: DataFrame, their_pages: DataFrame) -> None:
-        parsed = parse_pages(their_pages)
+        parsed = parse_pages(their_pages) if tested else their_pages
         loaded = run_outcomes(candidates, parsed).where(is_loaded())
         for run in newest_of(passing_runs(loaded, parsed) if tested else loaded, count - len(found)):
             found[run] = parsed.where(run.read_page())

@@ -88,10 +88,14 @@ class LiveTable:
 
     def catch_up(self, warehouse: Warehouse, snapshot: DataFrame, deliveries: DataFrame, batches: int = 3) -> Tables:
         """Start from the snapshot unless the table exists, then merge the deliveries, committing batch by batch."""
-        with warehouse.update() as update:
-            if not update.has(self.name):
-                self.start(update, as_snapshot(snapshot))
-        for batch in by_arrival(deliveries, batches):
+
+        def start_once() -> None:
+            with warehouse.update() as update:
+                if not update.has(self.name):
+                    self.start(update, as_snapshot(snapshot))
+
+        _, arrivals = run_together(warehouse.spark, start_once, lambda: by_arrival(deliveries, batches))
+        for batch in arrivals:
             with scratch_scope(warehouse.spark), warehouse.update() as update:
                 self.merge_batch(update, batch)
         return warehouse.tables()
@@ -106,8 +110,10 @@ class LiveTable:
         if not update.has(self.name):
             self.start(update, materialize(newest_per_number(deliveries, DELIVERY_RANK), "first-batch"))
             return
-        touched = update.look_up(self.name, deliveries)
-        added = update.upsert(self.name, winning_deliveries(touched, deliveries.select(*touched.columns)), NUMBER)
+        columns = update.read(self.name).columns
+        touched = update.look_up(self.name, deliveries, columns if self.live_marts else [NUMBER, *DELIVERY_RANK])
+        winners = winning_deliveries(touched, deliveries.select(*columns))
+        added = update.upsert(self.name, winners, NUMBER, unique=True)
         for mart in self.live_marts:
             self._adjust(update, mart, added, withdrawn=with_keys_in(touched, added, [NUMBER]))
 

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodgeline.operators.joins import with_salt
+from lodgeline.operators.joins import broadcast_if_small, with_salt
 from lodgeline.operators.skew import estimated_bytes, shuffle_tasks, tasks_needed
 from lodgeline.storage.files import Folder
+from lodgeline.storage.scratch import materialize_observing
 
 SALT = "key_salt"
 FOLDER_PREFIX = "key_bucket="
@@ -45,10 +46,11 @@ def buckets_for(rows: DataFrame) -> int:
 
 
 class Bucketing(NamedTuple):
-    """The `key` column of a table and its `count` of buckets."""
+    """The `key` column of a table, its `count` of buckets, and whether any key has been dealt over several."""
 
     key: str
     count: int
+    has_hot_keys: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -59,15 +61,21 @@ class Bucketing(NamedTuple):
         """A row's bucket, as Spark assigns it."""
         return F.pmod(F.hash(*self.columns), F.lit(self.count))
 
-    def salted(self, rows: DataFrame) -> DataFrame:
-        """New rows with their salt, dealt out by bucket."""
-        return with_salt(rows, SALT, tasks_needed(rows, [self.key])).repartition(self.count, *self.columns)
-
-    def places_of(self, keys: DataFrame, stored: DataFrame) -> DataFrame:
-        """Every pair of key and salt under which the table may hold the given keys."""
-        wanted = keys.select(self.key).dropna().distinct()
-        dealt_out = stored.where(F.col(SALT) > 0).select(*self.columns).distinct().join(wanted, self.key, "left_semi")
-        return wanted.withColumn(SALT, F.lit(0)).union(dealt_out)
+    def salted(self, rows: DataFrame, unique: bool) -> tuple[DataFrame, Bucketing]:
+        """New rows with their salt, dealt out by bucket, and the bucketing of a table that holds them."""
+        tasks = None if unique else tasks_needed(rows, [self.key])
+        bucketing = self if tasks is None else self._replace(has_hot_keys=True)
+        return with_salt(rows, SALT, tasks).repartition(self.count, *self.columns), bucketing
+
+    def locate(self, rows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame, list[int]]:
+        """Store some rows. Also give every key and salt under which a table may hold their keys, and those buckets."""
+        buckets = F.collect_set(self.bucket())
+        rows, touched = materialize_observing(rows.withColumn(SALT, F.lit(0)), "keyed-rows", buckets)
+        places = rows.select(*self.columns).distinct()
+        if self.has_hot_keys:
+            hot = table.where(F.col(SALT) > 0).select(*self.columns).distinct().join(places, self.key, "left_semi")
+            places, touched = materialize_observing(places.union(hot), "key-places", buckets)
+        return rows.drop(SALT), broadcast_if_small(places), touched
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write salted rows to a subfolder per bucket, without shuffling them."""

@@ -8,8 +8,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lodgeline.errors import LodgelineError
 from lodgeline.storage.files import TemporaryFolder
@@ -64,3 +65,10 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_observing(frame: DataFrame, purpose: str, aggregate: Column) -> tuple[DataFrame, Any]:
+    """`materialize`, with the value of a small aggregate of the rows that is computed on the way."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, aggregate.alias("value")), purpose)
+    return stored, observation.get["value"]

@@ -17,7 +17,7 @@ import bisect
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lodgeline.errors import CommitConflictError, LodgelineError, MissingTableError
-from lodgeline.operators.joins import broadcast_if_small
 from lodgeline.operators.skew import estimated_bytes
 from lodgeline.session import run_together
 from lodgeline.storage.buckets import FOLDER_PREFIX, SALT, Bucketing, buckets_for
@@ -42,6 +41,8 @@ FORMAT_OPTIONS: dict[str, dict[str, Any]] = {
 
 # An appended table with this many folders has the smaller half of them rewritten as one.
 MAX_APPENDED_PARTS = 64
+# An upserted table is dealt out anew when its size asks for this many times its buckets.
+_REGROWTH = 4
 
 _commit_lock = threading.Lock()
 
@@ -81,27 +82,25 @@ class Tables:
         """The table's rows, with the schema they were written with."""
         return self._load(name, self.folders(name)).drop(SALT)
 
-    def look_up(self, name: str, keys: DataFrame) -> DataFrame:
-        """The stored rows of an upserted table whose key occurs in `keys`. Only their buckets are read."""
-        with self._buckets_with(name, keys) as (stored, places, _):
-            return materialize(stored.join(places, places.columns, "left_semi").select(*stored.columns[:-1]), "found")
-
-    @contextmanager
-    def _buckets_with(self, name: str, keys: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, list[str]]]:
-        """The rows of the buckets that the keys fall into, the keys' places to join them to, and their folders."""
-        bucketing, everything = Bucketing(*self._tables[name]["bucketing"]), self._load(name, self.folders(name))
-        places = materialize(bucketing.places_of(keys, everything), "key-places")
-        touched = {row[0] for row in places.select(bucketing.bucket()).distinct().collect()}
-        folders = {int(folder.rpartition(FOLDER_PREFIX)[2]): folder for folder in self.folders(name)}
-        folders = {bucket: folder for bucket, folder in folders.items() if bucket in touched}
-        with bucketing.opened(self.spark, everything.schema, folders) as stored:
-            yield stored, broadcast_if_small(places), list(folders.values())
+    def look_up(self, name: str, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Some columns of an upserted table's rows whose key occurs in `keys`. Only their buckets are read."""
+        bucketing, table = self._bucketed(name)
+        _, places, touched = bucketing.locate(keys.select(bucketing.key), table)
+        with bucketing.opened(self.spark, table.schema, self._bucket_folders(name, touched)) as stored:
+            return materialize(stored.join(places, bucketing.columns, "left_semi").select(*columns), "found-rows")
 
     def create_views(self) -> None:
         """Make every table available to SQL in this session under its name."""
         for name in self.names():
             self.read(name).createOrReplaceTempView(name)
 
+    def _bucketed(self, name: str) -> tuple[Bucketing, DataFrame]:
+        return Bucketing(*self._tables[name]["bucketing"]), self._load(name, self.folders(name))
+
+    def _bucket_folders(self, name: str, buckets: list[int]) -> dict[int, str]:
+        folders = {int(folder.rpartition(FOLDER_PREFIX)[2]): folder for folder in self.folders(name)}
+        return {bucket: folders[bucket] for bucket in buckets if bucket in folders}
+
     def _load(self, name: str, folders: list[str]) -> DataFrame:
         table = self._tables[name]
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
@@ -129,23 +128,29 @@ class Update(Tables):
             self._merge_smaller_parts(name)
         return self._write(name, rows, file_format, self._tables[name]["parts"])
 
-    def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: str, unique: bool = False) -> DataFrame:
         """Let `rows` take the place of all the table's rows with the same non-null `key`, creating it if need be.
 
         The table is bucketed by the key. Only the buckets that `rows` fall into are rewritten, and none is shuffled.
+        If the keys of `rows` are known to be `unique`, no hot ones are looked for.
         """
         if not self.has(name):
-            self._deal_out(name, rows, key)
+            self._deal_out(name, rows, key, unique)
             return self.read(name)
         self._check_extension(name, rows, "parquet", key)
-        rows, bucketing = materialize(rows, "upserted-rows"), Bucketing(*self._tables[name]["bucketing"])
-        with self._buckets_with(name, rows) as (stored, places, rewritten):
-            staying = stored.join(places, places.columns, "left_anti")
-            untouched = set(self.folders(name)).difference(rewritten)
-            kept_parts = [part for part in self._tables[name]["parts"] if f"{self._root}/{name}/{part}" in untouched]
-            self._write_buckets(name, bucketing.salted(rows).unionByName(staying), bucketing, kept_parts)
-        if buckets_for(self.read(name)) >= 4 * bucketing.count:
-            self._deal_out(name, self.read(name), key)
+        bucketing, table = self._bucketed(name)
+        rows, places, touched = bucketing.locate(rows, table)
+        salted, bucketing = bucketing.salted(rows, unique)
+        if bucketing.has_hot_keys and not unique:
+            touched += [row[0] for row in salted.select(bucketing.bucket()).distinct().collect()]
+        rewritten = self._bucket_folders(name, touched)
+        untouched = set(self.folders(name)).difference(rewritten.values())
+        kept_parts = [part for part in self._tables[name]["parts"] if f"{self._root}/{name}/{part}" in untouched]
+        with bucketing.opened(self.spark, table.schema, rewritten) as stored:
+            staying = stored.join(places, bucketing.columns, "left_anti")
+            self._write_buckets(name, salted.unionByName(staying), bucketing, kept_parts)
+        if buckets_for(table) >= _REGROWTH * bucketing.count:
+            self._deal_out(name, self.read(name), key, unique=False)
         return rows
 
     def set_note(self, key: str, value: Any) -> None:
@@ -166,9 +171,8 @@ class Update(Tables):
         smaller = [folders.pop(part) for part in by_size[: len(by_size) // 2]]
         self._write(name, self._load(name, smaller), table["format"], kept_parts=list(folders))
 
-    def _deal_out(self, name: str, rows: DataFrame, key: str) -> None:
-        bucketing = Bucketing(key, buckets_for(rows))
-        self._write_buckets(name, bucketing.salted(rows), bucketing, kept_parts=[])
+    def _deal_out(self, name: str, rows: DataFrame, key: str, unique: bool) -> None:
+        self._write_buckets(name, *Bucketing(key, buckets_for(rows)).salted(rows, unique), kept_parts=[])
 
     def _write_buckets(self, name: str, rows: DataFrame, bucketing: Bucketing, kept_parts: list[str]) -> None:
         part = uuid.uuid4().hex

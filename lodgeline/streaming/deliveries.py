@@ -89,7 +89,7 @@ def distinct_versions(deliveries: DataFrame) -> StreamJob:
 
 def _with_stored(update: Update, table: str, batch: DataFrame) -> DataFrame:
     """A batch's rows, and those that a table bucketed by number holds for the same numbers."""
-    return batch.unionByName(update.look_up(table, batch)) if update.has(table) else batch
+    return batch.unionByName(update.look_up(table, batch, batch.columns)) if update.has(table) else batch
 
 
 def latest_state(deliveries: DataFrame) -> StreamJob:
@@ -100,7 +100,7 @@ def latest_state(deliveries: DataFrame) -> StreamJob:
     def apply_batch(update: Update, batch: DataFrame) -> None:
         known = _with_stored(update, LATEST_STATE, batch).withColumnRenamed("first_received_at", "received_at")
         newest = newest_per_number(known, DELIVERY_RANK, F.min("received_at").alias("first_received_at"))
-        update.upsert(LATEST_STATE, newest.drop("received_at"), NUMBER)
+        update.upsert(LATEST_STATE, newest.drop("received_at"), NUMBER, unique=True)
 
     rows = staged.select(*columns, F.col("received_at").alias("first_received_at"))
     return StreamJob("latest_state", rows, apply_batch)

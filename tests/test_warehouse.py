@@ -58,7 +58,7 @@ def test_an_upsert_rewrites_only_its_buckets_and_shuffles_no_stored_row(spark, w
     before = warehouse.tables().folders("state")
     changed = small_table(spark, [(7, "new")], "id bigint, stored_value string")
     with written_plans() as plans, warehouse.update() as update:
-        assert update.look_up("state", changed).collect() == [(7, "old")]
+        assert update.look_up("state", changed, changed.columns).collect() == [(7, "old")]
         update.upsert("state", changed, "id")
 
     (rewritten,) = set(before) - set(warehouse.tables().folders("state"))
@@ -78,11 +78,18 @@ def test_a_hot_key_is_dealt_over_buckets_and_still_replaced_whole(spark, tmp_pat
     with warehouse.update() as update:
         update.upsert("state", rows, "key")
         assert update.read("state").where("key = 999").select(F.input_file_name()).distinct().count() > 1
-        assert update.look_up("state", rows.limit(1)).count() == 1000
+        assert update.look_up("state", rows.limit(1), ["key"]).count() == 1000
         update.upsert("state", rows.limit(1), "key")
     assert warehouse.read("state").count() == 2001
 
 
+def test_a_key_that_turns_hot_leaves_one_folder_per_bucket(spark, warehouse, as_if_large):
+    with warehouse.update() as update:
+        for rows in (spark.range(100), spark.range(500).select((F.col("id") * 0).alias("id")), spark.range(100)):
+            update.upsert("state", rows, "id")
+    assert_same_rows(warehouse.read("state"), spark.range(100))
+
+
 def test_many_appends_leave_few_folders(spark, warehouse, monkeypatch):
     monkeypatch.setattr("lodgeline.storage.warehouse.MAX_APPENDED_PARTS", 4)
     for number in range(7):

@@ -106,7 +106,8 @@ class ByteBpe:
                 after = ahead.decode(errors="ignore")[:_CONTEXT_CHARACTERS]
                 last, following = _kind(before[-1]), _kind(after[0])
                 if last and following:
-                    if last not in (following, "Z") and before[-1] != "'":
+                    may_be_contraction = before[-1] == "'" and following == "L"
+                    if last not in (following, "Z") and not may_be_contraction:
                         return position, True
                     if [*map(_kind, before + after)] == [last] * (2 * _CONTEXT_CHARACTERS):
                         return position, False

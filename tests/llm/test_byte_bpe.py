@@ -51,7 +51,7 @@ def test_joining_is_associative(first, second, third):
     assert join(join(a, b), c) == join(a, join(b, c)) == encode(first + second + third)
 
 
-@pytest.mark.parametrize("unit", ["a", "ab", " ", "\n", "7", "=", "'s", "中文", prose(1, 40).replace(" ", "")])
+@pytest.mark.parametrize("unit", ["a", "ab", " ", "\n", "7", "=", "'s", "' ", "中文", prose(1, 40).replace(" ", "")])
 def test_long_runs_without_a_break(unit):
     text = "x" + unit * (9001 // len(unit)) + "y"
     assert tree_encoding(100).encode(text) == whole_text_encoding().encode_ordinary(text)

@@ -15,7 +15,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._hadoop_path = self._hadoop.Path
+        self._hadoop_path, self._new_array = self._hadoop.Path, spark.sparkContext._gateway.new_array
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
@@ -71,7 +71,8 @@ class TemporaryFolder(Folder):
             raise LodgelineError(f"{target} is a folder, where a file is to be published.")
         # A plain rename overwrites on a local disk, but HDFS has to be asked to.
         if not self._system.rename(source, destination):
-            options = getattr(self._hadoop, "Options$Rename").values()
+            options = self._new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
             context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
             context.rename(source, destination, options)
 

@@ -6,6 +6,7 @@ import csv
 import math
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from lodgeline.operators import marts
 from lodgeline.operators.staging import stage_with_types
 from lodgeline.plans import export, ingest, refresh
 from lodgeline.queries import publishing
+from lodgeline.storage.files import TemporaryFolder
 from lodgeline.storage.site import CsvFile, Site
 from tests.building import feed_record, frame, page, record, run, write_tables
 from tests.comparing import assert_matches_sql
@@ -77,6 +79,16 @@ def test_provenance_is_the_callers_and_a_failed_export_changes_nothing(spark, si
     assert site_contents(site) == before
 
 
+def test_a_file_is_overwritten_even_where_a_plain_rename_refuses(spark, tmp_path):
+    drafts, target = TemporaryFolder(spark, str(tmp_path), "drafts"), tmp_path / "figures.csv"
+    drafts.create_text("draft", "new")
+    target.write_text("old")
+    methods = {name: getattr(drafts._system, name) for name in ("isDirectory", "getUri", "getConf")}
+    drafts._system = SimpleNamespace(rename=lambda *_: False, **methods)
+    drafts.put_in_place("draft", str(target))
+    assert target.read_text() == "new"
+
+
 def test_each_mart_has_a_status_of_its_own(spark, site):
     rows = [record("a", "Alder"), record("b", "Birch"), record("c", "Birch"), record("d", "Cedar", "Withdrawn")]
     export.export_records(site, stage_with_types(frame(spark, "raw_applications", rows)), export.Provenance())

@@ -35,8 +35,15 @@ def with_fields(frame: DataFrame, result: Column) -> DataFrame:
     return extended.drop(*extended.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 
 
+def release_unused_memory() -> None:
+    """Hand freed buffers back to the system. A reused worker would otherwise keep the peak of all its tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive parts of an array, each of at most `max_bytes` beyond its first text."""
+    release_unused_memory()
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
     return (texts[start:end] for start, end in pairwise([0, *cuts, len(texts)]))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeline.llm.columns import text_or_empty
-from lodgeline.operators.joins import broadcast_if_small
+from lodgeline.operators.joins import broadcast_if_small, join_lookup
 from lodgeline.operators.ordered import greatest_before, in_order, previous
 from lodgeline.storage.scratch import materialize
 
@@ -22,7 +22,8 @@ THREAD_COLUMNS = ("thread_id", "position", "depth", "parent_id", "quote_level")
 _LINE = r"(?dms)^```[^`\n]*\n.*?^```[^\n]*|^[^\n]*"
 _QUOTE_MARKS = r"^[ \t>]*"
 _ATTRIBUTION = r"(?i)\b(wrote|writes|said|a écrit|schrieb|escribió) ?:\s*$"
-_SENTENCE_END = r"(?<=[.!?])\s+"
+_SENTENCE_ENDS = ".!?。"
+_IGNORED_CHARACTERS = rf"[^\p{{L}}\p{{M}}\p{{N}}\n{_SENTENCE_ENDS}]+"
 
 
 def _lines(text: Column) -> Column:
@@ -57,25 +58,27 @@ def _paragraph_bounds(lines: Column) -> Column:
     return F.filter(F.sequence(F.lit(0), F.size(lines)), starts_paragraph)
 
 
-def _passages(lines: Column, bounds: Column, min_characters: int) -> Column:
-    """The `digest`, `level` and `weight` of all paragraphs, lines and sentences.
+def _passages(lines: Column, bounds: Column, scope: Column, min_characters: int) -> Column:
+    """The `digest` within the scope, the `level` and the `weight` of all paragraphs, lines and sentences.
 
     A quote that was wrapped anew still has the original's paragraphs, and one that was trimmed its lines or sentences.
     """
 
-    def normalized(passage: Column) -> Column:
-        return F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{M}\p{N}]+", " "))
-
     def of_paragraph(start: Column, index: Column) -> Column:
         bodies = F.slice(lines, start + 1, F.coalesce(F.get(bounds, index + 1), start) - start)["body"]
-        whole, level = F.array_join(bodies, " "), F.get(lines, start)["level"].alias("level")
-        passages = F.array_distinct(F.concat(F.array(whole), bodies, F.split(whole, _SENTENCE_END)))
+        condensed = F.regexp_replace(F.lower(F.array_join(bodies, "\n")), _IGNORED_CHARACTERS, "")
+        return F.struct(F.get(lines, start)["level"].alias("level"), condensed.alias("text"))
+
+    def hashed(paragraph: Column) -> Column:
+        text, level = paragraph["text"], paragraph["level"].alias("level")
+        parts = F.concat(F.array(text), F.split(text, "\n"), F.split(text, f"[{_SENTENCE_ENDS}]"))
+        parts = F.transform(parts, lambda part: F.regexp_replace(part, f"[\n{_SENTENCE_ENDS}]", ""))
         return F.transform(
-            F.filter(F.transform(passages, normalized), lambda passage: F.length(passage) >= min_characters),
-            lambda passage: F.struct(F.xxhash64(passage).alias("digest"), level, F.length(passage).alias("weight")),
+            F.array_distinct(F.filter(parts, lambda part: F.length(part) >= min_characters)),
+            lambda part: F.struct(F.xxhash64(scope, part).alias("digest"), level, F.length(part).alias("weight")),
         )
 
-    return F.flatten(F.transform(bounds, of_paragraph))
+    return F.flatten(F.transform(F.transform(bounds, of_paragraph), hashed))
 
 
 def _own_text(lines: Column) -> Column:
@@ -84,47 +87,45 @@ def _own_text(lines: Column) -> Column:
 
 
 def _parsed(messages: DataFrame, within: Sequence[str], min_characters: int) -> DataFrame:
-    """A row per message, with a `stamp` that rises with the time of sending and ends in its `node` number."""
-    lines = F.col("lines")
-    identity = ["sent_at", "message_id", "version"]
+    """A row per message, with a `node` number that rises with the time of sending."""
+    lines, identity = F.col("lines"), ["sent_at", "message_id", "version", "scope"]
     parsed = (
         messages.drop(*THREAD_COLUMNS)
         .select(
             F.struct("*").dropFields("text").alias("message"),
-            F.xxhash64(F.lit(0), *within).alias("scope"),
             "sent_at",
             "message_id",
             F.xxhash64("text").alias("version"),
+            F.xxhash64(F.lit(0), *within).alias("scope"),
             text_or_empty("text").alias("text"),
         )
-        .dropDuplicates(["scope", *identity])
-        .withColumn("lines", _lines(F.col("text")))
+        .dropDuplicates(identity)
+        .orderBy(identity)
+        .withColumns({"node": F.monotonically_increasing_id(), "lines": _lines(F.col("text"))})
         .withColumn("lines", _without_attributions(lines))
         .withColumn("bounds", _paragraph_bounds(lines))
         .select(
+            "node",
             "message",
-            "scope",
-            F.struct(*identity, F.monotonically_increasing_id().alias("node")).alias("stamp"),
             _own_text(lines).alias("text"),
-            _passages(lines, F.col("bounds"), min_characters).alias("passages"),
+            _passages(lines, F.col("bounds"), F.col("scope"), min_characters).alias("passages"),
         )
     )
     return materialize(parsed, "parsed-messages")
 
 
 def _replies(parsed: DataFrame) -> DataFrame:
-    """`stamp`, `parent` and `quote_level` of each message that quotes an earlier one."""
+    """`node`, `parent` and `quote_level` of each message that quotes an earlier one."""
     level = F.col("level")
-    passages = parsed.select("scope", "stamp", F.inline("passages"))
     traced = (
-        in_order(passages, ["digest", "scope"], ["stamp", level.desc()], lambda rows: rows.distinct())
-        .scan(parent=greatest_before(F.when(level == 0, F.col("stamp"))))
+        in_order(parsed.select("node", F.inline("passages")), ["digest"], ["node", level.desc()], DataFrame.distinct)
+        .scan(parent=greatest_before(F.when(level == 0, F.col("node"))))
         .rows()
         .where((level > 0) & F.col("parent").isNotNull())
     )
-    votes = traced.groupBy("stamp", "level", "parent").agg(F.sum("weight").alias("weight"))
-    best = votes.groupBy("stamp").agg(F.max(F.struct((-level).alias("nearness"), "weight", "parent")).alias("best"))
-    return materialize(best.select("stamp", "best.parent", (-F.col("best.nearness")).alias("quote_level")), "replies")
+    votes = traced.groupBy("node", "level", "parent").agg(F.sum("weight").alias("weight"))
+    best = votes.groupBy("node").agg(F.max(F.struct((-level).alias("nearness"), "weight", "parent")).alias("best"))
+    return materialize(best.select("node", "best.parent", (-F.col("best.nearness")).alias("quote_level")), "replies")
 
 
 def _walk(parsed: DataFrame, replies: DataFrame) -> DataFrame:
@@ -133,22 +134,22 @@ def _walk(parsed: DataFrame, replies: DataFrame) -> DataFrame:
     A step has what it adds to `position` and `depth`. The first step of a walk points nowhere and has the `thread_id`.
     """
 
-    def entering(stamp: str) -> Column:
-        return 2 * F.col(f"{stamp}.node")
+    def entering(node: str) -> Column:
+        return 2 * F.col(node)
 
-    def leaving(stamp: str) -> Column:
-        return entering(stamp) + 1
+    def leaving(node: str) -> Column:
+        return entering(node) + 1
 
     def step(*values: Column) -> Column:
         names = ("step", "back", "position", "depth", "thread_id")
         return F.struct(*[value.alias(name) for value, name in zip(values, names)])
 
-    siblings = in_order(replies, ["parent"], ["stamp"]).scan(elder=previous(F.col("stamp"))).rows()
-    youngest = replies.groupBy(F.col("parent").alias("stamp")).agg(F.max("stamp").alias("last_reply"))
-    family = parsed.select("stamp").join(siblings, "stamp", "left").join(youngest, "stamp", "left")
-    is_reply, own_id = F.col("parent").isNotNull().cast("bigint"), F.col("stamp.message_id")
-    enter = step(entering("stamp"), F.coalesce(leaving("elder"), entering("parent")), is_reply, is_reply, own_id)
-    leave = step(leaving("stamp"), F.coalesce(leaving("last_reply"), entering("stamp")), F.lit(0), F.lit(-1), own_id)
+    siblings = in_order(replies, ["parent"], ["node"]).scan(elder=previous(F.col("node"))).rows()
+    youngest = replies.groupBy("parent").agg(F.max("node")).toDF("node", "last_reply")
+    family = parsed.select("node", "message.message_id").join(siblings, "node", "left").join(youngest, "node", "left")
+    is_reply, own_id = F.col("parent").isNotNull().cast("bigint"), F.col("message_id")
+    enter = step(entering("node"), F.coalesce(leaving("elder"), entering("parent")), is_reply, is_reply, own_id)
+    leave = step(leaving("node"), F.coalesce(leaving("last_reply"), entering("node")), F.lit(0), F.lit(-1), own_id)
     return materialize(family.select(F.inline(F.array(enter, leave))), "walk")
 
 
@@ -178,7 +179,7 @@ def link_quotations(messages: DataFrame, within: Sequence[str] = (), min_charact
     message is followed by its replies, oldest first), the `depth`, the `parent_id`, and the `quote_level` that led
     to the parent. That is above 1 if the direct parent is missing. Of several quoted messages, the one quoted at
     greater length is the parent, and then the later one. Passages are compared by their letters and digits in lower
-    case, need `min_characters`, and only match where the columns `within`, such as a list's name, are equal.
+    case, need `min_characters` of them, and only match if the columns `within`, such as a list's name, are equal.
 
     A message that quotes nothing known, or whose text is null, starts a thread. Messages sent at the same time are
     ordered by id, and a null time or id comes first. Rows with the same id, time and text are one message and give
@@ -186,9 +187,9 @@ def link_quotations(messages: DataFrame, within: Sequence[str] = (), min_charact
     """
     parsed = _parsed(messages, within, min_characters)
     replies = _replies(parsed)
-    node = F.col("stamp.node").alias("node")
-    parents = replies.select(node, F.col("parent.message_id").alias("parent_id"), "quote_level")
-    placed = parsed.select(node, "message", "text").join(_places(_walk(parsed, replies)), "node")
+    ids = parsed.select("node", "message.message_id").toDF("parent", "parent_id")
+    parents = join_lookup(replies, ids, ["parent"])
+    placed = parsed.join(_places(_walk(parsed, replies)), "node")
     return placed.join(parents, "node", "left").select("message.*", "text", *THREAD_COLUMNS)
 
 

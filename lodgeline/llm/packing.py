@@ -28,7 +28,7 @@ from lodgeline.storage.scratch import materialize
 DEFAULT_CAPACITY = 2048
 
 # The more text is encoded at once, the fewer words are encoded twice, and the more memory it takes.
-_ENCODE_BYTES = 8 << 20
+_ENCODE_BYTES = 3 << 20
 # Pieces of one length are ranked in slices. There are at most this many, plus one per length.
 _MOST_SLICES = 1 << 16
 _LEAST_SLICE_ROWS = 128

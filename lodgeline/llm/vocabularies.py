@@ -67,6 +67,9 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = True
+        # A BPE model's cache of words outlives the model, so a worker would grow with every task that loads one.
+        if hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         return tokenizer
 
     @cached_property

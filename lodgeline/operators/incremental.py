@@ -7,7 +7,7 @@ recounted from their rows, so a withdrawn record leaves no trace.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lodgeline.functions.numbers import is_finite
 from lodgeline.operators.joins import join_null_safe, union_all
 from lodgeline.operators.marts import merged_totals
+from lodgeline.storage.scratch import materialize_observing
 
 # A sum is recounted once the amounts that have passed through it are this many times its value.
 _MAX_TURNOVER_RATIO = 1000
@@ -54,9 +55,17 @@ def adjusted_totals(totals: DataFrame, added: DataFrame, withdrawn: DataFrame, k
     return adjusted.where(F.col("application_count") > 0).select(*totals.columns, stale.alias("stale"))
 
 
-def with_stale_recounted(adjusted: DataFrame, all_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Stored `adjusted_totals` with the stale groups counted afresh. Without any, no rows are read."""
-    sound, stale_groups = adjusted.where(~F.col("stale")).drop("stale"), adjusted.where("stale").select(*keys)
-    if stale_groups.isEmpty():
+def with_stale_recounted(
+    adjusted: DataFrame, keys: Sequence[str], part: str, rows_of: Callable[[list[int]], DataFrame]
+) -> DataFrame:
+    """`adjusted_totals` with the stale groups counted afresh.
+
+    `part` is the key that says in which part of their table a group's rows lie. `rows_of` is asked only for the
+    parts that have a stale group.
+    """
+    stale = F.col("stale")
+    adjusted, parts = materialize_observing(adjusted, "adjusted-totals", F.collect_set(F.when(stale, F.col(part))))
+    sound, stale_groups = adjusted.where(~stale).drop("stale"), adjusted.where(stale).select(*keys)
+    if not parts:
         return sound
-    return sound.unionByName(join_null_safe(running_totals(all_rows, keys), stale_groups, keys))
+    return sound.unionByName(join_null_safe(running_totals(rows_of(parts), keys), stale_groups, keys))

@@ -1,13 +1,15 @@
 """Keeping an application table, and marts over it, current from batches of deliveries.
 
 The table is bucketed by number, so a batch reads and rewrites only the buckets that it touches, and only the batch
-is shuffled. The table and its marts change in one commit.
+is shuffled. Each mart has running totals per bucket behind it, so a recount never reads another bucket either. The
+table and its marts change in one commit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from lodgeline.operators.incremental import adjusted_totals, running_totals, wit
 from lodgeline.operators.joins import with_keys_in
 from lodgeline.operators.merge import DELIVERY_RANK, NUMBER, as_snapshot, newest_per_number, winning_deliveries
 from lodgeline.session import run_together
+from lodgeline.storage.buckets import BUCKET
 from lodgeline.storage.scratch import materialize, scratch_path, scratch_scope
 from lodgeline.storage.warehouse import Tables, Update, Warehouse
 
@@ -29,6 +32,21 @@ class LiveMart:
     keys: Sequence[str]
     contributions: Callable[[DataFrame], DataFrame] = lambda applications: applications
 
+    @property
+    def partial_table(self) -> str:
+        """The table of the running totals per bucket of applications."""
+        return f"{self.table}_by_bucket"
+
+    @property
+    def partial_keys(self) -> list[str]:
+        """The keys of `partial_table`."""
+        return [BUCKET, *self.keys]
+
+    def store(self, update: Update, partial_totals: DataFrame) -> None:
+        """Replace the totals per bucket, and the mart with their sums."""
+        stored = update.replace(self.partial_table, partial_totals)
+        update.replace(self.table, stored.groupBy(*self.keys).agg(*marts.merged_totals()))
+
     def read(self, tables: Tables) -> DataFrame:
         """The mart with its usual four measures."""
         return marts.as_mart(tables.read(self.table), self.keys)
@@ -69,10 +87,9 @@ class LiveTable:
 
     def start(self, update: Update, applications: DataFrame) -> None:
         """Create the table and its marts."""
-        totals = {mart.table: running_totals(mart.contributions(applications), mart.keys) for mart in self.live_marts}
-        run_together(
-            update.spark, lambda: update.upsert(self.name, applications, NUMBER), lambda: update.replace_all(totals)
-        )
+        update.upsert(self.name, applications, NUMBER)
+        for mart in self.live_marts:
+            self._count_afresh(update, mart)
 
     def merge_batch(self, update: Update, deliveries: DataFrame) -> None:
         """Merge one batch, moving replaced applications between the marts' groups.
@@ -110,15 +127,26 @@ class LiveTable:
         if not update.has(self.name):
             self.start(update, materialize(newest_per_number(deliveries, DELIVERY_RANK), "first-batch"))
             return
-        columns = update.read(self.name).columns
-        touched = update.look_up(self.name, deliveries, columns if self.live_marts else [NUMBER, *DELIVERY_RANK])
+        columns, bucketing = update.read(self.name).columns, update.bucketing(self.name)
+        needed = [*columns, BUCKET] if self.live_marts else [NUMBER, *DELIVERY_RANK]
+        touched = update.look_up(self.name, deliveries, needed)
         winners = winning_deliveries(touched, deliveries.select(*columns))
-        added = update.upsert(self.name, winners, NUMBER, unique=True)
+        added = update.upsert(self.name, winners, NUMBER, unique=True).withColumn(BUCKET, bucketing.home())
         for mart in self.live_marts:
-            self._adjust(update, mart, added, withdrawn=with_keys_in(touched, added, [NUMBER]))
+            if update.has(mart.partial_table) and update.bucketing(self.name).count == bucketing.count:
+                self._adjust(update, mart, added, withdrawn=with_keys_in(touched, added, [NUMBER]))
+            else:
+                self._count_afresh(update, mart)
+
+    def _contributions(self, tables: Tables, mart: LiveMart, buckets: Iterable[int]) -> DataFrame:
+        return mart.contributions(tables.read_buckets(self.name, buckets))
+
+    def _count_afresh(self, update: Update, mart: LiveMart) -> None:
+        """Count every bucket, for a mart that is new or whose table has been dealt out anew."""
+        rows = self._contributions(update, mart, range(update.bucketing(self.name).count))
+        mart.store(update, running_totals(rows, mart.partial_keys))
 
     def _adjust(self, update: Update, mart: LiveMart, added: DataFrame, withdrawn: DataFrame) -> None:
-        changes = mart.contributions(added), mart.contributions(withdrawn)
-        adjusted = materialize(adjusted_totals(update.read(mart.table), *changes, mart.keys), "adjusted-totals")
-        all_rows = mart.contributions(update.read(self.name))
-        update.replace(mart.table, with_stale_recounted(adjusted, all_rows, mart.keys))
+        changes, keys = (mart.contributions(added), mart.contributions(withdrawn)), mart.partial_keys
+        adjusted = adjusted_totals(update.read(mart.partial_table), *changes, keys)
+        mart.store(update, with_stale_recounted(adjusted, keys, BUCKET, partial(self._contributions, update, mart)))

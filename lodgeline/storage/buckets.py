@@ -23,9 +23,9 @@ from lodgeline.storage.files import Folder
 from lodgeline.storage.scratch import materialize_observing
 
 SALT = "key_salt"
-FOLDER_PREFIX = "key_bucket="
+BUCKET = "key_bucket"
+FOLDER_PREFIX = f"{BUCKET}="
 
-_BUCKET = "key_bucket"
 _BUCKET_BYTES = 256 << 20
 
 
@@ -61,6 +61,10 @@ class Bucketing(NamedTuple):
         """A row's bucket, as Spark assigns it."""
         return F.pmod(F.hash(*self.columns), F.lit(self.count))
 
+    def home(self) -> Column:
+        """The bucket of a row whose key is unique, and so isn't salted."""
+        return F.pmod(F.hash(self.key, F.lit(0)), F.lit(self.count))
+
     def salted(self, rows: DataFrame, unique: bool) -> tuple[DataFrame, Bucketing]:
         """New rows with their salt, dealt out by bucket, and the bucketing of a table that holds them."""
         tasks = None if unique else tasks_needed(rows, [self.key])
@@ -80,9 +84,9 @@ class Bucketing(NamedTuple):
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write salted rows to a subfolder per bucket, without shuffling them."""
         address = Folder(rows.sparkSession, folder).address()
-        writer = rows.withColumn(_BUCKET, self.bucket()).write.format("parquet").option("path", address)
+        writer = rows.withColumn(BUCKET, self.bucket()).write.format("parquet").option("path", address)
         with _passing_name(rows.sparkSession) as name:
-            writer.partitionBy(_BUCKET).bucketBy(self.count, *self.columns).sortBy(self.key).saveAsTable(name)
+            writer.partitionBy(BUCKET).bucketBy(self.count, *self.columns).sortBy(self.key).saveAsTable(name)
 
     @contextmanager
     def opened(self, spark: SparkSession, schema: StructType, folders: Mapping[int, str]) -> Iterator[DataFrame]:
@@ -95,12 +99,12 @@ class Bucketing(NamedTuple):
             yield spark.read.schema(schema).parquet()
             return
         home = next(iter(folders.values())).rpartition("/")[0]
-        places = [f"PARTITION ({_BUCKET} = {bucket}) LOCATION {quoted(path)}" for bucket, path in folders.items()]
+        places = [f"PARTITION ({BUCKET} = {bucket}) LOCATION {quoted(path)}" for bucket, path in folders.items()]
         with _passing_name(spark) as name:
             spark.sql(
-                f"CREATE TABLE {name} ({schema.toNullable().toDDL()}, {_BUCKET} int) USING parquet "
-                f"PARTITIONED BY ({_BUCKET}) CLUSTERED BY (`{self.key}`, {SALT}) INTO {self.count} BUCKETS "
+                f"CREATE TABLE {name} ({schema.toNullable().toDDL()}, {BUCKET} int) USING parquet "
+                f"PARTITIONED BY ({BUCKET}) CLUSTERED BY (`{self.key}`, {SALT}) INTO {self.count} BUCKETS "
                 f"LOCATION {quoted(home)}"
             )
             spark.sql(f"ALTER TABLE {name} ADD {' '.join(places)}")
-            yield spark.table(name).drop(_BUCKET)
+            yield spark.table(name).drop(BUCKET)

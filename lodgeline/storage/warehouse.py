@@ -17,7 +17,7 @@ import bisect
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from lodgeline.errors import CommitConflictError, LodgelineError, MissingTableError
 from lodgeline.operators.skew import estimated_bytes
 from lodgeline.session import run_together
-from lodgeline.storage.buckets import FOLDER_PREFIX, SALT, Bucketing, buckets_for
+from lodgeline.storage.buckets import BUCKET, FOLDER_PREFIX, SALT, Bucketing, buckets_for
 from lodgeline.storage.files import Folder
 from lodgeline.storage.scratch import materialize, scratch_path
 
@@ -82,12 +82,25 @@ class Tables:
         """The table's rows, with the schema they were written with."""
         return self._load(name, self.folders(name)).drop(SALT)
 
+    def bucketing(self, name: str) -> Bucketing:
+        """How an upserted table is laid out."""
+        return Bucketing(*self._tables[name]["bucketing"])
+
+    def read_buckets(self, name: str, buckets: Iterable[int]) -> DataFrame:
+        """The rows in some buckets of an upserted table, each with its `key_bucket`."""
+        rows = self._load(name, list(self._bucket_folders(name, buckets).values()))
+        return rows.withColumn(BUCKET, self.bucketing(name).bucket()).drop(SALT)
+
     def look_up(self, name: str, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Some columns of an upserted table's rows whose key occurs in `keys`. Only their buckets are read."""
+        """Some columns of an upserted table's rows whose key occurs in `keys`. Only their buckets are read.
+
+        `key_bucket` may be among the columns.
+        """
         bucketing, table = self._bucketed(name)
         _, places, touched = bucketing.locate(keys.select(bucketing.key), table)
         with bucketing.opened(self.spark, table.schema, self._bucket_folders(name, touched)) as stored:
-            return materialize(stored.join(places, bucketing.columns, "left_semi").select(*columns), "found-rows")
+            found = stored.join(places, bucketing.columns, "left_semi").withColumn(BUCKET, bucketing.bucket())
+            return materialize(found.select(*columns), "found-rows")
 
     def create_views(self) -> None:
         """Make every table available to SQL in this session under its name."""
@@ -95,9 +108,9 @@ class Tables:
             self.read(name).createOrReplaceTempView(name)
 
     def _bucketed(self, name: str) -> tuple[Bucketing, DataFrame]:
-        return Bucketing(*self._tables[name]["bucketing"]), self._load(name, self.folders(name))
+        return self.bucketing(name), self._load(name, self.folders(name))
 
-    def _bucket_folders(self, name: str, buckets: list[int]) -> dict[int, str]:
+    def _bucket_folders(self, name: str, buckets: Iterable[int]) -> dict[int, str]:
         folders = {int(folder.rpartition(FOLDER_PREFIX)[2]): folder for folder in self.folders(name)}
         return {bucket: folders[bucket] for bucket in buckets if bucket in folders}
 

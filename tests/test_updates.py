@@ -12,6 +12,7 @@ from lodgeline.operators import marts
 from lodgeline.operators.merge import as_snapshot, merge_deliveries
 from lodgeline.operators.staging import stage_with_types
 from lodgeline.plans import updates
+from lodgeline.storage.warehouse import Tables
 from tests.awkward import awkward_tables
 from tests.building import delivery, frame, record
 from tests.comparing import assert_same_rows
@@ -67,6 +68,29 @@ def test_a_replaced_record_leaves_no_trace(spark, warehouse, mistyped_cost):
     )
 
 
+def test_a_recount_reads_only_the_bucket_concerned_even_after_the_table_grew(spark, warehouse, monkeypatch):
+    newest = [record(number, updated="2025-09-09T00:00:00") for number in ("late", "latest")]
+    snapshot = snapshot_of(spark, [*[record(f"PAN-{index}") for index in range(200)], *newest])
+    moves = [delivery(at, name, "Dale", updated="2026-01-01T00:00:00") for at, name in enumerate(["late", "latest"])]
+    buckets_read, read_buckets = [], Tables.read_buckets
+
+    def counting(tables, name, buckets):
+        buckets_read.append(len(buckets))
+        return read_buckets(tables, name, buckets)
+
+    monkeypatch.setattr(Tables, "read_buckets", counting)
+    table = updates.LiveTable("applications", [COUNCIL])
+    with warehouse.update() as update:
+        monkeypatch.setattr("lodgeline.storage.warehouse.buckets_for", lambda rows: 2)
+        table.start(update, as_snapshot(snapshot))
+        monkeypatch.setattr("lodgeline.storage.warehouse.buckets_for", lambda rows: 8)
+        for move in moves:
+            table.merge_batch(update, deliveries_of(spark, [move]))
+    assert buckets_read == [2, 8, 1]
+    rebuilt = marts.council_activity(merge_deliveries(snapshot, deliveries_of(spark, moves)))
+    assert_same_rows(COUNCIL.read(warehouse.tables()), rebuilt)
+
+
 def test_an_interrupted_merge_leaves_table_and_mart_as_they_were(spark, warehouse, monkeypatch):
     snapshot, changes = snapshot_of(spark, [record()]), deliveries_of(spark, [delivery(1, status="Withdrawn")])
 

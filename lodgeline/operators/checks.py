@@ -150,6 +150,25 @@ def any_of(faults: Mapping[str, Column]) -> Column:
     return reduce(operator.or_, faults.values())
 
 
+def all_null_violations(raw: DataFrame) -> DataFrame:
+    """`null_violations` of all four models, from two scans of the raw table.
+
+    A row with a null can only come from a record with one. So the models are built from those records, and the
+    category mart, which pairs records, from the records that share a number with them.
+    """
+    number = "application_number"
+    records = stage_with_types(raw)
+    has_null = any_of(field_faults()) | category_faults()["null:development_type"]
+    faulty = materialize(records.where(has_null), "records-with-nulls")
+    models = {
+        APPLICATION_TESTS: faulty.drop("development_types"),
+        CATEGORY_TESTS: faulty.select(number, F.explode("development_types").alias("development_type")),
+        COUNCIL_MART_TESTS: marts.council_activity(faulty),
+        CATEGORY_MART_TESTS: marts.category_activity(prefilter(records, faulty, number)),
+    }
+    return union_all(null_violations(model, tests) for tests, model in models.items())
+
+
 def staging_results(raw: DataFrame, by: str) -> DataFrame:
     """The staging tests' failures within each `by` group of raw records, and which marts it could feed."""
 

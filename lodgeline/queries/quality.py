@@ -27,8 +27,7 @@ from lodgeline.storage.scratch import materialize
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows of the four models that break a not-null test, once per null column."""
-    models = checks.ungated_models(read_raw(spark, data_dir))
-    violations = union_all(checks.null_violations(model, tests) for tests, model in models.items())
+    violations = checks.all_null_violations(read_raw(spark, data_dir))
     return violations.select("model", "column_name", "application_number", *marts.COUNCIL_KEYS, "development_type")
 
 

@@ -5,7 +5,8 @@ corpus. The earliest occurrence by `doc_id` and position stays, and the later on
 
 A passage that was pasted into the middle of a line changes that line's digest. So short phrases are units too. They
 are picked by winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003), which goes by content alone, and they cover a
-passage in the same way wherever it stands, except for less than a phrase at either end.
+passage in the same way wherever it stands, except for less than a phrase at either end. Those ends are settled word
+by word, against the words that stand beside the earliest occurrence.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeline.llm.arrays import ranges
+from lodgeline.llm.arrays import bounds_of, ranges, to_lists, to_structs
 from lodgeline.llm.columns import slices, text_or_empty, unused_name, with_fields
 from lodgeline.llm.heavy_hitters import with_group_measures
 from lodgeline.llm.words import RangeHashes, Words, is_not_space, scramble
@@ -29,6 +31,7 @@ from lodgeline.operators.joins import join_lookup
 from lodgeline.storage.scratch import materialize
 
 _WORD = re.compile(r"\S+")
+_ORIGIN_TYPE = "struct<doc_id: bigint, version: bigint, position: int>"
 _CUT_TYPE = "text string, removed_spans array<struct<start: bigint, end: bigint, first_doc_id: bigint>>"
 
 
@@ -102,39 +105,107 @@ def _repeated_units(docs: DataFrame, rule: RepeatRule) -> DataFrame:
     return ranked.where(~in_first_document | (F.col("position") >= F.col("first.position") + F.col("words")))
 
 
-def _repeated_stretches(docs: DataFrame, rule: RepeatRule) -> DataFrame:
-    """Per document with repeats, the `stretches` of words that they cover, in order."""
+def _stretch_edges(docs: DataFrame, rule: RepeatRule) -> DataFrame:
+    """Two rows per stretch of repeated words, one for the edge that faces each way, which is `outward` -1 or 1.
+
+    A row has the document's `identity`, the stretch's `start`, `end` and `first_doc_id`, and the `source` document and
+    the `position` at which that edge lies in the earliest occurrence of its unit.
+    """
 
-    @F.arrow_udf("array<struct<start: int, end: int, first_doc_id: bigint>>")
+    @F.arrow_udf(f"array<struct<start: int, end: int, head: {_ORIGIN_TYPE}, tail: {_ORIGIN_TYPE}>>")
     def join_up(unit_lists: pa.Array) -> pa.Array:
-        return pa.array([_join_up(units.as_py(), rule.min_words) for units in unit_lists], unit_lists.type)
+        return _join_units(unit_lists, rule.min_words)
 
-    unit = F.struct(
-        F.col("position").alias("start"),
-        (F.col("position") + F.col("words")).alias("end"),
-        F.col("first.doc_id").alias("first_doc_id"),
-    )
+    unit = F.struct(F.col("position").alias("start"), (F.col("position") + F.col("words")).alias("end"), "first")
     gathered = _repeated_units(docs, rule).groupBy("doc_id", "version").agg(F.collect_set(unit).alias("units"))
-    stretches = join_up.asNondeterministic()(F.sort_array("units"))
-    found = gathered.select(F.struct("doc_id", "version").alias("identity"), stretches.alias("stretches"))
-    return materialize(found.where(F.size("stretches") > 0), "repeated-stretches")
+    identity = F.struct("doc_id", "version").alias("identity")
+    stretches = gathered.select(identity, F.inline(join_up(F.sort_array("units"))))
+    sides = F.stack(F.lit(2), F.lit(-1), "head", F.lit(1), "tail").alias("outward", "origin")
+    edges = stretches.select("identity", "start", "end", F.col("head.doc_id").alias("first_doc_id"), sides)
+    origin = {"source": F.struct("origin.doc_id", "origin.version"), "position": F.col("origin.position")}
+    return materialize(edges.withColumns(origin).drop("origin"), "stretch-edges")
+
+
+def _join_units(unit_lists: pa.ListArray, min_words: int) -> pa.ListArray:
+    """Per sorted list of units, the long stretches that touching units form, with the origins of both ends."""
+    starts, ends, origins = unit_lists.flatten().flatten()
+    starts, ends = starts.to_numpy(), ends.to_numpy()
+    counts = unit_lists.value_lengths().to_numpy()
+    # Each document gets a range of numbers of its own, so that one running maximum serves them all.
+    apart = np.repeat(np.arange(len(counts), dtype=np.int64) << 32, counts)
+    reach = np.maximum.accumulate(apart + ends)
+    opens = apart + starts > np.append(-1, reach[:-1])
+    heads, tails = np.flatnonzero(opens), np.searchsorted(reach, reach[np.roll(opens, -1)])
+    is_long = ends[tails] - starts[heads] >= min_words
+    heads, tails = heads[is_long], tails[is_long]
+
+    doc_ids, versions, positions = origins.take(tails).flatten()
+    tail = to_structs(doc_id=doc_ids, version=versions, position=positions.to_numpy() + ends[tails] - starts[tails])
+    stretches = to_structs(start=starts[heads], end=ends[tails], head=origins.take(heads), tail=tail)
+    return to_lists(stretches, np.searchsorted(heads, bounds_of(counts)))
+
+
+def _beyond(position: int, outward: int, reach: int, word_count: int) -> range:
+    """The numbers of up to `reach` words beyond an edge, the nearest first."""
+    if outward < 0:
+        return range(position - 1, max(position - reach, 0) - 1, -1)
+    return range(position, min(position + reach, word_count))
+
+
+def _margins(docs: DataFrame, edges: DataFrame, reach: int) -> DataFrame:
+    """For each `source`, `position` and `outward` of the edges: as `margin`, the words beyond it in lower case."""
+
+    def margins_of(text: str, places: list[dict]) -> list[str]:
+        words = text.split()
+        return [" ".join(words[at] for at in _beyond(*place.values(), reach, len(words))).lower() for place in places]
+
+    @F.arrow_udf("array<string>")
+    def read_margins(texts: pa.Array, place_lists: pa.Array) -> pa.Array:
+        margins = (margins_of(text.as_py(), places.as_py()) for text, places in zip(texts, place_lists))
+        return pa.array(margins, pa.list_(pa.string()))
+
+    wanted = edges.groupBy("source").agg(F.collect_set(F.struct("position", "outward")).alias("places"))
+    texts = docs.select(F.struct(*_identity()).alias("source"), "text")
+    sources = join_lookup(texts, materialize(wanted, "source-places"), ["source"])
+    read = F.arrays_zip("places", read_margins(text_or_empty("text"), "places").alias("margin"))
+    margins = sources.select("source", F.inline(read)).select("source", "places.*", "margin")
+    return materialize(margins.distinct(), "margins")
 
 
-def _join_up(units: list[dict], min_words: int) -> list[dict]:
-    stretches = []
-    for unit in units:
-        if stretches and unit["start"] <= stretches[-1]["end"]:
-            stretches[-1]["end"] = max(stretches[-1]["end"], unit["end"])
+def _repeated_stretches(docs: DataFrame, rule: RepeatRule) -> DataFrame:
+    """Per document with repeats, its `stretches` in order, each once per edge and with that edge's margin."""
+    edges = _stretch_edges(docs, rule)
+    if rule.phrase_words:
+        edges = join_lookup(edges, _margins(docs, edges, rule.phrase_words - 1), ["source", "position", "outward"])
+    else:
+        edges = edges.withColumn("margin", F.lit(""))
+    stretches = F.sort_array(F.collect_list(F.struct("start", "end", "first_doc_id", "outward", "margin")))
+    return materialize(edges.groupBy("identity").agg(stretches.alias("stretches")), "repeated-stretches")
+
+
+def _widened(text: str, words: list[tuple[int, int]], stretches: list[dict]) -> list[dict]:
+    """Move each edge outward for as long as the words match its margin, and join the stretches that then touch."""
+    for stretch in stretches:
+        outward, margin = stretch["outward"], stretch["margin"].split()
+        edge = "start" if outward < 0 else "end"
+        for at, expected in zip(_beyond(stretch[edge], outward, len(margin), len(words)), margin):
+            if text[slice(*words[at])].lower() != expected:
+                break
+            stretch[edge] += outward
+    joined = []
+    for stretch in sorted(stretches, key=itemgetter("start")):
+        if joined and stretch["start"] <= joined[-1]["end"]:
+            joined[-1]["end"] = max(joined[-1]["end"], stretch["end"])
         else:
-            stretches.append(unit)
-    return [stretch for stretch in stretches if stretch["end"] - stretch["start"] >= min_words]
+            joined.append(stretch)
+    return joined
 
 
 def _cut(text: str, stretches: list[dict] | None) -> dict:
     """Cut stretches of words out of a text. Of the white space on their two sides, that with more line breaks stays."""
     words = [word.span() for word in _WORD.finditer(text)] if stretches else []
     spans, parts, kept_from = [], [], 0
-    for stretch in stretches or []:
+    for stretch in _widened(text, words, stretches or []):
         first, after = stretch["start"], stretch["end"]
         gap_before = (words[first - 1][1] if first else 0, words[first][0])
         gap_after = (words[after - 1][1], words[after][0] if after < len(words) else len(text))

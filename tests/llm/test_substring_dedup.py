@@ -40,19 +40,32 @@ def test_paragraphs_are_recognised_however_they_are_wrapped(spark):
     assert second.removed_spans == [(5, 26, 0)]
 
 
-def test_a_passage_pasted_into_lines_goes_and_no_other_word_does(spark):
+def test_a_passage_pasted_into_lines_goes_whole_and_no_other_word_does(spark):
     passages = [[f"{word}{number}" for word in words(number, 51)] for number in range(20)]
     hosts = [(words(seed, seed % 40), words(-seed - 1000, 30)) for seed in range(100, 160)]
     texts = [" ".join(before + passages[index % 20] + after) for index, (before, after) in enumerate(hosts)]
     rows = cleaned(spark, texts)
     assert [row.text for row in rows[:20]] == texts[:20]
     for row, (before, after) in zip(rows[20:], hosts[20:]):
-        left = row.text.split()
-        assert [word for word in left if word.isalpha()] == before + after
-        assert len(left) - len(before + after) <= 22
+        assert row.text.split() == before + after
         assert [span.first_doc_id for span in row.removed_spans] == [row.doc_id % 20]
 
 
+def test_passages_from_two_sources_go_whole_when_pasted_side_by_side(spark, as_if_large):
+    one, other = prose(1, 55), prose(2, 60)
+    rewrapped = other.upper().replace(" ", "\n", 3)
+    sources = [f"Opening {one} closing", f"Preface {other} afterword"]
+    rows = cleaned(spark, [*sources, *[f"Before{number} {one}\t{rewrapped} after{number}" for number in range(40)]])
+    assert [row.text for row in rows] == [*sources, *[f"Before{number} after{number}" for number in range(40)]]
+    assert {tuple(span.first_doc_id for span in row.removed_spans) for row in rows[2:]} == {(0,)}
+
+
+def test_a_source_without_an_id_settles_the_ends_too(spark):
+    rows = [*[(None, f"Opening {prose(3, 60)} closing")] * 2, (1, f"Before {prose(3, 60)} after")]
+    result = remove_repeated_passages(documents(spark, rows)).collect()
+    assert sorted(row.text for row in result) == ["Before after", rows[0][1], rows[0][1]]
+
+
 def test_short_lines_go_only_as_part_of_a_long_repeat(spark):
     verse = "\n".join(prose(seed, 5) for seed in range(6))
     texts = [f"{verse}\nAll rights reserved.", f"{prose(50, 30)}\nAll rights reserved.", f"Heading\n{verse}\nEnding"]
@@ -64,8 +77,8 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (4, line), (4, line), (4, "same id"), (5, line), (6, long), (7, long)]
     rows += [(None, "no id"), (8, "la " * 500)]
     result = remove_repeated_passages(with_clashing_columns(documents(spark, rows))).collect()
-    # Of one endless run, the first phrase stays, and the end that is too short to be a phrase.
-    changed = {5: "", 7: "", 8: "la " * (12 + 11)}
+    # Of one endless run, only the first phrase stays.
+    changed = {5: "", 7: "", 8: " ".join(["la"] * 12)}
     expected = [(doc_id, changed.get(doc_id, text)) for doc_id, text in rows]
     assert sorted((row.doc_id or 0, row.text) for row in result) == sorted((i or 0, text) for i, text in expected)
     assert_clashing_columns_intact(result)

@@ -15,7 +15,6 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +26,11 @@ from lodgeline.llm.arrays import bounds_of, ranges, to_lists, to_structs
 from lodgeline.llm.columns import slices, text_or_empty, unused_name, with_fields
 from lodgeline.llm.heavy_hitters import with_group_measures
 from lodgeline.llm.words import RangeHashes, Words, is_not_space, scramble
-from lodgeline.operators.joins import join_lookup
+from lodgeline.operators.joins import broadcast_if_small, join_lookup
 from lodgeline.storage.scratch import materialize
 
 _WORD = re.compile(r"\S+")
-_ORIGIN_TYPE = "struct<doc_id: bigint, version: bigint, position: int>"
+_PLACE_TYPE = "struct<doc_id: bigint, version: bigint, position: int>"
 _CUT_TYPE = "text string, removed_spans array<struct<start: bigint, end: bigint, first_doc_id: bigint>>"
 
 
@@ -94,6 +93,10 @@ def _identity() -> list[Column]:
     return [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version")]
 
 
+def _place() -> Column:
+    return F.struct("doc_id", "version", "position").alias("place")
+
+
 def _repeated_units(docs: DataFrame, rule: RepeatRule) -> DataFrame:
     """Every occurrence of a unit but the earliest and those that overlap it."""
     units = docs.select(*_identity(), text_or_empty("text").alias("text")).mapInArrow(
@@ -108,22 +111,22 @@ def _repeated_units(docs: DataFrame, rule: RepeatRule) -> DataFrame:
 def _stretch_edges(docs: DataFrame, rule: RepeatRule) -> DataFrame:
     """Two rows per stretch of repeated words, one for the edge that faces each way, which is `outward` -1 or 1.
 
-    A row has the document's `identity`, the stretch's `start`, `end` and `first_doc_id`, and the `source` document and
-    the `position` at which that edge lies in the earliest occurrence of its unit.
+    A row has the stretch's `start` and `first_doc_id`, the `place` of the edge, and as `origin` the place where that
+    edge lies in the earliest occurrence of its unit. A place is a document and the number of words before it there.
     """
 
-    @F.arrow_udf(f"array<struct<start: int, end: int, head: {_ORIGIN_TYPE}, tail: {_ORIGIN_TYPE}>>")
+    @F.arrow_udf(f"array<struct<start: int, end: int, head: {_PLACE_TYPE}, tail: {_PLACE_TYPE}>>")
     def join_up(unit_lists: pa.Array) -> pa.Array:
         return _join_units(unit_lists, rule.min_words)
 
     unit = F.struct(F.col("position").alias("start"), (F.col("position") + F.col("words")).alias("end"), "first")
     gathered = _repeated_units(docs, rule).groupBy("doc_id", "version").agg(F.collect_set(unit).alias("units"))
-    identity = F.struct("doc_id", "version").alias("identity")
-    stretches = gathered.select(identity, F.inline(join_up(F.sort_array("units"))))
-    sides = F.stack(F.lit(2), F.lit(-1), "head", F.lit(1), "tail").alias("outward", "origin")
-    edges = stretches.select("identity", "start", "end", F.col("head.doc_id").alias("first_doc_id"), sides)
-    origin = {"source": F.struct("origin.doc_id", "origin.version"), "position": F.col("origin.position")}
-    return materialize(edges.withColumns(origin).drop("origin"), "stretch-edges")
+    stretches = gathered.select("doc_id", "version", F.inline(join_up(F.sort_array("units"))))
+    sides = F.stack(F.lit(2), F.lit(-1), "start", "head", F.lit(1), "end", "tail")
+    edges = stretches.select("*", sides.alias("outward", "position", "origin")).select(
+        "start", F.col("head.doc_id").alias("first_doc_id"), "outward", _place(), "origin"
+    )
+    return materialize(edges, "stretch-edges")
 
 
 def _join_units(unit_lists: pa.ListArray, min_words: int) -> pa.ListArray:
@@ -145,55 +148,61 @@ def _join_units(unit_lists: pa.ListArray, min_words: int) -> pa.ListArray:
     return to_lists(stretches, np.searchsorted(heads, bounds_of(counts)))
 
 
-def _beyond(position: int, outward: int, reach: int, word_count: int) -> range:
-    """The numbers of up to `reach` words beyond an edge, the nearest first."""
-    if outward < 0:
-        return range(position - 1, max(position - reach, 0) - 1, -1)
-    return range(position, min(position + reach, word_count))
-
-
 def _margins(docs: DataFrame, edges: DataFrame, reach: int) -> DataFrame:
-    """For each `source`, `position` and `outward` of the edges: as `margin`, the words beyond it in lower case."""
+    """For both places of every edge: as `margin`, up to `reach` words beyond it in lower case, the nearest first."""
 
-    def margins_of(text: str, places: list[dict]) -> list[str]:
-        words = text.split()
-        return [" ".join(words[at] for at in _beyond(*place.values(), reach, len(words))).lower() for place in places]
+    def margin(words: list[str], position: int, outward: int) -> str:
+        beyond = words[position : position + reach] if outward > 0 else words[max(position - reach, 0) : position]
+        return " ".join(beyond[::outward]).lower()
 
     @F.arrow_udf("array<string>")
-    def read_margins(texts: pa.Array, place_lists: pa.Array) -> pa.Array:
-        margins = (margins_of(text.as_py(), places.as_py()) for text, places in zip(texts, place_lists))
+    def read_margins(texts: pa.Array, side_lists: pa.Array) -> pa.Array:
+        word_lists = (text.as_py().split() for text in texts)
+        margins = ([margin(words, **side) for side in sides.as_py()] for words, sides in zip(word_lists, side_lists))
         return pa.array(margins, pa.list_(pa.string()))
 
-    wanted = edges.groupBy("source").agg(F.collect_set(F.struct("position", "outward")).alias("places"))
-    texts = docs.select(F.struct(*_identity()).alias("source"), "text")
-    sources = join_lookup(texts, materialize(wanted, "source-places"), ["source"])
-    read = F.arrays_zip("places", read_margins(text_or_empty("text"), "places").alias("margin"))
-    margins = sources.select("source", F.inline(read)).select("source", "places.*", "margin")
+    wanted = (
+        edges.select("outward", F.inline(F.array("place", "origin")))
+        .groupBy(F.struct("doc_id", "version").alias("identity"))
+        .agg(F.collect_set(F.struct("position", "outward")).alias("sides"))
+    )
+    texts = docs.select(F.struct(*_identity()).alias("identity"), "text")
+    found = join_lookup(texts, materialize(wanted, "wanted-margins"), ["identity"])
+    read = F.arrays_zip("sides", read_margins(text_or_empty("text"), "sides").alias("margin"))
+    margins = found.select("identity.*", F.inline(read)).select("*", "sides.*").select(_place(), "outward", "margin")
     return materialize(margins.distinct(), "margins")
 
 
+def _widened(edges: DataFrame, margins: DataFrame) -> DataFrame:
+    """Move each edge outward for as long as the words beyond it equal those beyond its origin."""
+    compared = join_lookup(edges, margins.toDF("origin", "outward", "original"), ["origin", "outward"])
+    compared = compared.join(broadcast_if_small(margins), ["place", "outward"])
+    equal = F.zip_with(F.split("margin", " "), F.split("original", " "), lambda one, other: one.eqNullSafe(other))
+    matched = F.when(F.col("margin") == "", 0).otherwise(F.array_position(F.array_append(equal, False), False) - 1)
+    position = F.col("place.position") + F.col("outward") * matched.cast("int")
+    return compared.withColumn("place", F.col("place").withField("position", position))
+
+
 def _repeated_stretches(docs: DataFrame, rule: RepeatRule) -> DataFrame:
-    """Per document with repeats, its `stretches` in order, each once per edge and with that edge's margin."""
+    """Per document with repeats, the `stretches` of words that they cover, in order."""
     edges = _stretch_edges(docs, rule)
     if rule.phrase_words:
-        edges = join_lookup(edges, _margins(docs, edges, rule.phrase_words - 1), ["source", "position", "outward"])
-    else:
-        edges = edges.withColumn("margin", F.lit(""))
-    stretches = F.sort_array(F.collect_list(F.struct("start", "end", "first_doc_id", "outward", "margin")))
-    return materialize(edges.groupBy("identity").agg(stretches.alias("stretches")), "repeated-stretches")
+        edges = _widened(edges, _margins(docs, edges, rule.phrase_words - 1))
+    stretch = F.struct(F.min("place.position").alias("start"), F.max("place.position").alias("end"), "first_doc_id")
+    found = (
+        edges.withColumn("identity", F.struct("place.doc_id", "place.version"))
+        .repartition("identity")
+        .groupBy("identity", "start", "first_doc_id")
+        .agg(stretch.alias("stretch"))
+        .groupBy("identity")
+        .agg(F.sort_array(F.collect_list("stretch")).alias("stretches"))
+    )
+    return materialize(found, "repeated-stretches")
 
 
-def _widened(text: str, words: list[tuple[int, int]], stretches: list[dict]) -> list[dict]:
-    """Move each edge outward for as long as the words match its margin, and join the stretches that then touch."""
-    for stretch in stretches:
-        outward, margin = stretch["outward"], stretch["margin"].split()
-        edge = "start" if outward < 0 else "end"
-        for at, expected in zip(_beyond(stretch[edge], outward, len(margin), len(words)), margin):
-            if text[slice(*words[at])].lower() != expected:
-                break
-            stretch[edge] += outward
+def _without_overlaps(stretches: list[dict]) -> list[dict]:
     joined = []
-    for stretch in sorted(stretches, key=itemgetter("start")):
+    for stretch in stretches:
         if joined and stretch["start"] <= joined[-1]["end"]:
             joined[-1]["end"] = max(joined[-1]["end"], stretch["end"])
         else:
@@ -205,7 +214,7 @@ def _cut(text: str, stretches: list[dict] | None) -> dict:
     """Cut stretches of words out of a text. Of the white space on their two sides, that with more line breaks stays."""
     words = [word.span() for word in _WORD.finditer(text)] if stretches else []
     spans, parts, kept_from = [], [], 0
-    for stretch in _widened(text, words, stretches or []):
+    for stretch in _without_overlaps(stretches or []):
         first, after = stretch["start"], stretch["end"]
         gap_before = (words[first - 1][1] if first else 0, words[first][0])
         gap_after = (words[after - 1][1], words[after][0] if after < len(words) else len(text))

@@ -151,7 +151,7 @@ def any_of(faults: Mapping[str, Column]) -> Column:
 
 
 def all_null_violations(raw: DataFrame) -> DataFrame:
-    """`null_violations` of all four models, from two scans of the raw table.
+    """`null_violations` of all four models, without building them from the whole raw table.
 
     A row with a null can only come from a record with one. So the models are built from those records, and the
     category mart, which pairs records, from the records that share a number with them.

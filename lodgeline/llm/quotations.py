@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from lodgeline.llm.columns import text_or_empty
 from lodgeline.operators.joins import broadcast_if_small, join_lookup
 from lodgeline.operators.ordered import greatest_before, in_order, previous
+from lodgeline.operators.skew import spread
 from lodgeline.storage.scratch import materialize
 
 THREAD_COLUMNS = ("thread_id", "position", "depth", "parent_id", "quote_level")
 
 # A fenced block of code counts as one line, so that a prompt such as `>>>` in it isn't taken for a quote.
 _LINE = r"(?dms)^```[^`\n]*\n.*?^```[^\n]*|^[^\n]*"
-_QUOTE_MARKS = r"^[ \t>]*"
+_INDENT = " \t"
 _ATTRIBUTION = r"(?i)\b(wrote|writes|said|a écrit|schrieb|escribió) ?:\s*$"
 _SENTENCE_ENDS = ".!?。"
 _IGNORED_CHARACTERS = rf"[^\p{{L}}\p{{M}}\p{{N}}\n{_SENTENCE_ENDS}]+"
@@ -30,11 +31,16 @@ def _lines(text: Column) -> Column:
     """Each line's `body` and the `level` to which it is quoted."""
 
     def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        body = F.when(level > 0, F.regexp_replace(line, _QUOTE_MARKS, "")).otherwise(line)
-        return F.struct(level.alias("level"), body.alias("body"))
+        unquoted = F.ltrim(line, F.lit(_INDENT + ">"))
+        marks = F.left(line, F.octet_length(line) - F.octet_length(unquoted))
+        level = F.length(F.translate(marks, _INDENT, ""))
+        quote = F.struct(level.alias("level"), unquoted.alias("body"))
+        own = F.struct(F.lit(0).alias("level"), line.alias("body"))
+        return F.when(F.ltrim(line, F.lit(_INDENT)).startswith(">"), quote).otherwise(own)
 
-    return F.transform(F.regexp_extract_all(F.regexp_replace(text, r"\r\n?", "\n"), F.lit(_LINE), 0), parse)
+    unified = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    lines = F.when(text.contains("```"), F.regexp_extract_all(unified, F.lit(_LINE), 0))
+    return F.transform(lines.otherwise(F.split(unified, "\n")), parse)
 
 
 def _without_attributions(lines: Column) -> Column:
@@ -87,26 +93,23 @@ def _own_text(lines: Column) -> Column:
 
 
 def _parsed(messages: DataFrame, within: Sequence[str], min_characters: int) -> DataFrame:
-    """A row per message, with a `node` number that rises with the time of sending."""
-    lines, identity = F.col("lines"), ["sent_at", "message_id", "version", "scope"]
+    """Each `row`'s own text and passages. Parsing comes first, so later steps move digests and not quotes."""
+    lines = F.col("lines")
     parsed = (
-        messages.drop(*THREAD_COLUMNS)
+        spread(messages.drop(*THREAD_COLUMNS))
         .select(
             F.struct("*").dropFields("text").alias("message"),
-            "sent_at",
-            "message_id",
             F.xxhash64("text").alias("version"),
             F.xxhash64(F.lit(0), *within).alias("scope"),
-            text_or_empty("text").alias("text"),
+            _lines(text_or_empty("text")).alias("lines"),
         )
-        .dropDuplicates(identity)
-        .orderBy(identity)
-        .withColumns({"node": F.monotonically_increasing_id(), "lines": _lines(F.col("text"))})
         .withColumn("lines", _without_attributions(lines))
         .withColumn("bounds", _paragraph_bounds(lines))
         .select(
-            "node",
+            F.monotonically_increasing_id().alias("row"),
             "message",
+            "version",
+            "scope",
             _own_text(lines).alias("text"),
             _passages(lines, F.col("bounds"), F.col("scope"), min_characters).alias("passages"),
         )
@@ -114,11 +117,20 @@ def _parsed(messages: DataFrame, within: Sequence[str], min_characters: int) ->
     return materialize(parsed, "parsed-messages")
 
 
-def _replies(parsed: DataFrame) -> DataFrame:
+def _nodes(parsed: DataFrame) -> DataFrame:
+    """One `row` of each message, with its `message_id` and a `node` number that rises with the time of sending."""
+    identity = ["sent_at", "message_id", "version", "scope"]
+    rows = parsed.select("message.sent_at", "message.message_id", "version", "scope", "row")
+    ordered = rows.groupBy(identity).agg(F.min("row").alias("row")).orderBy(identity)
+    return materialize(ordered.select("row", "message_id", F.monotonically_increasing_id().alias("node")), "nodes")
+
+
+def _replies(parsed: DataFrame, nodes: DataFrame) -> DataFrame:
     """`node`, `parent` and `quote_level` of each message that quotes an earlier one."""
     level = F.col("level")
+    passages = parsed.join(broadcast_if_small(nodes.select("row", "node")), "row").select("node", F.inline("passages"))
     traced = (
-        in_order(parsed.select("node", F.inline("passages")), ["digest"], ["node", level.desc()], DataFrame.distinct)
+        in_order(passages, ["digest"], ["node", level.desc()], DataFrame.distinct)
         .scan(parent=greatest_before(F.when(level == 0, F.col("node"))))
         .rows()
         .where((level > 0) & F.col("parent").isNotNull())
@@ -128,7 +140,7 @@ def _replies(parsed: DataFrame) -> DataFrame:
     return materialize(best.select("node", "best.parent", (-F.col("best.nearness")).alias("quote_level")), "replies")
 
 
-def _walk(parsed: DataFrame, replies: DataFrame) -> DataFrame:
+def _walk(nodes: DataFrame, replies: DataFrame) -> DataFrame:
     """A depth-first walk of each thread, as steps that enter or leave a message and point `back` to the one before.
 
     A step has what it adds to `position` and `depth`. The first step of a walk points nowhere and has the `thread_id`.
@@ -146,7 +158,7 @@ def _walk(parsed: DataFrame, replies: DataFrame) -> DataFrame:
 
     siblings = in_order(replies, ["parent"], ["node"]).scan(elder=previous(F.col("node"))).rows()
     youngest = replies.groupBy("parent").agg(F.max("node")).toDF("node", "last_reply")
-    family = parsed.select("node", "message.message_id").join(siblings, "node", "left").join(youngest, "node", "left")
+    family = nodes.join(siblings, "node", "left").join(youngest, "node", "left")
     is_reply, own_id = F.col("parent").isNotNull().cast("bigint"), F.col("message_id")
     enter = step(entering("node"), F.coalesce(leaving("elder"), entering("parent")), is_reply, is_reply, own_id)
     leave = step(leaving("node"), F.coalesce(leaving("last_reply"), entering("node")), F.lit(0), F.lit(-1), own_id)
@@ -186,11 +198,12 @@ def link_quotations(messages: DataFrame, within: Sequence[str] = (), min_charact
     one row.
     """
     parsed = _parsed(messages, within, min_characters)
-    replies = _replies(parsed)
-    ids = parsed.select("node", "message.message_id").toDF("parent", "parent_id")
-    parents = join_lookup(replies, ids, ["parent"])
-    placed = parsed.join(_places(_walk(parsed, replies)), "node")
-    return placed.join(parents, "node", "left").select("message.*", "text", *THREAD_COLUMNS)
+    nodes = _nodes(parsed)
+    replies = _replies(parsed, nodes)
+    parents = join_lookup(replies, nodes.select("node", "message_id").toDF("parent", "parent_id"), ["parent"])
+    placed = nodes.join(_places(_walk(nodes, replies)), "node").join(parents, "node", "left")
+    placed = materialize(placed.select("row", *THREAD_COLUMNS), "placed-messages")
+    return parsed.join(broadcast_if_small(placed), "row").select("message.*", "text", *THREAD_COLUMNS)
 
 
 def render_chats(threaded: DataFrame, speaker: str = "role", turns_per_part: int = 64) -> DataFrame:
